@@ -73,7 +73,8 @@ def cluster_profiles(contracts: DataFrame, clusters: int = 8) -> DataFrame:
         .sortWithinPartitions("contract_address")
         .withColumn("features", array_to_vector("profile"))
     )
-    model = KMeans(k=clusters, seed=0, maxIter=20).fit(points)
+    # The default solver fails if there are fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=0, solver="row").fit(points)
     assigned = model.transform(points).selectExpr(*contracts.columns, "bigint(prediction) AS cluster_id")
 
     # Decimal sums do not depend on the order of the rows.

@@ -4,3 +4,33 @@ They bind the library's jobs to the raw tables in that folder and to default par
 that stores something does so in a new folder under ``spark.checkpoint.dir``, and returns what it
 reads back.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hexloom.queries import (
+    catalog,
+    coverage,
+    estimates,
+    markets,
+    producer,
+    publishing,
+    raw_tables,
+    selection,
+    streams,
+    typed,
+)
+
+_MODULES = (raw_tables, selection, catalog, producer, typed, publishing, streams, coverage, markets, estimates)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: member
+        for module in _MODULES
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
