@@ -4,6 +4,7 @@ Every iteration is written to the shared folder, so lineage stays short and a lo
 one step at most.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from hexloom.sources.workspace import checkpoint, observe, scratch_table
 # A wallet that pays more wallets than this has its edges spread over several tasks.
 _EDGES_PER_SHARD = 50_000
 
+_LEADER_HOPS = 4
+
 
 def payment_edges(logs: DataFrame) -> DataFrame:
     """The distinct ``(source, target)`` of token transfers, without mints and burns."""
@@ -24,18 +27,23 @@ def payment_edges(logs: DataFrame) -> DataFrame:
     return edges.where(f"'{ZERO_ADDRESS}' NOT IN (source, target)").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> Lookup:
+def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
+    """Replace the nodes in a column with their leaders, where they have one."""
+    renamed = Lookup(leaders.rows.toDF(column, "_leader"), leaders.size)
+    replaced = [f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns]
+    return renamed.join(rows, [column], "left").selectExpr(*replaced)
+
+
+def _leaders(edges: DataFrame) -> Lookup:
     """Each node's leader: of itself and its neighbours, the first in a pseudo-random order."""
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    best = ends.selectExpr("node", f"IF(xxhash64({seed}, other) < xxhash64({seed}, node), other, node) AS best")
-    return Lookup.of(best.groupBy("node").agg(F.expr(f"min_by(best, xxhash64({seed}, best)) AS leader")))
+    first = "least(min(struct(xxhash64(other), other AS id)), struct(xxhash64(node), node AS id)).id"
+    return Lookup.of(ends.groupBy("node").agg(F.expr(f"{first} AS leader")))
 
 
-def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in a column with their leaders, where they have one."""
-    renamed = Lookup(leaders.rows.toDF(column, "_leader"), leaders.size)
-    followed = renamed.join(rows, [column], "left").withColumn(column, F.coalesce("_leader", column))
-    return followed.select(*rows.columns)
+def _chained(first: Lookup, *later: Lookup) -> Lookup:
+    """Each node of ``first`` with the leader that it gets to through all the tables in turn."""
+    return Lookup.of(reduce(lambda rows, leaders: _follow(leaders, rows, "leader"), later, first.rows))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,8 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes a logarithmic number of steps, and a hub is only ever aggregated.
     """
     edges, levels = scratch_table(edges), []
-    for seed in count():
-        levels.append(_leaders(edges, seed))
+    while True:
+        # Going on to the leader's leader costs a join of nodes, and saves whole passes over the edges.
+        levels.append(_chained(*[_leaders(edges)] * _LEADER_HOPS))
         merged = _follow(levels[-1], _follow(levels[-1], edges, "source"), "target").where("source != target")
         undirected = merged.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges, measured = observe(undirected.distinct(), edges="count(*)")
@@ -55,14 +64,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not measured.get["edges"]:
             break
 
-    labels = levels.pop()
-    while levels:
-        labels = Lookup.of(_follow(labels, levels.pop().rows, "leader"))
-    components = labels.rows.groupBy("leader").agg(
-        F.expr("min(node) AS component"), F.expr("count(*) AS component_size")
-    )
-    labelled = Lookup.of(components).join(labels.rows, ["leader"])
-    return labelled.selectExpr("node AS wallet", "component", "component_size")
+    labels = reduce(lambda later, level: _chained(level, later), reversed(levels)).rows
+    components = labels.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
+    return Lookup.of(components).join(labels, ["leader"]).selectExpr("node AS wallet", "component", "component_size")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

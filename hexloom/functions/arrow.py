@@ -1,6 +1,7 @@
 """Wrappers for the few helpers that run in Python on the executors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,17 +25,22 @@ def call_once(function: Callable[..., pa.Array], return_type: DataType | str, *v
     return F.arrow_udf(function, return_type).asNondeterministic()(*values)
 
 
-def map_distinct(compute: Callable[[list], list], value: Column, return_type: str) -> Column:
+def map_distinct(
+    compute: Callable[[Sequence], list], value: Column, return_type: str, chunk_size: int = 10_000
+) -> Column:
     """Apply ``compute`` to the distinct values of each Arrow batch; null gives null.
 
-    ABIs, signatures and types repeat heavily, so most rows cost no Python at all.
+    ABIs, signatures and types repeat heavily, so most rows cost no Python at all. Bulky results
+    call for a small ``chunk_size``, so that they become Arrow data before they pile up as objects.
     """
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(values: pa.Array) -> pa.Array:
         encoded = values.dictionary_encode()
-        return pa.array(compute(encoded.dictionary.to_pylist()), arrow_type).take(encoded.indices)
+        chunks = batched(encoded.dictionary.to_pylist(), chunk_size)
+        results = pa.chunked_array([pa.array(compute(chunk), arrow_type) for chunk in chunks], arrow_type)
+        return results.combine_chunks().take(encoded.indices)
 
     apply.__name__ = compute.__name__.lstrip("_")
     return call_once(apply, spark_type, value)

@@ -9,7 +9,6 @@ from hexloom.functions.payloads import TOPIC_STRIDE
 from hexloom.functions.text import first_topic, has_event_hash
 from hexloom.learning.naive_bayes import classify
 from hexloom.operators.calls import function_calls, trace_calls
-from hexloom.operators.lookup import Lookup
 from hexloom.operators.selection import DEFAULT_MIN_LOGS, log_counts
 from hexloom.sources.workspace import checkpoint, observe
 

@@ -119,7 +119,7 @@ def merge_calls(
     table = publication.calls
     run = _Run.next(table, [transactions, traces], until)
     calls = all_calls(transactions.where(run.is_new), traces.where(run.is_new))
-    rows = _stamped(calls_to_store(calls, routes_of(publication.manifest.read(), FUNCTION)), run)
+    rows = _stamped(calls_to_store(calls, publication.routes(FUNCTION)), run)
     touched = []
     if table.exists:
         arrived = checkpoint(rows)

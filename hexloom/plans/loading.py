@@ -23,6 +23,7 @@ class Loaded(NamedTuple):
 
 
 def _split(rows: DataFrame, is_accepted: str, folder: str) -> Loaded:
+    """Write the rows to two tables. This reads them twice, which costs less than a copy of the chain."""
     spark = rows.sparkSession
     writes = [
         lambda: StoredTable(spark, f"{folder}/accepted").overwrite(rows.where(is_accepted)),
@@ -39,9 +40,9 @@ def load_registry(registry: DataFrame, folder: str) -> Loaded:
 
 def load_logs(logs: DataFrame, folder: str) -> Loaded:
     """Store each clean log once, and the others with their ``status``."""
-    return _split(checkpoint(validate_logs(logs)), "status = 'clean'", folder)
+    return _split(validate_logs(logs), "status = 'clean'", folder)
 
 
 def load_calls(transactions: DataFrame, traces: DataFrame, folder: str) -> Loaded:
     """Store transactions and traces in one shape, and set aside those whose input is not hex."""
-    return _split(checkpoint(validate_calls(transactions, traces)), "status != 'bad_input'", folder)
+    return _split(validate_calls(transactions, traces), "status != 'bad_input'", folder)

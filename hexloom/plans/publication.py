@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.time import floor_to
 from hexloom.operators.calls import keep_one_call
+from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.typed_views import FIXED_COLUMNS, quoted, register_view, typed_from_json
 from hexloom.sources.stored import StoredTable
 
@@ -56,6 +58,10 @@ class Publication:
         """The table of decoded events or calls."""
         return self.events if kind == EVENT else self.calls
 
+    def routes(self, kind: str) -> Lookup:
+        """The stored manifest's views of one kind, ready to be joined to logs or calls."""
+        return routes_of(self.manifest.read(), kind)
+
     def decoded(self, kind: str) -> DataFrame:
         """The decoded events or calls of all views."""
         return self.table(kind).read().selectExpr("view_name", *FIXED_COLUMNS[kind], "args_json", "decode_error")

@@ -39,21 +39,28 @@ def _rows_to_store(chain: Chain, routes: Lookup, kind: str) -> DataFrame:
 
 
 def _stored_routes(publication: Publication) -> dict[str, Lookup]:
-    manifest = publication.manifest.read()
-    return dict(zip(KINDS, concurrently(publication.spark, [partial(routes_of, manifest, kind) for kind in KINDS])))
+    return dict(zip(KINDS, concurrently(publication.spark, [partial(publication.routes, kind) for kind in KINDS])))
 
 
-def publish_rows(publication: Publication, chain: Chain, kind: str) -> None:
-    """Decode all events or all calls by the stored manifest, in place of those stored before."""
-    routes = routes_of(publication.manifest.read(), kind)
-    publication.table(kind).overwrite(_rows_to_store(chain, routes, kind))
+def publish_events(publication: Publication, logs: DataFrame) -> None:
+    """Decode the logs by the stored manifest, in place of the events stored before."""
+    publication.events.overwrite(decode_events(logs, publication.routes(EVENT)))
+
+
+def publish_calls(publication: Publication, calls: DataFrame) -> None:
+    """Decode the calls by the stored manifest, in place of the calls stored before."""
+    publication.calls.overwrite(calls_to_store(calls, publication.routes(FUNCTION)))
 
 
 def publish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
     """Store the manifest, its views' columns and all their rows, in place of what was there."""
     manifest = publication.manifest.overwrite(manifest)
-    writes = [partial(publish_rows, publication, chain, kind) for kind in KINDS]
-    concurrently(publication.spark, [*writes, lambda: publication.columns.overwrite(view_columns(manifest))])
+    writes = [
+        lambda: publish_events(publication, chain.logs),
+        lambda: publish_calls(publication, all_calls(chain.transactions, chain.traces)),
+        lambda: publication.columns.overwrite(view_columns(manifest)),
+    ]
+    concurrently(publication.spark, writes)
 
 
 def quarantine(publication: Publication, chain: Chain) -> DataFrame:

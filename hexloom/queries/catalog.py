@@ -8,21 +8,20 @@ from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import MANIFEST_COLUMNS, lost_views, settle_views
 from hexloom.operators.registry import PAIR_KEY, explode_entries
 from hexloom.plans.loading import load_registry
-from hexloom.queries.common import publication_with_manifest, read_catalog, read_parsed, read_selected
-from hexloom.sources.raw import REGISTRY
+from hexloom.queries.common import DataFolder, new_publication
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint, new_folder
 
 
 def validate_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the registry into stored valid pairs and rejects; each pair with its reason, if any."""
-    loaded = load_registry(REGISTRY.read(spark, data_dir), new_folder(spark, "registry"))
+    loaded = load_registry(DataFolder(spark, data_dir).registry, new_folder(spark, "registry"))
     return loaded.all_rows().select(*PAIR_KEY, "copies", "reason")
 
 
 def abi_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every valid ABI, also constructors, fallbacks and errors, which get no view."""
-    return explode_entries(read_parsed(spark, data_dir)).selectExpr(
+    return explode_entries(DataFolder(spark, data_dir).parsed).selectExpr(
         *DEFINITION_KEY,
         "entry.type AS entry_type",
         "entry.declared_name",
@@ -33,14 +32,14 @@ def abi_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every event and function of the registry with its unique name, signature, hash and view."""
-    catalog = read_catalog(spark, data_dir).selectExpr(
+    catalog = DataFolder(spark, data_dir).catalog.selectExpr(
         *DEFINITION_KEY, "kind", "name", "signature", "sig_hash", "view_name", "inputs_json"
     )
     return StoredTable(spark, new_folder(spark, "catalog")).overwrite(catalog)
 
 
 def _definitions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return read_catalog(spark, data_dir).where(f"kind = '{kind}'")
+    return DataFolder(spark, data_dir).catalog.where(f"kind = '{kind}'")
 
 
 def catalog_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,57 +64,57 @@ def catalog_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of every definition, with its name, canonical type, indexed flag and view column."""
-    return explode_inputs(read_catalog(spark, data_dir), *DEFINITION_KEY)
+    return explode_inputs(DataFolder(spark, data_dir).catalog, *DEFINITION_KEY)
 
 
 def catalog_default_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that go by a default name: ``arg<n>`` in an event, ``inp_<n>`` in a function."""
-    inputs = explode_inputs(read_catalog(spark, data_dir), *DEFINITION_KEY, "kind")
+    inputs = explode_inputs(DataFolder(spark, data_dir).catalog, *DEFINITION_KEY, "kind")
     defaulted = inputs.where(f"input_name = concat(IF(kind = '{EVENT}', 'arg', 'inp_'), input_index)")
     return defaulted.select(*DEFINITION_KEY, "input_index", "input_name", "column_name")
 
 
 def catalog_inputs_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each definition's inputs as JSON, the form in which other tools can decode by them."""
-    return read_catalog(spark, data_dir).select(*DEFINITION_KEY, "inputs_json")
+    return DataFolder(spark, data_dir).catalog.select(*DEFINITION_KEY, "inputs_json")
 
 
 def catalog_view_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each definition's view name: namespace, address, kind and unique name."""
-    return read_catalog(spark, data_dir).select(*DEFINITION_KEY, "view_name")
+    return DataFolder(spark, data_dir).catalog.select(*DEFINITION_KEY, "view_name")
 
 
 def view_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the views that get published: one definition per name, from the active, valid ABIs."""
-    return publication_with_manifest(spark, data_dir).manifest.read().selectExpr(*MANIFEST_COLUMNS)
+    return new_publication(spark, DataFolder(spark, data_dir).manifest).manifest.read().selectExpr(*MANIFEST_COLUMNS)
 
 
 def view_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions that lose their view to another ABI, or to a name that differs only in case."""
-    candidates = checkpoint(planned_definitions(plan_contracts(read_selected(spark, data_dir))).drop("inputs"))
+    candidates = checkpoint(planned_definitions(plan_contracts(DataFolder(spark, data_dir).selected)).drop("inputs"))
     return lost_views(candidates, settle_views(candidates))
 
 
 def signature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each signature with its hash, how widely it is declared, and its usual inputs."""
-    return signatures.dictionary(read_catalog(spark, data_dir))
+    return signatures.dictionary(DataFolder(spark, data_dir).catalog)
 
 
 def signature_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashes that are ambiguous without an address."""
-    return signatures.collisions(read_catalog(spark, data_dir))
+    return signatures.collisions(DataFolder(spark, data_dir).catalog)
 
 
 def contract_standards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered contract is a token, a collectible, a pool or a proxy."""
-    return signatures.standards(read_parsed(spark, data_dir))
+    return signatures.standards(DataFolder(spark, data_dir).parsed)
 
 
 def interface_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered contracts, grouped by the set of events and functions they declare."""
-    return signatures.interfaces(read_catalog(spark, data_dir))
+    return signatures.interfaces(DataFolder(spark, data_dir).catalog)
 
 
 def abi_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each new ABI of a contract adds, removes or changes."""
-    return signatures.version_changes(read_parsed(spark, data_dir))
+    return signatures.version_changes(DataFolder(spark, data_dir).parsed)

@@ -1,16 +1,17 @@
 """Parameters and inputs that several queries share."""
 
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.calls import all_calls
 from hexloom.operators.catalog import build_catalog
 from hexloom.operators.manifest import manifest_of
-from hexloom.operators.registry import parsed_registry
+from hexloom.operators.registry import parsed_registry, registry_pairs
 from hexloom.operators.selection import select_contracts
 from hexloom.plans.publication import Publication
-from hexloom.sources.raw import LOGS, REGISTRY, TRACES, TRANSACTIONS
+from hexloom.sources import raw
 from hexloom.sources.workspace import new_folder
 
 # The contract of the single-contract views.
@@ -20,38 +21,82 @@ BUSIEST_TOKEN = "0x2cd0947b6bc9862ae1da09a32f9df35f6b472857"
 CUTOFF = datetime(2024, 3, 21, tzinfo=UTC)
 
 
-def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions and traces, as calls."""
-    return all_calls(TRANSACTIONS.read(spark, data_dir), TRACES.read(spark, data_dir))
-
-
-def read_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of the registry, parsed."""
-    return parsed_registry(REGISTRY.read(spark, data_dir))
-
-
-def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The definitions of the whole registry."""
-    return build_catalog(read_parsed(spark, data_dir))
-
-
-def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of the active contracts."""
-    return select_contracts(REGISTRY.read(spark, data_dir), LOGS.read(spark, data_dir))
-
-
-def read_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The views of the active contracts."""
-    return manifest_of(read_selected(spark, data_dir))
-
-
-def new_publication(spark: SparkSession) -> Publication:
-    """An empty publication in the shared folder."""
-    return Publication(spark, new_folder(spark, "publication"))
-
-
-def publication_with_manifest(spark: SparkSession, data_dir: str) -> Publication:
-    """A new publication that has the views of the active contracts, but no rows yet."""
-    publication = new_publication(spark)
-    publication.manifest.overwrite(read_manifest(spark, data_dir))
+class DataFolder:
+    """The raw tables in a folder, each opened on first use, and what follows from them by default."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        """The ABI registry."""
+        return raw.REGISTRY.read(self.spark, self.path)
+
+    @cached_property
+    def logs(self) -> DataFrame:
+        """The emitted events."""
+        return raw.LOGS.read(self.spark, self.path)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """The top-level calls."""
+        return raw.TRANSACTIONS.read(self.spark, self.path)
+
+    @cached_property
+    def traces(self) -> DataFrame:
+        """The calls at any depth, with their errors."""
+        return raw.TRACES.read(self.spark, self.path)
+
+    @cached_property
+    def views(self) -> DataFrame:
+        """The warehouse's list of existing views."""
+        return raw.VIEW_LIST.read(self.spark, self.path)
+
+    @cached_property
+    def requested(self) -> DataFrame:
+        """The hand-kept list of contracts to publish, without its blank lines."""
+        return raw.REQUESTED_CONTRACTS.read(self.spark, self.path).where("contract_address != ''")
+
+    @property
+    def chain(self) -> raw.Chain:
+        """Logs, transactions and traces together."""
+        return raw.Chain(self.logs, self.transactions, self.traces)
+
+    @property
+    def calls(self) -> DataFrame:
+        """All transactions and traces, as calls."""
+        return all_calls(self.transactions, self.traces)
+
+    @property
+    def pairs(self) -> DataFrame:
+        """The distinct pairs of the registry."""
+        return registry_pairs(self.registry)
+
+    @property
+    def parsed(self) -> DataFrame:
+        """All pairs, parsed."""
+        return parsed_registry(self.registry)
+
+    @property
+    def catalog(self) -> DataFrame:
+        """The definitions of the whole registry."""
+        return build_catalog(self.pairs)
+
+    @property
+    def selected(self) -> DataFrame:
+        """The pairs of the active contracts."""
+        return select_contracts(self.registry, self.logs)
+
+    @property
+    def manifest(self) -> DataFrame:
+        """The views of the active contracts."""
+        return manifest_of(self.selected)
+
+
+def new_publication(spark: SparkSession, manifest: DataFrame | None = None) -> Publication:
+    """A publication in the shared folder that has no rows yet, and at most a manifest."""
+    publication = Publication(spark, new_folder(spark, "publication"))
+    if manifest is not None:
+        publication.manifest.overwrite(manifest)
     return publication

@@ -3,49 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.analytics import gaps, proxies, transactions
-from hexloom.operators.manifest import build_manifest
-from hexloom.queries.common import read_calls, read_catalog, read_manifest, read_parsed
-from hexloom.sources.raw import LOGS, REGISTRY, TRACES, Chain
+from hexloom.queries.common import DataFolder
 
 
 def decoding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every emitting contract, how many of its logs get decoded and why the rest do not."""
-    logs, registry = LOGS.read(spark, data_dir), REGISTRY.read(spark, data_dir)
-    return gaps.coverage(logs, registry, build_manifest(registry, logs))
+    data = DataFolder(spark, data_dir)
+    return gaps.coverage(data.logs, data.registry, data.manifest)
 
 
 def unknown_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashes in use that no valid ABI explains, ranked to show which ABIs to fetch next."""
-    logs, traces = LOGS.read(spark, data_dir), TRACES.read(spark, data_dir)
-    return gaps.unexplained_hashes(logs, traces, read_catalog(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return gaps.unexplained_hashes(data.logs, data.traces, data.catalog)
 
 
 def decode_unregistered_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the logs of contracts without a valid ABI by the most widely declared event that fits."""
-    return gaps.decode_with_borrowed_events(LOGS.read(spark, data_dir), read_parsed(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return gaps.decode_with_borrowed_events(data.logs, data.parsed)
 
 
 def suggest_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each contract without a valid ABI, the smallest registered interface that explains it."""
-    logs, traces = LOGS.read(spark, data_dir), TRACES.read(spark, data_dir)
-    return gaps.suggest_donors(logs, traces, read_parsed(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return gaps.suggest_donors(data.logs, data.traces, data.parsed)
 
 
 def decode_proxy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each proxy's logs with the ABI of the implementation in force at the time."""
-    return proxies.proxy_events(LOGS.read(spark, data_dir), REGISTRY.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return proxies.proxy_events(data.logs, data.registry)
 
 
 def resolve_proxy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow proxies that point at proxies to the contract whose ABI finally applies."""
-    return proxies.resolve_proxies(LOGS.read(spark, data_dir), REGISTRY.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return proxies.resolve_proxies(data.logs, data.registry)
 
 
 def function_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each published function fails, and with which error most often."""
-    return transactions.failure_rates(read_calls(spark, data_dir), read_manifest(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return transactions.failure_rates(data.calls, data.manifest)
 
 
 def transaction_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction in readable form: its function, its success and its events in order."""
-    return transactions.describe_transactions(Chain.read(spark, data_dir), read_manifest(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return transactions.describe_transactions(data.chain, data.manifest)

@@ -7,29 +7,30 @@ from hexloom.analytics import estimates, signatures
 from hexloom.learning.argument_types import guess_definitions
 from hexloom.learning.call_failure import FailureModel, labelled_transactions
 from hexloom.learning.contract_kinds import classify_contracts, cluster_profiles, usage_profiles
-from hexloom.queries.common import CUTOFF, read_catalog, read_parsed
-from hexloom.sources.raw import LOGS, TRACES, TRANSACTIONS
+from hexloom.queries.common import CUTOFF, DataFolder
 from hexloom.sources.workspace import checkpoint
 
 
 def approx_contract_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different transactions touch each contract, per day and overall."""
-    return estimates.distinct_transactions(LOGS.read(spark, data_dir), TRACES.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return estimates.distinct_transactions(data.logs, data.traces)
 
 
 def approx_transfer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's approximate median and tail transfer sizes."""
-    return estimates.transfer_quantiles(LOGS.read(spark, data_dir))
+    return estimates.transfer_quantiles(DataFolder(spark, data_dir).logs)
 
 
 def approx_heavy_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contract functions that take a large share of all traced calls."""
-    return estimates.heavy_selectors(TRACES.read(spark, data_dir))
+    return estimates.heavy_selectors(DataFolder(spark, data_dir).traces)
 
 
 def predict_call_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the transactions before the cutoff how likely each later one is to fail."""
-    examples = checkpoint(labelled_transactions(TRANSACTIONS.read(spark, data_dir), TRACES.read(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    examples = checkpoint(labelled_transactions(data.transactions, data.traces))
     is_earlier = F.col("block_timestamp") < CUTOFF
     model = FailureModel.fit(examples.where(is_earlier))
     return model.predict(examples.where(~is_earlier)).select("txn_hash", "failed", "failure_probability")
@@ -37,19 +38,20 @@ def predict_call_failure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_unregistered_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from registered contracts what each standard behaves like, and label all active ones."""
-    standards = signatures.standards(read_parsed(spark, data_dir))
-    return classify_contracts(LOGS.read(spark, data_dir), TRACES.read(spark, data_dir), standards)
+    data = DataFolder(spark, data_dir)
+    standards = signatures.standards(data.parsed)
+    return classify_contracts(data.logs, data.traces, standards)
 
 
 def cluster_contracts_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster contracts by the mix of functions that are called on them."""
-    return cluster_profiles(usage_profiles(TRACES.read(spark, data_dir))).drop("profile")
+    return cluster_profiles(usage_profiles(DataFolder(spark, data_dir).traces)).drop("profile")
 
 
 def infer_argument_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guess the argument types of every hash in use that no ABI declares."""
-    logs, traces = LOGS.read(spark, data_dir), TRACES.read(spark, data_dir)
-    return guess_definitions(logs, traces, read_catalog(spark, data_dir)).selectExpr(
+    data = DataFolder(spark, data_dir)
+    return guess_definitions(data.logs, data.traces, data.catalog).selectExpr(
         "kind",
         "sig_hash",
         "bigint(indexed_count) AS indexed_count",

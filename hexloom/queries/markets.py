@@ -3,71 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.analytics import pools, tokens, transfer_graph
-from hexloom.queries.common import read_calls
-from hexloom.sources.raw import LOGS
+from hexloom.queries.common import DataFolder
 
 
 def token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed token transfer once, from any contract, with its exact amount."""
-    transfers = tokens.transfers(LOGS.read(spark, data_dir), "transaction_hash", "block_timestamp")
+    transfers = tokens.transfers(DataFolder(spark, data_dir).logs, "transaction_hash", "block_timestamp")
     return transfers.selectExpr("token", "* EXCEPT (token)")
 
 
 def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's exact net balance of every token."""
-    return tokens.balances(tokens.transfers(LOGS.read(spark, data_dir)))
+    return tokens.balances(tokens.transfers(DataFolder(spark, data_dir).logs))
 
 
 def token_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder's running balance from block to block, for point-in-time lookups."""
-    return tokens.balance_history(tokens.transfers(LOGS.read(spark, data_dir)))
+    return tokens.balance_history(tokens.transfers(DataFolder(spark, data_dir).logs))
 
 
 def token_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's daily transfers, wallets, volume, mints, burns and net supply."""
-    return tokens.daily_activity(LOGS.read(spark, data_dir))
+    return tokens.daily_activity(DataFolder(spark, data_dir).logs)
 
 
 def top_token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest holders of every token, and their share of it."""
-    return tokens.top_holders(tokens.transfers(LOGS.read(spark, data_dir)))
+    return tokens.top_holders(tokens.transfers(DataFolder(spark, data_dir).logs))
 
 
 def latest_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spending approvals that are still open, with the unlimited ones flagged."""
-    return tokens.open_allowances(LOGS.read(spark, data_dir))
+    return tokens.open_allowances(DataFolder(spark, data_dir).logs)
 
 
 def collectible_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current owner of every collectible item."""
-    return tokens.current_owners(LOGS.read(spark, data_dir))
+    return tokens.current_owners(DataFolder(spark, data_dir).logs)
 
 
 def reconcile_transfer_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful transfer calls against their events, to find tokens that move nothing or keep a fee."""
-    return tokens.reconcile_transfers(read_calls(spark, data_dir), LOGS.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return tokens.reconcile_transfers(data.calls, data.logs)
 
 
 def pool_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool's daily open, high, low and close price."""
-    return pools.daily_prices(LOGS.read(spark, data_dir))
+    return pools.daily_prices(DataFolder(spark, data_dir).logs)
 
 
 def swaps_with_prior_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every swap with the pool's reserves before its transaction, and its share of them."""
-    return pools.swaps_with_reserves(LOGS.read(spark, data_dir))
+    return pools.swaps_with_reserves(DataFolder(spark, data_dir).logs)
 
 
 def transfer_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of wallets that any chain of transfers links."""
-    return transfer_graph.connected_components(transfer_graph.payment_edges(LOGS.read(spark, data_dir)))
+    return transfer_graph.connected_components(transfer_graph.payment_edges(DataFolder(spark, data_dir).logs))
 
 
 def transfer_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wallet's PageRank in the graph of transfers."""
-    return transfer_graph.page_rank(transfer_graph.payment_edges(LOGS.read(spark, data_dir)))
+    return transfer_graph.page_rank(transfer_graph.payment_edges(DataFolder(spark, data_dir).logs))
 
 
 def trace_minted_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets that newly minted tokens can have reached, and in how few hops."""
-    return transfer_graph.reach_of_mints(LOGS.read(spark, data_dir))
+    return transfer_graph.reach_of_mints(DataFolder(spark, data_dir).logs)

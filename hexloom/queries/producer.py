@@ -11,15 +11,15 @@ from hexloom.operators.view_list import VIEW_KEY, compare_views, managed_views
 from hexloom.plans.entry_point import RunInputs, run_all
 from hexloom.plans.producer import ProducerRun, produce
 from hexloom.plans.view_upkeep import drop_views, stored_view_list, sync_views
-from hexloom.queries.common import read_manifest, read_parsed, read_selected
-from hexloom.sources.raw import LOGS, REGISTRY, REQUESTED_CONTRACTS, RUN_OPTIONS, VIEW_LIST
+from hexloom.queries.common import DataFolder
+from hexloom.sources.raw import RUN_OPTIONS
 from hexloom.sources.workspace import new_folder
 
 _STATEMENT_COUNT = "event_count + function_count AS number_of_statements"
 
 
 def _default_run(spark: SparkSession, data_dir: str, dry_run: bool = False) -> ProducerRun:
-    return produce(read_selected(spark, data_dir), new_folder(spark, "producer"), dry_run=dry_run)
+    return produce(DataFolder(spark, data_dir).selected, new_folder(spark, "producer"), dry_run=dry_run)
 
 
 def produce_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,9 @@ def produce_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def produce_listed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the work items of the requested contracts, whatever their activity; each pair's outcome."""
-    listed = Selection(addresses=REQUESTED_CONTRACTS.read(spark, data_dir).where("contract_address != ''"))
-    selected = select_contracts(REGISTRY.read(spark, data_dir), LOGS.read(spark, data_dir), listed)
+    data = DataFolder(spark, data_dir)
+    listed = Selection(addresses=data.requested)
+    selected = select_contracts(data.registry, data.logs, listed)
     run = produce(selected, new_folder(spark, "producer"))
     return run.plan.join(run.messages, PAIR_KEY, "left").selectExpr(
         *PAIR_KEY,
@@ -56,12 +57,13 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out every run of the options table, be it create or drop, real or dry; one report each."""
-    inputs = RunInputs.of(*(table.read(spark, data_dir) for table in (REGISTRY, LOGS, VIEW_LIST)))
+    data = DataFolder(spark, data_dir)
+    inputs = RunInputs.of(data.registry, data.logs, data.views)
     return run_all(inputs, RUN_OPTIONS.read(spark, data_dir), new_folder(spark, "runs"))
 
 
 def _registry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan_contracts(read_parsed(spark, data_dir))
+    return plan_contracts(DataFolder(spark, data_dir).parsed)
 
 
 def reject_invalid_abis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def bundle_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_managed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the view list that are managed, by their schema and owner."""
-    return managed_views(VIEW_LIST.read(spark, data_dir))
+    return managed_views(DataFolder(spark, data_dir).views)
 
 
 def drop_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,19 +106,21 @@ def drop_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_managed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the managed views from a stored copy of the view list; the views that remain."""
-    table = stored_view_list(VIEW_LIST.read(spark, data_dir), new_folder(spark, "views"))
+    table = stored_view_list(DataFolder(spark, data_dir).views, new_folder(spark, "views"))
     drop_views(table)
     return table.read().select(*VIEW_KEY, "table_owner", "created_at")
 
 
 def preview_view_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that a sync would create, replace or drop."""
-    compared = compare_views(read_manifest(spark, data_dir), VIEW_LIST.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    compared = compare_views(data.manifest, data.views)
     return compared.where("action IS NOT NULL").selectExpr("table_name", "action", "table_owner AS current_owner")
 
 
 def sync_managed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the manifest into a stored copy of the view list; the resulting list."""
-    table = stored_view_list(VIEW_LIST.read(spark, data_dir), new_folder(spark, "views"))
-    sync_views(table, read_manifest(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    table = stored_view_list(data.views, new_folder(spark, "views"))
+    sync_views(table, data.manifest)
     return table.read().drop("created_at")

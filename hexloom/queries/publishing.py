@@ -16,100 +16,118 @@ from hexloom.operators.manifest import build_manifest, manifest_changes
 from hexloom.operators.typed_views import FIXED_COLUMNS, typed_from_json, views_like
 from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events
 from hexloom.plans.publication import Publication, block_range
-from hexloom.plans.publishing import RangePublisher, publish, publish_contracts, publish_rows, quarantine, republish
-from hexloom.queries.common import CUTOFF, new_publication, publication_with_manifest, read_calls, read_manifest
-from hexloom.sources.raw import LOGS, REGISTRY, TRACES, TRANSACTIONS, Chain
+from hexloom.plans.publishing import (
+    RangePublisher,
+    publish,
+    publish_calls,
+    publish_contracts,
+    publish_events,
+    quarantine,
+    republish,
+)
+from hexloom.queries.common import CUTOFF, DataFolder, new_publication
 from hexloom.sources.workspace import new_folder
 
 
 def route_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log with each published view that it belongs to, not yet decoded."""
-    views = read_manifest(spark, data_dir).where(f"kind = '{EVENT}'").select(*ROUTE_KEY, "view_name", "signature")
-    return route_logs(LOGS.read(spark, data_dir), Lookup.of(views)).selectExpr("view_name", "signature", *EVENT_ENVELOPE)
+    data = DataFolder(spark, data_dir)
+    views = data.manifest.where(f"kind = '{EVENT}'").select(*ROUTE_KEY, "view_name", "signature")
+    return route_logs(data.logs, Lookup.of(views)).selectExpr("view_name", "signature", *EVENT_ENVELOPE)
 
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs of all published events with named arguments, without storing them."""
-    return decode_events(LOGS.read(spark, data_dir), routes_of(read_manifest(spark, data_dir), EVENT))
+    data = DataFolder(spark, data_dir)
+    return decode_events(data.logs, routes_of(data.manifest, EVENT))
 
 
 def decoded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls of all published functions with named arguments, without storing them."""
-    return decode_calls(read_calls(spark, data_dir), routes_of(read_manifest(spark, data_dir), FUNCTION))
+    data = DataFolder(spark, data_dir)
+    return decode_calls(data.calls, routes_of(data.manifest, FUNCTION))
 
 
 def argument_columns(spark: SparkSession, data_dir: str, definition: Definition = TRANSFER) -> DataFrame:
     """The bulk-decoded rows of all views of one event, with their JSON spread into typed columns."""
-    routes = routes_of(views_like(read_manifest(spark, data_dir), definition), EVENT)
-    decoded = decode_events(LOGS.read(spark, data_dir), routes)
+    data = DataFolder(spark, data_dir)
+    routes = routes_of(views_like(data.manifest, definition), EVENT)
+    decoded = decode_events(data.logs, routes)
     return typed_from_json(decoded, definition, ["view_name", *FIXED_COLUMNS[EVENT]])
 
 
-def _publish_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    publication = publication_with_manifest(spark, data_dir)
-    publish_rows(publication, Chain.read(spark, data_dir), kind)
-    return publication.decoded(kind)
-
-
 def publish_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the logs of every published event."""
-    return _publish_kind(spark, data_dir, EVENT)
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark, data.manifest)
+    publish_events(publication, data.logs)
+    return publication.decoded(EVENT)
 
 
 def publish_call_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the calls of every published function, one per transaction."""
-    return _publish_kind(spark, data_dir, FUNCTION)
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark, data.manifest)
+    publish_calls(publication, data.calls)
+    return publication.decoded(FUNCTION)
 
 
 def decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select contracts, settle their views, decode and store everything; a report on every view."""
+    data = DataFolder(spark, data_dir)
     publication = new_publication(spark)
-    publish_contracts(publication, REGISTRY.read(spark, data_dir), Chain.read(spark, data_dir))
+    publish_contracts(publication, data.registry, data.chain)
     return publication.report()
 
 
 def register_typed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every view so that ``Publication.open_view`` can open it; the columns of all of them."""
+    data = DataFolder(spark, data_dir)
     publication = new_publication(spark)
-    publish(publication, Chain.read(spark, data_dir), read_manifest(spark, data_dir))
+    publish(publication, data.chain, data.manifest)
     return publication.columns.read()
 
 
 def resume_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a publication halfway, restart it, and total each view's block ranges."""
-    publication, chain = publication_with_manifest(spark, data_dir), Chain.read(spark, data_dir)
-    interrupted = RangePublisher(publication, chain)
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark, data.manifest)
+    interrupted = RangePublisher(publication, data.chain)
     ranges = interrupted.pending_ranges()
     half = len(ranges) // 2
     interrupted.write(ranges[: half + 1])
     interrupted.record(ranges[:half])
 
     reopened = Publication(spark, publication.folder)
-    RangePublisher(reopened, chain).run()
+    RangePublisher(reopened, data.chain).run()
     return reopened.row_totals(f"{block_range('block_number')} AS range_start").drop("first_block", "last_block")
 
 
 def decode_log_arguments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per argument of every published event, so that a value can be found across contracts."""
-    return event_arguments(LOGS.read(spark, data_dir), read_manifest(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return event_arguments(data.logs, data.manifest)
 
 
 def decode_every_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every different traced call of a published function, also those that the views collapse."""
-    routes = routes_of(read_manifest(spark, data_dir), FUNCTION)
-    return decode_distinct_calls(trace_calls(TRACES.read(spark, data_dir)), routes)
+    data = DataFolder(spark, data_dir)
+    routes = routes_of(data.manifest, FUNCTION)
+    return decode_distinct_calls(trace_calls(data.traces), routes)
 
 
 def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every log and call that matches a view but cannot be decoded, with the reason."""
-    return quarantine(publication_with_manifest(spark, data_dir), Chain.read(spark, data_dir))
+    data = DataFolder(spark, data_dir)
+    return quarantine(new_publication(spark, data.manifest), data.chain)
 
 
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events loaded before the cutoff, then merge in the rest; each row with its fate."""
-    publication, registry, logs = new_publication(spark), REGISTRY.read(spark, data_dir), LOGS.read(spark, data_dir)
-    first_run = merge_events(publication, registry, logs, until=CUTOFF)
-    merge_events(publication, registry, logs)
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark)
+    first_run = merge_events(publication, data.registry, data.logs, until=CUTOFF)
+    merge_events(publication, data.registry, data.logs)
     return publication.events.read().selectExpr(
         "view_name", "evt_block_number", "evt_index", "evt_tx_hash", "args_json", merge_action(first_run)
     )
@@ -117,10 +135,10 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the calls loaded before the cutoff, then upsert the rest; each row with its fate."""
-    publication = publication_with_manifest(spark, data_dir)
-    sources = TRANSACTIONS.read(spark, data_dir), TRACES.read(spark, data_dir)
-    first_run = merge_calls(publication, *sources, until=CUTOFF)
-    merge_calls(publication, *sources)
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark, data.manifest)
+    first_run = merge_calls(publication, data.transactions, data.traces, until=CUTOFF)
+    merge_calls(publication, data.transactions, data.traces)
     return publication.calls.read().selectExpr(
         "view_name", "txn_hash", "txn_block_number", "txn_index", "success", "args_json", merge_action(first_run)
     )
@@ -128,12 +146,13 @@ def merge_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_changed_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish by the ABIs known at the cutoff, then update only the views that later ABIs affect."""
-    publication, registry, chain = new_publication(spark), REGISTRY.read(spark, data_dir), Chain.read(spark, data_dir)
-    publish(publication, chain, build_manifest(registry.where(F.col("loaded_at") < CUTOFF), chain.logs))
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark)
+    publish(publication, data.chain, build_manifest(data.registry.where(F.col("loaded_at") < CUTOFF), data.logs))
     old_manifest = publication.manifest.read()
     rows_before = publication.row_totals().selectExpr("view_name", "row_count AS rows_before")
 
-    republish(publication, chain, build_manifest(registry, chain.logs))
+    republish(publication, data.chain, data.manifest)
     rows_after = publication.row_totals().selectExpr("view_name", "row_count AS rows_after")
     changes = manifest_changes(old_manifest, publication.manifest.read())
     return changes.join(rows_before, "view_name", "left").join(rows_after, "view_name", "left").fillna(0)
@@ -143,10 +162,10 @@ def backfill_date_range(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 8), last_day: date = date(2024, 3, 14)
 ) -> DataFrame:
     """Store the events of punctual logs, then rebuild some days from all logs; totals by view and day."""
-    logs = LOGS.read(spark, data_dir)
-    events = DailyEvents(spark, new_folder(spark, "daily-events"), routes_of(read_manifest(spark, data_dir), EVENT))
-    events.store(logs.where(f"NOT {IS_LATE}"))
-    events.backfill(logs, first_day, last_day)
+    data = DataFolder(spark, data_dir)
+    events = DailyEvents(spark, new_folder(spark, "daily-events"), routes_of(data.manifest, EVENT))
+    events.store(data.logs.where(f"NOT {IS_LATE}"))
+    events.backfill(data.logs, first_day, last_day)
     return (
         events.table.read()
         .groupBy("view_name", "block_date")

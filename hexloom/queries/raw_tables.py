@@ -7,34 +7,33 @@ from hexloom.analytics.transactions import inconsistencies
 from hexloom.operators.calls import CALL_ENVELOPE, SUCCESS, reconcile_calls
 from hexloom.operators.events import EVENT_ENVELOPE
 from hexloom.plans.loading import load_calls, load_logs
-from hexloom.queries.common import read_calls
-from hexloom.sources.raw import LOGS, REGISTRY, TRACES, TRANSACTIONS, Chain
+from hexloom.queries.common import DataFolder
 from hexloom.sources.workspace import new_folder
 
 
 def scan_contract_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ABI registry, with its declared schema."""
-    return REGISTRY.read(spark, data_dir)
+    return DataFolder(spark, data_dir).registry
 
 
 def scan_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw logs, with their declared schema."""
-    return LOGS.read(spark, data_dir)
+    return DataFolder(spark, data_dir).logs
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw transactions, with their declared schema."""
-    return TRANSACTIONS.read(spark, data_dir)
+    return DataFolder(spark, data_dir).transactions
 
 
 def scan_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw traces, with their declared schema."""
-    return TRACES.read(spark, data_dir)
+    return DataFolder(spark, data_dir).traces
 
 
 def load_chain_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each clean log once and quarantine the rest; one row per distinct log."""
-    loaded = load_logs(LOGS.read(spark, data_dir), new_folder(spark, "logs"))
+    loaded = load_logs(DataFolder(spark, data_dir).logs, new_folder(spark, "logs"))
     return loaded.all_rows().selectExpr(
         "block_number", "log_index", "address", "transaction_hash", "status", "topic_count", "data_bytes", "copies"
     )
@@ -42,7 +41,8 @@ def load_chain_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_chain_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store transactions and traces in one shape, and count them by origin, block and status."""
-    loaded = load_calls(TRANSACTIONS.read(spark, data_dir), TRACES.read(spark, data_dir), new_folder(spark, "calls"))
+    data = DataFolder(spark, data_dir)
+    loaded = load_calls(data.transactions, data.traces, new_folder(spark, "calls"))
     return (
         loaded.all_rows()
         .groupBy("origin", F.expr("txn_block_number AS block_number"), "status")
@@ -56,29 +56,29 @@ def load_chain_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log as the four columns that start an event view."""
-    return LOGS.read(spark, data_dir).selectExpr(*EVENT_ENVELOPE)
+    return DataFolder(spark, data_dir).logs.selectExpr(*EVENT_ENVELOPE)
 
 
 def align_call_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction and trace in one shape, repeats included."""
-    return read_calls(spark, data_dir)
+    return DataFolder(spark, data_dir).calls
 
 
 def call_success_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call as the five columns that start a function view. Only a null error is a success."""
-    return read_calls(spark, data_dir).selectExpr(*CALL_ENVELOPE)
+    return DataFolder(spark, data_dir).calls.selectExpr(*CALL_ENVELOPE)
 
 
 def union_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct calls of both sources, so a transaction and its successful trace are one."""
-    return read_calls(spark, data_dir).distinct().selectExpr("*", SUCCESS)
+    return DataFolder(spark, data_dir).calls.distinct().selectExpr("*", SUCCESS)
 
 
 def one_call_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One call per contract, function and transaction, and what that collapse hides."""
-    return reconcile_calls(read_calls(spark, data_dir))
+    return reconcile_calls(DataFolder(spark, data_dir).calls)
 
 
 def chain_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose logs, traces and own row disagree."""
-    return inconsistencies(Chain.read(spark, data_dir))
+    return inconsistencies(DataFolder(spark, data_dir).chain)

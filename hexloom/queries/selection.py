@@ -3,28 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.registry import PAIR_KEY, registry_pairs
+from hexloom.operators.registry import PAIR_KEY
 from hexloom.operators.selection import active_pairs, first_pairs, listed_pairs, log_counts
-from hexloom.queries.common import read_selected
-from hexloom.sources.raw import LOGS, REGISTRY, REQUESTED_CONTRACTS
-
-
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return registry_pairs(REGISTRY.read(spark, data_dir))
+from hexloom.queries.common import DataFolder
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
-    return active_pairs(_pairs(spark, data_dir), log_counts(LOGS.read(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return active_pairs(data.pairs, log_counts(data.logs))
 
 
 def distinct_contract_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry without repeats. An address with two different ABIs keeps both."""
-    return _pairs(spark, data_dir).select("contract_address", "abi")
+    return DataFolder(spark, data_dir).pairs.select("contract_address", "abi")
 
 
 def filter_contract_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose address is among the requested contracts."""
-    return listed_pairs(_pairs(spark, data_dir), REQUESTED_CONTRACTS.read(spark, data_dir)).select(*PAIR_KEY)
+    data = DataFolder(spark, data_dir)
+    return listed_pairs(data.pairs, data.requested).select(*PAIR_KEY)
 
 
 def join_logs_to_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,14 +29,15 @@ def join_logs_to_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row per log and ABI would multiply a busy contract's logs by all its versions.
     """
-    contracts = _pairs(spark, data_dir).groupBy("contract_address").count().toDF("address", "abi_count")
-    logs = Lookup.of(contracts).join(LOGS.read(spark, data_dir), ["address"])
+    data = DataFolder(spark, data_dir)
+    contracts = data.pairs.groupBy("contract_address").count().toDF("address", "abi_count")
+    logs = Lookup.of(contracts).join(data.logs, ["address"])
     return logs.selectExpr("address AS contract_address", "abi_count", "block_number", "log_index")
 
 
 def select_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and ABI text of every pair that a run with default options works on."""
-    return read_selected(spark, data_dir).select("contract_address", "abi")
+    return DataFolder(spark, data_dir).selected.select("contract_address", "abi")
 
 
 def select_active_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from hexloom.operators.catalog import DEFINITION_KEY
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.view_list import VIEW_KEY
 from hexloom.plans.producer import produce
-from hexloom.queries.common import publication_with_manifest, read_selected
+from hexloom.queries.common import DataFolder, new_publication
 from hexloom.sources import queue
-from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS, VIEW_LIST, Chain
+from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS
 from hexloom.sources.workspace import new_folder
 from hexloom.streaming.consumers import Consumer, ContractPublisher, ViewListUpdater, WorkItemConsumer
 from hexloom.streaming.decoders import CallDecoder, CatalogBuilder, EventDecoder
@@ -20,7 +20,7 @@ from hexloom.streaming.tallies import ActivationWatcher, BalanceKeeper, HourlyEv
 def stream_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer and consume its queue; the outcome of every work item."""
     folder = new_folder(spark, "work-items")
-    produce(read_selected(spark, data_dir), folder)
+    produce(DataFolder(spark, data_dir).selected, folder)
     consumer = WorkItemConsumer(spark, folder)
     consumer.catch_up(queue.receive(spark, f"{folder}/queue"))
     return consumer.outcomes.read()
@@ -36,29 +36,30 @@ def consume_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_queued_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the views that accepted deliveries define into a copy of the view list; the final list."""
     folder = new_folder(spark, "consumer")
-    updater = ViewListUpdater(spark, folder, VIEW_LIST.read(spark, data_dir))
+    updater = ViewListUpdater(spark, folder, DataFolder(spark, data_dir).views)
     Consumer(spark, folder, effect=updater).catch_up(replay(spark, DELIVERIES, data_dir))
     return updater.current().select(*VIEW_KEY, "action", "message_id", "created_at")
 
 
 def stream_publish_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each contract's events and calls as its message arrives; a report on every view."""
+    data = DataFolder(spark, data_dir)
     folder = new_folder(spark, "consumer")
-    publisher = ContractPublisher(spark, folder, REGISTRY.read(spark, data_dir), Chain.read(spark, data_dir))
+    publisher = ContractPublisher(spark, folder, data.registry, data.chain)
     Consumer(spark, folder, effect=publisher).catch_up(replay(spark, DELIVERIES, data_dir))
     return publisher.publication.report().select("view_name", "contract_address", "kind", "row_count", "decode_errors")
 
 
 def stream_decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store logs as they arrive."""
-    publication = publication_with_manifest(spark, data_dir)
+    publication = new_publication(spark, DataFolder(spark, data_dir).manifest)
     EventDecoder(publication).catch_up(replay(spark, LOGS, data_dir))
     return publication.decoded(EVENT)
 
 
 def stream_decoded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and upsert transactions and traces as they arrive."""
-    publication = publication_with_manifest(spark, data_dir)
+    publication = new_publication(spark, DataFolder(spark, data_dir).manifest)
     calls = all_calls(replay(spark, TRANSACTIONS, data_dir), replay(spark, TRACES, data_dir))
     CallDecoder(publication).catch_up(calls)
     return publication.decoded(FUNCTION)
@@ -73,7 +74,7 @@ def stream_signature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_contract_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the logs for registered contracts that become worth decoding."""
-    watcher = ActivationWatcher(spark, new_folder(spark, "activation"), REGISTRY.read(spark, data_dir))
+    watcher = ActivationWatcher(spark, new_folder(spark, "activation"), DataFolder(spark, data_dir).registry)
     watcher.catch_up(replay(spark, LOGS, data_dir))
     return watcher.current()
 

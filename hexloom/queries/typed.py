@@ -9,15 +9,14 @@ from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.events import event_table, matching_logs
 from hexloom.operators.ordering import number_rows
 from hexloom.operators.typed_views import chain_order, create_view
-from hexloom.queries.common import BUSIEST_TOKEN, read_calls
-from hexloom.sources.raw import LOGS, TRANSACTIONS
+from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
 
 
 def event_view(
     spark: SparkSession, data_dir: str, definition: Definition = TRANSFER, address: str = BUSIEST_TOKEN
 ) -> DataFrame:
     """Create one contract's view of one event; its rows, numbered in chain order."""
-    rows = create_view(LOGS.read(spark, data_dir), definition, address)
+    rows = create_view(DataFolder(spark, data_dir).logs, definition, address)
     return number_rows(rows, chain_order(EVENT), "row_position")
 
 
@@ -25,7 +24,7 @@ def function_view(
     spark: SparkSession, data_dir: str, definition: Definition = TRANSFER_CALL, address: str = BUSIEST_TOKEN
 ) -> DataFrame:
     """Create one contract's view of one function; its rows, numbered in chain order."""
-    rows = create_view(read_calls(spark, data_dir), definition, address)
+    rows = create_view(DataFolder(spark, data_dir).calls, definition, address)
     return number_rows(rows, chain_order(FUNCTION), "row_position")
 
 
@@ -33,24 +32,24 @@ def match_event_logs(
     spark: SparkSession, data_dir: str, definition: Definition = TRANSFER, address: str | None = None
 ) -> DataFrame:
     """The raw logs of one event, from one contract or from all."""
-    return matching_logs(LOGS.read(spark, data_dir), definition, address)
+    return matching_logs(DataFolder(spark, data_dir).logs, definition, address)
 
 
 def match_function_calls(
     spark: SparkSession, data_dir: str, definition: Definition = TRANSFER_CALL, address: str | None = None
 ) -> DataFrame:
     """The raw transactions and traces that call one function, of one contract or of any."""
-    return matching_calls(read_calls(spark, data_dir), definition, address)
+    return matching_calls(DataFolder(spark, data_dir).calls, definition, address)
 
 
 def typed_events(spark: SparkSession, data_dir: str, definition: Definition = TRANSFER) -> DataFrame:
     """One event across all contracts, with a typed column per argument."""
-    return event_table(LOGS.read(spark, data_dir), definition)
+    return event_table(DataFolder(spark, data_dir).logs, definition)
 
 
 def typed_calls(spark: SparkSession, data_dir: str, definition: Definition = TRANSFER_CALL) -> DataFrame:
     """One function across all contracts, once per transaction, with a typed column per argument."""
-    return call_table(read_calls(spark, data_dir), definition)
+    return call_table(DataFolder(spark, data_dir).calls, definition)
 
 
 def order_events(spark: SparkSession, data_dir: str, definition: Definition = TRANSFER) -> DataFrame:
@@ -76,9 +75,9 @@ def record_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_call_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legs of every marketplace order."""
-    return order_legs(read_calls(spark, data_dir))
+    return order_legs(DataFolder(spark, data_dir).calls)
 
 
 def unwrap_multicalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single calls that batched transactions carry, at any depth."""
-    return unwrap_batches(TRANSACTIONS.read(spark, data_dir))
+    return unwrap_batches(DataFolder(spark, data_dir).transactions)

@@ -6,10 +6,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot key in a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hex text and ABIs shrink tenfold in a shuffle, so a small partition is still much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A micro-batch generates more than the default 100 classes, and would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

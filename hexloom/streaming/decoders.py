@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, DEFINITION_KEY, build_catalog
-from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events
 from hexloom.operators.ordering import first_per_key
@@ -22,7 +21,7 @@ class EventDecoder(StreamJob):
     def __init__(self, publication: Publication):
         super().__init__(publication.spark, publication.folder)
         self._events = publication.events
-        self._routes = routes_of(publication.manifest.read(), EVENT)
+        self._routes = publication.routes(EVENT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self._events, decode_events(batch, self._routes), batch_id)
@@ -38,7 +37,7 @@ class CallDecoder(StreamJob):
     def __init__(self, publication: Publication):
         super().__init__(publication.spark, publication.folder)
         self._calls = publication.calls
-        self._routes = routes_of(publication.manifest.read(), FUNCTION)
+        self._routes = publication.routes(FUNCTION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         upsert_once(self._calls, calls_to_store(batch, self._routes), batch_id)
