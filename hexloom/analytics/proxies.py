@@ -82,9 +82,9 @@ def resolve_proxies(logs: DataFrame, registry: DataFrame) -> DataFrame:
             break
         paths, open_before = _jump(paths), measured.get["open"]
 
-    known = addresses_with_abi(_parsed_targets(registry, paths)).selectExpr("contract_address AS target", "true AS known")
+    known = addresses_with_abi(_parsed_targets(registry, paths))
     return (
-        Lookup.of(known)
+        Lookup.of(known.selectExpr("contract_address AS target", "true AS known"))
         .join(paths, ["target"], "left")
         .selectExpr(
             "proxy_address",

@@ -64,6 +64,8 @@ def _bound(expression_of, declared: AbiType, body: str, at: Position) -> str:
 
 
 def _in_range(declared: AbiType, body: str, at: Position) -> str:
+    if declared.length == 0:
+        return "true"
     if not declared.dynamic:
         return payloads.holds(body, at, _size(declared.inline))
     if declared.form == "tuple":

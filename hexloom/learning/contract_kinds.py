@@ -77,7 +77,8 @@ def cluster_profiles(contracts: DataFrame, clusters: int = 8) -> DataFrame:
     assigned = model.transform(points).selectExpr(*contracts.columns, "bigint(prediction) AS cluster_id")
 
     # Decimal sums do not depend on the order of the rows.
-    means = [f"double(sum(CAST(profile[{i}] AS DECIMAL(20, 15)))) / count(*)" for i in range(measured.get["dimensions"])]
+    dimensions = range(measured.get["dimensions"])
+    means = [f"double(sum(CAST(profile[{i}] AS DECIMAL(20, 15)))) / count(*)" for i in dimensions]
     centres = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(means)}) AS centre"))
     distance = "aggregate(zip_with(profile, centre, (a, b) -> pow(a - b, 2)), 0D, (total, term) -> total + term)"
     # There is one centre per cluster.

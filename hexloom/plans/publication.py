@@ -12,7 +12,7 @@ from hexloom.operators.calls import keep_one_call
 from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.typed_views import FIXED_COLUMNS, quoted, register_view, typed_from_json
+from hexloom.operators.typed_views import FIXED_COLUMNS, register_view, typed_from_json
 from hexloom.sources.stored import StoredTable
 
 BLOCKS_PER_RANGE = 50_000
@@ -83,7 +83,7 @@ class Publication:
     def unregister_views(self, contract_address: str) -> int:
         """Drop one contract's views from this session, and return how many it had there."""
         views = self._views_of(contract_address)
-        return sum(self.spark.catalog.dropTempView(quoted(view.view_name)) for view in views)
+        return sum(self.spark.catalog.dropTempView(view.view_name) for view in views)
 
     def row_totals(self, *by: str) -> DataFrame:
         """Totals of the stored rows for each view, and each value of expressions on ``block_number``."""

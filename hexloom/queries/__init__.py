@@ -7,6 +7,7 @@ reads back.
 
 import inspect
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,9 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def duckdb_statements() -> dict[str, str]:
+    """DuckDB SQL that gives the same rows, for the queries that plain SQL can state."""
+    statements = files(__name__).joinpath("sql").iterdir()
+    return {statement.name.removesuffix(".sql"): statement.read_text(encoding="utf-8") for statement in statements}

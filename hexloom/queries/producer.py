@@ -47,7 +47,8 @@ def produce_listed_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def produce_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every selected ABI whether it would be published, and send nothing."""
-    return _default_run(spark, data_dir, dry_run=True).plan.select(*PAIR_KEY, "outcome", "event_count", "function_count")
+    plan = _default_run(spark, data_dir, dry_run=True).plan
+    return plan.select(*PAIR_KEY, "outcome", "event_count", "function_count")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from hexloom.sources.folders import Folder
 BUCKETS_SETTING = "spark.hexloom.buckets"
 
 _PARTITION = "part"
+_SALTS = 16
 
 
 def hash_buckets(spark: SparkSession, *key: str) -> str:
@@ -51,7 +52,6 @@ class StoredTable:
     """
 
     MAX_PIECES = 16
-    MAX_WAITING_SHARE = 0.5
 
     def __init__(
         self,
@@ -147,8 +147,7 @@ class StoredTable:
 
     def _pays_to_rewrite(self, pieces: list[str]) -> bool:
         settled, *waiting = pieces
-        size = self._folder.size
-        return bool(waiting) and sum(map(size, waiting)) > self.MAX_WAITING_SHARE * size(settled)
+        return bool(waiting) and sum(map(self._folder.size, waiting)) > self._folder.size(settled)
 
     def _compact(self, is_due: Callable[[list[str]], bool]) -> None:
         due = [pieces for pieces in self._version.pieces.values() if is_due(pieces)]
@@ -174,11 +173,10 @@ class StoredTable:
         if self._version.partition_by is None:
             (rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).write.parquet(path)
             return {"0": subfolder}
-        placed = rows.selectExpr(
-            "*", f"bigint({self._version.partition_by}) AS {_PARTITION}", f"{self._cluster_by} AS _cluster"
-        )
-        # Rebalancing gives a partition as many files as its size needs, however skewed it is.
-        balanced = placed.hint("rebalance", F.col(_PARTITION), F.col("_cluster")).drop("_cluster")
+        # A hot contract is salted by input partition, and rebalancing then sizes the files.
+        group = f"hash({self._cluster_by}, spark_partition_id() % {_SALTS}) AS _group"
+        placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}", group)
+        balanced = placed.hint("rebalance", F.col(_PARTITION), F.col("_group")).drop("_group")
         balanced.sortWithinPartitions(_PARTITION, *self._sort_by).write.partitionBy(_PARTITION).parquet(path)
         return {
             name.removeprefix(f"{_PARTITION}="): f"{subfolder}/{name}"

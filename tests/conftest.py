@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from hexloom.queries.common import DataFolder
 from hexloom.session import build_session
 from tests.awkward_chain import awkward_chain
 from tests.builders import Tables
+from tests.model import Model
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +57,13 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return Tables().write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> DataFolder:
+    return DataFolder(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def awkward_model(awkward_dir) -> Model:
+    return Model(awkward_dir)

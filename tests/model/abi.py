@@ -219,7 +219,8 @@ def rejection(address, abi):
         entries = json.loads(abi, parse_constant=int)
     except (TypeError, ValueError, RecursionError):
         return "bad_json"
-    if type(entries) is not list or not all(_has_types(e, type=str, name=str, inputs=list, outputs=list) for e in entries):
+    fields = {"type": str, "name": str, "inputs": list, "outputs": list}
+    if type(entries) is not list or not all(_has_types(entry, **fields) for entry in entries):
         return "bad_json"
     arguments = [each for entry in entries for side in ("inputs", "outputs") for each in entry.get(side) or []]
     for argument in arguments:

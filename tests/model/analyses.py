@@ -63,7 +63,8 @@ class Analyses(Chain):
         events = [d for d in self.catalog if d.kind == "evt"]
         chosen = {}
         for key, found in grouped(events, lambda d: (d.sig_hash, sum(flag for *_, flag in d.inputs))).items():
-            variants = [(len({d.address for d in each}), each[0]) for each in grouped(found, lambda d: d.inputs_json).values()]
+            by_inputs = grouped(found, lambda d: d.inputs_json).values()
+            variants = [(len({d.address for d in each}), each[0]) for each in by_inputs]
             chosen[key] = min(variants, key=lambda variant: (-variant[0], variant[1].inputs_json))
         for log in unique(self.logs):
             key = ((log.topics or "")[:66], (log.topics or "").count(","))
