@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from hexloom.analytics.standards import FILL_ORDER, MULTICALL
 from hexloom.functions.abi_types import abi_type
 from hexloom.functions.payloads import INPUT_START
-from hexloom.functions.text import SELECTOR_LENGTH, is_hex, let, selector
-from hexloom.functions.typed_values import in_range, typed_value
+from hexloom.functions.text import SELECTOR_LENGTH, is_hex, selector
+from hexloom.functions.typed_values import in_range, typed_members
 from hexloom.operators.calls import TRANSACTION_KEY, call_table
 
 
@@ -27,8 +27,8 @@ def order_legs(calls: DataFrame) -> DataFrame:
 def _inner_calls(payload: str) -> str:
     """The elements of a well-formed multicall; null for any other payload."""
     arguments = abi_type("(bytes[])")
-    elements = f"{typed_value(arguments, 'body', INPUT_START)}._0"
-    checked = let("body", f"binary({payload})", f"IF({in_range(arguments, 'body', INPUT_START)}, {elements}, NULL)")
+    (elements,) = typed_members(arguments, payload, INPUT_START)
+    checked = f"IF({in_range(arguments, payload, INPUT_START)}, {elements}, NULL)"
     return f"IF(startswith({payload}, '{MULTICALL.sig_hash}') AND {is_hex(payload)}, {checked}, NULL)"
 
 

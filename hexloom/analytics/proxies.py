@@ -8,7 +8,7 @@ from hexloom.operators.catalog import build_catalog
 from hexloom.operators.decoding import json_arguments, with_layout
 from hexloom.operators.definition import EVENT
 from hexloom.operators.events import LOG_KEY, distinct_events, distinct_logs
-from hexloom.operators.lookup import Lookup
+from hexloom.operators.lookup import Lookup, size_in_bytes
 from hexloom.operators.ordering import first_per_key, latest_earlier, with_running
 from hexloom.operators.registry import addresses_with_abi, parsed_registry
 from hexloom.operators.selection import listed_pairs
@@ -46,12 +46,11 @@ def proxy_events(logs: DataFrame, registry: DataFrame) -> DataFrame:
     return decoded.select("proxy_address", *LOG_KEY, "implementation", "signature", "args_json")
 
 
-def _jump(paths: DataFrame) -> DataFrame:
+def _jump(paths: Lookup) -> DataFrame:
     """Extend each open path by the whole path of its target, or close it if that is no proxy."""
-    onward = paths.selectExpr("proxy_address AS target", "struct(target, hops, is_closed) AS onward")
     extended = (
-        paths.where("NOT is_closed")
-        .join(onward, "target", "left")
+        paths.select("proxy_address AS target", "struct(target, hops, is_closed) AS onward")
+        .join(paths.rows.where("NOT is_closed"), ["target"], "left")
         .selectExpr(
             "proxy_address",
             "direct_target",
@@ -60,7 +59,7 @@ def _jump(paths: DataFrame) -> DataFrame:
             "coalesce(onward.is_closed, true) AS is_closed",
         )
     )
-    return paths.where("is_closed").unionByName(extended)
+    return paths.rows.where("is_closed").unionByName(extended)
 
 
 def resolve_proxies(logs: DataFrame, registry: DataFrame) -> DataFrame:
@@ -76,11 +75,11 @@ def resolve_proxies(logs: DataFrame, registry: DataFrame) -> DataFrame:
     )
     open_before = None
     while True:
-        paths, measured = observe(paths, open="count_if(NOT is_closed)")
+        paths, measured = observe(paths, open="count_if(NOT is_closed)", size=size_in_bytes(paths.columns))
         paths = scratch_table(paths)
         if measured.get["open"] in (0, open_before):
             break
-        paths, open_before = _jump(paths), measured.get["open"]
+        paths, open_before = _jump(Lookup(paths, measured.get["size"])), measured.get["open"]
 
     known = addresses_with_abi(_parsed_targets(registry, paths))
     return (

@@ -1,18 +1,17 @@
-"""The graph of token transfers: linked wallets, their importance, and the spread of minted funds.
+"""The graph of token transfers: which wallets are linked, and how important each is.
 
 Every iteration is written to the shared folder, so lineage stays short and a lost executor costs
 one step at most.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.analytics.standards import TRANSFER, ZERO_ADDRESS
 from hexloom.operators.events import well_formed_events
-from hexloom.operators.lookup import Lookup, size_in_bytes
+from hexloom.operators.lookup import Lookup
 from hexloom.sources.workspace import checkpoint, observe, scratch_table
 
 # A wallet that pays more wallets than this has its edges spread over several tasks.
@@ -29,7 +28,7 @@ def payment_edges(logs: DataFrame) -> DataFrame:
 
 def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column with their leaders, where they have one."""
-    renamed = Lookup(leaders.rows.toDF(column, "_leader"), leaders.size)
+    renamed = leaders.select(f"node AS {column}", "leader AS _leader")
     replaced = [f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns]
     return renamed.join(rows, [column], "left").selectExpr(*replaced)
 
@@ -92,7 +91,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         "id AS source", "pmod(hash(target), shards) AS shard", "1 / out_degree AS weight", "target AS wallet"
     )
     links = wallets.join(outgoing, ["wallet"]).select("source", "shard", "weight", "id", "shards")
-    links = scratch_table(links).repartition("source", "shard").persist()
+    links = scratch_table(links)
+    shuffle_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(links.count() // _EDGES_PER_SHARD + 1, shuffle_partitions)
+    links = links.repartition(partitions, "source", "shard").persist()
 
     base, inflows = 1 / wallet_count, wallets.rows.selectExpr("id", "shards", "0D AS inflow")
     try:
@@ -111,35 +113,3 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     return wallets.rows.join(inflows.select("id", "inflow"), "id", "left").selectExpr(
         "wallet", f"{base!r}D + coalesce(inflow, 0) AS score", "in_degree", "out_degree"
     )
-
-
-def reach_of_mints(logs: DataFrame) -> DataFrame:
-    """The wallets that minted tokens can have reached by transfers in chain order.
-
-    ``hops`` is the fewest transfers after the mint, and ``first_block`` the earliest arrival. This
-    is a breadth-first search in which a wallet is visited again if a longer trail reaches it
-    earlier, since more of its payments then count.
-    """
-    key = ["token", "wallet"]
-    payments = scratch_table(
-        well_formed_events(logs, TRANSFER)
-        .where(f"inp_value != '0' AND inp_to != '{ZERO_ADDRESS}'")
-        .selectExpr(
-            "address AS token", "inp_from AS sender", "inp_to AS wallet", "struct(block_number, log_index) AS at"
-        )
-    )
-    arrivals = payments.where(f"sender = '{ZERO_ADDRESS}'").selectExpr(*key, "0L AS hops", "at", "true AS is_new")
-    for hops in count(1):
-        earliest = arrivals.groupBy(*key).agg(F.expr("min(hops) AS hops"), F.expr("min(struct(at, is_new)) AS best"))
-        reached, measured = observe(
-            earliest.selectExpr(*key, "hops", "best.*"), frontier=size_in_bytes([*key, "at"], "is_new")
-        )
-        reached = checkpoint(reached)
-        if not measured.get["frontier"]:
-            break
-        senders = reached.where("is_new").selectExpr("token", "wallet AS sender", "at AS since")
-        onward = Lookup(senders, measured.get["frontier"]).join(payments, ["token", "sender"]).where("at > since")
-        arrivals = reached.selectExpr(*key, "hops", "at", "false AS is_new").unionByName(
-            onward.selectExpr(*key, f"{hops}L AS hops", "at", "true AS is_new")
-        )
-    return reached.selectExpr(*key, "hops", "at.block_number AS first_block")

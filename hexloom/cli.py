@@ -53,7 +53,7 @@ def _consume(arguments: argparse.Namespace) -> None:
 
 def _view(arguments: argparse.Namespace) -> None:
     """Show the first rows of a published view, with a typed column per argument."""
-    Publication(_session(), arguments.output).open_view(arguments.name).show(truncate=False)
+    Publication(_session(), arguments.output).stored_views().open(arguments.name).show(truncate=False)
 
 
 def _query(arguments: argparse.Namespace) -> None:

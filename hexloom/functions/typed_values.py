@@ -1,5 +1,6 @@
 """Decode a value whose type is known when the query is built, with built-in expressions only."""
 
+from functools import partial
 from itertools import accumulate
 
 from hexloom.functions import payloads
@@ -20,7 +21,7 @@ def _locate(declared: AbiType, body: str, start: Position, slot: Position) -> Po
     return payloads.follow_offset(body, start, slot) if declared.dynamic else slot
 
 
-def locate_members(declared: AbiType, body: str, at: Position) -> list[tuple[AbiType, Position]]:
+def _locate_members(declared: AbiType, body: str, at: Position) -> list[tuple[AbiType, Position]]:
     """The type and position of each component of the tuple that starts at ``at``."""
     offsets = accumulate((member.inline for member in declared.members), initial=0)
     return [
@@ -72,7 +73,7 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
         heads = payloads.holds(body, at, _size(sum(member.inline for member in declared.members)))
         tails = [
             _bound(_in_range, member, body, position)
-            for member, position in locate_members(declared, body, at)
+            for member, position in _locate_members(declared, body, at)
             if member.dynamic
         ]
         return f"({' AND '.join([heads, *tails])})"
@@ -92,8 +93,8 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
 def _value(declared: AbiType, body: str, at: Position) -> str:
     if declared.form == "tuple":
         fields = [
-            f"'_{i}', {typed_value(member, body, position)}"
-            for i, (member, position) in enumerate(locate_members(declared, body, at))
+            f"'_{i}', {_bound(_value, member, body, position)}"
+            for i, (member, position) in enumerate(_locate_members(declared, body, at))
         ]
         return f"named_struct({', '.join(fields)})"
     if declared.form == "array":
@@ -109,11 +110,28 @@ def _value(declared: AbiType, body: str, at: Position) -> str:
     return f"concat('0x', {digits})" if declared.form == "hex" else _integer(declared, digits)
 
 
-def in_range(declared: AbiType, body: str, at: int) -> str:
-    """Whether every word and content byte of the value that starts at ``at`` lies in the body."""
-    return _in_range(declared, body, at)
+def _from_text(expression_of, declared: AbiType, text: str, at: int) -> str:
+    """Cast the text to a body. That copies it, so a value with many words does it only once."""
+    if declared.dynamic or any(member.members for member in declared.members):
+        return let("body", f"binary({text})", expression_of(declared, "body", at))
+    return expression_of(declared, f"binary({text})", at)
 
 
-def typed_value(declared: AbiType, body: str, at: Position) -> str:
+def in_range(declared: AbiType, text: str, at: int) -> str:
+    """Whether hex text holds every word and content byte of the value that starts at ``at``."""
+    return _from_text(_in_range, declared, text, at)
+
+
+def typed_value(declared: AbiType, text: str, at: int) -> str:
     """The value that starts at ``at``, as its Spark type. It must be in range."""
-    return _bound(_value, declared, body, at)
+    return _from_text(_value, declared, text, at)
+
+
+def typed_members(declared: AbiType, text: str, at: int) -> list[str]:
+    """Like ``typed_value`` for a tuple, but with a separate expression for each component."""
+
+    def member(index: int, declared: AbiType, body: str, at: int) -> str:
+        component, position = _locate_members(declared, body, at)[index]
+        return _bound(_value, component, body, position)
+
+    return [_from_text(partial(member, index), declared, text, at) for index in range(len(declared.members))]

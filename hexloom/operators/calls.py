@@ -105,7 +105,8 @@ def route_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
     Calls are collapsed first, on a key that spreads a busy contract, so no definition is shuffled
     with them and only the survivors get decoded.
     """
-    return routes.join(keep_one_call(_routable(calls, routes), ROUTE_KEY), ROUTE_KEY)
+    kept = keep_one_call(_routable(calls, routes), ROUTE_KEY)
+    return routes.join(kept, ROUTE_KEY, skew_by=calls.select("contract_address"))
 
 
 def decode_calls(calls: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
@@ -121,5 +122,5 @@ def decode_distinct_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
         .groupBy(*ROUTE_KEY, *TRANSACTION_KEY, "error", "input")
         .agg(F.expr("count(*) AS call_count"))
     )
-    decoded = json_arguments(routes.join(counted, ROUTE_KEY), FUNCTION)
+    decoded = json_arguments(routes.join(counted, ROUTE_KEY, skew_by=calls.select("contract_address")), FUNCTION)
     return decoded.selectExpr("view_name", *TRANSACTION_KEY, "error", "args_json", "decode_error", "call_count")

@@ -14,7 +14,7 @@ from hexloom.functions import layouts, payloads
 from hexloom.functions.abi_types import abi_type, as_topic, tuple_of
 from hexloom.functions.nested_values import nested_values
 from hexloom.functions.text import is_hex
-from hexloom.functions.typed_values import in_range, locate_members, typed_value
+from hexloom.functions.typed_values import in_range, typed_members, typed_value
 from hexloom.operators.definition import EVENT, Definition
 from hexloom.operators.lookup import Lookup
 
@@ -39,18 +39,17 @@ def typed_arguments(
     framed = is_hex(payload)
     if definition.kind == EVENT:
         framed = f"{payloads.has_topics('topics', len(indexed))} AND {framed}"
-    well_formed = f"IF({framed}, {in_range(plain, '_body', start)}, false)"
-    rows = rows.selectExpr("*", f"binary({payload}) AS _body")
+    well_formed = f"IF({framed}, {in_range(plain, payload, start)}, false)"
     if keep_malformed:
         rows = rows.selectExpr("*", f"{well_formed} AS _well_formed")
     else:
         rows = rows.where(well_formed)
 
     from_topics = (
-        typed_value(declared, "binary(topics)", payloads.TOPICS_START + place * payloads.TOPIC_STRIDE)
+        typed_value(declared, "topics", payloads.TOPICS_START + place * payloads.TOPIC_STRIDE)
         for place, declared in enumerate(indexed)
     )
-    from_body = (typed_value(member, "_body", at) for member, at in locate_members(plain, "_body", start))
+    from_body = iter(typed_members(plain, payload, start))
     values = [next(from_topics if each.indexed else from_body) for each in definition.inputs]
     if keep_malformed:
         values = [f"IF(_well_formed, {value}, NULL)" for value in values]

@@ -54,7 +54,7 @@ def distinct_events(logs: DataFrame, definition: Definition, columns: Sequence[s
 def route_logs(logs: DataFrame, routes: Lookup, how: str = "inner") -> DataFrame:
     """Attach to each log the views of its contract and event: one pass, however many views."""
     keyed = logs.selectExpr("*", "address AS contract_address", f"{first_topic('topics')} AS sig_hash")
-    return routes.join(keyed, ROUTE_KEY, how)
+    return routes.join(keyed, ROUTE_KEY, how, skew_by=keyed.select("contract_address"))
 
 
 def decode_events(logs: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:

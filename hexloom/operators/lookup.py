@@ -11,7 +11,8 @@ from hexloom.sources.workspace import checkpoint, observe
 BROADCAST_SETTING = "spark.hexloom.broadcastBytes"
 HOT_KEY_SETTING = "spark.hexloom.hotKeyRows"
 
-_DEFAULTS = {BROADCAST_SETTING: 128 * 2**20, HOT_KEY_SETTING: 100_000}
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_DEFAULTS = {BROADCAST_SETTING: 128 * 2**20, HOT_KEY_SETTING: 100_000, _PARTITIONS_SETTING: 200}
 _MAX_HOT_KEYS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
@@ -35,15 +36,31 @@ class Lookup:
         rows, measured = observe(rows, size=size_in_bytes(rows.columns))
         return cls(checkpoint(rows), measured.get["size"])
 
-    def join(self, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    def select(self, *columns: str) -> "Lookup":
+        """Rename or drop columns. The measured size stays, as an upper bound."""
+        return Lookup(self.rows.selectExpr(*columns), self.size)
+
+    def join(
+        self, facts: DataFrame, key: Sequence[str], how: str = "inner", skew_by: DataFrame | None = None
+    ) -> DataFrame:
         """Join the facts, as the left side, to these rows.
 
         Up to ``spark.hexloom.broadcastBytes`` the rows are broadcast and the facts stay in place.
-        Beyond that both sides are shuffled, with the hot keys of the facts salted.
+        Beyond that both sides are shuffled, with the hot keys of the facts salted. Finding those
+        takes a pass over the facts, or over ``skew_by``: cheaper rows with some of the key columns.
         """
         if self._fits_broadcast():
             return facts.join(F.broadcast(self.rows), list(key), how)
-        return self._salted_join(facts, list(key), how)
+        skew_by = facts.select(*key) if skew_by is None else skew_by
+        hot = F.broadcast(self._hot_keys(skew_by))
+
+        def salted(rows: DataFrame, salt: str) -> DataFrame:
+            return rows.join(hot, skew_by.columns, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+
+        # The input partition spreads even exact copies, and is the same when a task is retried.
+        spread = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
+        copies = salted(self.rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 
     def prune(self, facts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Drop facts without a partner ahead of a shuffle, if that itself needs no shuffle."""
@@ -55,17 +72,12 @@ class Lookup:
     def _fits_broadcast(self) -> bool:
         return self.size <= self._setting(BROADCAST_SETTING)
 
-    def _salted_join(self, facts: DataFrame, key: list[str], how: str) -> DataFrame:
-        # A key that misses the list has under a ten-thousandth of the facts, and joins unsalted.
-        rows_per_salt = self._setting(HOT_KEY_SETTING)
-        hottest = facts.groupBy(*key).count().where(f"count > {rows_per_salt}").orderBy(F.desc("count"))
-        hot = hottest.limit(_MAX_HOT_KEYS).selectExpr(*key, f"ceil(count / {rows_per_salt}) AS _salts")
-        hot = F.broadcast(checkpoint(hot))
+    def _hot_keys(self, keys: DataFrame) -> DataFrame:
+        """A bounded list of the hottest keys, each with the number of ``_salts`` to spread it over.
 
-        # The input partition spreads even exact copies, and is the same when a task is retried.
-        salts = "coalesce(_salts, 1)"
-        salted = facts.join(hot, key, "left").selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
-        copies = self.rows.join(hot, key, "left").selectExpr(
-            "*", f"explode(sequence(0, {salts} - 1)) AS _salt"
-        )
-        return salted.drop("_salts").join(copies.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+        A key that misses the list has under a ten-thousandth of the rows, and joins unsalted.
+        """
+        rows_per_salt = self._setting(HOT_KEY_SETTING)
+        counts = keys.groupBy(*keys.columns).count().where(f"count > {rows_per_salt}")
+        salts = f"least(ceil(count / {rows_per_salt}), {self._setting(_PARTITIONS_SETTING)}) AS _salts"
+        return checkpoint(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).selectExpr(*keys.columns, salts))

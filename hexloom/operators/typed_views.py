@@ -1,8 +1,8 @@
 """Typed views: one relation per contract and definition, with one column per argument."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hexloom.functions.abi_types import AbiType, abi_type, as_topic, column_types, spark_type
@@ -57,6 +57,46 @@ def create_view(
     return rows
 
 
+class ViewSet:
+    """The views of a manifest, each opened on request. ``rows_of`` turns a manifest row into its rows."""
+
+    def __init__(self, manifest: DataFrame, rows_of: Callable[[Row], DataFrame]):
+        self._manifest = manifest
+        self._rows_of = rows_of
+
+    @classmethod
+    def over_raw_tables(cls, manifest: DataFrame, logs: DataFrame, calls: DataFrame) -> "ViewSet":
+        """Views that decode the raw tables each time they are read, and so are always current."""
+
+        def rows_of(view: Row) -> DataFrame:
+            table, source = (event_table, logs) if view.kind == EVENT else (call_table, calls)
+            return table(source, Definition.from_catalog(view), view.contract_address)
+
+        return cls(manifest, rows_of)
+
+    def open(self, view_name: str) -> DataFrame:
+        """The rows of one view, with a typed column per argument. Raises ``KeyError`` if unknown."""
+        view = self._manifest.where(F.col("view_name") == view_name).first()
+        if view is None:
+            raise KeyError(view_name)
+        return self._rows_of(view)
+
+    def register(self, contract_address: str) -> int:
+        """Make one contract's views available to SQL in this session, and return their number."""
+        views = self._views_of(contract_address)
+        for view in views:
+            register_view(self._rows_of(view), view.view_name, view.kind)
+        return len(views)
+
+    def unregister(self, contract_address: str) -> int:
+        """Drop one contract's views from this session, and return how many it had there."""
+        catalog = self._manifest.sparkSession.catalog
+        return sum(catalog.dropTempView(view.view_name) for view in self._views_of(contract_address))
+
+    def _views_of(self, contract_address: str) -> list[Row]:
+        return self._manifest.where(F.col("contract_address") == contract_address).collect()
+
+
 def views_like(manifest: DataFrame, definition: Definition) -> DataFrame:
     """The views, of any contract, that decode like the definition. Only their input names may differ."""
     same_types = F.col("inputs.type") == F.lit([each.type for each in definition.inputs])

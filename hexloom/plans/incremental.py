@@ -1,7 +1,8 @@
 """Keep stored events and calls current in batch runs that read only what was loaded since.
 
 Rows arrive late, so progress is measured by ``loaded_at`` and not by block. A run stores its rows
-and its progress in one step, and repeating it changes nothing.
+and its progress in one step, and repeating it changes nothing. The first run builds the table anew.
+While a loader is still writing, pass an ``until`` up to which its rows are complete.
 """
 
 from dataclasses import dataclass
@@ -83,13 +84,16 @@ def merge_events(
     """
     run = _Run.next(publication.events, [logs], until)
     manifest = checkpoint(build_manifest(registry, logs.where(_loaded_before(run.until)), selection, namespace))
-    changed = changed_views(publication, manifest)
     rows = decode_events(logs.where(run.is_new), routes_of(manifest, EVENT))
-    if changed.size and run.since is not None:
-        fresh = routes_of(changed.join(manifest, ["view_name"], "left_semi"), EVENT)
-        rows = rows.unionByName(decode_events(logs.where(_loaded_before(run.since)), fresh))
     # Copies of a log share their loaded_at, so they always meet in the same run.
-    replace_views(publication.events, changed, _stamped(rows.distinct(), run), **run.notes)
+    if run.since is None:
+        publication.events.overwrite(_stamped(rows.distinct(), run), **run.notes)
+    else:
+        changed = changed_views(publication, manifest)
+        if changed.size:
+            fresh = routes_of(changed.join(manifest, ["view_name"], "left_semi"), EVENT)
+            rows = rows.unionByName(decode_events(logs.where(_loaded_before(run.since)), fresh))
+        replace_views(publication.events, changed, _stamped(rows.distinct(), run), **run.notes)
     publication.manifest.overwrite(manifest)
     return run.number
 
@@ -120,12 +124,12 @@ def merge_calls(
     run = _Run.next(table, [transactions, traces], until)
     calls = all_calls(transactions.where(run.is_new), traces.where(run.is_new))
     rows = _stamped(calls_to_store(calls, publication.routes(FUNCTION)), run)
-    touched = []
-    if table.exists:
+    if run.since is None:
+        table.overwrite(rows, **run.notes)
+    else:
         arrived = checkpoint(rows)
         touched = table.partitions_of(arrived)
-        rows = _merge_stamped_calls(table.read(touched).unionByName(arrived))
-    table.write(rows, replacing=touched, **run.notes)
+        table.append(_merge_stamped_calls(table.read(touched).unionByName(arrived)), replacing=touched, **run.notes)
     return run.number
 
 
@@ -146,7 +150,7 @@ class DailyEvents:
         days = range((first_day - _EPOCH.date()).days, (last_day - _EPOCH.date()).days + 1)
         start, end = (f"timestamp_micros({day * DAY_MICROS})" for day in (days.start, days.stop))
         within = logs.where(f"block_timestamp >= {start} AND block_timestamp < {end}")
-        self.table.write(self._decode(within), replacing=days)
+        self.table.append(self._decode(within), replacing=days)
 
     def _decode(self, logs: DataFrame) -> DataFrame:
         extra = [f"{utc_date('block_timestamp')} AS block_date", f"{IS_LATE} AS is_late"]

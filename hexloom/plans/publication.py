@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.functions.time import floor_to
-from hexloom.operators.calls import keep_one_call
+from hexloom.operators.calls import all_calls, keep_one_call
 from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.typed_views import FIXED_COLUMNS, register_view, typed_from_json
+from hexloom.operators.typed_views import FIXED_COLUMNS, ViewSet, typed_from_json
+from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 
 BLOCKS_PER_RANGE = 50_000
@@ -66,24 +67,18 @@ class Publication:
         """The decoded events or calls of all views."""
         return self.table(kind).read().selectExpr("view_name", *FIXED_COLUMNS[kind], "args_json", "decode_error")
 
-    def open_view(self, view_name: str) -> DataFrame:
-        """The rows of one view, with a typed column per argument. Raises ``KeyError`` if unknown."""
-        view = self.manifest.read().where(F.col("view_name") == view_name).first()
-        if view is None:
-            raise KeyError(view_name)
-        return self._typed_rows(view)
-
-    def register_views(self, contract_address: str) -> list[str]:
-        """Make one contract's views available to SQL in this session, and return their names."""
-        views = self._views_of(contract_address)
-        for view in views:
-            register_view(self._typed_rows(view), view.view_name, view.kind)
-        return [view.view_name for view in views]
-
-    def unregister_views(self, contract_address: str) -> int:
-        """Drop one contract's views from this session, and return how many it had there."""
-        views = self._views_of(contract_address)
-        return sum(self.spark.catalog.dropTempView(view.view_name) for view in views)
+    def stored_views(self) -> ViewSet:
+        """The manifest's views over the stored events and calls."""
+
+        def rows_of(view: Row) -> DataFrame:
+            rows = self.decoded(view.kind).where(F.col("view_name") == view.view_name)
+            return typed_from_json(rows, Definition.from_catalog(view), list(FIXED_COLUMNS[view.kind]))
+
+        return ViewSet(self.manifest.read(), rows_of)
+
+    def live_views(self, chain: Chain) -> ViewSet:
+        """The manifest's views over the raw tables. They need no stored rows."""
+        return ViewSet.over_raw_tables(self.manifest.read(), chain.logs, all_calls(chain.transactions, chain.traces))
 
     def row_totals(self, *by: str) -> DataFrame:
         """Totals of the stored rows for each view, and each value of expressions on ``block_number``."""
@@ -110,10 +105,3 @@ class Publication:
         views = self.manifest.read().select("view_name", "contract_address", "kind")
         counts = ["row_count", "decode_errors", "failed_calls"]
         return views.join(self.row_totals(), "view_name", "left").fillna(0, counts)
-
-    def _views_of(self, contract_address: str) -> list[Row]:
-        return self.manifest.read().where(F.col("contract_address") == contract_address).collect()
-
-    def _typed_rows(self, view: Row) -> DataFrame:
-        rows = self.decoded(view.kind).where(F.col("view_name") == view.view_name)
-        return typed_from_json(rows, Definition.from_catalog(view), list(FIXED_COLUMNS[view.kind]))

@@ -42,6 +42,11 @@ def _stored_routes(publication: Publication) -> dict[str, Lookup]:
     return dict(zip(KINDS, concurrently(publication.spark, [partial(publication.routes, kind) for kind in KINDS])))
 
 
+def publish_definitions(publication: Publication, manifest: DataFrame) -> None:
+    """Store the manifest and its views' columns. That is all that live views need."""
+    publication.columns.overwrite(view_columns(publication.manifest.overwrite(manifest)))
+
+
 def publish_events(publication: Publication, logs: DataFrame) -> None:
     """Decode the logs by the stored manifest, in place of the events stored before."""
     publication.events.overwrite(decode_events(logs, publication.routes(EVENT)))
@@ -111,7 +116,7 @@ def replace_views(table: StoredTable, views: Lookup, rows: DataFrame, **notes) -
     stale = table.partitions_of(views.join(table.read(), ["view_name"], "left_semi")) if table.exists else []
     if stale:
         rows = rows.unionByName(views.join(table.read(stale), ["view_name"], "left_anti"))
-    table.write(rows, replacing=stale, **notes)
+    table.append(rows, replacing=stale, **notes)
 
 
 def changed_views(publication: Publication, manifest: DataFrame) -> Lookup:
@@ -171,7 +176,7 @@ class RangePublisher:
         chain = self._chain.where(within)
 
         def write_rows(kind: str) -> None:
-            self._publication.table(kind).write(_rows_to_store(chain, self._routes[kind], kind), replacing=ranges)
+            self._publication.table(kind).append(_rows_to_store(chain, self._routes[kind], kind), replacing=ranges)
 
         concurrently(self._publication.spark, [partial(write_rows, kind) for kind in KINDS])
 

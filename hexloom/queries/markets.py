@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.analytics import pools, tokens, transfer_graph
+from hexloom.analytics import minted_funds, pools, tokens, transfer_graph
 from hexloom.queries.common import DataFolder
 
 
@@ -70,4 +70,4 @@ def transfer_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_minted_funds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wallets that newly minted tokens can have reached, and in how few hops."""
-    return transfer_graph.reach_of_mints(DataFolder(spark, data_dir).logs)
+    return minted_funds.reach_of_mints(DataFolder(spark, data_dir).logs)

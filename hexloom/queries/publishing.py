@@ -21,6 +21,7 @@ from hexloom.plans.publishing import (
     publish,
     publish_calls,
     publish_contracts,
+    publish_definitions,
     publish_events,
     quarantine,
     republish,
@@ -81,10 +82,12 @@ def decode_all_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_typed_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every view so that ``Publication.open_view`` can open it; the columns of all of them."""
-    data = DataFolder(spark, data_dir)
+    """Define a typed view of every published event and function, and list the columns of all of them.
+
+    ``Publication.live_views`` opens any of them by name, and decodes its rows only then.
+    """
     publication = new_publication(spark)
-    publish(publication, data.chain, data.manifest)
+    publish_definitions(publication, DataFolder(spark, data_dir).manifest)
     return publication.columns.read()
 
 

@@ -10,17 +10,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._at(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The names in a subfolder."""
-        if not self._files.exists(self._at(subfolder)):
-            return []
         return [status.getPath().getName() for status in self._files.listStatus(self._at(subfolder))]
 
     def size(self, subfolder: str) -> int:
@@ -43,5 +44,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        if self.has(name) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")

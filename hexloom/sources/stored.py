@@ -1,14 +1,15 @@
 """Parquet tables that change all at once or not at all.
 
-Overwriting Parquet in place loses rows when a job stops midway. So each write goes to a new
-subfolder, and takes effect when a small numbered version file lists it. Nothing is ever deleted,
-and readers of an older version are not disturbed. A table has one writer at a time.
+Overwriting Parquet in place loses rows when a job stops midway. So each write adds new subfolders,
+its *pieces*, and takes effect when a small numbered version file lists them. Nothing is ever
+deleted, and readers of an older version are not disturbed. A table has one writer at a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,35 +17,37 @@ from pyspark.sql.types import StructType
 
 from hexloom.sources.folders import Folder
 
-BUCKETS_SETTING = "spark.hexloom.buckets"
-
 _PARTITION = "part"
 _SALTS = 16
 
 
-def hash_buckets(spark: SparkSession, *key: str) -> str:
-    """A partitioning for keys without an order in time.
-
-    There are ``spark.hexloom.buckets`` partitions, or by default one for every two cores.
-    """
-    count = spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism // 2
-    return f"pmod(xxhash64({', '.join(key)}), {max(int(count), 1)})"
-
-
 @dataclass(frozen=True)
 class _Version:
     partition_by: str | None
     number: int = 0
     schema: dict | None = None
-    pieces: dict[str, list[str]] = field(default_factory=dict)  # subfolders, by partition
+    pieces: dict[str, list[str]] = field(default_factory=dict)  # by partition, oldest first
     notes: dict = field(default_factory=dict)
 
 
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
+
+
+def _latest_version(folder: Folder) -> _Version | None:
+    """Find the last version by bisection, since a stream leaves too many to list."""
+    beyond = 1
+    while folder.has(_version_file(beyond)):
+        beyond *= 2
+    latest = bisect_left(range(1, beyond), True, key=lambda number: not folder.has(_version_file(number)))
+    return _Version(**json.loads(folder.read_text(_version_file(latest)))) if latest else None
+
+
 class StoredTable:
     """A table in a folder.
 
     ``partition_by`` is an integer expression; the one that a table was created with stays in
-    force. Files are sorted by ``sort_by``, and rows with equal ``cluster_by`` share a file, so
+    force. Files are sorted by ``sort_by``, and rows with equal ``cluster_by`` share few files, so
     that Parquet statistics can skip the rest.
 
     A table with a ``merge`` has one row per key, and the key decides the partition. ``merge``
@@ -67,9 +70,7 @@ class StoredTable:
         self._sort_by = sort_by
         self._cluster_by = cluster_by
         self._merge = merge
-        self._version = _Version(partition_by)
-        if names := [name for name in self._folder.names("versions") if name.endswith(".json")]:
-            self._version = _Version(**json.loads(self._folder.read_text(f"versions/{max(names)}")))
+        self._version = _latest_version(self._folder) or _Version(partition_by)
 
     @property
     def exists(self) -> bool:
@@ -83,16 +84,18 @@ class StoredTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
-        groups = list(self._pieces(partitions).values())
+        groups = self._pieces(partitions)
         unmerged = [pieces for pieces in groups if self._merge and len(pieces) > 1]
         if not unmerged:
             return self._scan(groups)
-        settled = self._scan(pieces for pieces in groups if len(pieces) == 1)
+        settled = self._scan([pieces for pieces in groups if len(pieces) == 1])
         return settled.unionByName(self._merge(self._scan(unmerged)))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
-        found = rows.selectExpr(f"bigint({self._version.partition_by or 0})").distinct()
+        if self._version.partition_by is None:
+            return [0]
+        found = rows.selectExpr(f"bigint({self._version.partition_by})").distinct()
         return sorted(partition for (partition,) in found.collect())
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -101,61 +104,68 @@ class StoredTable:
             return rows
         return rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti")
 
-    def write(self, rows: DataFrame, replacing: Iterable[int] | None, **notes) -> None:
-        """Add rows and notes, and in the same step empty the partitions in ``replacing``, or all."""
-        self._swap(self._pieces(replacing).values(), rows, notes)
-        self._compact(lambda pieces: len(pieces) > self.MAX_PIECES)
-
     def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
-        """Replace all rows, and read the new ones back."""
-        self.write(rows, replacing=None, **notes)
+        """Replace all rows and notes, and read the new rows back."""
+        self._swap(self._pieces(), rows, notes)
         return self.read()
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows."""
-        self.write(rows, replacing=(), **notes)
+    def append(self, rows: DataFrame, replacing: Iterable[int] = (), **notes) -> None:
+        """Add rows and notes, and in the same step empty the partitions in ``replacing``.
+
+        Columns of the table that the rows lack are null.
+        """
+        if self.exists and not set(rows.columns).issuperset(self._schema().names):
+            rows = self._scan([]).unionByName(rows, allowMissingColumns=True)
+        self._swap(self._pieces(replacing), rows, self.notes | notes)
+        crowded = [pieces for pieces in self._pieces() if len(pieces) > self.MAX_PIECES]
+        self._combine([pieces if self._pays_to_rewrite(pieces) else pieces[1:] for pieces in crowded])
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Merge rows, of which there is at most one per key, into a table that has a ``merge``.
 
         Rewriting a large partition for a few changes would make every batch cost as much as the
-        table. So they wait beside it, where ``read`` finds them, until they pay for a rewrite.
+        table. So they wait beside it, where ``read`` finds them, until they outweigh it.
         """
         self.append(rows, **notes)
-        self._compact(self._pays_to_rewrite)
+        self._combine([pieces for pieces in self._pieces() if self._pays_to_rewrite(pieces)])
+
+    def compact(self) -> None:
+        """Rewrite every partition that is in several pieces, so that reading it merges nothing."""
+        self._combine([pieces for pieces in self._pieces() if len(pieces) > 1])
 
     def record(self, **notes) -> None:
         """Add notes without rows."""
-        self._commit(self._version.schema, self._version.pieces, notes)
+        self._commit(notes=self.notes | notes)
 
     def folders_in_use(self) -> list[str]:
         """The folders of the current rows. A retention policy may expire the rest of ``data``."""
-        return self._paths(self._version.pieces.values())
+        return self._paths(self._pieces())
 
-    def _pieces(self, partitions: Iterable[int] | None) -> dict[str, list[str]]:
+    def _schema(self) -> StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+        return StructType.fromJson(self._version.schema)
+
+    def _pieces(self, partitions: Iterable[int] | None = None) -> list[list[str]]:
         held = self._version.pieces
-        return held if partitions is None else {key: held[key] for key in map(str, partitions) if key in held}
+        return [held[key] for key in (held if partitions is None else map(str, partitions)) if key in held]
 
-    def _paths(self, groups: Iterable[list[str]]) -> list[str]:
+    def _paths(self, groups: list[list[str]]) -> list[str]:
         return [f"{self._folder.path}/{piece}" for pieces in groups for piece in pieces]
 
-    def _scan(self, groups: Iterable[list[str]]) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"no table has been written to {self._folder.path}")
-        schema = StructType.fromJson(self._version.schema)
-        return self.spark.read.schema(schema).parquet(*self._paths(groups))
+    def _scan(self, groups: list[list[str]]) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(*self._paths(groups))
 
     def _pays_to_rewrite(self, pieces: list[str]) -> bool:
         settled, *waiting = pieces
         return bool(waiting) and sum(map(self._folder.size, waiting)) > self._folder.size(settled)
 
-    def _compact(self, is_due: Callable[[list[str]], bool]) -> None:
-        due = [pieces for pieces in self._version.pieces.values() if is_due(pieces)]
-        if groups := [pieces if self._pays_to_rewrite(pieces) else pieces[1:] for pieces in due]:
+    def _combine(self, groups: list[list[str]]) -> None:
+        if groups:
             rows = self._scan(groups)
-            self._swap(groups, self._merge(rows).select(*rows.columns) if self._merge else rows, {})
+            self._swap(groups, self._merge(rows).selectExpr(*rows.columns) if self._merge else rows, self.notes)
 
-    def _swap(self, groups: Iterable[list[str]], rows: DataFrame, notes: dict) -> None:
+    def _swap(self, groups: list[list[str]], rows: DataFrame, notes: dict) -> None:
         """Commit a version that has ``rows`` in place of the given pieces."""
         dropped = {piece for pieces in groups for piece in pieces}
         kept = {
@@ -163,11 +173,11 @@ class StoredTable:
             for key, pieces in self._version.pieces.items()
             if (remaining := [piece for piece in pieces if piece not in dropped])
         }
-        for key, piece in self._write_files(rows).items():
+        for key, piece in self._write_pieces(rows).items():
             kept.setdefault(key, []).append(piece)
-        self._commit(rows.schema.jsonValue(), kept, notes)
+        self._commit(schema=rows.schema.jsonValue(), pieces=kept, notes=notes)
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_pieces(self, rows: DataFrame) -> dict[str, str]:
         subfolder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{subfolder}"
         if self._version.partition_by is None:
@@ -184,8 +194,7 @@ class StoredTable:
             if name.startswith(f"{_PARTITION}=")
         }
 
-    def _commit(self, schema: dict | None, pieces: dict[str, list[str]], notes: dict) -> None:
-        last = self._version
-        version = _Version(last.partition_by, last.number + 1, schema, pieces, last.notes | notes)
-        self._folder.create_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))
+    def _commit(self, **changes) -> None:
+        version = replace(self._version, number=self._version.number + 1, **changes)
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._version = version

@@ -10,7 +10,7 @@ from hexloom.operators.registry import PAIR_KEY, parsed_registry
 from hexloom.plans.parallel import concurrently
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import calls_to_store
-from hexloom.sources.stored import StoredTable, hash_buckets
+from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
 from hexloom.streaming.job import StreamJob, append_once, upsert_once
 
@@ -50,10 +50,7 @@ class CatalogBuilder(StreamJob):
         super().__init__(spark, folder)
         self._namespace = namespace
         self.catalog = StoredTable(
-            spark,
-            f"{folder}/catalog",
-            partition_by=hash_buckets(spark, *PAIR_KEY),
-            merge=lambda definitions: first_per_key(definitions, DEFINITION_KEY, "first_loaded_at"),
+            spark, f"{folder}/catalog", merge=lambda rows: first_per_key(rows, DEFINITION_KEY, "first_loaded_at")
         )
         self.rejects = StoredTable(spark, f"{folder}/rejects", merge=lambda rejects: rejects.distinct())
 

@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexloom.analytics.tokens import HOLDING_KEY, add_up_holdings, movements, readable_balances, transfers
+from hexloom.analytics.tokens import add_up_holdings, movements, readable_balances, transfers
 from hexloom.functions.text import first_topic
 from hexloom.functions.time import IS_LATE, floor_to, utc_day_number, utc_hour
 from hexloom.operators.events import LOG_KEY, distinct_logs
@@ -13,7 +13,7 @@ from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import top_per_key
 from hexloom.operators.selection import DEFAULT_MIN_LOGS, log_counts
 from hexloom.plans.publication import block_range
-from hexloom.sources.stored import StoredTable, hash_buckets
+from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
 from hexloom.streaming.job import StreamJob, append_once, lacks_batch, upsert_once
 
@@ -24,31 +24,32 @@ class ActivationWatcher(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, registry: DataFrame, min_logs: int = DEFAULT_MIN_LOGS):
         super().__init__(spark, folder)
         self._min_logs = max(min_logs, 1)
-        self._registry = registry
-        self.activity = StoredTable(
-            spark, f"{folder}/activity", partition_by=hash_buckets(spark, "contract_address"), merge=self._add_up
-        )
+        self._registered = Lookup.of(registry.selectExpr("contract_address", "true AS is_registered").distinct())
+        self.contracts = StoredTable(spark, f"{folder}/contracts", merge=self._add_up)
 
     def _add_up(self, activity: DataFrame) -> DataFrame:
         # Every row brings at most min_logs times, and a contract has only a few rows.
         earliest = f"slice(sort_array(flatten(collect_list(earliest))), 1, {self._min_logs})"
         totals = activity.groupBy("contract_address").agg(
-            F.expr("sum(log_count) AS log_count"), F.expr(f"{earliest} AS earliest")
+            F.expr("sum(log_count) AS log_count"),
+            F.expr(f"{earliest} AS earliest"),
+            F.expr("bool_or(is_registered) AS is_registered"),
         )
-        return totals.selectExpr("*", f"try_element_at(earliest, {self._min_logs}) AS activated_at")
+        activated_at = f"IF(is_registered, try_element_at(earliest, {self._min_logs}), NULL) AS activated_at"
+        return totals.selectExpr("*", activated_at)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.selectExpr("address AS contract_address", "loaded_at")
         earliest = top_per_key(arrivals, ["contract_address"], "loaded_at", self._min_logs, "place").selectExpr(
             "contract_address", "array(loaded_at) AS earliest"
         )
-        rows = log_counts(batch).unionByName(earliest, allowMissingColumns=True)
-        upsert_once(self.activity, self._add_up(rows), batch_id)
+        counts = self._registered.join(log_counts(batch), ["contract_address"], "left")
+        upsert_once(self.contracts, self._add_up(counts.unionByName(earliest, allowMissingColumns=True)), batch_id)
 
     def current(self) -> DataFrame:
         """The registered contracts that have enough logs."""
-        active = self.activity.read().where("activated_at IS NOT NULL").drop("earliest")
-        return Lookup.of(self._registry.select("contract_address").distinct()).join(active, ["contract_address"])
+        active = self.contracts.read().where("activated_at IS NOT NULL")
+        return active.select("contract_address", "log_count", "activated_at")
 
 
 class _DistinctLogTally(StreamJob):
@@ -57,7 +58,7 @@ class _DistinctLogTally(StreamJob):
     The keys already seen are stored by block range, and a batch searches only its own ranges.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: str | None = None):
         super().__init__(spark, folder)
         self.totals = StoredTable(spark, f"{folder}/totals", partition_by=partition_by, merge=self._add_up)
         self.seen = StoredTable(spark, f"{folder}/seen", partition_by=block_range("block_number"), sort_by=LOG_KEY)
@@ -116,9 +117,6 @@ class HourlyEventCounter(_DistinctLogTally):
 class BalanceKeeper(_DistinctLogTally):
     """Keeps every holder's exact balance of every token."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, partition_by=hash_buckets(spark, *HOLDING_KEY))
-
     def _relevant(self, logs: DataFrame) -> DataFrame:
         return transfers(logs)
 

@@ -62,23 +62,29 @@ def test_publishing_again_adds_no_rows(published, awkward, awkward_model, manife
     assert_complete(published, awkward_model)
 
 
-def test_a_dollar_name_and_columns_that_differ_in_case_stay_reachable(published):
+@pytest.fixture(params=["stored", "live"])
+def views(request, published, awkward):
+    return published.stored_views() if request.param == "stored" else published.live_views(awkward.chain)
+
+
+def test_a_dollar_name_and_columns_that_differ_in_case_stay_reachable(published, views):
     name = f"ns_{LAB}_evt_Nested$"
-    view = published.open_view(name)
+    view = views.open(name)
     listed = published.columns.read().where(F.col("view_name") == name).orderBy("column_position")
     assert [data_type for _, data_type in view.dtypes] == [row.column_type for row in listed.collect()]
     values = view.where("inp_arg2 = -1").selectExpr("inp_rows[0]._1", "inp_Rows_3")
     assert rows_of(values) == [(" a ", [[True, False]])]
     with pytest.raises(KeyError):
-        published.open_view("no such view")
+        views.open("no such view")
 
 
-def test_a_contracts_views_come_and_go_in_sql(spark, published, awkward_model):
-    names = published.register_views(LAB)
-    assert len(names) == sum(view.address == LAB for view in awkward_model.manifest)
-    expected = sum(row.view.name == "Nested$" for row in awkward_model.published_events)
-    assert spark.table(quoted(f"ns_{LAB}_evt_Nested$")).count() == expected
-    assert [published.unregister_views(LAB) for _ in range(2)] == [len(names), 0]
+def test_a_contracts_views_come_and_go_in_sql(spark, views, awkward_model):
+    view_count = sum(view.address == LAB for view in awkward_model.manifest)
+    assert views.register(LAB) == view_count
+    rows = awkward_model.published_events + awkward_model.published_calls
+    for name in (f"ns_{LAB}_evt_Nested$", f"ns_{LAB}_fn_fillOrder"):
+        assert spark.table(quoted(name)).count() == sum(row.view.view_name == name for row in rows)
+    assert [views.unregister(LAB) for _ in range(2)] == [view_count, 0]
 
 
 def test_a_restart_leaves_complete_ranges_untouched(spark, awkward, awkward_model, manifest, tmp_path):
@@ -128,6 +134,15 @@ def test_merging_events_survives_a_stop_and_a_repeat(spark, awkward, awkward_mod
     assert_same_rows(merge().events.read(), rows_of(merged.events.read()))
 
 
+def test_incremental_runs_can_take_over_a_bulk_publication(spark, awkward, awkward_model, manifest, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    publish(publication, awkward.chain, manifest)
+    merge_events(publication, awkward.registry, awkward.logs)
+    merge_calls(publication, awkward.transactions, awkward.traces)
+    assert_same_rows(publication.decoded(EVENT), set(awkward_model.publish_event_tables()))
+    assert_same_rows(publication.decoded(FUNCTION), awkward_model.publish_call_tables())
+
+
 def test_merging_calls_rewrites_only_ranges_with_news(spark, awkward, awkward_model, manifest, tmp_path):
     publication = Publication(spark, str(tmp_path))
     publication.manifest.overwrite(manifest)

@@ -1,6 +1,7 @@
 """The operators that exist for skew: their results equal the plain way, and hot keys are split."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,11 @@ from hexloom.analytics import transfer_graph
 from hexloom.operators.lookup import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
 from hexloom.operators.ordering import latest_earlier, next_value, number_rows, running_sum, with_running
 from hexloom.operators.supersets import smallest_supersets
+from hexloom.queries.markets import trace_minted_funds
+from tests.builders import TRANSFER, Tables, address
 from tests.compare import assert_same_rows, rows_of
+from tests.model import Model
+from tests.model.analyses import ZERO
 
 ROWS = 6000
 
@@ -86,6 +91,19 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert_same_rows(sizes, [("p1000", 501, 501), ("s1000", 3001, 3001)])
 
 
+def test_minted_funds_along_a_long_relay_and_a_sparse_random_graph(spark, tmp_path):
+    draw, tables = random.Random(0), Tables()
+    wallets = [ZERO, *map(address, range(700))]
+    for block, (sender, recipient) in enumerate(pairwise(wallets)):
+        tables.log(address("relayed"), TRANSFER.log(sender, recipient, 1), block if block != 600 else 0)
+    for number in range(1, 600):
+        sender = wallets[max(number - draw.randint(1, 4), 0)] if number % 25 else ZERO
+        recipient = wallets[number + draw.choice([0, 0, 0, 1, 2])]
+        tables.log(address("random"), TRANSFER.log(sender, recipient, 1), number + draw.choice([0, 0, 0, 0, 0, 9]))
+    folder = tables.write(tmp_path)
+    assert_same_rows(trace_minted_funds(spark, folder), Model(folder).trace_minted_funds())
+
+
 def test_sharding_a_hub_does_not_change_page_rank(spark, monkeypatch):
     edges = spark.range(1, 60).selectExpr("stack(2, 'hub', string(id), string(id), IF(id % 3 = 0, 'hub', '7'))")
     edges = edges.toDF("source", "target")

@@ -107,7 +107,7 @@ def test_activation_counts_carry_over(spark, landing, history):
     def watcher():
         return ActivationWatcher(spark, landing.job_folder, history.registry)
 
-    finished = landing.run_with_a_stop(watcher, LOGS, payments(96, 24, 72), payments(96, 24, 72, 0), "activity")
+    finished = landing.run_with_a_stop(watcher, LOGS, payments(96, 24, 72), payments(96, 24, 72, 0), "contracts")
     assert_same_rows(finished.current(), [(COIN, 7, day(4))])
 
 
