@@ -8,7 +8,7 @@ from hexloom.operators.calls import function_calls, trace_calls
 from hexloom.operators.catalog import build_catalog
 from hexloom.operators.decoding import ROUTE_KEY, json_arguments, with_layout
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import LOG_KEY, distinct_logs, route_logs
+from hexloom.operators.events import EVENT_SHAPE, LOG_KEY, distinct_logs, route_logs
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key, number_rows
 from hexloom.operators.registry import addresses_with_abi
@@ -102,9 +102,7 @@ def decode_with_borrowed_events(logs: DataFrame, parsed: DataFrame) -> DataFrame
 
     emitted = logs.withColumnRenamed("address", "contract_address")
     orphans = Lookup.of(addresses_with_abi(parsed)).join(emitted, ["contract_address"], "left_anti")
-    keyed = distinct_logs(orphans, ["contract_address", "topics", "data"]).selectExpr(
-        "*", f"{first_topic('topics')} AS sig_hash", "size(split(topics, ',')) - 1 AS indexed_count"
-    )
+    keyed = distinct_logs(orphans, ["contract_address", "topics", "data"]).selectExpr("*", *EVENT_SHAPE)
     decoded = json_arguments(routes.join(keyed, key), EVENT)
     return decoded.select("contract_address", *LOG_KEY, "signature", "donor_count", "args_json")
 

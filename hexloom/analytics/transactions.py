@@ -7,7 +7,7 @@ from hexloom.functions.text import selector
 from hexloom.operators.calls import TRANSACTION_KEY, route_calls, trace_calls, transaction_calls
 from hexloom.operators.decoding import ROUTE_KEY
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import distinct_logs, route_logs
+from hexloom.operators.events import route_logs
 from hexloom.operators.lookup import Lookup
 from hexloom.sources.raw import Chain
 from hexloom.sources.workspace import checkpoint
@@ -67,23 +67,22 @@ def _names(manifest: DataFrame, kind: str) -> Lookup:
 
 
 def _event_sequences(logs: DataFrame, names: Lookup) -> DataFrame:
-    """Each transaction's event names in order, joined in chunks so that a huge one is shared out."""
-    columns = ["transaction_hash AS txn_hash", "address", "coalesce(name, '?') AS names"]
-    named = distinct_logs(route_logs(logs, names, "left"), columns)
+    """Each transaction's event names in order.
 
-    def joined_by(order: str) -> str:
-        return f"array_join(sort_array(collect_list(struct({order}, names))).names, ',')"
-
-    chunks = named.groupBy("txn_hash", "block_number", F.expr(f"log_index DIV {_LOGS_PER_CHUNK} AS chunk")).agg(
-        F.expr("count(*) AS logs"), F.expr(f"{joined_by('log_index')} AS names")
-    )
-    sequences = chunks.groupBy("txn_hash").agg(
-        F.expr("sum(logs) AS log_count"), F.expr(f"{joined_by('block_number, chunk')} AS event_names")
+    Its logs are gathered in chunks of a bounded number, so that the work on a huge transaction is
+    shared out. Only the chunks' finished texts meet, in the one row that the result has for it.
+    """
+    chunks = (
+        route_logs(logs, names, "left")
+        .groupBy("transaction_hash", "block_number", F.expr(f"log_index DIV {_LOGS_PER_CHUNK} AS chunk"))
+        .agg(F.expr("sort_array(collect_set(struct(log_index, coalesce(name, '?') AS name, address))) AS logs"))
     )
-    contracts = logs.groupBy(F.expr("transaction_hash AS txn_hash")).agg(
-        F.expr("count(DISTINCT address) AS contract_count")
+    texts = "sort_array(collect_list(struct(block_number, chunk, array_join(logs.name, ',') AS text))).text"
+    return chunks.groupBy(F.expr("transaction_hash AS txn_hash")).agg(
+        F.expr("sum(size(logs)) AS log_count"),
+        F.expr("bigint(size(array_distinct(flatten(collect_set(array_distinct(logs.address)))))) AS contract_count"),
+        F.expr(f"array_join({texts}, ',') AS event_names"),
     )
-    return sequences.join(contracts, "txn_hash")
 
 
 def describe_transactions(chain: Chain, manifest: DataFrame) -> DataFrame:

@@ -13,7 +13,10 @@ from hexloom.functions.slot_types import OPAQUE_TYPE, slot_types
 from hexloom.functions.text import TOPIC_LENGTH, WORD_DIGITS, first_topic, has_event_hash, is_hex, let
 from hexloom.learning.naive_bayes import classify
 from hexloom.operators.calls import function_calls, trace_calls
+from hexloom.operators.decoding import json_arguments, with_layout
 from hexloom.operators.definition import EVENT, FUNCTION
+from hexloom.operators.events import EVENT_SHAPE
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key
 from hexloom.sources.workspace import checkpoint
 
@@ -119,7 +122,7 @@ def guess_definitions(logs: DataFrame, traces: DataFrame, catalog: DataFrame) ->
     """Guess the ``inputs`` of every hash in use that the catalog lacks.
 
     Indexed inputs come first. The parts of a static tuple or array cannot be told from separate
-    arguments, and are guessed as such. ``with_layout`` makes the rows usable for decoding.
+    arguments, and are guessed as such.
     """
     counts = checkpoint(_shape_counts(_payloads(logs, traces)))
     hashes = counts.where("slot < 0").selectExpr(*HASH_KEY, "count AS payload_count")
@@ -144,3 +147,21 @@ def guess_definitions(logs: DataFrame, traces: DataFrame, catalog: DataFrame) ->
         .join(guesses, HASH_KEY, "left")
         .selectExpr(*HASH_KEY, "payload_count", "coalesce(guessed, array()) AS inputs")
     )
+
+
+def decode_with_guesses(logs: DataFrame, traces: DataFrame, guesses: DataFrame) -> DataFrame:
+    """Decode each log and traced call whose hash has a guess; ``args_json`` is null if that does not fit."""
+    guesses = checkpoint(guesses)
+
+    def decode(rows: DataFrame, kind: str, key: list[str]) -> DataFrame:
+        columns = [*key, "kind", "array_join(inputs.type, ',') AS guessed_types"]
+        layouts = Lookup.of(with_layout(guesses.where(f"kind = '{kind}'"), kind, columns))
+        return json_arguments(layouts.join(rows, key), kind)
+
+    guess = ["kind", "sig_hash", "guessed_types", "args_json"]
+    events = decode(logs.selectExpr("*", *EVENT_SHAPE), EVENT, ["sig_hash", "indexed_count"]).selectExpr(
+        "address AS contract_address", "block_number", "transaction_hash AS tx_hash", "log_index AS item_index", *guess
+    )
+    traced = function_calls(trace_calls(traces)).withColumnRenamed("selector", "sig_hash")
+    calls = decode(traced, FUNCTION, ["sig_hash"])
+    return events.union(calls.selectExpr("contract_address", "txn_block_number", "txn_hash", "txn_index", *guess))

@@ -21,6 +21,9 @@ EVENT_ENVELOPE = [
     "log_index AS evt_index",
 ]
 
+# All that a log tells about its event without an ABI.
+EVENT_SHAPE = [f"{first_topic('topics')} AS sig_hash", "size(split(topics, ',')) - 1 AS indexed_count"]
+
 
 def matching_logs(logs: DataFrame, definition: Definition, address: str | None = None) -> DataFrame:
     """The logs of an event, from one contract or from all. Both conditions reach the scan."""

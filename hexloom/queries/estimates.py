@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.analytics import estimates, signatures
-from hexloom.learning.argument_types import guess_definitions
+from hexloom.learning.argument_types import decode_with_guesses, guess_definitions
 from hexloom.learning.call_failure import FailureModel, labelled_transactions
 from hexloom.learning.contract_kinds import classify_contracts, cluster_profiles, usage_profiles
 from hexloom.queries.common import CUTOFF, DataFolder
@@ -59,3 +59,9 @@ def infer_argument_types(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(inputs.type, ',') AS guessed_types",
         "to_json(inputs) AS inputs_json",
     )
+
+
+def decode_unknown_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the logs and traced calls that no ABI explains, by their guessed argument types."""
+    data = DataFolder(spark, data_dir)
+    return decode_with_guesses(data.logs, data.traces, guess_definitions(data.logs, data.traces, data.catalog))
