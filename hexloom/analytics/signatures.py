@@ -77,7 +77,11 @@ def standards(parsed: DataFrame) -> DataFrame:
 
 
 def interfaces(catalog: DataFrame) -> DataFrame:
-    """Group contracts that declare the same set of signatures, such as clones and forks."""
+    """Group contracts that declare the same set of signatures, such as clones and forks.
+
+    The id is a hash of the sorted signatures, so a contract's distinct ones must meet in one row.
+    Groups are only counted, however many clones there are.
+    """
     contracts = checkpoint(
         _members(catalog)
         .groupBy("contract_address")

@@ -15,7 +15,8 @@ from hexloom.sources.workspace import checkpoint, observe
 # A quarter of the labelled contracts is held out, by the last digit of the address.
 _IS_HELD_OUT = "right(contract_address, 1) IN ('0', '1', '2', '3')"
 
-_PROFILES_PER_PARTITION = 200_000
+_MIN_PARTITIONS = 8
+_PROFILES_PER_PARTITION = 100_000
 
 
 def classify_contracts(
@@ -66,7 +67,7 @@ def cluster_profiles(contracts: DataFrame, clusters: int = 8) -> DataFrame:
         return contracts.selectExpr("*", "0L AS cluster_id", "0D AS squared_distance")
 
     # Seeding draws by partition and position, so both are made to depend on the data alone.
-    partitions = measured.get["contracts"] // _PROFILES_PER_PARTITION + 1
+    partitions = max(measured.get["contracts"] // _PROFILES_PER_PARTITION, _MIN_PARTITIONS)
     points = (
         contracts.repartition(partitions, "contract_address")
         .sortWithinPartitions("contract_address")

@@ -51,6 +51,7 @@ def number_rows(
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
     )
+    # One number per partition.
     sizes = dict(slices.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = f"array({', '.join(f'{start}L' for start in starts)})[_slice]"

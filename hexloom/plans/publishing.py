@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -149,9 +149,7 @@ class RangePublisher:
     def __init__(self, publication: Publication, chain: Chain):
         self._publication = publication
         self._chain = chain
-        self._progress = StoredTable(
-            publication.spark, f"{publication.folder}/progress", partition_by=block_range("block_number")
-        )
+        self._progress = StoredTable(publication.spark, f"{publication.folder}/progress")
         self._routes = _stored_routes(publication)
 
     def complete_ranges(self) -> list[int]:
@@ -162,10 +160,9 @@ class RangePublisher:
 
     def pending_ranges(self) -> list[int]:
         """The first blocks of the chain's other ranges."""
-        chain = self._chain
-        blocks = [rows.select("block_number") for rows in (chain.logs, chain.transactions, chain.traces)]
-        ranges = self._progress.partitions_of(blocks[0].union(blocks[1]).union(blocks[2]))
-        return sorted(set(ranges) - set(self.complete_ranges()))
+        starts = [rows.selectExpr(block_range("block_number")) for rows in self._chain]
+        ranges = {start for (start,) in reduce(DataFrame.union, starts).distinct().collect()}
+        return sorted(ranges.difference(self.complete_ranges()))
 
     def write(self, ranges: Sequence[int]) -> None:
         """Decode these ranges, replacing whatever an earlier attempt left in them."""

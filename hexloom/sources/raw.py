@@ -1,6 +1,7 @@
 """The raw input tables and their declared schemas."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
@@ -136,8 +137,7 @@ RUN_OPTIONS = RawTable(
 )
 
 
-@dataclass(frozen=True)
-class Chain:
+class Chain(NamedTuple):
     """The three tables that record what happened on the chain."""
 
     logs: DataFrame
@@ -151,4 +151,4 @@ class Chain:
 
     def where(self, condition: str) -> "Chain":
         """Filter all three tables on a column that they share."""
-        return Chain(*(rows.where(condition) for rows in (self.logs, self.transactions, self.traces)))
+        return Chain(*(rows.where(condition) for rows in self))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hexloom.sources.folders import Folder
+from hexloom.sources.workspace import PARQUET_OPTIONS
 
 _PARTITION = "part"
 _SALTS = 16
@@ -181,13 +182,15 @@ class StoredTable:
         subfolder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder.path}/{subfolder}"
         if self._version.partition_by is None:
-            (rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows).write.parquet(path)
+            ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+            ordered.write.options(**PARQUET_OPTIONS).parquet(path)
             return {"0": subfolder}
         # A hot contract is salted by input partition, and rebalancing then sizes the files.
         group = f"hash({self._cluster_by}, spark_partition_id() % {_SALTS}) AS _group"
         placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}", group)
         balanced = placed.hint("rebalance", F.col(_PARTITION), F.col("_group")).drop("_group")
-        balanced.sortWithinPartitions(_PARTITION, *self._sort_by).write.partitionBy(_PARTITION).parquet(path)
+        ordered = balanced.sortWithinPartitions(_PARTITION, *self._sort_by)
+        ordered.write.options(**PARQUET_OPTIONS).partitionBy(_PARTITION).parquet(path)
         return {
             name.removeprefix(f"{_PARTITION}="): f"{subfolder}/{name}"
             for name in self._folder.names(subfolder)

@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.sources.raw import RawTable
-from hexloom.sources.workspace import new_folder
+from hexloom.sources.workspace import PARQUET_OPTIONS, new_folder
 
 # By default Spark skips a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -25,6 +25,6 @@ def replay(spark: SparkSession, table: RawTable, folder: str, batches: int = 3)
     rows, path = table.read(spark, folder), table.path(folder)
     if len(rows.inputFiles()) < max(batches, 2):
         path = new_folder(spark, table.name)
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(path)
+        rows.write.options(maxRecordsPerFile=ceil(rows.count() / batches), **PARQUET_OPTIONS).parquet(path)
         rows = spark.read.schema(table.schema).parquet(path)
     return follow(spark, table, path, ceil(len(rows.inputFiles()) / batches))

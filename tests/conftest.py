@@ -12,14 +12,13 @@ from tests.model import Model
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         # Tiny inputs need neither the optimising compiler nor large memory pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Half an hour off UTC, so that any use of local days or hours shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
