@@ -1,61 +1,63 @@
 """Decode arguments whose definition differs from row to row.
 
 A *layout* is a definition turned into data: which digits of a payload hold each argument, and how
-to read them. It is worked out once per definition and joined to the rows, so one plan decodes any
-number of definitions. Its positions refer to a call's input, or to a log's topics followed by its
-data.
+to read them. It is worked out once per distinct definition and joined to the rows, so one plan
+decodes any number of definitions. Its positions refer to a call's input, or to a log's topics
+followed by its data.
 """
 
+import json
+from itertools import count
+
+from pyspark.sql import Column
+
 from hexloom.functions import payloads
-from hexloom.functions.text import WORD_DIGITS, json_string, let
+from hexloom.functions.abi_types import abi_type, as_topic
+from hexloom.functions.arrow import map_distinct
+from hexloom.functions.payloads import DATA_START, INPUT_START, TOPIC_STRIDE, TOPICS_START
+from hexloom.functions.text import TOPIC_LENGTH, WORD_DIGITS, json_string, let
 from hexloom.functions.wide_integers import integer_text
 
-_IS_CONTAINER = "(endswith(input.type, ']') OR endswith(input.type, ')'))"
-_HAS_CONTENT = "input.type IN ('bytes', 'string')"
-_INDEXED_COUNT = "size(filter(inputs, input -> input.indexed))"
-_PLAIN_INPUTS = "filter(inputs, input -> NOT input.indexed)"
+# A slot is one input: its JSON key, how to read it, its place in the payload's tuple (null for a
+# topic), and where its digits are. ``nested`` is the payload's type if that has an array or tuple.
+_LAYOUT_SCHEMA = """struct<
+    indexed_count: int, start: int, has_content: boolean, nested: string,
+    slots: array<struct<key: string, form: string, digits: int, place: int, at: int>>>"""
 
-# How to read an input: its form, and how many digits of its word it uses.
-_READING = f"""CASE
-    WHEN input.indexed AND ({_IS_CONTAINER} OR {_HAS_CONTENT}) THEN ('hex', {WORD_DIGITS})
-    WHEN {_IS_CONTAINER} THEN ('nested', {WORD_DIGITS})
-    WHEN input.type = 'address' THEN ('hex', 40)
-    WHEN input.type = 'function' THEN ('hex', 48)
-    WHEN input.type IN ('bool', 'bytes', 'string') THEN (string(input.type), {WORD_DIGITS})
-    WHEN startswith(input.type, 'uint') THEN ('uint', int(int(substr(input.type, 5)) / 4))
-    WHEN startswith(input.type, 'int') THEN ('int', int(int(substr(input.type, 4)) / 4))
-    ELSE ('hex', 2 * int(substr(input.type, 6))) END"""
 
+def _layout(inputs: list[dict], is_event: bool) -> dict:
+    plain_types = [each["type"] for each in inputs if not each["indexed"]]
+    indexed_count = len(inputs) - len(plain_types)
+    start = TOPIC_LENGTH + TOPIC_STRIDE * indexed_count + DATA_START if is_event else INPUT_START
 
-def layout_of_inputs(is_event: bool) -> str:
-    """The layout of the ``inputs`` column of a catalog row.
+    slots, topic_starts, places = [], count(TOPICS_START, TOPIC_STRIDE), count()
+    for each in inputs:
+        declared = abi_type(each["type"])
+        if each["indexed"]:
+            declared, place, word = as_topic(declared), None, next(topic_starts)
+        else:
+            place = next(places)
+            word = start + WORD_DIGITS * place
+        key = json.dumps(each["name"], ensure_ascii=False) + ":"
+        slots.append((key, declared.form, declared.digits, place, word + declared.padding))
 
-    ``nested`` is null unless the payload holds an array or tuple; it is then the payload's type.
-    """
-    log_start = f"{payloads.topics_length(_INDEXED_COUNT)} + {payloads.DATA_START}"
-    located = f"""transform(inputs, (input, i) -> named_struct(
-        'input', input,
-        'place', size(filter(slice(inputs, 1, i), earlier -> earlier.indexed = input.indexed)),
-        'reading', CAST({_READING} AS STRUCT<form: STRING, digits: INT>)))"""
-    right_aligned = "each.input.type = 'address' OR each.reading.form IN ('uint', 'int')"
-    slot = f"""named_struct(
-        'key', concat({json_string("each.input.name")}, ':'),
-        'form', each.reading.form,
-        'digits', each.reading.digits,
-        'place', IF(each.input.indexed, NULL, each.place),
-        'at', IF(each.input.indexed,
-                 {payloads.TOPICS_START} + {payloads.TOPIC_STRIDE} * each.place,
-                 start + {WORD_DIGITS} * each.place)
-            + IF({right_aligned}, {WORD_DIGITS} - each.reading.digits, 0))"""
-    plain_types = f"array_join(transform({_PLAIN_INPUTS}, input -> input.type), ',')"
-    layout = f"""named_struct(
-        'indexed_count', {_INDEXED_COUNT},
-        'start', start,
-        'has_content', exists({_PLAIN_INPUTS}, input -> {_HAS_CONTENT}),
-        'nested', IF(exists({_PLAIN_INPUTS}, input -> {_IS_CONTAINER}),
-                     concat('(', {plain_types}, ')'), NULL),
-        'slots', transform({located}, each -> {slot}))"""
-    return let("start", log_start if is_event else str(payloads.INPUT_START), layout)
+    forms = {form for _, form, *_ in slots}
+    return {
+        "indexed_count": indexed_count,
+        "start": start,
+        "has_content": bool(forms & {"bytes", "string"}),
+        "nested": f"({','.join(plain_types)})" if forms & {"array", "tuple"} else None,
+        "slots": slots,
+    }
+
+
+def layout_of(inputs_json: Column, is_event: bool) -> Column:
+    """The layout of a definition with these inputs."""
+
+    def layouts(documents: list[str]) -> list[dict]:
+        return [_layout(json.loads(document), is_event) for document in documents]
+
+    return map_distinct(layouts, inputs_json, _LAYOUT_SCHEMA)
 
 
 def _content_position(body: str) -> str:
@@ -75,15 +77,15 @@ def json_members(body: str, nested: str) -> str:
 
     ``nested`` has the payload's values if the layout has an array or tuple, and is null otherwise.
     """
-    digits = payloads.digits_at(body, "slot.at", "slot.digits")
+    digits = payloads.slice_at(body, "slot.at", "slot.digits")
     content = f"""IF(slot.form = 'bytes',
         concat('"0x', {payloads.content_at(body, "here")}, '"'),
         {json_string(payloads.text_at(body, "here"))})"""
     return f"""transform(layout.slots, slot -> CASE
         WHEN {nested} IS NOT NULL AND slot.place IS NOT NULL
             THEN concat(slot.key, {nested}[slot.place])
-        WHEN slot.form = 'hex' THEN concat(slot.key, '"0x', {digits}, '"')
-        WHEN slot.form IN ('uint', 'int')
+        WHEN slot.form = 'hex' THEN concat(slot.key, '"0x', string({digits}), '"')
+        WHEN slot.form = 'uint' OR slot.form = 'int'
             THEN concat(slot.key, '"', {integer_text(digits, signed="slot.form = 'int'")}, '"')
         WHEN slot.form = 'bool' THEN concat(slot.key, string({payloads.flag_at(body, "slot.at")}))
         ELSE concat(slot.key, {let("here", _content_position(body), content)}) END)"""

@@ -29,9 +29,14 @@ def has_topics(topics: str, indexed_count: Position) -> str:
         AND {rest} RLIKE r'^(?:,0x{HEX_DIGIT}{{{WORD_DIGITS}}})*+\z')"""
 
 
+def slice_at(body: str, at: Position, count: Position) -> str:
+    """``count`` hex digits of the body, still as binary."""
+    return f"substr({body}, {at}, {count})"
+
+
 def digits_at(body: str, at: Position, count: Position) -> str:
     """``count`` hex digits of the body, as text."""
-    return f"string(substr({body}, {at}, {count}))"
+    return f"string({slice_at(body, at, count)})"
 
 
 def holds(body: str, at: Position, count: Position) -> str:

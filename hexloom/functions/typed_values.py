@@ -47,14 +47,12 @@ def _element_positions(declared: AbiType, body: str, at: Position) -> str:
 def _integer(declared: AbiType, digits: str) -> str:
     target, signed = spark_type(declared), declared.form == "int"
     if target == "bigint" and signed:
-        top_aligned = f"bigint(conv(rpad({digits}, 16, '0'), 16, -10))"
+        top_aligned = f"bigint(conv(rpad(string({digits}), 16, '0'), 16, -10))"
         return f"shiftright({top_aligned}, {64 - 4 * declared.digits})"
     if target == "bigint":
-        return f"bigint(conv({digits}, 16, 10))"
-    if signed:
-        return f"CAST({integer_text(digits, max_digits=declared.digits)} AS {target})"
-    word = f"concat(repeat('0', {declared.padding}), {digits})" if declared.padding else digits
-    return f"CAST({unsigned_text(word, declared.digits)} AS {target})"
+        return f"bigint(conv(string({digits}), 16, 10))"
+    decimal_text = integer_text if signed else unsigned_text
+    return f"CAST({decimal_text(digits, max_digits=declared.digits)} AS {target})"
 
 
 def _bound(expression_of, declared: AbiType, body: str, at: Position) -> str:
@@ -106,8 +104,8 @@ def _value(declared: AbiType, body: str, at: Position) -> str:
         return f"concat('0x', {payloads.content_at(body, at)})"
     if declared.form == "bool":
         return payloads.flag_at(body, at)
-    digits = payloads.digits_at(body, f"{at} + {declared.padding}", declared.digits)
-    return f"concat('0x', {digits})" if declared.form == "hex" else _integer(declared, digits)
+    digits = payloads.slice_at(body, f"{at} + {declared.padding}", declared.digits)
+    return f"concat('0x', string({digits}))" if declared.form == "hex" else _integer(declared, digits)
 
 
 def _from_text(expression_of, declared: AbiType, text: str, at: int) -> str:

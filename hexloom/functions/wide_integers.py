@@ -7,10 +7,12 @@ which plain ``sum`` aggregates on the map side; the carries are settled once per
 from hexloom.functions.abi_types import DECIMAL_DIGITS
 from hexloom.functions.text import WORD_DIGITS, let
 
-_PART_DIGITS = 8
-_PART_COUNT = WORD_DIGITS // _PART_DIGITS
-_GROUP_DIGITS = 8
-_GROUP_COUNT = 10
+# A word is read in parts of 60 bits and written in groups of 19 decimal digits. A few products of a
+# part and a group add up within decimal(38,0), and what they carry fits a bigint.
+_PART_DIGITS = DECIMAL_DIGITS // 2
+_PART_COUNT = 5
+_GROUP_DIGITS = 19
+_GROUP_COUNT = 4
 
 # Three limbs hold a 78-digit amount, and leave room in decimal(38,0) to add 10^12 of them.
 _LIMB_DIGITS = 26
@@ -18,57 +20,55 @@ _LIMB_BASE = 10**_LIMB_DIGITS
 _LIMBS = ("low", "mid", "high")
 
 
-def _hex_number(word: str, start: int | str, digits: int) -> str:
-    return f"bigint(conv(substr({word}, {start}, {digits}), 16, 10))"
+def _part(digits: str, place: int) -> str:
+    """The number in one part of the digits; the lowest is at place 0."""
+    part = f"string(substr({digits}, {-(place + 1) * _PART_DIGITS}, {_PART_DIGITS}))"
+    return f"coalesce(bigint(conv({part}, 16, 10)), 0)"
 
 
-def _long_multiplication(word: str, plus: str) -> str:
-    """Multiply each 32-bit part of the word by its power of two, eight decimal digits at a time."""
+def _fits(digits: str, count: int) -> str:
+    """Whether all but the last ``count`` digits are zeros."""
+    return f"startswith(repeat('0', {WORD_DIGITS}), string(substr({digits}, {-WORD_DIGITS}, {WORD_DIGITS - count})))"
+
+
+def _group_total(group: int) -> str:
+    """What all ``parts`` contribute to one group of decimal digits, before carries."""
     base = 10**_GROUP_DIGITS
-    powers = [16 ** (_PART_DIGITS * part) for part in reversed(range(_PART_COUNT))]
-    groups = ", ".join(
-        f"array({', '.join(str(power // base**group % base) for power in powers)})"
-        for group in range(_GROUP_COUNT)
-    )
-    parts = f"""transform(sequence(1, {WORD_DIGITS}, {_PART_DIGITS}),
-        part_start -> {_hex_number(word, "part_start", _PART_DIGITS)})"""
-    product = f"""aggregate(
-        array({groups}),
-        named_struct('carry', bigint({plus}), 'text', ''),
-        (done, weights) -> aggregate(
-            sequence(0, {_PART_COUNT - 1}),
-            done.carry,
-            (total, part) -> total + parts[part] * weights[part],
-            total -> named_struct(
-                'carry', total DIV {base},
-                'text', concat(lpad(string(total % {base}), {_GROUP_DIGITS}, '0'), done.text))),
-        done -> trim(LEADING '0' FROM done.text))"""
-    return let("parts", parts, product)
-
-
-def unsigned_text(word: str, max_digits: int = WORD_DIGITS, plus: str = "0") -> str:
-    """Decimal text of a word of 64 hex digits, of which at most the last ``max_digits`` are used.
+    weights = [16 ** (_PART_DIGITS * place) // base**group % base for place in range(_PART_COUNT)]
+    return " + ".join(f"parts[{place}] * {weight}BD" for place, weight in enumerate(weights) if weight)
+
+
+def _long_multiplication(digits: str, plus: str) -> str:
+    """Write the groups from the lowest up. The text so far always starts with the carry into the next."""
+    totals = ", ".join(map(_group_total, range(_GROUP_COUNT)))
+    carried = f"""aggregate(
+        array({totals}),
+        lpad(string({plus}), {_GROUP_DIGITS}, '0'),
+        (text, total) -> concat(
+            lpad(string(total + bigint(substr(text, 1, {_GROUP_DIGITS}))), {2 * _GROUP_DIGITS}, '0'),
+            substr(text, {_GROUP_DIGITS + 1})),
+        text -> trim(LEADING '0' FROM text))"""
+    return let("parts", f"array({', '.join(_part(digits, place) for place in range(_PART_COUNT))})", carried)
+
+
+def unsigned_text(digits: str, max_digits: int = WORD_DIGITS, plus: str = "0") -> str:
+    """Decimal text of up to ``max_digits`` hex digits, given as binary since that is cheaper to slice.
 
     Each row takes the cheapest way that fits it: 64 bits, a Spark decimal, or long multiplication.
     """
-    half = DECIMAL_DIGITS // 2
-    upper_half = _hex_number(word, -DECIMAL_DIGITS, half)
-    text = f"""string(
-        CAST({upper_half} AS DECIMAL(19, 0)) * {16**half} + ({_hex_number(word, -half, half)} + {plus}))"""
+    text = f"string({_part(digits, 1)} * {16**_PART_DIGITS}BD + ({_part(digits, 0)} + {plus}))"
     if max_digits > DECIMAL_DIGITS:
-        fits_decimal = f"startswith({word}, repeat('0', {WORD_DIGITS - DECIMAL_DIGITS}))"
-        text = f"IF({fits_decimal}, {text}, {_long_multiplication(word, plus)})"
-    fits_64_bits = f"{plus} = 0 AND startswith({word}, repeat('0', {WORD_DIGITS - 16}))"
-    return f"IF({fits_64_bits}, conv(substr({word}, {WORD_DIGITS - 15}), 16, 10), {text})"
+        text = f"IF({_fits(digits, DECIMAL_DIGITS)}, {text}, {_long_multiplication(digits, plus)})"
+    return f"IF({plus} = 0 AND {_fits(digits, 16)}, conv(string(substr({digits}, -16)), 16, 10), {text})"
 
 
 def integer_text(digits: str, signed: str = "true", max_digits: int = WORD_DIGITS) -> str:
-    """Decimal text of up to 64 hex digits, read as two's complement where ``signed`` holds."""
-    inverted = f"translate({digits}, '0123456789abcdef', 'fedcba9876543210')"
-    number = f"""IF({signed} AND {digits} >= '8',
-        named_struct('sign', '-', 'plus', 1, 'word', lpad({inverted}, {WORD_DIGITS}, '0')),
-        named_struct('sign', '', 'plus', 0, 'word', lpad({digits}, {WORD_DIGITS}, '0')))"""
-    magnitude = unsigned_text("number.word", max_digits, "number.plus")
+    """Like ``unsigned_text``, but the digits are two's complement where ``signed`` holds."""
+    inverted = f"binary(translate(string({digits}), '0123456789abcdef', 'fedcba9876543210'))"
+    number = f"""IF({signed} AND string({digits}) >= '8',
+        named_struct('sign', '-', 'plus', 1, 'digits', {inverted}),
+        named_struct('sign', '', 'plus', 0, 'digits', {digits}))"""
+    magnitude = unsigned_text("number.digits", max_digits, "number.plus")
     return let("number", number, f"concat(number.sign, {magnitude})")
 
 

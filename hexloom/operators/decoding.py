@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions import layouts, payloads
-from hexloom.functions.abi_types import abi_type, as_topic, tuple_of
 from hexloom.functions.nested_values import nested_values
 from hexloom.functions.text import is_hex
 from hexloom.functions.typed_values import in_range, typed_members, typed_value
@@ -25,6 +24,26 @@ def _payload(kind: str) -> tuple[str, int]:
     return ("data", payloads.DATA_START) if kind == EVENT else ("input", payloads.INPUT_START)
 
 
+def is_well_formed(definition: Definition) -> str:
+    """Whether a row that bears the definition's hash can be decoded by it."""
+    payload, start = _payload(definition.kind)
+    framed = is_hex(payload)
+    if definition.kind == EVENT:
+        framed = f"{payloads.has_topics('topics', len(definition.topic_types))} AND {framed}"
+    return f"IF({framed}, {in_range(definition.payload_type, payload, start)}, false)"
+
+
+def argument_values(definition: Definition) -> dict[str, str]:
+    """Each argument's column name, and its typed value in a well-formed row."""
+    from_topics = (
+        typed_value(declared, "topics", payloads.TOPICS_START + place * payloads.TOPIC_STRIDE)
+        for place, declared in enumerate(definition.topic_types)
+    )
+    from_payload = iter(typed_members(definition.payload_type, *_payload(definition.kind)))
+    values = [next(from_topics if each.indexed else from_payload) for each in definition.inputs]
+    return dict(zip(definition.column_names, values))
+
+
 def typed_arguments(
     rows: DataFrame, definition: Definition, columns: Sequence[str], keep_malformed: bool = True
 ) -> DataFrame:
@@ -32,35 +51,19 @@ def typed_arguments(
 
     A malformed row has only null arguments. No Python runs, and unused arguments cost nothing.
     """
-    payload, start = _payload(definition.kind)
-    indexed = [as_topic(abi_type(each.type)) for each in definition.inputs if each.indexed]
-    plain = tuple_of([abi_type(each.type) for each in definition.inputs if not each.indexed])
-
-    framed = is_hex(payload)
-    if definition.kind == EVENT:
-        framed = f"{payloads.has_topics('topics', len(indexed))} AND {framed}"
-    well_formed = f"IF({framed}, {in_range(plain, payload, start)}, false)"
+    values = argument_values(definition)
     if keep_malformed:
-        rows = rows.selectExpr("*", f"{well_formed} AS _well_formed")
+        rows = rows.selectExpr("*", f"{is_well_formed(definition)} AS _well_formed")
+        values = {name: f"IF(_well_formed, {value}, NULL)" for name, value in values.items()}
     else:
-        rows = rows.where(well_formed)
-
-    from_topics = (
-        typed_value(declared, "topics", payloads.TOPICS_START + place * payloads.TOPIC_STRIDE)
-        for place, declared in enumerate(indexed)
-    )
-    from_body = iter(typed_members(plain, payload, start))
-    values = [next(from_topics if each.indexed else from_body) for each in definition.inputs]
-    if keep_malformed:
-        values = [f"IF(_well_formed, {value}, NULL)" for value in values]
-    arguments = [F.expr(value).alias(name) for value, name in zip(values, definition.column_names)]
-    return rows.select(*map(F.expr, columns), *arguments)
+        rows = rows.where(is_well_formed(definition))
+    return rows.select(*map(F.expr, columns), *(F.expr(value).alias(name) for name, value in values.items()))
 
 
 def with_layout(definitions: DataFrame, kind: str, columns: Sequence[str]) -> DataFrame:
     """Select ``columns`` and the ``layout`` that ``json_arguments`` needs, from catalog rows."""
-    layout = layouts.layout_of_inputs(is_event=kind == EVENT)
-    return definitions.selectExpr(*columns, f"{layout} AS layout")
+    layout = layouts.layout_of(F.to_json("inputs"), is_event=kind == EVENT)
+    return definitions.withColumn("layout", layout).selectExpr(*columns, "layout")
 
 
 def routes_of(manifest: DataFrame, kind: str) -> Lookup:

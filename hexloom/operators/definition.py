@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Row
 
-from hexloom.functions.abi_types import abi_type
+from hexloom.functions.abi_types import AbiType, abi_type, as_topic, tuple_of
 from hexloom.functions.keccak import keccak_digests
 from hexloom.functions.text import SELECTOR_LENGTH
 
@@ -58,6 +58,16 @@ class Definition:
         """The name of one contract's view of this definition."""
         return f"{namespace}_{address}_{self.kind}_{self.name}"
 
+    @property
+    def topic_types(self) -> list[AbiType]:
+        """What the topics after the first hold."""
+        return [as_topic(abi_type(each.type)) for each in self.inputs if each.indexed]
+
+    @property
+    def payload_type(self) -> AbiType:
+        """The tuple of the inputs that are not indexed."""
+        return tuple_of([abi_type(each.type) for each in self.inputs if not each.indexed])
+
     @property
     def column_names(self) -> list[str]:
         """``inp_<name>`` for each input.

@@ -12,7 +12,7 @@ def test_words_become_exact_text_and_survive_limbs(spark):
     landmarks = [*(2**power for power in range(257)), *(10**power for power in range(78))]
     numbers = {(sign * landmark + step) % 2**256 for landmark in landmarks for step in (-1, 0, 1) for sign in (1, -1)}
     numbers |= {draw.getrandbits(draw.randint(1, 256)) for _ in range(2000)}
-    texts = spark.createDataFrame([(word(number),) for number in numbers], "word string").selectExpr(
+    texts = spark.createDataFrame([(word(number).encode(),) for number in numbers], "word binary").selectExpr(
         f"{unsigned_text('word')} AS unsigned", f"{integer_text('word')} AS signed"
     )
     rejoined = texts.selectExpr("*", *to_limbs("unsigned", "n")).selectExpr("unsigned", "signed", limbs_text("n"))
