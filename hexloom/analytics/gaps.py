@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.analytics.nested_calls import unwrap_batches
 from hexloom.functions.text import first_topic, has_event_hash
-from hexloom.operators.calls import function_calls, trace_calls
+from hexloom.operators.calls import CALL_ENVELOPE, function_calls, keep_one_call, trace_calls
 from hexloom.operators.catalog import build_catalog
 from hexloom.operators.decoding import ROUTE_KEY, json_arguments, with_layout
 from hexloom.operators.definition import EVENT, FUNCTION
@@ -83,35 +84,65 @@ def unexplained_hashes(logs: DataFrame, traces: DataFrame, catalog: DataFrame) -
     return number_rows(unknown, [F.desc("use_count"), "sig_hash"], "use_rank", within=["kind"])
 
 
-def decode_with_borrowed_events(logs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Decode the logs of contracts without a valid ABI.
-
-    Each borrows the most widely declared event that has its hash and its number of topics.
-    """
-    parsed = checkpoint(parsed)
-    key = ["sig_hash", "indexed_count"]
+def _usual_definitions(parsed: DataFrame, kind: str, key: list[str]) -> Lookup:
+    """For each value of the key, the definition that most contracts declare, ready to decode by."""
     candidates = (
         build_catalog(parsed)
-        .where(f"kind = '{EVENT}'")
+        .where(f"kind = '{kind}'")
         .groupBy("sig_hash", "signature", "inputs_json", "inputs")
         .agg(F.expr("count(DISTINCT contract_address) AS donor_count"))
         .selectExpr("*", "size(filter(inputs, input -> input.indexed)) AS indexed_count")
     )
-    chosen = first_per_key(candidates, key, "donor_count DESC, inputs_json")
-    routes = Lookup.of(with_layout(chosen, EVENT, [*key, "signature", "donor_count"]))
+    chosen = first_per_key(candidates, key, "donor_count DESC, inputs_json, signature")
+    return Lookup.of(with_layout(chosen, kind, [*key, "signature", "donor_count"]))
+
+
+def _without_abi(rows: DataFrame, parsed: DataFrame) -> DataFrame:
+    return Lookup.of(addresses_with_abi(parsed)).join(rows, ["contract_address"], "left_anti")
+
+
+def decode_with_borrowed_events(logs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Decode the logs of contracts without a valid ABI.
 
-    emitted = logs.withColumnRenamed("address", "contract_address")
-    orphans = Lookup.of(addresses_with_abi(parsed)).join(emitted, ["contract_address"], "left_anti")
+    Each borrows the most widely declared event that has its hash and its number of topics.
+    """
+    parsed = checkpoint(parsed)
+    key = ["sig_hash", "indexed_count"]
+    orphans = _without_abi(logs.withColumnRenamed("address", "contract_address"), parsed)
     keyed = distinct_logs(orphans, ["contract_address", "topics", "data"]).selectExpr("*", *EVENT_SHAPE)
-    decoded = json_arguments(routes.join(keyed, key), EVENT)
-    return decoded.select("contract_address", *LOG_KEY, "signature", "donor_count", "args_json")
+    routed = _usual_definitions(parsed, EVENT, key).join(keyed, key, skew_by=logs.selectExpr(*EVENT_SHAPE))
+    return json_arguments(routed, EVENT).select("contract_address", *LOG_KEY, "signature", "donor_count", "args_json")
+
+
+def decode_with_borrowed_functions(calls: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Decode the calls to contracts without a valid ABI, one per function and transaction.
+
+    Each borrows the most widely declared function that has its selector.
+    """
+    parsed = checkpoint(parsed)
+    key = ["sig_hash"]
+    named = function_calls(calls).withColumnRenamed("selector", "sig_hash")
+    kept = keep_one_call(_without_abi(named, parsed), ROUTE_KEY)
+    routed = _usual_definitions(parsed, FUNCTION, key).join(kept, key, skew_by=named.select(*key))
+    return json_arguments(routed, FUNCTION).selectExpr(*CALL_ENVELOPE, "signature", "donor_count", "args_json")
+
+
+def decode_batches(transactions: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Decode the single calls inside multicalls; one that no ABI declares stays, undecoded.
+
+    They do not say which contract they are for, so each borrows the most widely declared function
+    that has its selector.
+    """
+    leaves = unwrap_batches(transactions).withColumnsRenamed({"selector": "sig_hash", "payload": "input"})
+    routed = _usual_definitions(parsed, FUNCTION, ["sig_hash"]).join(leaves, ["sig_hash"], "left")
+    decoded = json_arguments(routed, FUNCTION)
+    return decoded.select("txn_hash", "contract_address", "call_path", "signature", "args_json")
 
 
 def suggest_donors(logs: DataFrame, traces: DataFrame, parsed: DataFrame) -> DataFrame:
     """For each contract without a valid ABI, the smallest registered one that declares all it did."""
     parsed = checkpoint(parsed)
-    observed = hash_uses(logs, traces.where("error IS NULL")).select(*ROUTE_KEY).distinct()
-    observed = Lookup.of(addresses_with_abi(parsed)).join(observed, ["contract_address"], "left_anti")
+    observed = _without_abi(hash_uses(logs, traces.where("error IS NULL")).select(*ROUTE_KEY).distinct(), parsed)
     declared = build_catalog(parsed).select(*ROUTE_KEY).distinct()
     matches = smallest_supersets(observed.toDF("owner", "item"), declared.toDF("owner", "item"))
     return matches.toDF("contract_address", "observed_hashes", "donor_address", "donor_hashes")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from hexloom.analytics.standards import UPGRADED
 from hexloom.functions.text import first_topic
+from hexloom.operators.calls import CALL_ENVELOPE, function_calls, keep_one_call
 from hexloom.operators.catalog import build_catalog
-from hexloom.operators.decoding import json_arguments, with_layout
-from hexloom.operators.definition import EVENT
+from hexloom.operators.decoding import ROUTE_KEY, json_arguments, with_layout
+from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import LOG_KEY, distinct_events, distinct_logs
 from hexloom.operators.lookup import Lookup, size_in_bytes
 from hexloom.operators.ordering import first_per_key, latest_earlier, with_running
@@ -14,6 +15,9 @@ from hexloom.operators.registry import addresses_with_abi, parsed_registry
 from hexloom.operators.selection import listed_pairs
 from hexloom.sources.workspace import checkpoint, observe, scratch_table
 
+_UPGRADE = "struct(block_number, log_index, target) AS upgrade"
+_IS_DELEGATED = "upgrade IS NULL AND in_force IS NOT NULL"
+
 
 def upgrades(logs: DataFrame) -> DataFrame:
     """Each upgrade once: ``proxy_address``, its place on the chain and the new ``target``."""
@@ -24,6 +28,14 @@ def _parsed_targets(registry: DataFrame, pointers: DataFrame) -> DataFrame:
     return parsed_registry(listed_pairs(registry, pointers.selectExpr("target AS contract_address")))
 
 
+def _decode_delegated(delegated: DataFrame, kind: str, registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Decode rows by their ``implementation`` and ``sig_hash``. Without such a definition they stay, undecoded."""
+    declared = build_catalog(_parsed_targets(registry, changes)).where(f"kind = '{kind}'")
+    chosen = first_per_key(declared, ROUTE_KEY, "abi_id, entry_index")
+    routes = Lookup.of(with_layout(chosen, kind, ["contract_address AS implementation", "sig_hash", "signature"]))
+    return json_arguments(routes.join(delegated, ["implementation", "sig_hash"], "left"), kind)
+
+
 def proxy_events(logs: DataFrame, registry: DataFrame) -> DataFrame:
     """Decode each proxy's logs with the ABI of the implementation that was in force at that log."""
     changes = checkpoint(upgrades(logs))
@@ -31,21 +43,37 @@ def proxy_events(logs: DataFrame, registry: DataFrame) -> DataFrame:
     emitted = distinct_logs(
         proxies.join(logs, ["address"], "left_semi"), ["address AS proxy_address", "topics", "data"]
     )
-    upgrade = changes.selectExpr(*LOG_KEY, "struct(block_number, log_index, target) AS upgrade")
+    upgrade = changes.selectExpr(*LOG_KEY, _UPGRADE)
     timeline = with_running(
         emitted.join(upgrade, LOG_KEY, "left"), ["proxy_address"], LOG_KEY, in_force=latest_earlier("upgrade")
     )
-    delegated = timeline.where("upgrade IS NULL AND in_force IS NOT NULL").selectExpr(
+    delegated = timeline.where(_IS_DELEGATED).selectExpr(
         "*", "in_force.target AS implementation", f"{first_topic('topics')} AS sig_hash"
     )
-
-    events = build_catalog(_parsed_targets(registry, changes)).where(f"kind = '{EVENT}'")
-    chosen = first_per_key(events, ["contract_address", "sig_hash"], "abi_id, entry_index")
-    routes = Lookup.of(with_layout(chosen, EVENT, ["contract_address AS implementation", "sig_hash", "signature"]))
-    decoded = json_arguments(routes.join(delegated, ["implementation", "sig_hash"], "left"), EVENT)
+    decoded = _decode_delegated(delegated, EVENT, registry, changes)
     return decoded.select("proxy_address", *LOG_KEY, "implementation", "signature", "args_json")
 
 
+def proxy_calls(calls: DataFrame, logs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Decode the calls to each proxy, one per function and transaction, with its implementation's ABI.
+
+    The tables do not order a call against the logs of its block, so an upgrade applies from the
+    next block on.
+    """
+    changes = checkpoint(upgrades(logs))
+    upgraded = changes.selectExpr("proxy_address AS contract_address", *LOG_KEY, _UPGRADE)
+    named = function_calls(calls).withColumnRenamed("selector", "sig_hash")
+    received = Lookup.of(upgraded.select("contract_address").distinct()).join(named, ["contract_address"], "left_semi")
+    kept = keep_one_call(received, ROUTE_KEY).selectExpr("*", "txn_block_number AS block_number")
+
+    # A call has a null log_index, and so comes before the upgrades of its block.
+    timeline = kept.unionByName(upgraded, allowMissingColumns=True)
+    timeline = with_running(timeline, ["contract_address"], LOG_KEY, in_force=latest_earlier("upgrade"))
+    delegated = timeline.where(_IS_DELEGATED).selectExpr("*", "in_force.target AS implementation")
+    decoded = _decode_delegated(delegated, FUNCTION, registry, changes)
+    return decoded.selectExpr(*CALL_ENVELOPE, "implementation", "signature", "args_json")
+
+
 def _jump(paths: Lookup) -> DataFrame:
     """Extend each open path by the whole path of its target, or close it if that is no proxy."""
     extended = (

@@ -4,12 +4,14 @@ import argparse
 import json
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from hexloom.operators.catalog import DEFAULT_NAMESPACE
 from hexloom.operators.selection import DEFAULT_MIN_LOGS
 from hexloom.plans.entry_point import RunInputs, RunOptions, run
+from hexloom.plans.incremental import update
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import publish_contracts
 from hexloom.queries import all_queries
@@ -28,6 +30,11 @@ def _options(arguments: argparse.Namespace) -> RunOptions:
     return RunOptions(**{option.name: given[option.name] for option in fields(RunOptions) if option.name in given})
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _publish(arguments: argparse.Namespace) -> None:
     """Select contracts, and decode and store all their events and calls."""
     data, options = DataFolder(_session(), arguments.data), _options(arguments)
@@ -36,6 +43,14 @@ def _publish(arguments: argparse.Namespace) -> None:
     print(json.dumps(totals))
 
 
+def _update(arguments: argparse.Namespace) -> None:
+    """Decode and store what was loaded since the last update, and the history of new views."""
+    data, options = DataFolder(_session(), arguments.data), _options(arguments)
+    publication = Publication(data.spark, arguments.output)
+    number = update(publication, data.registry, data.chain, arguments.until, options.selection, options.view_namespace)
+    print(json.dumps({"run": number}))
+
+
 def _produce(arguments: argparse.Namespace) -> None:
     """Queue a work item for each selected contract, or drop the managed views."""
     data = DataFolder(_session(), arguments.data)
@@ -89,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_publish, data, output, namespace, selection)
+    incremental = command(_update, data, output, namespace, selection)
+    incremental.add_argument("--until", type=_instant, help="leave rows loaded from this UTC time on for a later run")
     produce = command(_produce, data, output, namespace, selection)
     produce.add_argument("--drop", dest="drop_views", action="store_true", help="drop views instead")
     produce.add_argument("--dry-run", action="store_true", help="report, and change nothing")

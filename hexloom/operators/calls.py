@@ -4,7 +4,7 @@ A transaction row says what was asked for, and only its traces say whether it fa
 hold the calls that contracts make to each other. So both are read, and then reconciled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +23,21 @@ SUCCESS = "error IS NULL AS success"
 CALL_ORDER = ["txn_block_number", "txn_index", "txn_hash"]
 CALL_ENVELOPE = ["contract_address", "txn_block_number", "txn_hash", "txn_index", SUCCESS]
 
+# The common shape of a call, as selected from each source. A transaction knows of no error.
 _LOCATION = ["block_number AS txn_block_number", "transaction_index AS txn_index"]
+_TARGET = "to_address AS contract_address"
+TRANSACTION_AS_CALL = [_TARGET, "hash AS txn_hash", *_LOCATION, "string(NULL) AS error", "input"]
+TRACE_AS_CALL = [_TARGET, "transaction_hash AS txn_hash", *_LOCATION, "error", "input"]
 
 
 def transaction_calls(transactions: DataFrame) -> DataFrame:
-    """Transactions in the common shape of a call. They know of no error."""
-    return transactions.selectExpr(
-        "to_address AS contract_address", "hash AS txn_hash", *_LOCATION, "string(NULL) AS error", "input"
-    )
+    """Transactions in the common shape of a call."""
+    return transactions.selectExpr(*TRANSACTION_AS_CALL)
 
 
 def trace_calls(traces: DataFrame) -> DataFrame:
     """Traces in the common shape of a call."""
-    return traces.selectExpr(
-        "to_address AS contract_address", "transaction_hash AS txn_hash", *_LOCATION, "error", "input"
-    )
+    return traces.selectExpr(*TRACE_AS_CALL)
 
 
 def all_calls(transactions: DataFrame, traces: DataFrame) -> DataFrame:
@@ -95,18 +95,24 @@ def call_table(
     return typed_arguments(kept, definition, CALL_ENVELOPE)
 
 
-def _routable(calls: DataFrame, routes: Lookup) -> DataFrame:
-    return routes.prune(calls.selectExpr("*", f"{selector('input')} AS sig_hash"), ROUTE_KEY)
+def _route_collapsed(calls: DataFrame, routes: Lookup, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Attach its views to each call that ``collapse`` leaves.
 
+    That comes first, on a key that spreads a busy contract, so no definition is shuffled with the
+    calls and only the survivors get decoded.
+    """
 
-def route_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
-    """One call per view and transaction: one pass, however many views.
+    def route(calls: DataFrame, routes: Lookup) -> DataFrame:
+        survivors = collapse(routes.prune(calls, ROUTE_KEY))
+        return routes.join(survivors, ROUTE_KEY, skew_by=calls.select("contract_address"))
 
-    Calls are collapsed first, on a key that spreads a busy contract, so no definition is shuffled
-    with them and only the survivors get decoded.
-    """
-    kept = keep_one_call(_routable(calls, routes), ROUTE_KEY)
-    return routes.join(kept, ROUTE_KEY, skew_by=calls.select("contract_address"))
+    keyed = calls.where("contract_address IS NOT NULL").selectExpr("*", f"{selector('input')} AS sig_hash")
+    return routes.in_tiers(keyed, "contract_address", route)
+
+
+def route_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
+    """One call per view and transaction, for any number of views at once."""
+    return _route_collapsed(calls, routes, lambda keyed: keep_one_call(keyed, ROUTE_KEY))
 
 
 def decode_calls(calls: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
@@ -117,10 +123,9 @@ def decode_calls(calls: DataFrame, routes: Lookup, extra: Sequence[str] = ()) ->
 
 def decode_distinct_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
     """Decode every different call of a transaction, with its ``call_count``, instead of keeping one."""
-    counted = (
-        _routable(calls, routes)
-        .groupBy(*ROUTE_KEY, *TRANSACTION_KEY, "error", "input")
-        .agg(F.expr("count(*) AS call_count"))
-    )
-    decoded = json_arguments(routes.join(counted, ROUTE_KEY, skew_by=calls.select("contract_address")), FUNCTION)
+
+    def count_repeats(keyed: DataFrame) -> DataFrame:
+        return keyed.groupBy(*ROUTE_KEY, *TRANSACTION_KEY, "error", "input").agg(F.expr("count(*) AS call_count"))
+
+    decoded = json_arguments(_route_collapsed(calls, routes, count_repeats), FUNCTION)
     return decoded.selectExpr("view_name", *TRANSACTION_KEY, "error", "args_json", "decode_error", "call_count")

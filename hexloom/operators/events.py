@@ -55,9 +55,13 @@ def distinct_events(logs: DataFrame, definition: Definition, columns: Sequence[s
 
 
 def route_logs(logs: DataFrame, routes: Lookup, how: str = "inner") -> DataFrame:
-    """Attach to each log the views of its contract and event: one pass, however many views."""
+    """Attach to each log the views of its contract and event, for any number of views at once."""
+
+    def route(logs: DataFrame, routes: Lookup) -> DataFrame:
+        return routes.join(logs, ROUTE_KEY, how, skew_by=logs.select("contract_address"))
+
     keyed = logs.selectExpr("*", "address AS contract_address", f"{first_topic('topics')} AS sig_hash")
-    return routes.join(keyed, ROUTE_KEY, how, skew_by=keyed.select("contract_address"))
+    return routes.in_tiers(keyed, "contract_address", route)
 
 
 def decode_events(logs: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,7 @@
 """Join chain-sized facts to a smaller table, although one contract may own a third of the facts."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,15 @@ from hexloom.sources.workspace import checkpoint, observe
 
 BROADCAST_SETTING = "spark.hexloom.broadcastBytes"
 HOT_KEY_SETTING = "spark.hexloom.hotKeyRows"
+BUSIEST_KEYS_SETTING = "spark.hexloom.busiestKeys"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_DEFAULTS = {BROADCAST_SETTING: 128 * 2**20, HOT_KEY_SETTING: 100_000, _PARTITIONS_SETTING: 200}
-_MAX_HOT_KEYS = 10_000
+_DEFAULTS = {
+    BROADCAST_SETTING: 128 * 2**20,
+    HOT_KEY_SETTING: 100_000,
+    BUSIEST_KEYS_SETTING: 10_000,
+    _PARTITIONS_SETTING: 200,
+}
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -25,10 +30,11 @@ def size_in_bytes(columns: Sequence[str], condition: str = "true") -> str:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Checkpointed rows and their measured size."""
+    """Checkpointed rows, their measured size, and whether the facts that they meet can have hot keys."""
 
     rows: DataFrame
     size: int
+    expects_skew: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
@@ -51,6 +57,8 @@ class Lookup:
         """
         if self._fits_broadcast():
             return facts.join(F.broadcast(self.rows), list(key), how)
+        if not self.expects_skew:
+            return facts.join(self.rows, list(key), how)
         skew_by = facts.select(*key) if skew_by is None else skew_by
         hot = F.broadcast(self._hot_keys(skew_by))
 
@@ -66,18 +74,38 @@ class Lookup:
         """Drop facts without a partner ahead of a shuffle, if that itself needs no shuffle."""
         return self.join(facts, key, "left_semi") if self._fits_broadcast() else facts
 
+    def in_tiers(self, facts: DataFrame, column: str, job: Callable[[DataFrame, "Lookup"], DataFrame]) -> DataFrame:
+        """Run ``job(facts, lookup)``, which must treat each value of a non-null column on its own.
+
+        Most facts belong to few contracts. So if the rows are too many to broadcast, the busiest
+        values get a lookup of their own, which usually is not. Only the long tail is shuffled, for
+        the price of a second scan, and a small batch of facts has no tail at all.
+        """
+        if self._fits_broadcast():
+            return job(facts, self)
+        ranked, measured = observe(self._busiest(facts.select(column)), listed="count(*)")
+        busiest = F.broadcast(checkpoint(ranked).select(column))
+        head = job(facts.join(busiest, column, "left_semi"), Lookup.of(self.rows.join(busiest, column, "left_semi")))
+        if measured.get["listed"] < self._setting(BUSIEST_KEYS_SETTING):
+            return head
+        return head.unionByName(job(facts.join(busiest, column, "left_anti"), replace(self, expects_skew=False)))
+
     def _setting(self, name: str) -> int:
         return int(self.rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
     def _fits_broadcast(self) -> bool:
         return self.size <= self._setting(BROADCAST_SETTING)
 
-    def _hot_keys(self, keys: DataFrame) -> DataFrame:
-        """A bounded list of the hottest keys, each with the number of ``_salts`` to spread it over.
+    def _busiest(self, keys: DataFrame) -> DataFrame:
+        """A bounded list of the most frequent keys, with their ``count``.
 
-        A key that misses the list has under a ten-thousandth of the rows, and joins unsalted.
+        By default, a key that misses the list has under a ten-thousandth of the rows.
         """
+        counts = keys.groupBy(*keys.columns).count()
+        return counts.orderBy(F.desc("count")).limit(self._setting(BUSIEST_KEYS_SETTING))
+
+    def _hot_keys(self, keys: DataFrame) -> DataFrame:
+        """The busiest keys that are too large for one task, with the number of ``_salts`` for each."""
         rows_per_salt = self._setting(HOT_KEY_SETTING)
-        counts = keys.groupBy(*keys.columns).count().where(f"count > {rows_per_salt}")
         salts = f"least(ceil(count / {rows_per_salt}), {self._setting(_PARTITIONS_SETTING)}) AS _salts"
-        return checkpoint(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).selectExpr(*keys.columns, salts))
+        return checkpoint(self._busiest(keys).where(f"count > {rows_per_salt}").selectExpr(*keys.columns, salts))

@@ -57,6 +57,11 @@ def create_view(
     return rows
 
 
+def views_of(manifest: DataFrame, contract_address: str) -> list[Row]:
+    """Fetch one contract's rows of a manifest, since a view is registered by a call to the catalog."""
+    return manifest.where(F.col("contract_address") == contract_address).collect()
+
+
 class ViewSet:
     """The views of a manifest, each opened on request. ``rows_of`` turns a manifest row into its rows."""
 
@@ -83,7 +88,7 @@ class ViewSet:
 
     def register(self, contract_address: str) -> int:
         """Make one contract's views available to SQL in this session, and return their number."""
-        views = self._views_of(contract_address)
+        views = views_of(self._manifest, contract_address)
         for view in views:
             register_view(self._rows_of(view), view.view_name, view.kind)
         return len(views)
@@ -91,10 +96,7 @@ class ViewSet:
     def unregister(self, contract_address: str) -> int:
         """Drop one contract's views from this session, and return how many it had there."""
         catalog = self._manifest.sparkSession.catalog
-        return sum(catalog.dropTempView(view.view_name) for view in self._views_of(contract_address))
-
-    def _views_of(self, contract_address: str) -> list[Row]:
-        return self._manifest.where(F.col("contract_address") == contract_address).collect()
+        return sum(catalog.dropTempView(view.view_name) for view in views_of(self._manifest, contract_address))
 
 
 def views_like(manifest: DataFrame, definition: Definition) -> DataFrame:

@@ -20,8 +20,10 @@ from hexloom.operators.events import decode_events
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.selection import Selection
+from hexloom.operators.typed_views import view_columns
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import calls_to_store, changed_views, replace_views
+from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
 
@@ -89,7 +91,7 @@ def merge_events(
     if run.since is None:
         publication.events.overwrite(_stamped(rows.distinct(), run), **run.notes)
     else:
-        changed = changed_views(publication, manifest)
+        changed = changed_views(publication.manifest, manifest)
         if changed.size:
             fresh = routes_of(changed.join(manifest, ["view_name"], "left_semi"), EVENT)
             rows = rows.unionByName(decode_events(logs.where(_loaded_before(run.since)), fresh))
@@ -112,27 +114,59 @@ def _merge_stamped_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def _follow_manifest(publication: Publication, transactions: DataFrame, traces: DataFrame, run: _Run) -> None:
+    """Bring the calls of earlier runs in line with the stored manifest, if that has changed since."""
+    known = StoredTable(publication.spark, f"{publication.folder}/merged_call_views")
+    source = publication.manifest.folders_in_use()
+    if known.notes.get("source") == source:
+        return
+    views = publication.manifest.read().where(f"kind = '{FUNCTION}'")
+    if run.since is not None and (changed := changed_views(known, views)).size:
+        earlier = all_calls(transactions.where(_loaded_before(run.since)), traces.where(_loaded_before(run.since)))
+        fresh = routes_of(changed.join(views, ["view_name"], "left_semi"), FUNCTION)
+        replace_views(publication.calls, changed, _stamped(calls_to_store(earlier, fresh), run))
+    known.overwrite(views.select("view_name", "sig_hash", "inputs_json"), source=source)
+
+
 def merge_calls(
     publication: Publication, transactions: DataFrame, traces: DataFrame, until: datetime | None = None
 ) -> int:
     """Upsert the calls loaded since the last run and before ``until``. Returns the run's number.
 
-    The views are those of the stored manifest. A late trace can turn a success into a failure. Only
-    block ranges that got new calls are rewritten.
+    The views are those of the stored manifest, and a new one gets its earlier calls too. A late
+    trace can turn a success into a failure. Only the stored calls that share a view and a block
+    with a new one are written again.
     """
     table = publication.calls
     run = _Run.next(table, [transactions, traces], until)
+    _follow_manifest(publication, transactions, traces, run)
     calls = all_calls(transactions.where(run.is_new), traces.where(run.is_new))
     rows = _stamped(calls_to_store(calls, publication.routes(FUNCTION)), run)
     if run.since is None:
         table.overwrite(rows, **run.notes)
     else:
-        arrived = checkpoint(rows)
-        touched = table.partitions_of(arrived)
-        table.append(_merge_stamped_calls(table.read(touched).unionByName(arrived)), replacing=touched, **run.notes)
+        arrived, place = checkpoint(rows), ["view_name", "txn_block_number"]
+        stored = table.read(table.partitions_of(arrived))
+        rivals = Lookup.of(arrived.select(*place).distinct()).join(stored, place, "left_semi")
+        table.upsert(_merge_stamped_calls(rivals.unionByName(arrived)), **run.notes)
     return run.number
 
 
+def update(
+    publication: Publication,
+    registry: DataFrame,
+    chain: Chain,
+    until: datetime | None = None,
+    selection: Selection = Selection(),
+    namespace: str = DEFAULT_NAMESPACE,
+) -> int:
+    """The job to schedule: bring manifest, events and calls up to date. Returns the run's number."""
+    number = merge_events(publication, registry, chain.logs, until, selection, namespace)
+    merge_calls(publication, chain.transactions, chain.traces, until)
+    publication.columns.overwrite(view_columns(publication.manifest.read()))
+    return number
+
+
 class DailyEvents:
     """Decoded events partitioned by the UTC day of their block, so that single days can be rebuilt."""
 

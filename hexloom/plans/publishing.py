@@ -1,7 +1,7 @@
 """Fill a publication: all at once, range by range, or only for the views that changed."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import batched
 
@@ -57,15 +57,19 @@ def publish_calls(publication: Publication, calls: DataFrame) -> None:
     publication.calls.overwrite(calls_to_store(calls, publication.routes(FUNCTION)))
 
 
-def publish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
-    """Store the manifest, its views' columns and all their rows, in place of what was there."""
-    manifest = publication.manifest.overwrite(manifest)
-    writes = [
+def _writes(publication: Publication, chain: Chain) -> list[Callable[[], object]]:
+    """The jobs that store all that follows from the stored manifest. They can run at once."""
+    return [
         lambda: publish_events(publication, chain.logs),
         lambda: publish_calls(publication, all_calls(chain.transactions, chain.traces)),
-        lambda: publication.columns.overwrite(view_columns(manifest)),
+        lambda: publication.columns.overwrite(view_columns(publication.manifest.read())),
     ]
-    concurrently(publication.spark, writes)
+
+
+def publish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
+    """Store the manifest, its views' columns and all their rows, in place of what was there."""
+    publication.manifest.overwrite(manifest)
+    concurrently(publication.spark, _writes(publication, chain))
 
 
 def quarantine(publication: Publication, chain: Chain) -> DataFrame:
@@ -96,12 +100,15 @@ def publish_contracts(
     plan = checkpoint(plan)
     candidates = checkpoint(planned_definitions(plan, namespace))
     manifest, view_totals = observe(settle_views(candidates), views="count(*)")
-    publish(publication, chain, manifest)
+    published = publication.manifest.overwrite(manifest)
 
-    lost = lost_views(candidates, publication.manifest.read()).selectExpr(
-        *PAIR_KEY, "'manifest' AS stage", "'name_taken' AS reason", "view_name"
-    )
-    publication.rejects.overwrite(rejected_contracts(plan).unionByName(lost, allowMissingColumns=True))
+    def write_rejects() -> None:
+        lost = lost_views(candidates, published).selectExpr(
+            *PAIR_KEY, "'manifest' AS stage", "'name_taken' AS reason", "view_name"
+        )
+        publication.rejects.overwrite(rejected_contracts(plan).unionByName(lost, allowMissingColumns=True))
+
+    concurrently(publication.spark, [*_writes(publication, chain), write_rejects])
     totals = pair_totals.get | view_totals.get
     publication.manifest.record(**totals)
     log.info("published %s", totals)
@@ -115,13 +122,14 @@ def replace_views(table: StoredTable, views: Lookup, rows: DataFrame, **notes) -
     """
     stale = table.partitions_of(views.join(table.read(), ["view_name"], "left_semi")) if table.exists else []
     if stale:
-        rows = rows.unionByName(views.join(table.read(stale), ["view_name"], "left_anti"))
+        others = views.join(table.read(stale), ["view_name"], "left_anti")
+        rows = rows.unionByName(others, allowMissingColumns=True)
     table.append(rows, replacing=stale, **notes)
 
 
-def changed_views(publication: Publication, manifest: DataFrame) -> Lookup:
-    """The names of the views that ``manifest`` adds to the publication, replaces or removes."""
-    stored = publication.manifest.read() if publication.manifest.exists else manifest.limit(0)
+def changed_views(known: StoredTable, manifest: DataFrame) -> Lookup:
+    """The names of the views that ``manifest`` adds to a stored list of views, replaces or removes."""
+    stored = known.read() if known.exists else manifest.limit(0)
     return Lookup.of(manifest_changes(stored, manifest).where("action != 'unchanged'").select("view_name"))
 
 
@@ -131,7 +139,7 @@ def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> No
     The manifest is stored last, so a run that stops midway is simply run again.
     """
     manifest = checkpoint(manifest)
-    changed = changed_views(publication, manifest)
+    changed = changed_views(publication.manifest, manifest)
     fresh = changed.join(manifest, ["view_name"], "left_semi")
 
     def write_rows(kind: str) -> None:

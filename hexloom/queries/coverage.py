@@ -24,6 +24,18 @@ def decode_unregistered_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.decode_with_borrowed_events(data.logs, data.parsed)
 
 
+def decode_unregistered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the calls to contracts without a valid ABI by the most widely declared function that fits."""
+    data = DataFolder(spark, data_dir)
+    return gaps.decode_with_borrowed_functions(data.calls, data.parsed)
+
+
+def decode_batched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the single calls inside multicalls, which a function view shows only as bytes."""
+    data = DataFolder(spark, data_dir)
+    return gaps.decode_batches(data.transactions, data.parsed)
+
+
 def suggest_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each contract without a valid ABI, the smallest registered interface that explains it."""
     data = DataFolder(spark, data_dir)
@@ -36,6 +48,12 @@ def decode_proxy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return proxies.proxy_events(data.logs, data.registry)
 
 
+def decode_proxy_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the calls to each proxy with the ABI of the implementation in force when their block began."""
+    data = DataFolder(spark, data_dir)
+    return proxies.proxy_calls(data.calls, data.logs, data.registry)
+
+
 def resolve_proxy_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow proxies that point at proxies to the contract whose ABI finally applies."""
     data = DataFolder(spark, data_dir)

@@ -12,7 +12,7 @@ from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import calls_to_store
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
-from hexloom.streaming.job import StreamJob, append_once, upsert_once
+from hexloom.streaming.job import BatchId, StreamJob, append_once, upsert_once
 
 
 class EventDecoder(StreamJob):
@@ -23,7 +23,7 @@ class EventDecoder(StreamJob):
         self._events = publication.events
         self._routes = publication.routes(EVENT)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         append_once(self._events, decode_events(batch, self._routes), batch_id)
 
 
@@ -39,7 +39,7 @@ class CallDecoder(StreamJob):
         self._calls = publication.calls
         self._routes = publication.routes(FUNCTION)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         upsert_once(self._calls, calls_to_store(batch, self._routes), batch_id)
 
 
@@ -54,7 +54,7 @@ class CatalogBuilder(StreamJob):
         )
         self.rejects = StoredTable(spark, f"{folder}/rejects", merge=lambda rejects: rejects.distinct())
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         parsed = checkpoint(parsed_registry(batch))
         invalid = parsed.where("reason IS NOT NULL").select(*PAIR_KEY, "reason")
         writes = [

@@ -15,7 +15,7 @@ from hexloom.operators.selection import DEFAULT_MIN_LOGS, log_counts
 from hexloom.plans.publication import block_range
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
-from hexloom.streaming.job import StreamJob, append_once, lacks_batch, upsert_once
+from hexloom.streaming.job import BatchId, StreamJob, append_once, lacks_batch, upsert_once
 
 
 class ActivationWatcher(StreamJob):
@@ -38,7 +38,7 @@ class ActivationWatcher(StreamJob):
         activated_at = f"IF(is_registered, try_element_at(earliest, {self._min_logs}), NULL) AS activated_at"
         return totals.selectExpr("*", activated_at)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         arrivals = batch.selectExpr("address AS contract_address", "loaded_at")
         earliest = top_per_key(arrivals, ["contract_address"], "loaded_at", self._min_logs, "place").selectExpr(
             "contract_address", "array(loaded_at) AS earliest"
@@ -75,7 +75,7 @@ class _DistinctLogTally(StreamJob):
     def _add_up(self, rows: DataFrame) -> DataFrame:
         """Reduce contributions and totals to one row per key."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         if lacks_batch(self.seen, batch_id):
             new = checkpoint(self.seen.missing(self._relevant(batch), LOG_KEY))
             # In this order, a replay after a stop between the two finds the same new logs.

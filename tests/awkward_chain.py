@@ -222,6 +222,10 @@ def _proxies(tables: Tables) -> None:
             tables.log(proxy, UPGRADED.log(target), block, hours_late=100 - block, copies=2)
         for payload in [TRANSFER.log(ALICE, BOB, block), *malformed]:
             tables.log(proxy, payload, block, copies=2)
+        sound = TRANSFER_CALL.call(BOB, block)
+        for index, payload in enumerate([sound, sound[:-2], APPROVE_CALL.call(BOB, MAX), "0x", None]):
+            tables.transaction(f"delegated {block} {index}", proxy, payload, block, index, copies=2)
+        tables.trace(f"delegated {block} 0", proxy, sound, "Reverted" if block % 2 else None, block)
     chain = [*(address(f"link {number}") for number in range(11)), proxy]
     lasso = [address(f"loop {number}") for number in (0, 1, 2, 3, 1)]
     for path in (chain, lasso, [address("selfish")] * 2, [address("dead end"), address(3)]):

@@ -4,7 +4,18 @@ from collections import Counter, defaultdict, namedtuple
 from functools import cached_property
 
 from tests.model import abi
-from tests.model.chain import SWAP, TRANSFER, TRANSFER_CALL, Chain, as_call, declare, place, unique
+from tests.model.chain import (
+    SWAP,
+    TRANSFER,
+    TRANSFER_CALL,
+    Chain,
+    as_call,
+    declare,
+    kept,
+    per_transaction,
+    place,
+    unique,
+)
 from tests.model.registry import grouped
 
 ZERO = "0x" + "0" * 40
@@ -14,6 +25,14 @@ UPGRADED = declare("Upgraded", "address*")
 Transfer = namedtuple("Transfer", "token block index hash time sender recipient amount")
 
 
+def call_envelope(call):
+    return call.address, call.block, call.hash, call.index, call.error is None
+
+
+def call_json(function, payload):
+    return abi.args_json(function.inputs, abi.decode_call(function.inputs, payload)[0])
+
+
 class Analyses(Chain):
     def _events(self, declared):
         """The distinct, well-formed logs of one event in chain order, each with its values."""
@@ -73,6 +92,28 @@ class Analyses(Chain):
                 values, _ = abi.decode_log(event.inputs, log.topics, log.data)
                 yield log.address, *place(log), event.signature, donors, abi.args_json(event.inputs, values)
 
+    def _usual_functions(self):
+        chosen = {}
+        for selector, found in grouped([d for d in self.catalog if d.kind == "fn"], lambda d: d.sig_hash).items():
+            variants = grouped(found, lambda d: (d.inputs_json, d.signature))
+            donors = {variant: len({d.address for d in each}) for variant, each in variants.items()}
+            best = min(variants, key=lambda variant: (-donors[variant], variant))
+            chosen[selector] = donors[best], variants[best][0]
+        return chosen
+
+    def decode_unregistered_calls(self):
+        chosen = self._usual_functions()
+        for call in map(kept, per_transaction(self.calls).values()):
+            if call.address not in self.registered and call.input[:10] in chosen:
+                donors, function = chosen[call.input[:10]]
+                yield *call_envelope(call), function.signature, donors, call_json(function, call.input)
+
+    def decode_batched_calls(self):
+        chosen = self._usual_functions()
+        for txn_hash, address, path, _, selector, payload in self.unwrap_multicalls():
+            _, function = chosen.get(selector, (0, None))
+            yield txn_hash, address, path, function and function.signature, function and call_json(function, payload)
+
     def suggest_abis(self):
         declared = {a: {d.sig_hash for d in found} for a, found in grouped(self.catalog, lambda d: d.address).items()}
         uses = self.hash_uses([trace for trace in self.traces if trace.error is None])
@@ -97,6 +138,17 @@ class Analyses(Chain):
                     decoded = (event.signature, abi.args_json(event.inputs, values))
                 yield log.address, *place(log), target, *decoded
 
+    def decode_proxy_calls(self):
+        upgrades = grouped(self._events(UPGRADED), lambda upgrade: upgrade[0].address)
+        functions = grouped(self.catalog, lambda d: (d.kind, d.address, d.sig_hash))
+        for call in map(kept, per_transaction(self.calls).values()):
+            if targets := [target for log, target in upgrades.get(call.address, []) if log.block_number < call.block]:
+                decoded = (None, None)
+                if found := functions.get(("fn", targets[-1], call.input[:10])):
+                    function = min(found, key=lambda d: d.rank)
+                    decoded = (function.signature, call_json(function, call.input))
+                yield *call_envelope(call), targets[-1], *decoded
+
     def resolve_proxy_chains(self):
         pointers = {log.address: target for log, target in self._events(UPGRADED)}
         for proxy, direct in pointers.items():

@@ -30,6 +30,15 @@ def test_the_queue_publishes_the_same_as_a_direct_run(spark, hexloom, awkward_di
     assert "inp_reserve0" in hexloom("view", f"qa_{POOL}_evt_Sync", "--output", tmp_path / "queued")
 
 
+def test_an_update_leaves_later_rows_for_the_next_run(spark, hexloom, awkward_dir, tmp_path):
+    def update(*options):
+        report = hexloom("update", "--data", awkward_dir, "--output", tmp_path, "--contract-list", POOL, *options)
+        return json.loads(report)["run"], Publication(spark, str(tmp_path)).events.read().count()
+
+    (first_run, early_rows), (second_run, all_rows) = update("--until", "2024-03-03"), update()
+    assert (first_run, second_run) == (1, 2) and 0 < early_rows < all_rows
+
+
 def test_queries_are_listed_and_saved(spark, hexloom, awkward_dir, awkward_model, tmp_path):
     assert len(hexloom("queries").splitlines()) == len(all_queries())
     hexloom("query", "drop_dry_run", "--data", awkward_dir, "--save", tmp_path / "result")

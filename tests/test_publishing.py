@@ -10,13 +10,14 @@ from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.typed_views import quoted
-from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events
+from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events, update
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import RangePublisher, publish, publish_contracts, republish
 from hexloom.queries import typed
+from hexloom.queries.common import DataFolder
 from hexloom.sources.workspace import checkpoint
 from tests.awkward_chain import LAB
-from tests.builders import day
+from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, block_on, day
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopping_before_commit
 from tests.model.chain import TOKEN
@@ -134,6 +135,34 @@ def test_merging_events_survives_a_stop_and_a_repeat(spark, awkward, awkward_mod
     assert_same_rows(merge().events.read(), rows_of(merged.events.read()))
 
 
+def test_updates_give_new_and_changed_views_their_earlier_calls(spark, awkward, awkward_model, tmp_path):
+    def run(until=None):
+        publication = Publication(spark, str(tmp_path))
+        registry = awkward.registry.where(F.col("loaded_at") < until) if until else awkward.registry
+        update(publication, registry, awkward.chain, until)
+        return publication
+
+    run(day(3))
+    with stopping_before_commit("merged_call_views"):
+        run()
+    updated = run()
+    assert_same_rows(updated.decoded(EVENT), set(awkward_model.publish_event_tables()))
+    assert_same_rows(updated.decoded(FUNCTION), awkward_model.publish_call_tables())
+    assert_same_rows(updated.columns.read(), awkward_model.register_typed_views())
+
+
+def test_a_contract_that_becomes_active_gets_the_calls_from_before(spark, tmp_path):
+    tables = Tables()
+    tables.register(TOKEN, abi_text(TRANSFER, TRANSFER_CALL))
+    tables.transaction("early", TOKEN, TRANSFER_CALL.call(LAB, 1), block_on(1))
+    tables.log(TOKEN, TRANSFER.log(LAB, LAB, 1), block_on(9), copies=5)
+    data = DataFolder(spark, tables.write(tmp_path / "raw"))
+    publication = Publication(spark, str(tmp_path / "decoded"))
+    for until, call_count in [(day(5), 0), (None, 1)]:
+        update(publication, data.registry, data.chain, until)
+        assert publication.decoded(FUNCTION).count() == call_count
+
+
 def test_incremental_runs_can_take_over_a_bulk_publication(spark, awkward, awkward_model, manifest, tmp_path):
     publication = Publication(spark, str(tmp_path))
     publish(publication, awkward.chain, manifest)

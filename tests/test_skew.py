@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexloom.analytics import transfer_graph
-from hexloom.operators.lookup import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
+from hexloom.operators.lookup import BROADCAST_SETTING, BUSIEST_KEYS_SETTING, HOT_KEY_SETTING, Lookup
 from hexloom.operators.ordering import latest_earlier, next_value, number_rows, running_sum, with_running
 from hexloom.operators.supersets import smallest_supersets
 from hexloom.queries.markets import trace_minted_funds
@@ -41,6 +41,17 @@ def test_salted_join_equals_a_plain_join(spark, configure, facts, how):
     assert how == "left_anti" or largest_share_of_hot_key(joined) < 0.5
 
 
+@pytest.mark.parametrize(("busiest_keys", "shuffled_joins"), [(3, 1), (30, 0)])
+def test_the_busiest_keys_are_joined_in_place(spark, configure, facts, capsys, busiest_keys, shuffled_joins):
+    configure({BROADCAST_SETTING: "5000", BUSIEST_KEYS_SETTING: str(busiest_keys)})
+    names = spark.range(1000).selectExpr("nullif(id DIV 2, 19) AS key", "string(id) AS name")
+    joined = Lookup.of(names).in_tiers(facts, "key", lambda rows, lookup: lookup.join(rows, ["key"], "left"))
+    joined.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == shuffled_joins
+    assert_same_rows(joined, rows_of(facts.join(names, "key", "left")))
+    assert largest_share_of_hot_key(joined) < 0.1
+
+
 def test_row_numbers_equal_a_window(facts):
     overall = number_rows(facts, ["key", F.desc("id")], "n")
     assert_same_rows(overall, rows_of(facts.selectExpr("*", "row_number() OVER (ORDER BY key, id DESC)")))

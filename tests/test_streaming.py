@@ -12,7 +12,7 @@ from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS
 from hexloom.streaming.consumers import Consumer, ContractPublisher, ViewListUpdater, WorkItemConsumer
 from hexloom.streaming.decoders import CallDecoder, CatalogBuilder, EventDecoder
 from hexloom.streaming.feeds import follow, replay
-from hexloom.streaming.job import StreamJob
+from hexloom.streaming.job import BatchId, StreamJob
 from hexloom.streaming.tallies import ActivationWatcher, BalanceKeeper, HourlyEventCounter
 from tests.awkward_chain import ALICE, BOB, MAX
 from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, day, message
@@ -115,8 +115,8 @@ def test_a_replayed_batch_adds_no_events(spark, landing, history):
     publication = Publication(spark, landing.job_folder)
     publication.manifest.overwrite(manifest_of(history.pairs))
     decoder = EventDecoder(publication)
-    for batch_id in (0, 0, 1):
-        decoder.process(history.logs, batch_id)
+    for number in (0, 0, 1):
+        decoder.process(history.logs, BatchId("logs", number))
     assert publication.decoded(EVENT).count() == 2 * history.logs.count()
 
 
@@ -193,3 +193,13 @@ def test_bad_work_items_do_not_block_their_batch(spark, landing, tmp_path):
     consumer = WorkItemConsumer(spark, landing.job_folder)
     consumer.catch_up(queue.receive(spark, str(tmp_path / "queue")))
     assert_same_rows(consumer.outcomes.read().select("outcome"), [(outcome,) for outcome in bodies.values()])
+
+
+def test_a_second_stream_into_the_same_tables_is_not_taken_for_a_replay(spark, landing, tmp_path):
+    landing.land(DELIVERIES, deliveries(message(COIN, "a")))
+    Consumer(spark, landing.job_folder).catch_up(landing.stream(DELIVERIES))
+    (tmp_path / "queue").mkdir()
+    (tmp_path / "queue" / "items.json").write_text("{}")
+    consumer = WorkItemConsumer(spark, landing.job_folder)
+    consumer.catch_up(queue.receive(spark, str(tmp_path / "queue")))
+    assert_same_rows(consumer.outcomes.read().select("outcome"), [("applied",), ("malformed",)])
