@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.analytics.nested_calls import unwrap_batches
 from hexloom.functions.text import first_topic, has_event_hash
-from hexloom.operators.calls import CALL_ENVELOPE, function_calls, keep_one_call, trace_calls
+from hexloom.operators.calls import CALL_ENVELOPE, function_calls, keep_one_call, trace_calls, with_route_key
 from hexloom.operators.catalog import build_catalog
-from hexloom.operators.decoding import ROUTE_KEY, json_arguments, with_layout
+from hexloom.operators.decoding import json_arguments, with_layout
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import EVENT_SHAPE, LOG_KEY, distinct_logs, route_logs
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key, number_rows
 from hexloom.operators.registry import addresses_with_abi
+from hexloom.operators.routing import ROUTE_KEY
 from hexloom.operators.selection import DEFAULT_MIN_LOGS
 from hexloom.operators.supersets import smallest_supersets
 from hexloom.sources.workspace import checkpoint
@@ -121,24 +121,12 @@ def decode_with_borrowed_functions(calls: DataFrame, parsed: DataFrame) -> DataF
     """
     parsed = checkpoint(parsed)
     key = ["sig_hash"]
-    named = function_calls(calls).withColumnRenamed("selector", "sig_hash")
+    named = with_route_key(calls)
     kept = keep_one_call(_without_abi(named, parsed), ROUTE_KEY)
     routed = _usual_definitions(parsed, FUNCTION, key).join(kept, key, skew_by=named.select(*key))
     return json_arguments(routed, FUNCTION).selectExpr(*CALL_ENVELOPE, "signature", "donor_count", "args_json")
 
 
-def decode_batches(transactions: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Decode the single calls inside multicalls; one that no ABI declares stays, undecoded.
-
-    They do not say which contract they are for, so each borrows the most widely declared function
-    that has its selector.
-    """
-    leaves = unwrap_batches(transactions).withColumnsRenamed({"selector": "sig_hash", "payload": "input"})
-    routed = _usual_definitions(parsed, FUNCTION, ["sig_hash"]).join(leaves, ["sig_hash"], "left")
-    decoded = json_arguments(routed, FUNCTION)
-    return decoded.select("txn_hash", "contract_address", "call_path", "signature", "args_json")
-
-
 def suggest_donors(logs: DataFrame, traces: DataFrame, parsed: DataFrame) -> DataFrame:
     """For each contract without a valid ABI, the smallest registered one that declares all it did."""
     parsed = checkpoint(parsed)

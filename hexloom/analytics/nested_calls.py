@@ -8,6 +8,10 @@ from hexloom.functions.payloads import INPUT_START
 from hexloom.functions.text import SELECTOR_LENGTH, is_hex, selector
 from hexloom.functions.typed_values import in_range, typed_members
 from hexloom.operators.calls import TRANSACTION_KEY, call_table
+from hexloom.operators.decoding import json_arguments
+from hexloom.operators.definition import FUNCTION
+from hexloom.operators.routing import ROUTE_KEY, declared_routes
+from hexloom.sources.workspace import checkpoint
 
 
 def order_legs(calls: DataFrame) -> DataFrame:
@@ -59,3 +63,14 @@ def unwrap_batches(transactions: DataFrame) -> DataFrame:
         f"IF(length(payload) >= {SELECTOR_LENGTH}, {selector('payload')}, NULL) AS selector",
         "payload",
     )
+
+
+def decode_batches(transactions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Decode the single calls inside multicalls by the ABI of the contract that runs the batch.
+
+    Such a router often has too few logs to be published. A call that it does not declare stays,
+    undecoded.
+    """
+    leaves = checkpoint(unwrap_batches(transactions).withColumnsRenamed({"selector": "sig_hash", "payload": "input"}))
+    decoded = json_arguments(declared_routes(registry, leaves, FUNCTION).join(leaves, ROUTE_KEY, "left"), FUNCTION)
+    return decoded.select("txn_hash", "contract_address", "call_path", "signature", "args_json")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 
 from hexloom.analytics.standards import UPGRADED
 from hexloom.functions.text import first_topic
-from hexloom.operators.calls import CALL_ENVELOPE, function_calls, keep_one_call
-from hexloom.operators.catalog import build_catalog
-from hexloom.operators.decoding import ROUTE_KEY, json_arguments, with_layout
+from hexloom.operators.calls import CALL_ENVELOPE, keep_one_call, with_route_key
+from hexloom.operators.decoding import json_arguments
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import LOG_KEY, distinct_events, distinct_logs
 from hexloom.operators.lookup import Lookup, size_in_bytes
 from hexloom.operators.ordering import first_per_key, latest_earlier, with_running
 from hexloom.operators.registry import addresses_with_abi, parsed_registry
+from hexloom.operators.routing import ROUTE_KEY, declared_routes
 from hexloom.operators.selection import listed_pairs
 from hexloom.sources.workspace import checkpoint, observe, scratch_table
 
@@ -24,15 +24,10 @@ def upgrades(logs: DataFrame) -> DataFrame:
     return distinct_events(logs, UPGRADED, ["address AS proxy_address", "inp_implementation AS target"])
 
 
-def _parsed_targets(registry: DataFrame, pointers: DataFrame) -> DataFrame:
-    return parsed_registry(listed_pairs(registry, pointers.selectExpr("target AS contract_address")))
-
-
 def _decode_delegated(delegated: DataFrame, kind: str, registry: DataFrame, changes: DataFrame) -> DataFrame:
     """Decode rows by their ``implementation`` and ``sig_hash``. Without such a definition they stay, undecoded."""
-    declared = build_catalog(_parsed_targets(registry, changes)).where(f"kind = '{kind}'")
-    chosen = first_per_key(declared, ROUTE_KEY, "abi_id, entry_index")
-    routes = Lookup.of(with_layout(chosen, kind, ["contract_address AS implementation", "sig_hash", "signature"]))
+    declared = declared_routes(registry, changes.selectExpr("target AS contract_address"), kind)
+    routes = declared.select("contract_address AS implementation", "* EXCEPT (contract_address)")
     return json_arguments(routes.join(delegated, ["implementation", "sig_hash"], "left"), kind)
 
 
@@ -62,7 +57,7 @@ def proxy_calls(calls: DataFrame, logs: DataFrame, registry: DataFrame) -> DataF
     """
     changes = checkpoint(upgrades(logs))
     upgraded = changes.selectExpr("proxy_address AS contract_address", *LOG_KEY, _UPGRADE)
-    named = function_calls(calls).withColumnRenamed("selector", "sig_hash")
+    named = with_route_key(calls)
     received = Lookup.of(upgraded.select("contract_address").distinct()).join(named, ["contract_address"], "left_semi")
     kept = keep_one_call(received, ROUTE_KEY).selectExpr("*", "txn_block_number AS block_number")
 
@@ -109,7 +104,7 @@ def resolve_proxies(logs: DataFrame, registry: DataFrame) -> DataFrame:
             break
         paths, open_before = _jump(Lookup(paths, measured.get["size"])), measured.get["open"]
 
-    known = addresses_with_abi(_parsed_targets(registry, paths))
+    known = addresses_with_abi(parsed_registry(listed_pairs(registry, paths.selectExpr("target AS contract_address"))))
     return (
         Lookup.of(known.selectExpr("contract_address AS target", "true AS known"))
         .join(paths, ["target"], "left")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.text import selector
 from hexloom.operators.calls import TRANSACTION_KEY, route_calls, trace_calls, transaction_calls
-from hexloom.operators.decoding import ROUTE_KEY
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import route_logs
 from hexloom.operators.lookup import Lookup
+from hexloom.operators.routing import ROUTE_KEY
 from hexloom.sources.raw import Chain
 from hexloom.sources.workspace import checkpoint
 

@@ -40,7 +40,7 @@ def has_event_hash(topics: str) -> str:
 
 def has_selector(call_input: str) -> str:
     """Whether a call's input starts with something that can be a selector."""
-    return f"{call_input} RLIKE '^0x{HEX_DIGIT}{{8}}'"
+    return f"{selector(call_input)} RLIKE '^0x{HEX_DIGIT}{{8}}'"
 
 
 def ascii_upper(text: str) -> str:

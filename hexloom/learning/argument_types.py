@@ -12,7 +12,7 @@ from hexloom.functions.payloads import DATA_START, INPUT_START, TOPIC_STRIDE, ha
 from hexloom.functions.slot_types import OPAQUE_TYPE, slot_types
 from hexloom.functions.text import TOPIC_LENGTH, WORD_DIGITS, first_topic, has_event_hash, is_hex, let
 from hexloom.learning.naive_bayes import classify
-from hexloom.operators.calls import function_calls, trace_calls
+from hexloom.operators.calls import function_calls, trace_calls, with_route_key
 from hexloom.operators.decoding import json_arguments, with_layout
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import EVENT_SHAPE
@@ -162,6 +162,5 @@ def decode_with_guesses(logs: DataFrame, traces: DataFrame, guesses: DataFrame)
     events = decode(logs.selectExpr("*", *EVENT_SHAPE), EVENT, ["sig_hash", "indexed_count"]).selectExpr(
         "address AS contract_address", "block_number", "transaction_hash AS tx_hash", "log_index AS item_index", *guess
     )
-    traced = function_calls(trace_calls(traces)).withColumnRenamed("selector", "sig_hash")
-    calls = decode(traced, FUNCTION, ["sig_hash"])
+    calls = decode(with_route_key(trace_calls(traces)), FUNCTION, ["sig_hash"])
     return events.union(calls.selectExpr("contract_address", "txn_block_number", "txn_hash", "txn_index", *guess))

@@ -4,16 +4,17 @@ A transaction row says what was asked for, and only its traces say whether it fa
 hold the calls that contracts make to each other. So both are read, and then reconciled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.text import has_selector, selector
-from hexloom.operators.decoding import ROUTE_KEY, json_arguments, typed_arguments
+from hexloom.operators.decoding import json_arguments, typed_arguments
 from hexloom.operators.definition import FUNCTION, Definition
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key
+from hexloom.operators.routing import ROUTE_KEY, route
 
 TRANSACTION_KEY = ["txn_hash", "txn_block_number", "txn_index"]
 
@@ -95,24 +96,14 @@ def call_table(
     return typed_arguments(kept, definition, CALL_ENVELOPE)
 
 
-def _route_collapsed(calls: DataFrame, routes: Lookup, collapse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Attach its views to each call that ``collapse`` leaves.
-
-    That comes first, on a key that spreads a busy contract, so no definition is shuffled with the
-    calls and only the survivors get decoded.
-    """
-
-    def route(calls: DataFrame, routes: Lookup) -> DataFrame:
-        survivors = collapse(routes.prune(calls, ROUTE_KEY))
-        return routes.join(survivors, ROUTE_KEY, skew_by=calls.select("contract_address"))
-
-    keyed = calls.where("contract_address IS NOT NULL").selectExpr("*", f"{selector('input')} AS sig_hash")
-    return routes.in_tiers(keyed, "contract_address", route)
+def with_route_key(calls: DataFrame) -> DataFrame:
+    """The calls that name a contract and a function, with the selector as ``sig_hash``."""
+    return function_calls(calls).withColumnRenamed("selector", "sig_hash")
 
 
 def route_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
-    """One call per view and transaction, for any number of views at once."""
-    return _route_collapsed(calls, routes, lambda keyed: keep_one_call(keyed, ROUTE_KEY))
+    """One call per view and transaction, with that view."""
+    return route(with_route_key(calls), routes, collapse=lambda keyed: keep_one_call(keyed, ROUTE_KEY))
 
 
 def decode_calls(calls: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
@@ -127,5 +118,5 @@ def decode_distinct_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
     def count_repeats(keyed: DataFrame) -> DataFrame:
         return keyed.groupBy(*ROUTE_KEY, *TRANSACTION_KEY, "error", "input").agg(F.expr("count(*) AS call_count"))
 
-    decoded = json_arguments(_route_collapsed(calls, routes, count_repeats), FUNCTION)
+    decoded = json_arguments(route(with_route_key(calls), routes, collapse=count_repeats), FUNCTION)
     return decoded.selectExpr("view_name", *TRANSACTION_KEY, "error", "args_json", "decode_error", "call_count")

@@ -15,9 +15,6 @@ from hexloom.functions.nested_values import nested_values
 from hexloom.functions.text import is_hex
 from hexloom.functions.typed_values import in_range, typed_members, typed_value
 from hexloom.operators.definition import EVENT, Definition
-from hexloom.operators.lookup import Lookup
-
-ROUTE_KEY = ["contract_address", "sig_hash"]
 
 
 def _payload(kind: str) -> tuple[str, int]:
@@ -66,11 +63,6 @@ def with_layout(definitions: DataFrame, kind: str, columns: Sequence[str]) -> Da
     return definitions.withColumn("layout", layout).selectExpr(*columns, "layout")
 
 
-def routes_of(manifest: DataFrame, kind: str) -> Lookup:
-    """The views of one kind, ready to be joined to logs or calls by address and hash."""
-    return Lookup.of(with_layout(manifest.where(f"kind = '{kind}'"), kind, [*ROUTE_KEY, "view_name"]))
-
-
 def json_arguments(routed: DataFrame, kind: str) -> DataFrame:
     """Decode each row by its own ``layout``.
 

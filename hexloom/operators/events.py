@@ -1,14 +1,16 @@
 """From raw logs to decoded events."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.text import first_topic
-from hexloom.operators.decoding import ROUTE_KEY, json_arguments, typed_arguments, with_layout
+from hexloom.operators.decoding import json_arguments, typed_arguments, with_layout
 from hexloom.operators.definition import EVENT, Definition
 from hexloom.operators.lookup import Lookup
+from hexloom.operators.routing import ROUTE_KEY, route
 
 # These two columns identify a log, and give chain order.
 LOG_KEY = ["block_number", "log_index"]
@@ -54,14 +56,13 @@ def distinct_events(logs: DataFrame, definition: Definition, columns: Sequence[s
     return distinct_logs(well_formed_events(logs, definition), columns)
 
 
-def route_logs(logs: DataFrame, routes: Lookup, how: str = "inner") -> DataFrame:
-    """Attach to each log the views of its contract and event, for any number of views at once."""
+def _with_route_key(logs: DataFrame) -> DataFrame:
+    return logs.selectExpr("*", "address AS contract_address", f"{first_topic('topics')} AS sig_hash")
 
-    def route(logs: DataFrame, routes: Lookup) -> DataFrame:
-        return routes.join(logs, ROUTE_KEY, how, skew_by=logs.select("contract_address"))
 
-    keyed = logs.selectExpr("*", "address AS contract_address", f"{first_topic('topics')} AS sig_hash")
-    return routes.in_tiers(keyed, "contract_address", route)
+def route_logs(logs: DataFrame, routes: Lookup, how: str = "inner") -> DataFrame:
+    """Attach to each log the views of its contract and event."""
+    return route(_with_route_key(logs), routes, how)
 
 
 def decode_events(logs: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
@@ -74,8 +75,8 @@ def event_arguments(logs: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per argument of every distinct, well-formed event, with its value as text."""
     views = manifest.where(f"kind = '{EVENT}'")
     routes = Lookup.of(with_layout(views, EVENT, [*ROUTE_KEY, "view_name", "inputs"]))
-    unique = distinct_logs(logs, ["address", "topics", "data"])
-    arguments = json_arguments(route_logs(unique, routes), EVENT).selectExpr(
+    once_each = partial(distinct_logs, columns=[*ROUTE_KEY, "topics", "data"])
+    arguments = json_arguments(route(_with_route_key(logs), routes, collapse=once_each), EVENT).selectExpr(
         "view_name",
         "block_number AS evt_block_number",
         "log_index AS evt_index",

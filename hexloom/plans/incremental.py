@@ -5,7 +5,7 @@ and its progress in one step, and repeating it changes nothing. The first run bu
 While a loader is still writing, pass an ``until`` up to which its rows are complete.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from hexloom.functions.time import DAY_MICROS, IS_LATE, utc_date
 from hexloom.operators.calls import TRANSACTION_KEY, all_calls
 from hexloom.operators.catalog import DEFAULT_NAMESPACE
-from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.manifest import build_manifest
-from hexloom.operators.selection import Selection
+from hexloom.operators.manifest import manifest_of
+from hexloom.operators.registry import registry_pairs
+from hexloom.operators.routing import routes_of
+from hexloom.operators.selection import Selection, log_counts, select_pairs
 from hexloom.operators.typed_views import view_columns
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import calls_to_store, changed_views, replace_views
@@ -72,6 +73,19 @@ def _stamped(rows: DataFrame, run: _Run) -> DataFrame:
     return rows.selectExpr("*", f"{run.number} AS first_run", f"{run.number} AS last_run")
 
 
+def _log_counts_so_far(publication: Publication, logs: DataFrame, run: _Run) -> DataFrame:
+    """Every contract's number of logs up to the end of the run. Only uncounted logs are read."""
+    counts = StoredTable(
+        publication.spark,
+        f"{publication.folder}/log_counts",
+        merge=lambda rows: rows.groupBy("contract_address").agg(F.expr("sum(log_count) AS log_count")),
+    )
+    counted_until = counts.notes.get("read_until")
+    if counted_until is None or (run.until is not None and counted_until < run.until):
+        counts.upsert(log_counts(logs.where(replace(run, since=counted_until).is_new)), **run.notes)
+    return counts.read()
+
+
 def merge_events(
     publication: Publication,
     registry: DataFrame,
@@ -85,7 +99,8 @@ def merge_events(
     A view that is new, say because its contract has only now enough logs, gets its earlier logs too.
     """
     run = _Run.next(publication.events, [logs], until)
-    manifest = checkpoint(build_manifest(registry, logs.where(_loaded_before(run.until)), selection, namespace))
+    selected = select_pairs(registry_pairs(registry), _log_counts_so_far(publication, logs, run), selection)
+    manifest = checkpoint(manifest_of(selected, namespace))
     rows = decode_events(logs.where(run.is_new), routes_of(manifest, EVENT))
     # Copies of a log share their loaded_at, so they always meet in the same run.
     if run.since is None:

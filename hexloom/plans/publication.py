@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.time import floor_to
 from hexloom.operators.calls import all_calls, keep_one_call
-from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.lookup import Lookup
+from hexloom.operators.routing import routes_of
 from hexloom.operators.typed_views import FIXED_COLUMNS, ViewSet, typed_from_json
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable

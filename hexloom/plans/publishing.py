@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from hexloom.operators.calls import all_calls, decode_calls
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, plan_contracts, planned_definitions, rejected_contracts
-from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import lost_views, manifest_changes, settle_views
 from hexloom.operators.registry import PAIR_KEY
+from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hexloom.analytics import gaps, proxies, transactions
+from hexloom.analytics import gaps, nested_calls, proxies, transactions
 from hexloom.queries.common import DataFolder
 
 
@@ -33,7 +33,7 @@ def decode_unregistered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_batched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the single calls inside multicalls, which a function view shows only as bytes."""
     data = DataFolder(spark, data_dir)
-    return gaps.decode_batches(data.transactions, data.parsed)
+    return nested_calls.decode_batches(data.transactions, data.registry)
 
 
 def suggest_abis(spark: SparkSession, data_dir: str) -> DataFrame:

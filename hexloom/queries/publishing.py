@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from hexloom.analytics.standards import TRANSFER
 from hexloom.functions.time import IS_LATE
 from hexloom.operators.calls import decode_calls, decode_distinct_calls, trace_calls
-from hexloom.operators.decoding import ROUTE_KEY, routes_of
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.events import EVENT_ENVELOPE, decode_events, event_arguments, route_logs
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import build_manifest, manifest_changes
+from hexloom.operators.routing import ROUTE_KEY, routes_of
 from hexloom.operators.typed_views import FIXED_COLUMNS, typed_from_json, views_like
 from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events
 from hexloom.plans.publication import Publication, block_range

@@ -99,12 +99,6 @@ class StoredTable:
         found = rows.selectExpr(f"bigint({self._version.partition_by})").distinct()
         return sorted(partition for (partition,) in found.collect())
 
-    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the table lacks. Only their own partitions are searched."""
-        if not self.exists:
-            return rows
-        return rows.join(self.read(self.partitions_of(rows)), list(key), "left_anti")
-
     def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
         """Replace all rows and notes, and read the new rows back."""
         self._swap(self._pieces(), rows, notes)

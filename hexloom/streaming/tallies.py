@@ -14,7 +14,6 @@ from hexloom.operators.ordering import top_per_key
 from hexloom.operators.selection import DEFAULT_MIN_LOGS, log_counts
 from hexloom.plans.publication import block_range
 from hexloom.sources.stored import StoredTable
-from hexloom.sources.workspace import checkpoint
 from hexloom.streaming.job import BatchId, StreamJob, append_once, lacks_batch, upsert_once
 
 
@@ -75,12 +74,19 @@ class _DistinctLogTally(StreamJob):
     def _add_up(self, rows: DataFrame) -> DataFrame:
         """Reduce contributions and totals to one row per key."""
 
+    def _unseen(self, logs: Lookup) -> DataFrame:
+        """The batch is taken to the stored keys, which are far more, so that only repeats are shuffled."""
+        if not self.seen.exists:
+            return logs.rows
+        stored = self.seen.read(self.seen.partitions_of(logs.rows))
+        return logs.rows.join(logs.select(*LOG_KEY).prune(stored, LOG_KEY), LOG_KEY, "left_anti")
+
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
         if lacks_batch(self.seen, batch_id):
-            new = checkpoint(self.seen.missing(self._relevant(batch), LOG_KEY))
-            # In this order, a replay after a stop between the two finds the same new logs.
-            upsert_once(self.totals, self._add_up(self._contributions(new)), batch_id)
-            append_once(self.seen, new.select(*LOG_KEY), batch_id)
+            logs = Lookup.of(self._relevant(batch))
+            # In this order, a replay after a stop between the two does not take its own logs for repeats.
+            upsert_once(self.totals, self._add_up(self._contributions(self._unseen(logs))), batch_id)
+            append_once(self.seen, logs.rows.select(*LOG_KEY), batch_id)
 
 
 class HourlyEventCounter(_DistinctLogTally):

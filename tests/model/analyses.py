@@ -92,27 +92,32 @@ class Analyses(Chain):
                 values, _ = abi.decode_log(event.inputs, log.topics, log.data)
                 yield log.address, *place(log), event.signature, donors, abi.args_json(event.inputs, values)
 
-    def _usual_functions(self):
+    def decode_unregistered_calls(self):
         chosen = {}
         for selector, found in grouped([d for d in self.catalog if d.kind == "fn"], lambda d: d.sig_hash).items():
             variants = grouped(found, lambda d: (d.inputs_json, d.signature))
             donors = {variant: len({d.address for d in each}) for variant, each in variants.items()}
             best = min(variants, key=lambda variant: (-donors[variant], variant))
             chosen[selector] = donors[best], variants[best][0]
-        return chosen
-
-    def decode_unregistered_calls(self):
-        chosen = self._usual_functions()
         for call in map(kept, per_transaction(self.calls).values()):
             if call.address not in self.registered and call.input[:10] in chosen:
                 donors, function = chosen[call.input[:10]]
                 yield *call_envelope(call), function.signature, donors, call_json(function, call.input)
 
+    @cached_property
+    def _declared(self):
+        return grouped(self.catalog, lambda d: (d.kind, d.address, d.sig_hash))
+
+    def _decoded_by(self, address, payload):
+        """A call's signature and arguments by that contract's ABIs."""
+        if found := self._declared.get(("fn", address, payload[:10])):
+            function = min(found, key=lambda d: d.rank)
+            return function.signature, call_json(function, payload)
+        return None, None
+
     def decode_batched_calls(self):
-        chosen = self._usual_functions()
-        for txn_hash, address, path, _, selector, payload in self.unwrap_multicalls():
-            _, function = chosen.get(selector, (0, None))
-            yield txn_hash, address, path, function and function.signature, function and call_json(function, payload)
+        for txn_hash, address, path, _, _, payload in self.unwrap_multicalls():
+            yield txn_hash, address, path, *self._decoded_by(address, payload)
 
     def suggest_abis(self):
         declared = {a: {d.sig_hash for d in found} for a, found in grouped(self.catalog, lambda d: d.address).items()}
@@ -140,14 +145,9 @@ class Analyses(Chain):
 
     def decode_proxy_calls(self):
         upgrades = grouped(self._events(UPGRADED), lambda upgrade: upgrade[0].address)
-        functions = grouped(self.catalog, lambda d: (d.kind, d.address, d.sig_hash))
         for call in map(kept, per_transaction(self.calls).values()):
             if targets := [target for log, target in upgrades.get(call.address, []) if log.block_number < call.block]:
-                decoded = (None, None)
-                if found := functions.get(("fn", targets[-1], call.input[:10])):
-                    function = min(found, key=lambda d: d.rank)
-                    decoded = (function.signature, call_json(function, call.input))
-                yield *call_envelope(call), targets[-1], *decoded
+                yield *call_envelope(call), targets[-1], *self._decoded_by(targets[-1], call.input)
 
     def resolve_proxy_chains(self):
         pointers = {log.address: target for log, target in self._events(UPGRADED)}

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexloom.functions.time import IS_LATE
-from hexloom.operators.decoding import routes_of
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import build_manifest
+from hexloom.operators.routing import routes_of
 from hexloom.operators.typed_views import quoted
 from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events, update
 from hexloom.plans.publication import Publication
