@@ -12,7 +12,7 @@ from hexloom.operators.lookup import Lookup, size_in_bytes
 from hexloom.operators.ordering import first_per_key, latest_earlier, with_running
 from hexloom.operators.registry import addresses_with_abi, parsed_registry
 from hexloom.operators.routing import ROUTE_KEY, declared_routes
-from hexloom.operators.selection import listed_pairs
+from hexloom.operators.selection import of_contracts
 from hexloom.sources.workspace import checkpoint, observe, scratch_table
 
 _UPGRADE = "struct(block_number, log_index, target) AS upgrade"
@@ -57,8 +57,7 @@ def proxy_calls(calls: DataFrame, logs: DataFrame, registry: DataFrame) -> DataF
     """
     changes = checkpoint(upgrades(logs))
     upgraded = changes.selectExpr("proxy_address AS contract_address", *LOG_KEY, _UPGRADE)
-    named = with_route_key(calls)
-    received = Lookup.of(upgraded.select("contract_address").distinct()).join(named, ["contract_address"], "left_semi")
+    received = of_contracts(with_route_key(calls), upgraded)
     kept = keep_one_call(received, ROUTE_KEY).selectExpr("*", "txn_block_number AS block_number")
 
     # A call has a null log_index, and so comes before the upgrades of its block.
@@ -104,7 +103,7 @@ def resolve_proxies(logs: DataFrame, registry: DataFrame) -> DataFrame:
             break
         paths, open_before = _jump(Lookup(paths, measured.get["size"])), measured.get["open"]
 
-    known = addresses_with_abi(parsed_registry(listed_pairs(registry, paths.selectExpr("target AS contract_address"))))
+    known = addresses_with_abi(parsed_registry(of_contracts(registry, paths.selectExpr("target AS contract_address"))))
     return (
         Lookup.of(known.selectExpr("contract_address AS target", "true AS known"))
         .join(paths, ["target"], "left")

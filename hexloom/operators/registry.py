@@ -12,7 +12,12 @@ PAIR_KEY = ["contract_address", "abi_id"]
 
 
 def registry_pairs(registry: DataFrame) -> DataFrame:
-    """The pairs, each with the SHA-256 of its ABI as ``abi_id``, its copies and its first arrival."""
+    """The pairs, each with the SHA-256 of its ABI as ``abi_id``, its copies and its first arrival.
+
+    Rows that are pairs already stay as they are.
+    """
+    if "abi_id" in registry.columns:
+        return registry
     return registry.groupBy("contract_address", "abi").agg(
         F.expr("sha2(abi, 256) AS abi_id"),
         F.expr("count(*) AS copies"),

@@ -9,7 +9,7 @@ from hexloom.operators.decoding import with_layout
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key
 from hexloom.operators.registry import parsed_registry
-from hexloom.operators.selection import listed_pairs
+from hexloom.operators.selection import of_contracts
 
 ROUTE_KEY = ["contract_address", "sig_hash"]
 
@@ -21,7 +21,7 @@ def routes_of(manifest: DataFrame, kind: str) -> Lookup:
 
 def declared_routes(registry: DataFrame, contracts: DataFrame, kind: str) -> Lookup:
     """A ``signature`` and ``layout`` for each hash that the contracts declare, be they published or not."""
-    declared = build_catalog(parsed_registry(listed_pairs(registry, contracts))).where(f"kind = '{kind}'")
+    declared = build_catalog(parsed_registry(of_contracts(registry, contracts))).where(f"kind = '{kind}'")
     chosen = first_per_key(declared, ROUTE_KEY, "abi_id, entry_index")
     return Lookup.of(with_layout(chosen, kind, [*ROUTE_KEY, "signature"]))
 

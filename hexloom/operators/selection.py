@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import number_rows
 from hexloom.operators.registry import registry_pairs
 
@@ -33,16 +34,17 @@ def log_counts(logs: DataFrame) -> DataFrame:
     return logs.groupBy(F.expr("address AS contract_address")).agg(F.expr("count(*) AS log_count"))
 
 
-def active_pairs(pairs: DataFrame, counts: DataFrame, min_logs: int = DEFAULT_MIN_LOGS) -> DataFrame:
-    """The pairs with enough logs, and at least one. Logs are counted first, so no ABI meets a log."""
-    return pairs.join(counts.where(f"log_count >= {min_logs:d}"), "contract_address")
+def active_pairs(registry: DataFrame, counts: DataFrame, min_logs: int = DEFAULT_MIN_LOGS) -> DataFrame:
+    """The pairs with enough logs, and at least one, each with its ``log_count``."""
+    active = Lookup.of(counts.where(f"log_count >= {min_logs:d}"))
+    return active.join(registry_pairs(registry), ["contract_address"], skew_by=registry.select("contract_address"))
 
 
-def listed_pairs(pairs: DataFrame, addresses: Sequence[str] | DataFrame) -> DataFrame:
-    """The pairs whose address is listed, exactly as it is written."""
+def of_contracts(rows: DataFrame, addresses: Sequence[str] | DataFrame) -> DataFrame:
+    """The rows whose ``contract_address`` is listed, exactly as it is written."""
     if isinstance(addresses, DataFrame):
-        return pairs.join(addresses.select("contract_address").distinct(), "contract_address", "left_semi")
-    return pairs.where(F.col("contract_address").isin(list(addresses)))
+        return Lookup.of(addresses.select("contract_address").distinct()).join(rows, ["contract_address"], "left_semi")
+    return rows.where(F.col("contract_address").isin(list(addresses)))
 
 
 def first_pairs(pairs: DataFrame, limit: int) -> DataFrame:
@@ -58,16 +60,19 @@ def first_pairs(pairs: DataFrame, limit: int) -> DataFrame:
     return numbered.where(f"row_position <= {limit:d}") if limit > 0 else numbered
 
 
-def select_pairs(pairs: DataFrame, counts: DataFrame, selection: Selection) -> DataFrame:
-    """Apply a selection to the registry's pairs, given the contracts' log counts."""
+def select_pairs(registry: DataFrame, counts: DataFrame, selection: Selection) -> DataFrame:
+    """Apply a selection to the registry, given the contracts' log counts.
+
+    So no ABI meets a log, and the ABIs of other contracts are dropped before repeats are sought.
+    """
     addresses = selection.addresses
     has_list = not addresses.isEmpty() if isinstance(addresses, DataFrame) else bool(addresses)
     if has_list:
-        return listed_pairs(pairs, addresses)
-    active = active_pairs(pairs, counts, selection.min_logs).drop("log_count")
+        return registry_pairs(of_contracts(registry, addresses))
+    active = registry_pairs(of_contracts(registry, counts.where(f"log_count >= {selection.min_logs:d}")))
     return first_pairs(active, selection.limit).drop("row_position") if selection.limit > 0 else active
 
 
 def select_contracts(registry: DataFrame, logs: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The selected pairs of a raw registry."""
-    return select_pairs(registry_pairs(registry), log_counts(logs), selection)
+    return select_pairs(registry, log_counts(logs), selection)

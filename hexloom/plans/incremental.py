@@ -18,7 +18,6 @@ from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import manifest_of
-from hexloom.operators.registry import registry_pairs
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts, select_pairs
 from hexloom.operators.typed_views import view_columns
@@ -99,7 +98,7 @@ def merge_events(
     A view that is new, say because its contract has only now enough logs, gets its earlier logs too.
     """
     run = _Run.next(publication.events, [logs], until)
-    selected = select_pairs(registry_pairs(registry), _log_counts_so_far(publication, logs, run), selection)
+    selected = select_pairs(registry, _log_counts_so_far(publication, logs, run), selection)
     manifest = checkpoint(manifest_of(selected, namespace))
     rows = decode_events(logs.where(run.is_new), routes_of(manifest, EVENT))
     # Copies of a log share their loaded_at, so they always meet in the same run.

@@ -32,7 +32,8 @@ def calls_to_store(calls: DataFrame, routes: Lookup) -> DataFrame:
     return decode_calls(calls, routes, extra=["error", "input"])
 
 
-def _rows_to_store(chain: Chain, routes: Lookup, kind: str) -> DataFrame:
+def rows_to_store(chain: Chain, routes: Lookup, kind: str) -> DataFrame:
+    """The chain's decoded events or calls, as a publication holds them."""
     if kind == EVENT:
         return decode_events(chain.logs, routes)
     return calls_to_store(all_calls(chain.transactions, chain.traces), routes)
@@ -143,7 +144,7 @@ def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> No
     fresh = changed.join(manifest, ["view_name"], "left_semi")
 
     def write_rows(kind: str) -> None:
-        replace_views(publication.table(kind), changed, _rows_to_store(chain, routes_of(fresh, kind), kind))
+        replace_views(publication.table(kind), changed, rows_to_store(chain, routes_of(fresh, kind), kind))
 
     if changed.size or not publication.manifest.exists:
         writes = [partial(write_rows, kind) for kind in KINDS]
@@ -181,7 +182,7 @@ class RangePublisher:
         chain = self._chain.where(within)
 
         def write_rows(kind: str) -> None:
-            self._publication.table(kind).append(_rows_to_store(chain, self._routes[kind], kind), replacing=ranges)
+            self._publication.table(kind).append(rows_to_store(chain, self._routes[kind], kind), replacing=ranges)
 
         concurrently(self._publication.spark, [partial(write_rows, kind) for kind in KINDS])
 

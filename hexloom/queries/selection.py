@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.registry import PAIR_KEY
-from hexloom.operators.selection import active_pairs, first_pairs, listed_pairs, log_counts
+from hexloom.operators.registry import PAIR_KEY, registry_pairs
+from hexloom.operators.selection import active_pairs, first_pairs, log_counts, of_contracts
 from hexloom.queries.common import DataFolder
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return active_pairs(data.pairs, log_counts(data.logs))
+    return active_pairs(data.registry, log_counts(data.logs))
 
 
 def distinct_contract_abis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def distinct_contract_abis(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_contract_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose address is among the requested contracts."""
     data = DataFolder(spark, data_dir)
-    return listed_pairs(data.pairs, data.requested).select(*PAIR_KEY)
+    return registry_pairs(of_contracts(data.registry, data.requested)).select(*PAIR_KEY)
 
 
 def join_logs_to_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from hexloom.analytics.standards import FILL_ORDER, TRANSFER
 from hexloom.operators.calls import call_table
 from hexloom.operators.events import event_table
 from hexloom.operators.lookup import BROADCAST_SETTING
+from hexloom.operators.selection import log_counts
 from hexloom.queries import all_queries
 from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
 
@@ -58,8 +59,13 @@ def test_a_manifest_beyond_the_limit_is_joined_with_salt(plan_of, configure):
     assert re.search(r"SortMergeJoin \[contract_address\S*, sig_hash\S*, _salt", plan_of("decoded_events"))
 
 
-def test_selection_reads_only_the_address_of_a_log(plan_of):
-    assert "ReadSchema: struct<address:string>" in plan_of("select_active_contracts")
+def test_selection_reads_only_the_address_of_a_log(spark, sample_dir, plan_of):
+    assert "ReadSchema: struct<address:string>" in plan_of(log_counts(DataFolder(spark, sample_dir).logs))
+
+
+def test_only_selected_abis_are_shuffled_and_only_once(plan_of):
+    plan = plan_of("select_contracts")
+    assert shuffles(plan) == 1 and plan.index("- Exchange ") < plan.index("BroadcastHashJoin")
 
 
 def test_a_filter_on_the_outcome_does_not_parse_abis_twice(plan_of):

@@ -18,6 +18,7 @@ from tests.awkward_chain import ALICE, BOB, MAX
 from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, day, message
 from tests.compare import assert_same_rows
 from tests.faults import stopping_before_commit
+from tests.model.registry import sha
 
 COIN, OTHER_COIN = address("coin"), address("other coin")
 PAYMENT = TRANSFER.log(ALICE, BOB, MAX)
@@ -166,13 +167,14 @@ def test_an_older_message_that_arrives_later_does_not_win(spark, landing, histor
     assert finished.outcomes.read().count() == 3
 
 
-def test_a_delivery_is_acknowledged_only_once_its_contract_is_stored(spark, landing, history):
+@pytest.mark.parametrize("stop_at", ["calls", "manifest", "requested"])
+def test_a_delivery_is_acknowledged_only_once_its_contract_is_stored(spark, landing, history, stop_at):
     def consumer():
         publisher = ContractPublisher(spark, landing.job_folder, history.registry, history.chain)
         return Consumer(spark, landing.job_folder, publisher)
 
     landing.land(DELIVERIES, deliveries(message(COIN, "a"), message(COIN, "a"), message(ALICE, "a")))
-    with stopping_before_commit("calls"):
+    with stopping_before_commit(stop_at):
         consumer().catch_up(landing.stream(DELIVERIES))
     assert not consumer().outcomes.exists
 
@@ -184,6 +186,28 @@ def test_a_delivery_is_acknowledged_only_once_its_contract_is_stored(spark, land
     assert consumer().outcomes.read().where("acknowledged").count() == 3
 
 
+def test_only_another_spelling_of_an_address_rewrites_published_rows(spark, tmp_path):
+    # The other spelling has the ABI that wins the view names, and no logs.
+    respelt, tables = COIN.upper(), Tables()
+    winning, losing = sorted([abi_text(TRANSFER), abi_text(TRANSFER, indent=1)], key=sha)
+    tables.register(respelt, winning)
+    for coin in (COIN, OTHER_COIN):
+        tables.register(coin, losing)
+        tables.log(coin, PAYMENT)
+    data = DataFolder(spark, tables.write(tmp_path / "raw"))
+    publisher = ContractPublisher(spark, str(tmp_path / "job"), data.registry, data.chain)
+
+    def request(contract, number):
+        publisher.process(spark.createDataFrame([(contract,)], ["contract_address"]), BatchId("queue", number))
+        return set(publisher.publication.events.folders_in_use())
+
+    assert request(COIN, 0) < request(OTHER_COIN, 1)
+    request(respelt, 2)
+    report = publisher.publication.report().select("contract_address", "row_count")
+    assert_same_rows(report, [(respelt, 0), (OTHER_COIN, 1)])
+    assert publisher.publication.events.read().count() == 1
+
+
 def test_bad_work_items_do_not_block_their_batch(spark, landing, tmp_path):
     item = '{"contract_address": "0x01", "number_of_statements": %s, "definitions": [{"name": "f"}]}'
     bodies = {item % 1: "applied", item % 0: "empty", item % 2: "count_mismatch", item % "[]": "malformed"}
