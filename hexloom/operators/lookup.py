@@ -21,6 +21,10 @@ _DEFAULTS = {
 }
 _ROW_OVERHEAD_BYTES = 32
 
+# The keys of rows up to this size are fetched, and up to this many keys become a filter.
+_MAX_FETCHED_BYTES = 2**20
+_MAX_FILTER_KEYS = 200
+
 
 def size_in_bytes(columns: Sequence[str], condition: str = "true") -> str:
     """An aggregate that measures the rows that meet a condition."""
@@ -74,6 +78,16 @@ class Lookup:
         """Drop facts without a partner ahead of a shuffle, if that itself needs no shuffle."""
         return self.join(facts, key, "left_semi") if self._fits_broadcast() else facts
 
+    def narrow(self, facts: DataFrame, column: str) -> DataFrame:
+        """If a column has only a few values here, keep just the facts that have one of them.
+
+        Unlike a join, this filter reaches the scan, which can then skip row groups.
+        """
+        if self.size > _MAX_FETCHED_BYTES:
+            return facts
+        values = {value for (value,) in self.rows.select(column).collect()}
+        return facts.where(F.col(column).isin(values)) if len(values) <= _MAX_FILTER_KEYS else facts
+
     def in_tiers(self, facts: DataFrame, column: str, job: Callable[[DataFrame, "Lookup"], DataFrame]) -> DataFrame:
         """Run ``job(facts, lookup)``, which must treat each value of a non-null column on its own.
 

@@ -41,4 +41,6 @@ def route(
             rows = collapse(routes.prune(rows, ROUTE_KEY) if how == "inner" else rows)
         return routes.join(rows, ROUTE_KEY, how, skew_by=contracts)
 
+    if how == "inner":
+        rows = routes.narrow(rows, "contract_address")
     return routes.in_tiers(rows, "contract_address", join)

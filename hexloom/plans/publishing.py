@@ -121,7 +121,9 @@ def replace_views(table: StoredTable, views: Lookup, rows: DataFrame, **notes) -
 
     Only partitions that hold rows of these views are rewritten.
     """
-    stale = table.partitions_of(views.join(table.read(), ["view_name"], "left_semi")) if table.exists else []
+    stale = []
+    if table.exists:
+        stale = table.partitions_of(views.join(views.narrow(table.read(), "view_name"), ["view_name"], "left_semi"))
     if stale:
         others = views.join(table.read(stale), ["view_name"], "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)

@@ -1,11 +1,9 @@
 """The raw input tables and their declared schemas."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
@@ -154,8 +152,3 @@ class Chain(NamedTuple):
     def where(self, condition: str) -> "Chain":
         """Filter all three tables on a column that they share."""
         return Chain(*(rows.where(condition) for rows in self))
-
-    def of_contracts(self, addresses: Sequence[str]) -> "Chain":
-        """The rows of a few contracts. Unlike a join this reaches the scans, which can then skip files."""
-        emitted, called = (F.col(column).isin(list(addresses)) for column in ("address", "to_address"))
-        return Chain(self.logs.where(emitted), self.transactions.where(called), self.traces.where(called))

@@ -12,8 +12,9 @@ _ANY_FILE_AGE = "36500d"
 
 
 def follow(spark: SparkSession, table: RawTable, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream the Parquet files that are in a folder, and those that land there later."""
-    reader = spark.readStream.schema(table.file_schema(spark, path))
+    """Stream the Parquet files that are in a folder, if any, and those that land there later."""
+    has_files = bool(spark.read.schema(table.schema).parquet(path).inputFiles())
+    reader = spark.readStream.schema(table.file_schema(spark, path) if has_files else table.schema)
     return table.conform(reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(path))
 
 

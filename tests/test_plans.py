@@ -5,10 +5,13 @@ import re
 import pytest
 
 from hexloom.analytics.standards import FILL_ORDER, TRANSFER
-from hexloom.operators.calls import call_table
+from hexloom.operators.calls import call_table, decode_calls
+from hexloom.operators.definition import FUNCTION
 from hexloom.operators.events import event_table
 from hexloom.operators.lookup import BROADCAST_SETTING
-from hexloom.operators.selection import log_counts
+from hexloom.operators.manifest import build_manifest
+from hexloom.operators.routing import routes_of
+from hexloom.operators.selection import Selection, log_counts
 from hexloom.queries import all_queries
 from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
 
@@ -54,6 +57,13 @@ def test_bulk_decoding_reads_the_logs_once_and_leaves_them_in_place(plan_of):
     assert "loaded_at" not in plan
 
 
+def test_the_views_of_a_few_contracts_become_a_filter_on_the_scans(spark, sample_dir, plan_of):
+    data = DataFolder(spark, sample_dir)
+    manifest = build_manifest(data.registry, data.logs, Selection(addresses=[BUSIEST_TOKEN]))
+    plan = plan_of(decode_calls(data.calls, routes_of(manifest, FUNCTION)))
+    assert sum(BUSIEST_TOKEN in each for each in pushed_filters(plan)) == 2
+
+
 def test_a_manifest_beyond_the_limit_is_joined_with_salt(plan_of, configure):
     configure({BROADCAST_SETTING: "1000"})
     assert re.search(r"SortMergeJoin \[contract_address\S*, sig_hash\S*, _salt", plan_of("decoded_events"))

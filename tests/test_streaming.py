@@ -97,6 +97,15 @@ def test_balances_take_each_transfer_once(spark, landing, stop_at):
     assert_same_rows(keeper.current().select("holder", "balance"), [(ALICE, str(-3 * MAX)), (BOB, str(3 * MAX))])
 
 
+def test_a_job_can_start_before_the_first_file_lands(spark, landing):
+    (landing.root / LOGS.name).mkdir()
+    counter = HourlyEventCounter(spark, landing.job_folder)
+    counter.catch_up(stream := landing.stream(LOGS))
+    landing.land(LOGS, payments(1))
+    counter.catch_up(stream)
+    assert_same_rows(counter.current(), [(COIN, TRANSFER.digest, day(1), 1, 0)])
+
+
 def test_a_late_log_updates_its_own_hour(spark, landing):
     counter = landing.run_with_a_stop(
         lambda: HourlyEventCounter(spark, landing.job_folder), LOGS, payments(1), payments(1, 500), "seen"
