@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
@@ -68,7 +69,11 @@ def _consume(arguments: argparse.Namespace) -> None:
 
 def _view(arguments: argparse.Namespace) -> None:
     """Show the first rows of a published view, with a typed column per argument."""
-    Publication(_session(), arguments.output).stored_views().open(arguments.name).show(truncate=False)
+    try:
+        rows = Publication(_session(), arguments.output).stored_views().open(arguments.name)
+    except (KeyError, FileNotFoundError):
+        raise SystemExit(f"no view {arguments.name} is published in {arguments.output}") from None
+    rows.show(truncate=False)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -122,4 +127,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("hexloom").setLevel(logging.INFO)
     arguments.handler(arguments)

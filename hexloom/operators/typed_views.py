@@ -80,11 +80,11 @@ class ViewSet:
         return cls(manifest, rows_of)
 
     def open(self, view_name: str) -> DataFrame:
-        """The rows of one view, with a typed column per argument. Raises ``KeyError`` if unknown."""
+        """One view's rows in chain order, with a typed column per argument. Raises ``KeyError`` if unknown."""
         view = self._manifest.where(F.col("view_name") == view_name).first()
         if view is None:
             raise KeyError(view_name)
-        return self._rows_of(view)
+        return self._rows_of(view).orderBy(*chain_order(view.kind))
 
     def register(self, contract_address: str) -> int:
         """Make one contract's views available to SQL in this session, and return their number."""

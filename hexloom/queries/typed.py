@@ -10,6 +10,7 @@ from hexloom.operators.events import event_table, matching_logs
 from hexloom.operators.ordering import number_rows
 from hexloom.operators.typed_views import chain_order, create_view
 from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
+from hexloom.sources.workspace import checkpoint
 
 
 def event_view(
@@ -17,7 +18,8 @@ def event_view(
 ) -> DataFrame:
     """Create one contract's view of one event; its rows, numbered in chain order."""
     rows = create_view(DataFolder(spark, data_dir).logs, definition, address)
-    return number_rows(rows, chain_order(EVENT), "row_position")
+    # Numbering reads its input twice, and one contract's rows cost less to keep than a second scan.
+    return number_rows(checkpoint(rows), chain_order(EVENT), "row_position")
 
 
 def function_view(

@@ -28,6 +28,8 @@ def test_the_queue_publishes_the_same_as_a_direct_run(spark, hexloom, awkward_di
     direct, queued = (Publication(spark, str(tmp_path / name)) for name in ("direct", "queued"))
     assert_same_rows(queued.report(), rows_of(direct.report()))
     assert "inp_reserve0" in hexloom("view", f"qa_{POOL}_evt_Sync", "--output", tmp_path / "queued")
+    with pytest.raises(SystemExit, match="no view"):
+        hexloom("view", f"ns_{POOL}_evt_Sync", "--output", tmp_path / "queued")
 
 
 def test_an_update_leaves_later_rows_for_the_next_run(spark, hexloom, awkward_dir, tmp_path):
