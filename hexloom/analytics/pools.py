@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hexloom.analytics.standards import SWAP, SYNC
 from hexloom.functions.time import utc_date
-from hexloom.operators.events import LOG_KEY, distinct_events
+from hexloom.operators.decoding import argument_values
+from hexloom.operators.events import LOG_KEY, bears_hash, distinct_events, distinct_logs, is_event
 from hexloom.operators.ordering import latest_earlier, with_running
 
 _POOL = "address AS pool_address"
@@ -29,18 +30,24 @@ def daily_prices(logs: DataFrame) -> DataFrame:
     )
 
 
+def _updates_and_swaps(logs: DataFrame) -> DataFrame:
+    """From one scan, each update with its ``reserves`` and each swap with its ``amount0``."""
+    # Only the first of these filters can reach the scan.
+    named = logs.where(f"{bears_hash(SYNC)} OR {bears_hash(SWAP)}")
+    well_formed = named.where(f"{is_event(SYNC)} OR {is_event(SWAP)}")
+    reserves = ", ".join(f"{value} AS {name}" for name, value in argument_values(SYNC).items())
+    update = f"IF({bears_hash(SYNC)}, struct(block_number, log_index, transaction_hash, {reserves}), NULL)"
+    amount = f"IF({bears_hash(SWAP)}, {argument_values(SWAP)['inp_amount0']}, NULL)"
+    return distinct_logs(well_formed, [_POOL, "transaction_hash", f"{update} AS reserves", f"{amount} AS amount0"])
+
+
 def swaps_with_reserves(logs: DataFrame) -> DataFrame:
     """Each swap with the pool's last reserve update that came from another transaction.
 
     That is the ``previous`` update, unless the swap's own transaction made it. Then it is the
     update before that transaction took over, which is remembered at each ``handover``.
     """
-    update = "struct(block_number, log_index, transaction_hash, inp_reserve0, inp_reserve1) AS reserves"
-    updates = distinct_events(logs, SYNC, [_POOL, update])
-    swaps = distinct_events(logs, SWAP, [_POOL, "transaction_hash", "inp_amount0 AS amount0"])
-    timeline = swaps.unionByName(updates, allowMissingColumns=True)
-
-    timeline = with_running(timeline, ["pool_address"], LOG_KEY, previous=latest_earlier("reserves"))
+    timeline = with_running(_updates_and_swaps(logs), ["pool_address"], LOG_KEY, previous=latest_earlier("reserves"))
     handover = "IF(reserves.transaction_hash != previous.transaction_hash, previous, NULL) AS handover"
     timeline = timeline.selectExpr("* EXCEPT (reserves)", handover)
     timeline = with_running(timeline, ["pool_address"], LOG_KEY, handed_over=latest_earlier("handover"))

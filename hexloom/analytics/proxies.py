@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from hexloom.analytics.standards import UPGRADED
 from hexloom.functions.text import first_topic
 from hexloom.operators.calls import CALL_ENVELOPE, keep_one_call, with_route_key
-from hexloom.operators.decoding import json_arguments
+from hexloom.operators.decoding import argument_values, json_arguments
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import LOG_KEY, distinct_events, distinct_logs
+from hexloom.operators.events import LOG_KEY, distinct_events, distinct_logs, is_event
 from hexloom.operators.lookup import Lookup, size_in_bytes
 from hexloom.operators.ordering import first_per_key, latest_earlier, with_running
 from hexloom.operators.registry import addresses_with_abi, parsed_registry
@@ -15,7 +15,6 @@ from hexloom.operators.routing import ROUTE_KEY, declared_routes
 from hexloom.operators.selection import of_contracts
 from hexloom.sources.workspace import checkpoint, observe, scratch_table
 
-_UPGRADE = "struct(block_number, log_index, target) AS upgrade"
 _IS_DELEGATED = "upgrade IS NULL AND in_force IS NOT NULL"
 
 
@@ -24,6 +23,10 @@ def upgrades(logs: DataFrame) -> DataFrame:
     return distinct_events(logs, UPGRADED, ["address AS proxy_address", "inp_implementation AS target"])
 
 
+def _upgrade_to(target: str) -> str:
+    return f"struct(block_number, log_index, {target} AS target)"
+
+
 def _decode_delegated(delegated: DataFrame, kind: str, registry: DataFrame, changes: DataFrame) -> DataFrame:
     """Decode rows by their ``implementation`` and ``sig_hash``. Without such a definition they stay, undecoded."""
     declared = declared_routes(registry, changes.selectExpr("target AS contract_address"), kind)
@@ -38,10 +41,9 @@ def proxy_events(logs: DataFrame, registry: DataFrame) -> DataFrame:
     emitted = distinct_logs(
         proxies.join(logs, ["address"], "left_semi"), ["address AS proxy_address", "topics", "data"]
     )
-    upgrade = changes.selectExpr(*LOG_KEY, _UPGRADE)
-    timeline = with_running(
-        emitted.join(upgrade, LOG_KEY, "left"), ["proxy_address"], LOG_KEY, in_force=latest_earlier("upgrade")
-    )
+    (target,) = argument_values(UPGRADED).values()
+    marked = emitted.selectExpr("*", f"IF({is_event(UPGRADED)}, {_upgrade_to(target)}, NULL) AS upgrade")
+    timeline = with_running(marked, ["proxy_address"], LOG_KEY, in_force=latest_earlier("upgrade"))
     delegated = timeline.where(_IS_DELEGATED).selectExpr(
         "*", "in_force.target AS implementation", f"{first_topic('topics')} AS sig_hash"
     )
@@ -56,7 +58,7 @@ def proxy_calls(calls: DataFrame, logs: DataFrame, registry: DataFrame) -> DataF
     next block on.
     """
     changes = checkpoint(upgrades(logs))
-    upgraded = changes.selectExpr("proxy_address AS contract_address", *LOG_KEY, _UPGRADE)
+    upgraded = changes.selectExpr("proxy_address AS contract_address", *LOG_KEY, f"{_upgrade_to('target')} AS upgrade")
     received = of_contracts(with_route_key(calls), upgraded)
     kept = keep_one_call(received, ROUTE_KEY).selectExpr("*", "txn_block_number AS block_number")
 

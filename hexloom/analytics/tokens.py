@@ -9,6 +9,7 @@ from hexloom.functions.wide_integers import limb_names, limbs_text, to_limbs
 from hexloom.operators.calls import TRANSACTION_KEY, call_table
 from hexloom.operators.events import distinct_events
 from hexloom.operators.ordering import next_value, running_sum, top_per_key, with_running
+from hexloom.sources.workspace import checkpoint
 
 HOLDING_KEY = ["token", "holder"]
 
@@ -176,7 +177,8 @@ def reconcile_transfers(calls: DataFrame, logs: DataFrame) -> DataFrame:
         "inp_to AS recipient",
         "inp_value AS amount",
     ]
-    by_amount = distinct_events(logs, TRANSFER, columns).groupBy(*key, "amount").agg(F.expr("count(*) AS exact"))
+    events = distinct_events(logs, TRANSFER, columns)
+    by_amount = checkpoint(events.groupBy(*key, "amount").agg(F.expr("count(*) AS exact")))
     by_recipient = by_amount.groupBy(*key).agg(F.expr("sum(exact) AS events"))
     return (
         requested.join(by_amount, [*key, "amount"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.text import first_topic
-from hexloom.operators.decoding import json_arguments, typed_arguments, with_layout
+from hexloom.operators.decoding import is_well_formed, json_arguments, typed_arguments, with_layout
 from hexloom.operators.definition import EVENT, Definition
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.routing import ROUTE_KEY, route
@@ -27,6 +27,16 @@ EVENT_ENVELOPE = [
 EVENT_SHAPE = [f"{first_topic('topics')} AS sig_hash", "size(split(topics, ',')) - 1 AS indexed_count"]
 
 
+def bears_hash(definition: Definition) -> str:
+    """Whether a log names the event in its first topic."""
+    return f"startswith(topics, '{definition.sig_hash}')"
+
+
+def is_event(definition: Definition) -> str:
+    """Whether a log is a well-formed instance of the event."""
+    return f"IF({bears_hash(definition)}, {is_well_formed(definition)}, false)"
+
+
 def matching_logs(logs: DataFrame, definition: Definition, address: str | None = None) -> DataFrame:
     """The logs of an event, from one contract or from all. Both conditions reach the scan."""
     logs = logs.where(F.col("topics").startswith(definition.sig_hash))

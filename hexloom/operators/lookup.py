@@ -48,7 +48,7 @@ class Lookup:
 
     def select(self, *columns: str) -> "Lookup":
         """Rename or drop columns. The measured size stays, as an upper bound."""
-        return Lookup(self.rows.selectExpr(*columns), self.size)
+        return replace(self, rows=self.rows.selectExpr(*columns))
 
     def join(
         self, facts: DataFrame, key: Sequence[str], how: str = "inner", skew_by: DataFrame | None = None

@@ -1,4 +1,4 @@
-"""Keep stored events and calls current in batch runs that read only what was loaded since.
+"""Keep stored events and calls current in batch runs that decode only what is new.
 
 Rows arrive late, so progress is measured by ``loaded_at`` and not by block. A run stores its rows
 and its progress in one step, and repeating it changes nothing. The first run builds the table anew.

@@ -13,13 +13,16 @@ from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
 from hexloom.sources.workspace import checkpoint
 
 
+def _numbered_events(events: DataFrame) -> DataFrame:
+    # Numbering reads its input twice, and keeping the events costs less than decoding the logs again.
+    return number_rows(checkpoint(events), chain_order(EVENT), "row_position")
+
+
 def event_view(
     spark: SparkSession, data_dir: str, definition: Definition = TRANSFER, address: str = BUSIEST_TOKEN
 ) -> DataFrame:
     """Create one contract's view of one event; its rows, numbered in chain order."""
-    rows = create_view(DataFolder(spark, data_dir).logs, definition, address)
-    # Numbering reads its input twice, and one contract's rows cost less to keep than a second scan.
-    return number_rows(checkpoint(rows), chain_order(EVENT), "row_position")
+    return _numbered_events(create_view(DataFolder(spark, data_dir).logs, definition, address))
 
 
 def function_view(
@@ -56,7 +59,7 @@ def typed_calls(spark: SparkSession, data_dir: str, definition: Definition = TRA
 
 def order_events(spark: SparkSession, data_dir: str, definition: Definition = TRANSFER) -> DataFrame:
     """One event across all contracts, numbered by block and log index."""
-    return number_rows(typed_events(spark, data_dir, definition), chain_order(EVENT), "row_position")
+    return _numbered_events(typed_events(spark, data_dir, definition))
 
 
 def order_calls(spark: SparkSession, data_dir: str, definition: Definition = TRANSFER_CALL) -> DataFrame:
