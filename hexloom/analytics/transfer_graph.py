@@ -4,12 +4,11 @@ Every iteration is written to the shared folder, so lineage stays short and a lo
 one step at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.analytics.standards import TRANSFER, ZERO_ADDRESS
+from hexloom.operators.components import component_leaders
 from hexloom.operators.events import well_formed_events
 from hexloom.operators.lookup import Lookup
 from hexloom.sources.workspace import checkpoint, observe, scratch_table
@@ -17,8 +16,6 @@ from hexloom.sources.workspace import checkpoint, observe, scratch_table
 # A wallet that pays more wallets than this has its edges spread over several tasks.
 _EDGES_PER_SHARD = 50_000
 
-_LEADER_HOPS = 4
-
 
 def payment_edges(logs: DataFrame) -> DataFrame:
     """The distinct ``(source, target)`` of token transfers, without mints and burns."""
@@ -26,44 +23,9 @@ def payment_edges(logs: DataFrame) -> DataFrame:
     return edges.where(f"'{ZERO_ADDRESS}' NOT IN (source, target)").distinct()
 
 
-def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in a column with their leaders, where they have one."""
-    renamed = leaders.select(f"node AS {column}", "leader AS _leader")
-    replaced = [f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns]
-    return renamed.join(rows, [column], "left").selectExpr(*replaced)
-
-
-def _leaders(edges: DataFrame) -> Lookup:
-    """Each node's leader: of itself and its neighbours, the first in a pseudo-random order."""
-    ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-    first = "least(min(struct(xxhash64(other), other AS id)), struct(xxhash64(node), node AS id)).id"
-    return Lookup.of(ends.groupBy("node").agg(F.expr(f"{first} AS leader")))
-
-
-def _chained(first: Lookup, *later: Lookup) -> Lookup:
-    """Each node of ``first`` with the leader that it gets to through all the tables in turn."""
-    return Lookup.of(reduce(lambda rows, leaders: _follow(leaders, rows, "leader"), later, first.rows))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``wallet`` with the lowest address of its component, and the component's size.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into their leaders
-    until no edge is left. The graph shrinks by a constant factor each time, so even a long path
-    takes a logarithmic number of steps, and a hub is only ever aggregated.
-    """
-    edges, levels = scratch_table(edges), []
-    while True:
-        # Going on to the leader's leader costs a join of nodes, and saves whole passes over the edges.
-        levels.append(_chained(*[_leaders(edges)] * _LEADER_HOPS))
-        merged = _follow(levels[-1], _follow(levels[-1], edges, "source"), "target").where("source != target")
-        undirected = merged.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        edges, measured = observe(undirected.distinct(), edges="count(*)")
-        edges = scratch_table(edges)
-        if not measured.get["edges"]:
-            break
-
-    labels = reduce(lambda later, level: _chained(level, later), reversed(levels)).rows
+    """Each ``wallet`` with the lowest address of its component, and the component's size."""
+    labels = component_leaders(edges)
     components = labels.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
     return Lookup.of(components).join(labels, ["leader"]).selectExpr("node AS wallet", "component", "component_size")
 
