@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.llm import mixing, quality_rules, secret_ledger, url_filter
+from hexloom.llm.decontamination import find_contamination
+from hexloom.llm.language_model import score_texts
+from hexloom.llm.near_duplicates import find_near_duplicates
+from hexloom.llm.repeated_passages import remove_repeated_passages
+from hexloom.llm.spans import total_length
 from hexloom.sources.workspace import new_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -92,3 +97,39 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = url_filter.apply_url_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked")
     judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability, learnt from the nine in ten whose id has a CRC-32 not divisible by 10."""
+    return score_texts(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+
+
+def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document come verbatim from the benchmark, and from which items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    items = F.sort_array(F.array_distinct("matches.item_id"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.coalesce(F.array_max("matches.length"), F.lit(0)).alias("longest_match"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates: five-word shingles, and a similarity of 0.75 or more."""
+    return find_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    return remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        f"{total_length('removed')} AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )

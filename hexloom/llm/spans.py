@@ -1,9 +1,10 @@
-"""Marked stretches of text: ``kind``, ``start`` and ``end``, in code points and with the end excluded."""
+"""Marked stretches of text, from ``start`` up to but excluding ``end``."""
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hexloom.functions.text import let
 from hexloom.llm.batches import map_texts
 
 
@@ -21,10 +22,23 @@ def _redact_all(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by ``[REDACTED <KIND>]``; overlapping spans become one.
+    """The text with each span of code points replaced by ``[REDACTED <KIND>]``; overlapping spans become one.
 
     A text without spans, null included, stays as it is and never leaves the JVM.
     """
     affected = F.size(spans) > 0
     rewritten = map_texts(_redact_all, "string", F.when(affected, F.make_valid_utf8(text)).otherwise(""), spans)
     return F.when(affected, rewritten).otherwise(text)
+
+
+def merged(starts: str, ends: str) -> str:
+    """SQL for the union of intervals, given as two arrays: its maximal runs as ``start`` and ``end``, in order."""
+    opening = "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1])"
+    closing = "filter(ends, (stop, i) -> i = size(ends) - 1 OR stop < starts[i + 1])"
+    runs = f"zip_with({opening}, {closing}, (start, stop) -> named_struct('start', start, 'end', stop))"
+    return let("starts", f"sort_array({starts})", let("ends", f"sort_array({ends})", runs))
+
+
+def total_length(spans: str) -> str:
+    """SQL for the summed lengths of spans."""
+    return f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)"
