@@ -61,19 +61,18 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (lowest & _LOW_HALF).view(np.int64)
 
 
-def _first_of_repeats(hashes: PrefixHashes, first: np.ndarray, windows: np.ndarray, window: int) -> np.ndarray:
+def _first_of_repeats(
+    hashes: PrefixHashes, piece: np.ndarray, first: np.ndarray, windows: np.ndarray, window: int
+) -> np.ndarray:
     """The segments that do not repeat the one just before them. A periodic text has a segment per period."""
     stop = first + windows + window - 1
-    content = hashes.of(first, stop)
-    is_new = np.ones(len(first), bool)
-    is_new[1:] = (content[1:] != content[:-1]) | (windows[1:] != windows[:-1]) | (np.diff(first) != windows[1:])
-    heads = np.flatnonzero(is_new)
+    heads = run_starts(piece, windows, hashes.of(first, stop))
     tails = np.append(heads[1:], len(first)) - 1
     for head, tail in zip(heads[tails > heads], tails[tails > heads]):
         run = hashes.symbols[first[head] : stop[tail]]
         if not np.array_equal(run[windows[head] :], run[: -windows[head]]):
-            is_new[head : tail + 1] = True
-    return np.flatnonzero(is_new)
+            heads = np.union1d(heads, np.arange(head, tail + 1))
+    return heads
 
 
 def _find_sites(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +86,10 @@ def _find_sites(window: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch
 
         segments = run_starts(anchors)
         windows = np.diff(segments, append=len(starts))
-        heads = _first_of_repeats(hashes, starts[segments], windows, window)
+        owners = np.searchsorted(bounds, starts[segments], "right") - 1
+        heads = _first_of_repeats(hashes, owners, starts[segments], windows, window)
         repeats = np.diff(heads, append=len(segments))
-        first, anchor = starts[segments[heads]], anchors[segments[heads]]
-        piece = np.searchsorted(bounds, first, "right") - 1
+        piece, first, anchor = owners[heads], starts[segments[heads]], anchors[segments[heads]]
         row = np.take(rows, piece)
         places = np.array([first - bounds[piece] + np.take(offsets, piece), windows[heads], anchor - first, repeats])
         copies = batch["copies"].to_numpy()[row] * repeats
