@@ -116,21 +116,23 @@ def _rendered(conversations: DataFrame, template: ChatTemplate, tokens: Column)
 def _offers(turns: DataFrame, budget: int, history: int) -> DataFrame:
     """Each turn once for the ``slot`` where it is new, and once for each later slot that may repeat it.
 
-    Beside the system turn, a window has room for ``history + stride`` tokens. Cell c is that much of
-    the conversation from token ``c * stride`` on. A turn is new in slot 2c of the first cell that
-    holds its end. If it starts before that cell, it gets the odd slot after its predecessor's cell.
+    Beside the system turn, a window has ``room`` for so many tokens. Cell c is that much of the
+    conversation from token ``c * stride`` on, so that cells overlap by the history. A turn is new in
+    slot 2c of the first cell that holds its end. If it starts before that cell, it gets the odd slot
+    after its predecessor's cell.
     """
 
     def cell_of(token: str) -> str:
-        return f"greatest(({token} - {history} - 1) DIV stride, 0)"
+        return f"greatest(({token} - room + stride - 1) DIV stride, 0)"
 
     placed = (
         turns.selectExpr(
             "*",
-            f"greatest({budget - history} - system.tokens, 1) AS stride",
+            f"greatest({budget} - system.tokens, 1) AS room",
             "tokens_so_far - system.tokens AS stop",
             "tokens_so_far - system.tokens - tokens AS start",
         )
+        .selectExpr("*", f"room - least({history}, room DIV 2) AS stride")
         .selectExpr("*", f"{cell_of('stop')} AS cell")
         .selectExpr("*", f"IF(greatest(start, 0) >= cell * stride, 2 * cell, 2 * {cell_of('start')} + 1) AS own")
     )

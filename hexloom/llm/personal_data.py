@@ -55,7 +55,7 @@ def _is_valid(kind: str, value: str) -> bool:
     digits = regex.sub("[^0-9]+", "", value)
     match kind:
         case "email":
-            return bool(regex.search(r"(?i).(@|\Wat\W).", value) and regex.search(r"(?i)(\.\w|\Wdot\W)", value))
+            return bool(regex.search(r"(?i).(@|\Wat\W).", value) and regex.search(r"(?i)\.[\w-]|\Wdot\W", value))
         case "ip":
             return _is_ip_address(value)
         case "card":
