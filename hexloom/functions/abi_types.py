@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import string
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import Column
 
 from hexloom.functions.arrow import map_distinct
+from hexloom.functions.recursion import to_any_depth
 from hexloom.functions.text import WORD_DIGITS
 
 # The widest integers that decimal(38,0) holds for certain, in hex digits: 120 bits.
@@ -68,9 +71,10 @@ def abi_type(canonical: str) -> AbiType:
     """The type with a canonical name such as ``uint8`` or ``(address,bytes)[2]``."""
     if canonical in ELEMENTARY_TYPES:
         return ELEMENTARY_TYPES[canonical]
-    if canonical.endswith("]"):
-        element, _, length = canonical[:-1].rpartition("[")
-        return _array_of(abi_type(element), int(length) if length else None)
+    element, _, length = canonical[:-1].rpartition("[")
+    if canonical.endswith("]") and not length.strip(string.digits):
+        # Unlike int, Decimal reads any number of digits.
+        return _array_of(abi_type(element), int(Decimal(length)) if length else None)
     if canonical.startswith("(") and canonical.endswith(")"):
         return tuple_of([abi_type(component) for component in _components(canonical[1:-1])])
     raise ValueError(f"not a canonical ABI type: {canonical!r}")
@@ -95,6 +99,7 @@ def spark_type(declared: AbiType) -> str:
     return "boolean" if declared.form == "bool" else "string"
 
 
+@to_any_depth
 def _column_types(canonicals: list[str]) -> list[tuple[str, str]]:
     return [(spark_type(each), spark_type(as_topic(each))) for each in map(abi_type, canonicals)]
 

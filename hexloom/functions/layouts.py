@@ -15,6 +15,7 @@ from hexloom.functions import payloads
 from hexloom.functions.abi_types import abi_type, as_topic
 from hexloom.functions.arrow import map_distinct
 from hexloom.functions.payloads import DATA_START, INPUT_START, TOPIC_STRIDE, TOPICS_START
+from hexloom.functions.recursion import to_any_depth
 from hexloom.functions.text import TOPIC_LENGTH, WORD_DIGITS, json_string, let
 from hexloom.functions.wide_integers import integer_text
 
@@ -25,6 +26,7 @@ _LAYOUT_SCHEMA = """struct<
     slots: array<struct<key: string, form: string, digits: int, place: int, at: int>>>"""
 
 
+@to_any_depth
 def _layout(inputs: list[dict], is_event: bool) -> dict:
     plain_types = [each["type"] for each in inputs if not each["indexed"]]
     indexed_count = len(inputs) - len(plain_types)

@@ -44,16 +44,20 @@ def holds(body: str, at: Position, count: Position) -> str:
     return f"({at} + {count} - 1 <= length({body}))"
 
 
+def count_at(body: str, at: Position) -> str:
+    """The number in a word; null if the word is missing or has over 32 bits."""
+    unused = WORD_DIGITS - 8
+    small = f"{holds(body, at, WORD_DIGITS)} AND {digits_at(body, at, unused)} = repeat('0', {unused})"
+    return f"IF({small}, try_cast(conv({digits_at(body, f'{at} + {unused}', 8)}, 16, 10) AS BIGINT), NULL)"
+
+
 def size_at(body: str, at: Position) -> str:
-    """The offset, length or count in a word.
+    """The offset or length in a word, or the count of elements that take up room.
 
     A word that is missing or absurdly large reads as the body's length. That fails every range
     check, and keeps a hostile payload from overflowing any position.
     """
-    unused = WORD_DIGITS - 8
-    small = f"{holds(body, at, WORD_DIGITS)} AND {digits_at(body, at, unused)} = repeat('0', {unused})"
-    value = f"try_cast(conv({digits_at(body, f'{at} + {unused}', 8)}, 16, 10) AS BIGINT)"
-    return f"least(IF({small}, {value}, NULL), length({body}))"
+    return f"least({count_at(body, at)}, length({body}))"
 
 
 def follow_offset(body: str, start: Position, at: Position) -> str:

@@ -1,9 +1,13 @@
 """A definition as it looks from outside: the widest type of each topic and inline word."""
 
+from itertools import cycle, islice
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from hexloom.functions.abi_types import ELEMENTARY_TYPES, AbiType, abi_type, as_topic
 from hexloom.functions.arrow import map_distinct
+from hexloom.functions.recursion import to_any_depth
 from hexloom.functions.text import WORD_DIGITS
 
 # Reads any word as it is.
@@ -11,32 +15,29 @@ OPAQUE_TYPE = "bytes32"
 
 _WIDEST = {"uint": "uint256", "int": "int256", "bool": "bool", "bytes": "bytes", "string": "string"}
 
-# A fixed array can be declared larger than any payload; such a definition teaches nothing.
-_MAX_INLINE_WORDS = 2**16
-
 
-def _words(declared: AbiType) -> list[str]:
+def _words(declared: AbiType, wanted: int) -> list[str]:
+    """The types of a value's first inline words. A fixed array can declare more than any payload has."""
     if not declared.inline:
         return []
     if declared.members and not declared.dynamic:
-        return [word for member in declared.members for word in _words(member)] * (declared.length or 1)
-    if declared.form == "array" and declared.members == tuple(map(as_topic, declared.members)):
-        return [f"{_words(*declared.members)[0]}[]"]
+        once = [word for member in declared.members for word in _words(member, wanted)]
+        return list(islice(cycle(once), min(wanted, declared.inline // WORD_DIGITS)))
+    if declared.form == "array" and as_topic(*declared.members) is declared.members[0]:
+        return [f"{_words(*declared.members, 1)[0]}[]"]
     return ["address" if declared == ELEMENTARY_TYPES["address"] else _WIDEST.get(declared.form, OPAQUE_TYPE)]
 
 
-def _slots(canonical: str) -> list[str]:
-    indexed, plain = abi_type(canonical).members
-    arguments = [*map(as_topic, indexed.members), *plain.members]
-    if sum(argument.inline for argument in arguments) > _MAX_INLINE_WORDS * WORD_DIGITS:
-        return []
-    return [word for argument in arguments for word in _words(argument)]
-
+@to_any_depth
+def _slot_types(requests: list[str]) -> list[list[str]]:
+    def slots(wanted: str, canonical: str) -> list[str]:
+        indexed, plain = abi_type(canonical).members
+        arguments = [*map(as_topic, indexed.members), *plain.members]
+        return [word for argument in arguments for word in _words(argument, int(wanted))][: int(wanted)]
 
-def _slot_types(canonicals: list[str]) -> list[list[str]]:
-    return list(map(_slots, canonicals))
+    return [slots(*request.split()) for request in requests]
 
 
-def slot_types(canonical: Column) -> Column:
-    """The types of a definition's slots, given as ``((indexed types),(other types))``."""
-    return map_distinct(_slot_types, canonical, "array<string>")
+def slot_types(canonical: Column, count: Column) -> Column:
+    """The types of the first ``count`` slots of a definition, given as ``((indexed types),(other types))``."""
+    return map_distinct(_slot_types, F.concat(count.cast("string"), F.lit(" "), canonical), "array<string>")

@@ -10,6 +10,9 @@ WORD_DIGITS = 64
 TOPIC_LENGTH = len("0x") + WORD_DIGITS
 SELECTOR_LENGTH = len("0x") + 8
 
+# Spark keeps a row in one Java array of under 2 GiB. This leaves room for the other columns.
+MAX_VALUE_BYTES = 2**31 - 2**20
+
 _CONTROL_ESCAPES = " ".join(json.dumps(chr(code))[1:-1] for code in range(32))
 
 

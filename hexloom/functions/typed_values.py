@@ -6,12 +6,26 @@ from itertools import accumulate
 from hexloom.functions import payloads
 from hexloom.functions.abi_types import AbiType, spark_type
 from hexloom.functions.payloads import Position
-from hexloom.functions.text import WORD_DIGITS, let
+from hexloom.functions.text import MAX_VALUE_BYTES, WORD_DIGITS, let
 from hexloom.functions.wide_integers import integer_text, unsigned_text
 
 # No Spark string is this long, so larger sizes in a type need not be told apart.
 _BEYOND_ANY_PAYLOAD = 2**31 - 1
 
+# Even an empty array or struct takes 16 bytes of a Spark row.
+_MAX_VALUES_IN_A_ROW = MAX_VALUE_BYTES // 16
+
+
+def _values_in(hollow: AbiType) -> int:
+    """How many arrays and structs make up a value that takes no room in a payload, such as ``uint8[0][5]``."""
+    if hollow.length == 0:
+        return 1
+    return 1 + (hollow.length or 1) * sum(map(_values_in, hollow.members))
+
+
+def _fits_a_row(static: AbiType) -> bool:
+    return all(map(_fits_a_row, static.members)) if static.inline else _values_in(static) <= _MAX_VALUES_IN_A_ROW
+
 
 def _size(count: int) -> str:
     return f"{min(count, _BEYOND_ANY_PAYLOAD)}L"
@@ -33,7 +47,8 @@ def _locate_members(declared: AbiType, body: str, at: Position) -> list[tuple[Ab
 def _elements(declared: AbiType, body: str, at: Position) -> tuple[Position, str]:
     """Where an array's elements start, and how many there are."""
     if declared.length is None:
-        return f"({at} + {WORD_DIGITS})", payloads.size_at(body, at)
+        read_count = payloads.size_at if declared.members[0].inline else payloads.count_at
+        return f"({at} + {WORD_DIGITS})", read_count(body, at)
     return at, _size(declared.length)
 
 
@@ -66,13 +81,13 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
     if declared.length == 0:
         return "true"
     if not declared.dynamic:
-        return payloads.holds(body, at, _size(declared.inline))
+        return payloads.holds(body, at, _size(declared.inline)) if _fits_a_row(declared) else "false"
     if declared.form == "tuple":
         heads = payloads.holds(body, at, _size(sum(member.inline for member in declared.members)))
         tails = [
             _bound(_in_range, member, body, position)
             for member, position in _locate_members(declared, body, at)
-            if member.dynamic
+            if member.dynamic or not _fits_a_row(member)
         ]
         return f"({' AND '.join([heads, *tails])})"
     if declared.form == "array":
@@ -80,9 +95,9 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
         start, count = _elements(declared, body, at)
         heads = payloads.holds(body, start, f"{count} * {_size(element.inline)}")
         if not element.inline:
-            return f"({heads} AND {count} < length({body}))"
+            return f"coalesce({count} <= {_MAX_VALUES_IN_A_ROW // _values_in(element)}, false)"
         if not element.dynamic:
-            return heads
+            return heads if _fits_a_row(element) else f"({count} = 0)"
         positions = _element_positions(declared, body, at)
         return f"IF({heads}, forall({positions}, here -> {_in_range(element, body, 'here')}), false)"
     return payloads.holds_content(body, at)
@@ -116,7 +131,7 @@ def _from_text(expression_of, declared: AbiType, text: str, at: int) -> str:
 
 
 def in_range(declared: AbiType, text: str, at: int) -> str:
-    """Whether hex text holds every word and content byte of the value that starts at ``at``."""
+    """Whether hex text holds every word and content byte of the value at ``at``, and a Spark row can hold it."""
     return _from_text(_in_range, declared, text, at)
 
 

@@ -8,7 +8,7 @@ which types. Types are guessed at their widest, so that decoding with a guess lo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.functions.payloads import DATA_START, INPUT_START, TOPIC_STRIDE, has_topics
+from hexloom.functions.payloads import DATA_START, INPUT_START, TOPIC_STRIDE, count_at, has_topics
 from hexloom.functions.slot_types import OPAQUE_TYPE, slot_types
 from hexloom.functions.text import TOPIC_LENGTH, WORD_DIGITS, first_topic, has_event_hash, is_hex, let
 from hexloom.learning.naive_bayes import classify
@@ -81,7 +81,7 @@ def _shape_counts(payloads: DataFrame) -> DataFrame:
     def words(digits: str) -> str:
         return f"regexp_extract_all({digits}, '.{{{WORD_DIGITS}}}', 0)"
 
-    small = f"IF(startswith(word, repeat('0', {WORD_DIGITS - 6})), int(conv(right(word, 6), 16, 10)), NULL)"
+    small = count_at("word", 1)
     target = "IF(number % 32 = 0 AND number DIV 32 BETWEEN i + 1 AND size(words) - 1, int(number DIV 32), NULL)"
     shapes = f"""concat(
         array('payload'),
@@ -100,8 +100,8 @@ def _shape_counts(payloads: DataFrame) -> DataFrame:
     )
 
 
-def known_slot_types(catalog: DataFrame) -> DataFrame:
-    """For each declared hash, the ``types`` of its slots by its most widely declared definition."""
+def usual_definitions(catalog: DataFrame) -> DataFrame:
+    """For each hash in the catalog, the types that are most widely ``declared`` for it."""
     indexed = "filter(inputs, input -> input.indexed).type"
     plain = "filter(inputs, input -> NOT input.indexed).type"
     variants = (
@@ -114,8 +114,7 @@ def known_slot_types(catalog: DataFrame) -> DataFrame:
         .groupBy(*HASH_KEY, "declared")
         .count()
     )
-    usual = first_per_key(variants, HASH_KEY, "count DESC, declared")
-    return usual.select(*HASH_KEY, slot_types(F.col("declared")).alias("types"))
+    return first_per_key(variants, HASH_KEY, "count DESC, declared").drop("count")
 
 
 def guess_definitions(logs: DataFrame, traces: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -125,8 +124,12 @@ def guess_definitions(logs: DataFrame, traces: DataFrame, catalog: DataFrame) ->
     arguments, and are guessed as such.
     """
     counts = checkpoint(_shape_counts(_payloads(logs, traces)))
-    hashes = counts.where("slot < 0").selectExpr(*HASH_KEY, "count AS payload_count")
-    hashes = checkpoint(hashes.join(known_slot_types(catalog), HASH_KEY, "left"))
+    hashes = checkpoint(
+        counts.groupBy(*HASH_KEY)
+        .agg(F.expr("min_by(count, slot) AS payload_count"), F.expr("max(slot) + 1 AS slots_seen"))
+        .join(usual_definitions(catalog), HASH_KEY, "left")
+        .select(*HASH_KEY, "payload_count", slot_types(F.col("declared"), F.col("slots_seen")).alias("types"))
+    )
     shapes = counts.where("slot >= 0").join(hashes, HASH_KEY)
     slots = checkpoint(
         shapes.groupBy(*_SLOT_KEY, "payload_count", F.expr("get(types, slot) AS label"))

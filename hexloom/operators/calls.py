@@ -106,8 +106,13 @@ def route_calls(calls: DataFrame, routes: Lookup) -> DataFrame:
     return route(with_route_key(calls), routes, collapse=lambda keyed: keep_one_call(keyed, ROUTE_KEY))
 
 
-def decode_calls(calls: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per view and transaction, with the arguments as ``args_json``; failed calls too."""
+def decode_calls(calls: DataFrame, routes: Lookup, extra: Sequence[str] = (), blocks: range | None = None) -> DataFrame:
+    """One row per view and transaction, with the arguments as ``args_json``; failed calls too.
+
+    Unlike a filter on the result, a range of ``blocks`` always reaches the scans.
+    """
+    if blocks is not None:
+        calls = calls.where(F.col("txn_block_number").between(blocks.start, blocks.stop - 1))
     decoded = json_arguments(route_calls(calls, routes), FUNCTION)
     return decoded.selectExpr("view_name", *CALL_ENVELOPE, "args_json", "decode_error", *extra)
 

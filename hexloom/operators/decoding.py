@@ -67,8 +67,9 @@ def json_arguments(routed: DataFrame, kind: str) -> DataFrame:
     """Decode each row by its own ``layout``.
 
     Adds ``args_json``, its ``members`` as a list, and ``decode_error`` with the ``fault`` behind
-    it: ``bad_topics``, ``bad_hex`` or ``out_of_range``. Only payloads that hold an array or a tuple
-    are handed to Python.
+    it: ``bad_topics``, ``bad_hex``, ``out_of_range``, or ``too_large`` for a well-formed payload
+    whose text no Spark string can hold. Only payloads with an array or a tuple are handed to Python,
+    and layouts without the field ``nested`` make a plan without any.
     """
     payload, start = _payload(kind)
     body, faults = payload, f"WHEN NOT {is_hex(payload)} THEN 'bad_hex'"
@@ -77,11 +78,17 @@ def json_arguments(routed: DataFrame, kind: str) -> DataFrame:
         faults = f"WHEN NOT {payloads.has_topics('topics', 'layout.indexed_count')} THEN 'bad_topics' {faults}"
     framed = routed.selectExpr("*", f"CASE {faults} END AS _bad_frame", f"binary({body}) AS _body")
 
-    digits = f"IF(layout.nested IS NOT NULL AND _bad_frame IS NULL, substr({payload}, {start}), NULL)"
-    in_body = f"IF(layout.nested IS NULL, {layouts.flat_in_range('_body')}, _nested IS NOT NULL)"
+    fault = f"IF({layouts.flat_in_range('_body')}, NULL, 'out_of_range')"
+    nested = F.lit(None).cast("array<string>")
+    if "nested" in routed.schema["layout"].dataType.names:
+        digits = f"IF(layout.nested IS NOT NULL AND _bad_frame IS NULL, substr({payload}, {start}), NULL)"
+        nested = nested_values(F.expr("layout.nested"), F.expr(digits))
+        fault = f"""CASE WHEN layout.nested IS NULL THEN {fault}
+            WHEN _nested IS NULL THEN 'out_of_range'
+            WHEN size(_nested) = 0 THEN 'too_large' END"""
     return (
-        framed.withColumn("_nested", nested_values(F.expr("layout.nested"), F.expr(digits)))
-        .selectExpr("*", f"coalesce(_bad_frame, IF({in_body}, NULL, 'out_of_range')) AS fault")
+        framed.withColumn("_nested", nested)
+        .selectExpr("*", f"coalesce(_bad_frame, {fault}) AS fault")
         .selectExpr("*", f"IF(fault IS NULL, {layouts.json_members('_body', '_nested')}, NULL) AS members")
         .selectExpr(
             "* EXCEPT (_bad_frame, _body, _nested)",

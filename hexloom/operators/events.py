@@ -75,8 +75,13 @@ def route_logs(logs: DataFrame, routes: Lookup, how: str = "inner") -> DataFrame
     return route(_with_route_key(logs), routes, how)
 
 
-def decode_events(logs: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
-    """One row per log and view that it matches, with the arguments as ``args_json``."""
+def decode_events(logs: DataFrame, routes: Lookup, extra: Sequence[str] = (), blocks: range | None = None) -> DataFrame:
+    """One row per log and view that it matches, with the arguments as ``args_json``.
+
+    Unlike a filter on the result, a range of ``blocks`` always reaches the scan.
+    """
+    if blocks is not None:
+        logs = logs.where(F.col("block_number").between(blocks.start, blocks.stop - 1))
     decoded = json_arguments(route_logs(logs, routes), EVENT)
     return decoded.selectExpr("view_name", *EVENT_ENVELOPE, "args_json", "decode_error", *extra)
 

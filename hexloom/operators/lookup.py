@@ -59,7 +59,7 @@ class Lookup:
         Beyond that both sides are shuffled, with the hot keys of the facts salted. Finding those
         takes a pass over the facts, or over ``skew_by``: cheaper rows with some of the key columns.
         """
-        if self._fits_broadcast():
+        if self.fits_broadcast():
             return facts.join(F.broadcast(self.rows), list(key), how)
         if not self.expects_skew:
             return facts.join(self.rows, list(key), how)
@@ -76,7 +76,7 @@ class Lookup:
 
     def prune(self, facts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Drop facts without a partner ahead of a shuffle, if that itself needs no shuffle."""
-        return self.join(facts, key, "left_semi") if self._fits_broadcast() else facts
+        return self.join(facts, key, "left_semi") if self.fits_broadcast() else facts
 
     def narrow(self, facts: DataFrame, column: str) -> DataFrame:
         """If a column has only a few values here, keep just the facts that have one of them.
@@ -95,7 +95,7 @@ class Lookup:
         values get a lookup of their own, which usually is not. Only the long tail is shuffled, for
         the price of a second scan, and a small batch of facts has no tail at all.
         """
-        if self._fits_broadcast():
+        if self.fits_broadcast():
             return job(facts, self)
         ranked, measured = observe(self._busiest(facts.select(column)), listed="count(*)")
         busiest = F.broadcast(checkpoint(ranked).select(column))
@@ -104,12 +104,13 @@ class Lookup:
             return head
         return head.unionByName(job(facts.join(busiest, column, "left_anti"), replace(self, expects_skew=False)))
 
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are within ``spark.hexloom.broadcastBytes``."""
+        return self.size <= self._setting(BROADCAST_SETTING)
+
     def _setting(self, name: str) -> int:
         return int(self.rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
-    def _fits_broadcast(self) -> bool:
-        return self.size <= self._setting(BROADCAST_SETTING)
-
     def _busiest(self, keys: DataFrame) -> DataFrame:
         """A bounded list of the most frequent keys, with their ``count``.
 

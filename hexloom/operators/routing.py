@@ -1,8 +1,10 @@
 """Find the definitions of logs and calls by their ``contract_address`` and ``sig_hash``."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.operators.catalog import build_catalog
 from hexloom.operators.decoding import with_layout
@@ -10,13 +12,19 @@ from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key
 from hexloom.operators.registry import parsed_registry
 from hexloom.operators.selection import of_contracts
+from hexloom.sources.workspace import observe
 
 ROUTE_KEY = ["contract_address", "sig_hash"]
 
 
 def routes_of(manifest: DataFrame, kind: str) -> Lookup:
-    """The views of one kind, each with its ``view_name`` and ``layout``."""
-    return Lookup.of(with_layout(manifest.where(f"kind = '{kind}'"), kind, [*ROUTE_KEY, "view_name"]))
+    """The views of one kind, each with its ``view_name`` and ``layout``, which has ``nested`` only if one needs it."""
+    views = with_layout(manifest.where(f"kind = '{kind}'"), kind, [*ROUTE_KEY, "view_name"])
+    views, layouts = observe(views, nested="count(layout.nested)")
+    routes = Lookup.of(views)
+    if layouts.get["nested"]:
+        return routes
+    return replace(routes, rows=routes.rows.withColumn("layout", F.col("layout").dropFields("nested")))
 
 
 def declared_routes(registry: DataFrame, contracts: DataFrame, kind: str) -> Lookup:
@@ -33,7 +41,15 @@ def route(
 
     ``collapse`` removes repeats first, on a key that spreads a busy contract. So no layout is
     shuffled with them, and only the survivors get decoded.
+
+    Layouts make up most of the routes' size, and few of them differ. So routes that are too large to
+    broadcast carry only an id, and the distinct layouts are joined afterwards.
     """
+    if "layout" in routes.rows.columns and not routes.fits_broadcast():
+        numbered = routes.rows.selectExpr("*", "unhex(left(sha2(to_json(layout), 256), 32)) AS layout_id")
+        layouts = Lookup.of(numbered.select("layout_id", "layout").distinct())
+        routed = route(rows, Lookup.of(numbered.drop("layout")), how, collapse)
+        return layouts.join(routed, ["layout_id"], "left").drop("layout_id")
 
     def join(rows: DataFrame, routes: Lookup) -> DataFrame:
         contracts = rows.select("contract_address")

@@ -6,12 +6,13 @@ import pytest
 
 from hexloom.analytics.standards import FILL_ORDER, TRANSFER
 from hexloom.operators.calls import call_table, decode_calls
-from hexloom.operators.definition import FUNCTION
-from hexloom.operators.events import event_table
+from hexloom.operators.definition import EVENT, FUNCTION
+from hexloom.operators.events import decode_events, event_table
 from hexloom.operators.lookup import BROADCAST_SETTING
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts
+from hexloom.operators.typed_views import views_like
 from hexloom.queries import all_queries
 from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
 
@@ -69,6 +70,28 @@ def test_a_manifest_beyond_the_limit_is_joined_with_salt(plan_of, configure):
     assert re.search(r"SortMergeJoin \[contract_address\S*, sig_hash\S*, _salt", plan_of("decoded_events"))
 
 
+def test_routes_that_only_their_layouts_make_too_large_are_still_broadcast(spark, sample_dir, plan_of, configure):
+    data = DataFolder(spark, sample_dir)
+    routes = routes_of(data.manifest, EVENT)
+    configure({BROADCAST_SETTING: str(routes.size * 4 // 5)})
+    plan = plan_of(decode_events(data.logs, routes))
+    assert (plan.count("FileScan"), plan.count("BroadcastHashJoin"), shuffles(plan)) == (1, 2, 0)
+
+
+def test_a_block_range_reaches_the_scans_of_bulk_decoding(spark, sample_dir, plan_of):
+    data = DataFolder(spark, sample_dir)
+    events = decode_events(data.logs, routes_of(data.manifest, EVENT), blocks=range(5, 9))
+    calls = decode_calls(data.calls, routes_of(data.manifest, FUNCTION), blocks=range(5, 9))
+    assert sum("LessThanOrEqual(block_number,8)" in each for each in pushed_filters(plan_of(events) + plan_of(calls))) == 3
+
+
+def test_views_without_arrays_and_tuples_decode_without_python(spark, sample_dir, plan_of):
+    data = DataFolder(spark, sample_dir)
+    decoded = decode_events(data.logs, routes_of(views_like(data.manifest, TRANSFER), EVENT))
+    plan = plan_of(decoded.where("evt_block_number > 5"))
+    assert "Python" not in plan and "GreaterThan(block_number,5)" in pushed_filters(plan)[0]
+
+
 def test_selection_reads_only_the_address_of_a_log(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<address:string>" in plan_of(log_counts(DataFolder(spark, sample_dir).logs))
 
