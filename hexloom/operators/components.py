@@ -2,10 +2,11 @@
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexloom.operators.lookup import Lookup
+from hexloom.operators.lookup import HOT_KEY_SETTING, Lookup, setting
 from hexloom.sources.workspace import observe, scratch_table
 
 _LEADER_HOPS = 4
@@ -30,12 +31,33 @@ def _chained(first: Lookup, *later: Lookup) -> Lookup:
     return Lookup.of(reduce(lambda rows, leaders: _follow(leaders, rows, "leader"), later, first.rows))
 
 
+def _by_union_find(edges: DataFrame) -> Lookup:
+    """The leaders of a graph that is known to be small, found by one task."""
+
+    def leaders(batches):
+        parents = {}
+
+        def root(node):
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        graph = pa.Table.from_batches(batches)
+        for source, target in zip(*graph.to_pydict().values()):
+            parents[root(source)] = root(target)
+        yield pa.record_batch([list(parents), list(map(root, parents))], graph.schema)
+
+    return Lookup.of(edges.coalesce(1).mapInArrow(leaders, edges.schema).toDF("node", "leader"))
+
+
 def component_leaders(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the ``(source, target)`` edges with a ``leader``, a node that stands for its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into their leaders
     until no edge is left. The graph shrinks by a constant factor each time, so even a long path
-    takes a logarithmic number of steps, and a hub is only ever aggregated.
+    takes a logarithmic number of steps, and a hub is only ever aggregated. Once the contracted graph
+    has no more edges than ``spark.hexloom.hotKeyRows``, one task saves the remaining steps.
     """
     edges, levels = scratch_table(edges), []
     while True:
@@ -45,7 +67,8 @@ def component_leaders(edges: DataFrame) -> DataFrame:
         undirected = merged.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges, measured = observe(undirected.distinct(), edges="count(*)")
         edges = scratch_table(edges)
-        if not measured.get["edges"]:
+        if measured.get["edges"] <= setting(edges, HOT_KEY_SETTING):
             break
-
+    if measured.get["edges"]:
+        levels.append(_by_union_find(edges))
     return reduce(lambda later, level: _chained(level, later), reversed(levels)).rows

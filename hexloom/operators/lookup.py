@@ -26,6 +26,11 @@ _MAX_FETCHED_BYTES = 2**20
 _MAX_FILTER_KEYS = 200
 
 
+def setting(rows: DataFrame, name: str) -> int:
+    """One of the size settings above, in the session of these rows."""
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+
+
 def size_in_bytes(columns: Sequence[str], condition: str = "true") -> str:
     """An aggregate that measures the rows that meet a condition."""
     row = f"octet_length(string(struct({', '.join(columns)}))) + {_ROW_OVERHEAD_BYTES}"
@@ -100,16 +105,13 @@ class Lookup:
         ranked, measured = observe(self._busiest(facts.select(column)), listed="count(*)")
         busiest = F.broadcast(checkpoint(ranked).select(column))
         head = job(facts.join(busiest, column, "left_semi"), Lookup.of(self.rows.join(busiest, column, "left_semi")))
-        if measured.get["listed"] < self._setting(BUSIEST_KEYS_SETTING):
+        if measured.get["listed"] < setting(self.rows, BUSIEST_KEYS_SETTING):
             return head
         return head.unionByName(job(facts.join(busiest, column, "left_anti"), replace(self, expects_skew=False)))
 
     def fits_broadcast(self) -> bool:
         """Whether the rows are within ``spark.hexloom.broadcastBytes``."""
-        return self.size <= self._setting(BROADCAST_SETTING)
-
-    def _setting(self, name: str) -> int:
-        return int(self.rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+        return self.size <= setting(self.rows, BROADCAST_SETTING)
 
     def _busiest(self, keys: DataFrame) -> DataFrame:
         """A bounded list of the most frequent keys, with their ``count``.
@@ -117,10 +119,10 @@ class Lookup:
         By default, a key that misses the list has under a ten-thousandth of the rows.
         """
         counts = keys.groupBy(*keys.columns).count()
-        return counts.orderBy(F.desc("count")).limit(self._setting(BUSIEST_KEYS_SETTING))
+        return counts.orderBy(F.desc("count")).limit(setting(self.rows, BUSIEST_KEYS_SETTING))
 
     def _hot_keys(self, keys: DataFrame) -> DataFrame:
         """The busiest keys that are too large for one task, with the number of ``_salts`` for each."""
-        rows_per_salt = self._setting(HOT_KEY_SETTING)
-        salts = f"least(ceil(count / {rows_per_salt}), {self._setting(_PARTITIONS_SETTING)}) AS _salts"
+        rows_per_salt = setting(self.rows, HOT_KEY_SETTING)
+        salts = f"least(ceil(count / {rows_per_salt}), {setting(self.rows, _PARTITIONS_SETTING)}) AS _salts"
         return checkpoint(self._busiest(keys).where(f"count > {rows_per_salt}").selectExpr(*keys.columns, salts))
