@@ -1,14 +1,14 @@
 """Follow newly minted tokens forward in time. Every iteration is written to the shared folder."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.analytics.standards import TRANSFER, ZERO_ADDRESS
 from hexloom.operators.events import distinct_logs, well_formed_events
-from hexloom.operators.lookup import Lookup, size_in_bytes
-from hexloom.sources.workspace import checkpoint, observe, scratch_table
+from hexloom.operators.lookup import Lookup
+from hexloom.operators.ordering import latest_earlier, with_running
+from hexloom.sources.stored import StoredTable
+from hexloom.sources.workspace import new_folder, observe, scratch_table
 
 _WALLET_KEY = ["token", "wallet"]
 
@@ -24,38 +24,60 @@ def _payments(logs: DataFrame) -> DataFrame:
     return transfers.selectExpr(*_WALLET_KEY, "sender", f"{place} AS departs", f"{place} AS arrives", "1L AS length")
 
 
-def _extended(legs: DataFrame, feeders: Lookup) -> DataFrame:
-    """Prepend to each leg the only one that pays its sender, or drop it if that arrives too late."""
-    before = feeders.select("token", "wallet AS sender", "struct(sender, departs, arrives, length) AS before")
-    return (
-        before.join(legs, ["token", "sender"], "left")
-        .where("before IS NULL OR before.arrives < departs")
-        .selectExpr(
-            *_WALLET_KEY,
-            "coalesce(before.sender, sender) AS sender",
-            "coalesce(before.departs, departs) AS departs",
-            "arrives",
-            "length + coalesce(before.length, 0) AS length",
-        )
+def _extended(legs: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Prepend to each leg from a relay the last one that pays the relay before, or drop it if there is none."""
+    leaving = legs.where("from_relay").selectExpr("*", "sender AS relay", "departs AS moment", "false AS is_feeder")
+    arriving = feeders.selectExpr(
+        "token",
+        "wallet AS relay",
+        "arrives AS moment",
+        "true AS is_feeder",
+        "struct(arrives, departs, sender, length, from_relay) AS feeder",
+    )
+    meeting = leaving.unionByName(arriving, allowMissingColumns=True)
+    paired = with_running(meeting, ["token", "relay"], ["moment", "is_feeder"], before=latest_earlier("feeder"))
+    longer = paired.where("NOT is_feeder AND before IS NOT NULL").selectExpr(
+        *_WALLET_KEY,
+        "before.sender",
+        "before.departs",
+        "arrives",
+        "length + before.length AS length",
+        "to_relay",
+        "before.from_relay",
     )
+    return legs.where("NOT from_relay").unionByName(longer)
 
 
 def _bypass_relays(legs: DataFrame) -> DataFrame:
-    """Extend each leg backwards through *relays*: wallets that were paid only once.
+    """Extend each leg backwards through *relays*: wallets that only one sender ever paid.
 
     Funds are often passed along thousands of those. There is only one way through them, so the legs
-    that feed them can double in length with every join, where a search would need one per wallet.
+    that feed them can double in length with every pass, where a search would need one per wallet.
     """
-    legs = checkpoint(legs)
-    relays = Lookup.of(legs.groupBy(*_WALLET_KEY).count().where("count = 1").drop("count"))
-    feeders = Lookup.of(relays.join(legs, _WALLET_KEY, "left_semi"))
-    for doublings in count(1):
-        longer, measured = observe(
-            _extended(feeders.rows, feeders), size=size_in_bytes(legs.columns), longest="coalesce(max(length), 0)"
-        )
-        feeders = Lookup(scratch_table(longer), measured.get["size"])
-        if measured.get["longest"] < 2**doublings:
-            return _extended(legs, feeders)
+    legs = scratch_table(legs)
+    has_one_sender = F.expr("min(sender) = max(sender) AS is_relay")
+    relays = Lookup.of(legs.groupBy(*_WALLET_KEY).agg(has_one_sender).where("is_relay"))
+    for end, flag in ("wallet", "to_relay"), ("sender", "from_relay"):
+        flags = relays.select("token", f"wallet AS {end}", f"is_relay AS {flag}")
+        legs = flags.join(legs, ["token", end], "left").fillna(False, flag)
+    legs = scratch_table(legs)
+    feeders = legs.where("to_relay")
+    while not feeders.where("from_relay").isEmpty():
+        feeders = scratch_table(_extended(feeders, feeders))
+    return feeders.unionByName(_extended(legs.where("NOT to_relay"), feeders)).drop("to_relay", "from_relay")
+
+
+def _unbeaten(arrivals: DataFrame) -> DataFrame:
+    """The new arrivals at a wallet that no trail with as few hops beats or equals in time."""
+    # Arrivals are first reduced to one per number of hops, so this window is small even for a hub.
+    shorter = "PARTITION BY token, wallet ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        arrivals.groupBy(*_WALLET_KEY, "hops")
+        .agg(F.expr("min(struct(arrives, is_new)) AS best"))
+        .selectExpr(*_WALLET_KEY, "hops", "best.*", f"min(best.arrives) OVER ({shorter}) AS rival")
+        .where("is_new AND (rival IS NULL OR arrives < rival)")
+        .drop("is_new", "rival")
+    )
 
 
 def reach_of_mints(logs: DataFrame) -> DataFrame:
@@ -63,30 +85,25 @@ def reach_of_mints(logs: DataFrame) -> DataFrame:
 
     ``hops`` is the fewest transfers after the mint, and ``first_block`` the earliest arrival. The
     search keeps every arrival at a wallet that no shorter trail beats in time, since more of the
-    wallet's payments can follow an earlier one, and goes on from those that are new.
+    wallet's payments can follow an earlier one. Each pass stores only the new arrivals, and goes on
+    from them along the legs that leave late enough.
     """
     legs = scratch_table(_bypass_relays(_payments(logs)))
+    reached = StoredTable(logs.sparkSession, new_folder(logs.sparkSession, "reached"))
     minted = legs.where(f"sender = '{ZERO_ADDRESS}'")
     arrivals = minted.selectExpr(*_WALLET_KEY, "length - 1 AS hops", "arrives", "true AS is_new")
-    # Arrivals are first reduced to one per number of hops, so this window is small even for a hub.
-    shorter = "PARTITION BY token, wallet ORDER BY hops ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     while True:
-        unbeaten = (
-            arrivals.groupBy(*_WALLET_KEY, "hops")
-            .agg(F.expr("min(struct(arrives, is_new)) AS best"))
-            .selectExpr(*_WALLET_KEY, "hops", "best.*", f"min(best.arrives) OVER ({shorter}) AS rival")
-            .where("rival IS NULL OR arrives < rival")
-            .drop("rival")
-        )
-        unbeaten, measured = observe(unbeaten, frontier=size_in_bytes(unbeaten.columns, "is_new"))
-        reached = checkpoint(unbeaten)
-        if not measured.get["frontier"]:
+        unbeaten, measured = observe(_unbeaten(arrivals), earliest="min(arrives.block_number)")
+        frontier = Lookup.of(unbeaten)
+        reached.append(frontier.rows)
+        if not frontier.size:
             break
-        frontier = reached.where("is_new").selectExpr("token", "wallet AS sender", "hops", "arrives AS since")
-        onward = Lookup(frontier, measured.get["frontier"]).join(legs, ["token", "sender"]).where("since < departs")
-        arrivals = reached.withColumn("is_new", F.lit(False)).unionByName(
-            onward.selectExpr(*_WALLET_KEY, "hops + length AS hops", "arrives", "true AS is_new")
-        )
-    return reached.groupBy(*_WALLET_KEY).agg(
+        senders = frontier.select("token", "wallet AS sender", "hops", "arrives AS since")
+        later_legs = legs.where(F.col("departs.block_number") >= measured.get["earliest"])
+        onward = senders.join(later_legs, ["token", "sender"]).where("since < departs")
+        onward = Lookup.of(onward.selectExpr(*_WALLET_KEY, "hops + length AS hops", "arrives", "true AS is_new"))
+        rivals = onward.prune(reached.read(), _WALLET_KEY)
+        arrivals = onward.rows.unionByName(rivals.withColumn("is_new", F.lit(False)))
+    return reached.read().groupBy(*_WALLET_KEY).agg(
         F.expr("min(hops) AS hops"), F.expr("min(arrives.block_number) AS first_block")
     )

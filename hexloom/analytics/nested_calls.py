@@ -1,5 +1,7 @@
 """Calls that carry lists: marketplace orders and batches of other calls."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from hexloom.analytics.standards import FILL_ORDER, MULTICALL
@@ -11,7 +13,9 @@ from hexloom.operators.calls import TRANSACTION_KEY, call_table
 from hexloom.operators.decoding import json_arguments
 from hexloom.operators.definition import FUNCTION
 from hexloom.operators.routing import ROUTE_KEY, declared_routes
-from hexloom.sources.workspace import checkpoint
+from hexloom.sources.workspace import checkpoint, observe, scratch_table
+
+_LEVELS_PER_PASS = 4
 
 
 def order_legs(calls: DataFrame) -> DataFrame:
@@ -36,26 +40,45 @@ def _inner_calls(payload: str) -> str:
     return f"IF(startswith({payload}, '{MULTICALL.sig_hash}') AND {is_hex(payload)}, {checked}, NULL)"
 
 
+def _open_one_level(rows: DataFrame) -> DataFrame:
+    """Replace each well-formed batch with its elements. Any other row stays, and is no longer ``is_open``."""
+    elements = f"coalesce(IF(is_open, {_inner_calls('payload')}, NULL), array(NULL))"
+    # Only a row without elements keeps its payload, so that a batch is not copied for each of them.
+    opened = rows.selectExpr("*", f"explode(array({elements})) AS elements").selectExpr(
+        "txn_hash", "contract_address", "path", "elements", "IF(get(elements, 0) IS NULL, payload, NULL) AS leaf"
+    )
+    return opened.selectExpr("* EXCEPT (elements)", "posexplode(elements) AS (place, element)").selectExpr(
+        "txn_hash",
+        "contract_address",
+        "coalesce(element, leaf) AS payload",
+        "IF(element IS NULL, path, array_append(path, place)) AS path",
+        f"coalesce(startswith(element, '{MULTICALL.sig_hash}'), false) AS is_open",
+    )
+
+
 def unwrap_batches(transactions: DataFrame) -> DataFrame:
     """The single calls inside multicalls, nested to any depth, each with its path of indexes.
 
-    Every level of nesting repeats the selector, so its number of occurrences bounds the depth. Each
-    row is unfolded that often in place, without a pass over the table per level.
+    Batches are opened one level at a time, each element into a row of its own. After a few levels
+    the rows are stored, and only those that are still batches go on.
     """
     batches = (
         transactions.where(f"startswith(input, '{MULTICALL.sig_hash}')")
-        .selectExpr("hash AS txn_hash", "to_address AS contract_address", "input")
+        .selectExpr("hash AS txn_hash", "to_address AS contract_address", "input AS payload")
         .distinct()
+        .selectExpr("*", "CAST(array() AS ARRAY<INT>) AS path", "true AS is_open")
     )
-    unfolded = f"""coalesce(
-        transform({_inner_calls("item.payload")},
-            (element, i) -> named_struct('path', array_append(item.path, i), 'payload', element)),
-        array(item))"""
-    leaves = f"""aggregate(
-        sequence(1, regexp_count(input, '{MULTICALL.sig_hash.removeprefix("0x")}')),
-        array(named_struct('path', CAST(array() AS ARRAY<INT>), 'payload', input)),
-        (items, level) -> flatten(transform(items, item -> {unfolded})))"""
-    return batches.selectExpr("txn_hash", "contract_address", f"inline({leaves})").selectExpr(
+    leaves = []
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            batches = _open_one_level(batches)
+        rows, progress = observe(batches, still_open="count_if(is_open)")
+        rows = scratch_table(rows)
+        leaves.append(rows.where("NOT is_open"))
+        if not progress.get["still_open"]:
+            break
+        batches = rows.where("is_open").hint("rebalance")
+    return reduce(DataFrame.union, leaves).selectExpr(
         "txn_hash",
         "contract_address",
         "array_join(CAST(path AS ARRAY<STRING>), '.') AS call_path",

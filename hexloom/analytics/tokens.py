@@ -9,6 +9,7 @@ from hexloom.functions.wide_integers import limb_names, limbs_text, to_limbs
 from hexloom.operators.calls import TRANSACTION_KEY, call_table
 from hexloom.operators.events import distinct_events
 from hexloom.operators.ordering import next_value, running_sum, top_per_key, with_running
+from hexloom.sources.workspace import scratch_table
 from hexloom.sources.workspace import checkpoint
 
 HOLDING_KEY = ["token", "holder"]
@@ -83,7 +84,7 @@ def top_holders(token_transfers: DataFrame, count: int = 10) -> DataFrame:
     """Each token's largest holders, with their share of all its positive balances."""
     holdings = add_up_holdings(movements(token_transfers)).selectExpr("*", f"{limbs_text('balance')} AS balance")
     # Decimal text starts with "-", "0" or a higher digit, and has no leading zeros.
-    positive = holdings.where("balance >= '1'")
+    positive = scratch_table(holdings.where("balance >= '1'"))
     largest = top_per_key(positive, ["token"], "length(balance) DESC, balance DESC, holder", count, "holder_rank")
     supplies = (
         positive.groupBy("token")
@@ -98,7 +99,7 @@ def top_holders(token_transfers: DataFrame, count: int = 10) -> DataFrame:
 def daily_activity(logs: DataFrame) -> DataFrame:
     """Each token's transfers, wallets, volume, mints and burns by UTC day, and its net supply so far."""
     key = ["token", "block_date"]
-    dated = transfers(logs, f"{utc_date('block_timestamp')} AS block_date")
+    dated = scratch_table(transfers(logs, f"{utc_date('block_timestamp')} AS block_date"))
     flows = {"volume": "true", "minted": f"sender = '{ZERO_ADDRESS}'", "burned": f"recipient = '{ZERO_ADDRESS}'"}
     sums = [
         F.expr(f"coalesce(sum({amount}) FILTER (WHERE {condition}), 0) AS {limb}")

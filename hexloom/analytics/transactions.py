@@ -72,17 +72,18 @@ def _event_sequences(logs: DataFrame, names: Lookup) -> DataFrame:
     Its logs are gathered in chunks of a bounded number, so that the work on a huge transaction is
     shared out. Only the chunks' finished texts meet, in the one row that the result has for it.
     """
-    chunks = (
-        route_logs(logs, names, "left")
-        .groupBy("transaction_hash", "block_number", F.expr(f"log_index DIV {_LOGS_PER_CHUNK} AS chunk"))
-        .agg(F.expr("sort_array(collect_set(struct(log_index, coalesce(name, '?') AS name, address))) AS logs"))
+    named = route_logs(logs, names, "left").selectExpr(
+        "transaction_hash AS txn_hash", "block_number", "log_index", "coalesce(name, '?') AS name"
+    )
+    chunks = named.groupBy("txn_hash", "block_number", F.expr(f"log_index DIV {_LOGS_PER_CHUNK} AS chunk")).agg(
+        F.expr("sort_array(collect_set(struct(log_index, name))) AS logs")
     )
     texts = "sort_array(collect_list(struct(block_number, chunk, array_join(logs.name, ',') AS text))).text"
-    return chunks.groupBy(F.expr("transaction_hash AS txn_hash")).agg(
-        F.expr("sum(size(logs)) AS log_count"),
-        F.expr("bigint(size(array_distinct(flatten(collect_set(array_distinct(logs.address)))))) AS contract_count"),
-        F.expr(f"array_join({texts}, ',') AS event_names"),
+    sequences = chunks.groupBy("txn_hash").agg(
+        F.expr("sum(size(logs)) AS log_count"), F.expr(f"array_join({texts}, ',') AS event_names")
     )
+    by_transaction = logs.groupBy(F.expr("transaction_hash AS txn_hash"))
+    return sequences.join(by_transaction.agg(F.expr("count(DISTINCT address) AS contract_count")), "txn_hash")
 
 
 def describe_transactions(chain: Chain, manifest: DataFrame) -> DataFrame:

@@ -12,14 +12,19 @@ from pyspark.sql import SparkSession
 from hexloom.operators.catalog import DEFAULT_NAMESPACE
 from hexloom.operators.selection import DEFAULT_MIN_LOGS
 from hexloom.plans.entry_point import RunInputs, RunOptions, run
+from hexloom.plans.forks import retract_calls
 from hexloom.plans.incremental import update
+from hexloom.plans.permanent_views import CatalogTables, create_permanent_views, drop_permanent_views
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import publish_contracts
+from hexloom.plans.view_upkeep import stored_view_list
 from hexloom.queries import all_queries
 from hexloom.queries.common import DataFolder
 from hexloom.session import build_session
 from hexloom.sources import queue
-from hexloom.streaming.consumers import ContractPublisher, WorkItemConsumer
+from hexloom.sources.history import ContractHistory
+from hexloom.streaming.consumers import WorkItemConsumer
+from hexloom.streaming.publishers import WorkItemPublisher
 
 
 def _session() -> SparkSession:
@@ -53,20 +58,37 @@ def _update(arguments: argparse.Namespace) -> None:
 
 
 def _produce(arguments: argparse.Namespace) -> None:
-    """Queue a work item for each selected contract, or drop the managed views."""
+    """Queue a work item for each selected contract, or drop the managed and the published views."""
     data = DataFolder(_session(), arguments.data)
     report = run(RunInputs.of(data.registry, data.logs, data.views), _options(arguments), arguments.output)
     print(json.dumps(report._asdict()))
 
 
 def _consume(arguments: argparse.Namespace) -> None:
-    """Publish the contracts whose work items are in the output folder's queue."""
+    """Create or replace the views of the work items in the output folder's queue."""
     data, folder = DataFolder(_session(), arguments.data), arguments.output
-    publisher = ContractPublisher(data.spark, folder, data.registry, data.chain, arguments.view_namespace)
+    history = ContractHistory(data.spark, f"{folder}/history", data.chain)
+    publisher = WorkItemPublisher(data.spark, folder, history, stored_view_list(data.views, f"{folder}/views"))
     consumer = WorkItemConsumer(data.spark, folder, effect=publisher)
     consumer.start(queue.receive(data.spark, f"{folder}/queue"), arguments.every).awaitTermination()
 
 
+def _retract(arguments: argparse.Namespace) -> None:
+    """Take back the published calls of blocks that a fork abandoned."""
+    data = DataFolder(_session(), arguments.data)
+    print(json.dumps({"retracted": retract_calls(Publication(data.spark, arguments.output), data.transactions)}))
+
+
+def _catalog(arguments: argparse.Namespace) -> None:
+    """Create a permanent SQL view for every published view, or drop those made earlier."""
+    spark = _session()
+    if arguments.drop:
+        print(json.dumps({"dropped": len(drop_permanent_views(spark, arguments.schema))}))
+    else:
+        manifest, tables = Publication(spark, arguments.output).manifest.read(), CatalogTables(*arguments.tables)
+        print(json.dumps({"created": create_permanent_views(manifest, arguments.schema, tables)}))
+
+
 def _view(arguments: argparse.Namespace) -> None:
     """Show the first rows of a published view, with a typed column per argument."""
     try:
@@ -114,8 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     produce = command(_produce, data, output, namespace, selection)
     produce.add_argument("--drop", dest="drop_views", action="store_true", help="drop views instead")
     produce.add_argument("--dry-run", action="store_true", help="report, and change nothing")
-    consume = command(_consume, data, output, namespace)
+    consume = command(_consume, data, output)
     consume.add_argument("--every", help="keep running, at an interval such as '10 seconds'")
+    command(_retract, data, output)
+    catalog = command(_catalog, output)
+    catalog.add_argument("--schema", required=True, help="an existing schema of the Spark catalog")
+    action = catalog.add_mutually_exclusive_group(required=True)
+    action.add_argument("--tables", nargs=3, metavar=CatalogTables._fields, help="the chain's tables in the catalog")
+    action.add_argument("--drop", action="store_true", help="drop the views instead")
     command(_view, output).add_argument("name")
     query = command(_query, data)
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -47,6 +47,13 @@ def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataF
     )
 
 
+def unnamed_inputs(parsed: DataFrame) -> DataFrame:
+    """The inputs of events and functions that their ABI leaves unnamed, with the names that they get."""
+    definitions = explode_entries(parsed).where(f"{_KIND} IS NOT NULL")
+    inputs = explode_inputs(definitions.selectExpr("*", f"{_INPUTS} AS inputs"), *DEFINITION_KEY, "entry")
+    return inputs.where("entry.inputs[int(input_index)].name = ''").drop("entry")
+
+
 def explode_inputs(catalog: DataFrame, *columns: str) -> DataFrame:
     """One row per top-level input of each definition, with the name of its view column."""
     return catalog.selectExpr(*columns, "posexplode(inputs) AS (place, input)").selectExpr(

@@ -20,6 +20,7 @@ MANIFEST_COLUMNS = [
 ]
 
 _TABLE_NAME = f"{ascii_upper('view_name')} AS table_name"
+_RANK = "abi_id, entry_index, contract_address"
 
 
 def settle_views(candidates: DataFrame) -> DataFrame:
@@ -29,7 +30,13 @@ def settle_views(candidates: DataFrame) -> DataFrame:
     winner is the same in every run, whatever the order of the rows.
     """
     named = candidates.selectExpr("*", _TABLE_NAME)
-    return first_per_key(named, ["table_name"], "abi_id, entry_index, contract_address")
+    return first_per_key(named, ["table_name"], _RANK)
+
+
+def latest_views(candidates: DataFrame) -> DataFrame:
+    """Like ``settle_views``, but a definition with a later ``sent_at`` wins first."""
+    named = candidates.drop("table_name").selectExpr("*", _TABLE_NAME)
+    return first_per_key(named, ["table_name"], f"sent_at DESC, {_RANK}")
 
 
 def manifest_of(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -71,10 +78,11 @@ def manifest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     A view is replaced only if it would decode differently; coming from another ABI is no change.
     """
-    old = before.selectExpr("view_name", "struct(sig_hash, inputs_json) AS old")
-    new = after.selectExpr("view_name", "struct(sig_hash, inputs_json) AS new")
-    return old.join(new, "view_name", "full").selectExpr(
-        "view_name",
+    view = ["view_name", "contract_address"]
+    old = before.selectExpr(*view, "struct(sig_hash, inputs_json) AS old")
+    new = after.selectExpr(*view, "struct(sig_hash, inputs_json) AS new")
+    return old.join(new, view, "full").selectExpr(
+        *view,
         """CASE WHEN old IS NULL THEN 'added'
                 WHEN new IS NULL THEN 'removed'
                 WHEN old != new THEN 'replaced'

@@ -1,13 +1,16 @@
 """A set-containment join that neither pairs all sets nor gathers any set into one row."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.ordering import top_per_key
+from hexloom.operators.ordering import number_rows
 from hexloom.sources.workspace import checkpoint
 
 _FIRST_TRIES = 64
+_WIDENING = 4
 
 
 def _sets(members: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def _one_owner_per_set(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _best_match(searches: DataFrame, tries: DataFrame, needs: DataFrame, offers: DataFrame) -> DataFrame:
     """Test each search against those ``tries`` that have its rarest item, and keep the best that fits."""
-    candidates = searches.join(tries, "item").where("mask & offer_mask = mask AND size <= offer.size")
+    candidates = Lookup.of(tries).join(searches, ["item"]).where("mask & offer_mask = mask AND size <= offer.size")
     return (
         candidates.select("fingerprint", "offer")
         .join(needs, "fingerprint")
@@ -53,7 +56,8 @@ def smallest_supersets(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     ``match_owner`` and ``match_size``, the last two null where no set fits.
 
     Equal sets are handled once. A superset must have the wanted set's rarest item, and the smallest
-    sets with that item are tried first. Only searches that fail there go on to all the others.
+    sets with that item are tried first. Searches that fail there go on to a few times as many, and so
+    on, so that none is paired with many more sets than it takes to find its match.
     """
     wanted, offered = checkpoint(wanted), checkpoint(offered)
     wanted_sets = checkpoint(_sets(wanted))
@@ -69,10 +73,15 @@ def smallest_supersets(wanted: DataFrame, offered: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(coalesce(supply, 0) AS supply, item)) AS rarest"))
         .selectExpr("fingerprint", "size", "mask", "rarest.*")
     )
-    smallest = top_per_key(offers, ["item"], "offer", _FIRST_TRIES, "place")
-    found = checkpoint(_best_match(searches, smallest, needs, offers))
-    remaining = searches.where(f"supply > {_FIRST_TRIES}").join(found, "fingerprint", "left_anti")
-    matches = Lookup.of(found.unionByName(_best_match(remaining, offers, needs, offers)))
+    sought = Lookup.of(searches.select("item").distinct()).join(offers, ["item"], "left_semi")
+    ranked = number_rows(sought, ["offer"], "place", within=["item"])
+    found, tried, reach = [], 0, _FIRST_TRIES
+    while not found or not searches.isEmpty():
+        tries = ranked.where(f"place > {tried} AND place <= {reach}")
+        found.append(checkpoint(_best_match(searches, tries, needs, offers)))
+        searches = checkpoint(searches.where(f"supply > {reach}").join(found[-1], "fingerprint", "left_anti"))
+        tried, reach = reach, reach * _WIDENING
+    matches = Lookup.of(reduce(DataFrame.union, found))
     return matches.join(wanted_sets, ["fingerprint"], "left").selectExpr(
         "owner", "size", "offer.owner AS match_owner", "offer.size AS match_size"
     )

@@ -1,6 +1,7 @@
 """Typed views: one relation per contract and definition, with one column per argument."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -57,17 +58,14 @@ def create_view(
     return rows
 
 
-def views_of(manifest: DataFrame, contract_address: str) -> list[Row]:
-    """Fetch one contract's rows of a manifest, since a view is registered by a call to the catalog."""
-    return manifest.where(F.col("contract_address") == contract_address).collect()
-
-
 class ViewSet:
-    """The views of a manifest, each opened on request. ``rows_of`` turns a manifest row into its rows."""
+    """The views of the current ``manifest``, each opened on request. ``rows_of`` turns a manifest row into its rows."""
 
-    def __init__(self, manifest: DataFrame, rows_of: Callable[[Row], DataFrame]):
+    def __init__(self, manifest: Callable[[], DataFrame], rows_of: Callable[[Row], DataFrame]):
         self._manifest = manifest
         self._rows_of = rows_of
+        self._registered: dict[str, set[str]] = {}
+        self._refreshing = Lock()
 
     @classmethod
     def over_raw_tables(cls, manifest: DataFrame, logs: DataFrame, calls: DataFrame) -> "ViewSet":
@@ -77,26 +75,36 @@ class ViewSet:
             table, source = (event_table, logs) if view.kind == EVENT else (call_table, calls)
             return table(source, Definition.from_catalog(view), view.contract_address)
 
-        return cls(manifest, rows_of)
+        return cls(lambda: manifest, rows_of)
 
     def open(self, view_name: str) -> DataFrame:
         """One view's rows in chain order, with a typed column per argument. Raises ``KeyError`` if unknown."""
-        view = self._manifest.where(F.col("view_name") == view_name).first()
+        view = self._manifest().where(F.col("view_name") == view_name).first()
         if view is None:
             raise KeyError(view_name)
         return self._rows_of(view).orderBy(*chain_order(view.kind))
 
     def register(self, contract_address: str) -> int:
         """Make one contract's views available to SQL in this session, and return their number."""
-        views = views_of(self._manifest, contract_address)
-        for view in views:
+        manifest, names = self._manifest(), set()
+        for view in manifest.where(F.col("contract_address") == contract_address).toLocalIterator():
             register_view(self._rows_of(view), view.view_name, view.kind)
-        return len(views)
+            names.add(view.view_name.lower())
+        for withdrawn in self._registered.get(contract_address, set()) - names:
+            manifest.sparkSession.catalog.dropTempView(withdrawn)
+        self._registered[contract_address] = names
+        return len(names)
+
+    def refresh(self) -> None:
+        """Register the same contracts again, so that their views follow changes of the manifest and the rows."""
+        with self._refreshing:
+            for contract_address in list(self._registered):
+                self.register(contract_address)
 
     def unregister(self, contract_address: str) -> int:
-        """Drop one contract's views from this session, and return how many it had there."""
-        catalog = self._manifest.sparkSession.catalog
-        return sum(catalog.dropTempView(view.view_name) for view in views_of(self._manifest, contract_address))
+        """Drop the views that were registered for one contract, and return how many there were."""
+        catalog = self._manifest().sparkSession.catalog
+        return sum(map(catalog.dropTempView, self._registered.pop(contract_address, ())))
 
 
 def views_like(manifest: DataFrame, definition: Definition) -> DataFrame:

@@ -22,7 +22,7 @@ from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts, select_pairs
 from hexloom.operators.typed_views import view_columns
 from hexloom.plans.publication import Publication
-from hexloom.plans.publishing import calls_to_store, changed_views, replace_views
+from hexloom.plans.publishing import calls_to_store, changed_views
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
@@ -81,7 +81,7 @@ def _log_counts_so_far(publication: Publication, logs: DataFrame, run: _Run) ->
     )
     counted_until = counts.notes.get("read_until")
     if counted_until is None or (run.until is not None and counted_until < run.until):
-        counts.upsert(log_counts(logs.where(replace(run, since=counted_until).is_new)), **run.notes)
+        counts.append(log_counts(logs.where(replace(run, since=counted_until).is_new)), **run.notes)
     return counts.read()
 
 
@@ -96,10 +96,15 @@ def merge_events(
     """Add the logs loaded since the last run and before ``until``, each once. Returns the run's number.
 
     A view that is new, say because its contract has only now enough logs, gets its earlier logs too.
+    The selection only says which views are created or replaced. All others stay, and get the new logs.
     """
     run = _Run.next(publication.events, [logs], until)
     selected = select_pairs(registry, _log_counts_so_far(publication, logs, run), selection)
-    manifest = checkpoint(manifest_of(selected, namespace))
+    views = Lookup.of(manifest_of(selected, namespace))
+    manifest = views.rows
+    if publication.manifest.exists:
+        others = views.join(publication.manifest.read(), ["table_name"], "left_anti")
+        manifest = checkpoint(manifest.unionByName(others, allowMissingColumns=True))
     rows = decode_events(logs.where(run.is_new), routes_of(manifest, EVENT))
     # Copies of a log share their loaded_at, so they always meet in the same run.
     if run.since is None:
@@ -109,7 +114,7 @@ def merge_events(
         if changed.size:
             fresh = routes_of(changed.join(manifest, ["view_name"], "left_semi"), EVENT)
             rows = rows.unionByName(decode_events(logs.where(_loaded_before(run.since)), fresh))
-        replace_views(publication.events, changed, _stamped(rows.distinct(), run), **run.notes)
+        publication.replace_rows(EVENT, changed, _stamped(rows.distinct(), run), **run.notes)
     publication.manifest.overwrite(manifest)
     return run.number
 
@@ -138,8 +143,8 @@ def _follow_manifest(publication: Publication, transactions: DataFrame, traces:
     if run.since is not None and (changed := changed_views(known, views)).size:
         earlier = all_calls(transactions.where(_loaded_before(run.since)), traces.where(_loaded_before(run.since)))
         fresh = routes_of(changed.join(views, ["view_name"], "left_semi"), FUNCTION)
-        replace_views(publication.calls, changed, _stamped(calls_to_store(earlier, fresh), run))
-    known.overwrite(views.select("view_name", "sig_hash", "inputs_json"), source=source)
+        publication.replace_rows(FUNCTION, changed, _stamped(calls_to_store(earlier, fresh), run))
+    known.overwrite(views.select("view_name", "contract_address", "sig_hash", "inputs_json"), source=source)
 
 
 def merge_calls(
@@ -162,7 +167,7 @@ def merge_calls(
         arrived, place = checkpoint(rows), ["view_name", "txn_block_number"]
         stored = table.read(table.partitions_of(arrived))
         rivals = Lookup.of(arrived.select(*place).distinct()).join(stored, place, "left_semi")
-        table.upsert(_merge_stamped_calls(rivals.unionByName(arrived)), **run.notes)
+        table.append(_merge_stamped_calls(rivals.unionByName(arrived)), **run.notes)
     return run.number
 
 

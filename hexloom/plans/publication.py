@@ -1,9 +1,12 @@
 """A publication: the manifest, the decoded events and calls of its views, and what was refused.
 
 Millions of views cannot each be a table. So all events share one table and all calls another,
-partitioned by block range and sorted by view, and a view is a filter on one of them.
+partitioned by block range and address bucket and sorted by view, and a view is a filter on its bucket.
 """
 
+from collections.abc import Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.routing import routes_of
 from hexloom.operators.typed_views import FIXED_COLUMNS, ViewSet, typed_from_json
+from hexloom.sources.history import address_bucket
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 
@@ -29,31 +33,56 @@ def block_range(block_number: str) -> str:
     return floor_to(block_number, BLOCKS_PER_RANGE)
 
 
+def replace_views(
+    table: StoredTable, views: Lookup, rows: DataFrame, within: Sequence[int] | None = None, **notes
+) -> None:
+    """In one step, delete the stored rows of ``views``, which lie ``within`` these partitions, and add ``rows``.
+
+    Only partitions that hold rows of these views are rewritten.
+    """
+    stale = []
+    if table.partitions and views.size:
+        held = views.join(views.narrow(table.read(within), "view_name"), ["view_name"], "left_semi")
+        stale = table.partitions_of(held)
+    if stale:
+        others = views.join(table.read(stale), ["view_name"], "left_anti")
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    table.append(rows, replacing=stale, **notes)
+
+
 class Publication:
-    """The stored tables under one folder. A stored call also keeps its raw ``error`` and ``input``."""
+    """The stored tables under one folder. A stored call also keeps its raw ``error`` and ``input``.
+
+    A partition of the events or calls is numbered by the first block of its range plus its bucket.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        bucket = address_bucket(spark, "contract_address")
         self.manifest = StoredTable(spark, f"{folder}/manifest", sort_by=["view_name"])
         self.columns = StoredTable(spark, f"{folder}/columns")
-        self.rejects = StoredTable(spark, f"{folder}/rejects")
+        self.rejects = StoredTable(spark, f"{folder}/rejects", merge=lambda rejects: rejects.distinct())
+        self.retractions = StoredTable(spark, f"{folder}/retractions", merge=lambda calls: calls.distinct())
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
         self.events = StoredTable(
             spark,
             f"{folder}/events",
-            partition_by=block_range("evt_block_number"),
+            partition_by=f"{block_range('evt_block_number')} + {bucket}",
             sort_by=["view_name", "evt_block_number", "evt_index"],
             cluster_by=_ADDRESS_GROUP,
         )
         self.calls = StoredTable(
             spark,
             f"{folder}/calls",
-            partition_by=block_range("txn_block_number"),
+            partition_by=f"{block_range('txn_block_number')} + {bucket}",
             sort_by=["view_name", "txn_block_number", "txn_index"],
             cluster_by=_ADDRESS_GROUP,
             merge=lambda calls: keep_one_call(calls, ["view_name"]),
         )
+        self._stored_views = self._views_over_tables()
+        for table in (self.manifest, self.events, self.calls):
+            table.after_commit = self._stored_views.refresh
 
     def table(self, kind: str) -> StoredTable:
         """The table of decoded events or calls."""
@@ -63,18 +92,49 @@ class Publication:
         """The stored manifest's views of one kind, ready to be joined to logs or calls."""
         return routes_of(self.manifest.read(), kind)
 
-    def decoded(self, kind: str) -> DataFrame:
+    def views_named_like(self, views: Lookup) -> DataFrame:
+        """The stored views that these would replace, with any columns that only the latter have as nulls."""
+        none = views.rows.limit(0)
+        if not self.manifest.exists:
+            return none
+        return none.unionByName(views.join(self.manifest.read(), ["table_name"], "left_semi"), allowMissingColumns=True)
+
+    def decoded(self, kind: str, partitions: Sequence[int] | None = None) -> DataFrame:
         """The decoded events or calls of all views."""
-        return self.table(kind).read().selectExpr("view_name", *FIXED_COLUMNS[kind], "args_json", "decode_error")
+        rows = self.table(kind).read(partitions)
+        return rows.selectExpr("view_name", *FIXED_COLUMNS[kind], "args_json", "decode_error")
+
+    def partitions_in_ranges(self, kind: str, ranges: Sequence[int]) -> list[int]:
+        """The stored partitions of the block ranges with these first blocks."""
+        return [partition for partition in self.table(kind).partitions if partition - partition % BLOCKS_PER_RANGE in ranges]
+
+    def replace_rows(self, kind: str, views: Lookup, rows: DataFrame, **notes) -> None:
+        """Put ``rows`` in place of the events or calls of some views. Other buckets are neither read nor written."""
+        buckets = self._buckets_of(kind, views.rows) if self.table(kind).partitions and views.size else []
+        replace_views(self.table(kind), views, rows, self._partitions_in_buckets(kind, buckets), **notes)
 
     def stored_views(self) -> ViewSet:
-        """The manifest's views over the stored events and calls."""
+        """The manifest's views over the stored rows. Registered ones follow every write through this object."""
+        return self._stored_views
+
+    def _buckets_of(self, kind: str, contracts: DataFrame) -> list[int]:
+        in_first_range = contracts.selectExpr("contract_address", "0 AS evt_block_number", "0 AS txn_block_number")
+        return self.table(kind).partitions_of(in_first_range)
+
+    def _partitions_in_buckets(self, kind: str, buckets: Sequence[int]) -> list[int]:
+        return [partition for partition in self.table(kind).partitions if partition % BLOCKS_PER_RANGE in buckets]
+
+    def _views_over_tables(self) -> ViewSet:
+        @cache
+        def buckets_of(kind: str, address: str) -> list[int]:
+            return self._buckets_of(kind, self.spark.range(1).select(F.lit(address).alias("contract_address")))
 
         def rows_of(view: Row) -> DataFrame:
-            rows = self.decoded(view.kind).where(F.col("view_name") == view.view_name)
+            partitions = self._partitions_in_buckets(view.kind, buckets_of(view.kind, view.contract_address))
+            rows = self.decoded(view.kind, partitions).where(F.col("view_name") == view.view_name)
             return typed_from_json(rows, Definition.from_catalog(view), list(FIXED_COLUMNS[view.kind]))
 
-        return ViewSet(self.manifest.read(), rows_of)
+        return ViewSet(self.manifest.read, rows_of)
 
     def live_views(self, chain: Chain) -> ViewSet:
         """The manifest's views over the raw tables. They need no stored rows."""
@@ -100,8 +160,8 @@ class Publication:
             )
         )
 
-    def report(self) -> DataFrame:
-        """The totals of every view, also of those without rows."""
-        views = self.manifest.read().select("view_name", "contract_address", "kind")
+    def report(self, columns: Sequence[str] = ("view_name", "contract_address", "kind")) -> DataFrame:
+        """Some columns of the manifest with the totals of every view, also of those without rows."""
+        views = self.manifest.read().select(*columns)
         counts = ["row_count", "decode_errors", "failed_calls"]
         return views.join(self.row_totals(), "view_name", "left").fillna(0, counts)

@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hexloom.operators.calls import all_calls, decode_calls
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, plan_contracts, planned_definitions, rejected_contracts
@@ -19,7 +21,7 @@ from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
 from hexloom.plans.parallel import concurrently
-from hexloom.plans.publication import BLOCKS_PER_RANGE, KINDS, Publication, block_range
+from hexloom.plans.publication import BLOCKS_PER_RANGE, KINDS, Publication, block_range, replace_views
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint, observe
@@ -73,6 +75,30 @@ def publish(publication: Publication, chain: Chain, manifest: DataFrame) -> None
     concurrently(publication.spark, _writes(publication, chain))
 
 
+def create_or_replace(publication: Publication, chain: Chain, views: Lookup) -> None:
+    """Publish some views with their whole history, in place of those with the same names. All others stay.
+
+    The manifest is written last, so a run that stops midway is simply run again.
+    """
+    new, view = views.rows, ["view_name", "contract_address"]
+    affected = Lookup.of(publication.views_named_like(views).select(view).union(new.select(view)))
+
+    def write_rows(kind: str) -> None:
+        # These rows may be ahead of incremental runs, the next of which must then start afresh.
+        publication.replace_rows(kind, affected, rows_to_store(chain, routes_of(new, kind), kind), read_until=None)
+
+    writes = [partial(write_rows, kind) for kind in KINDS]
+    concurrently(publication.spark, [*writes, lambda: replace_views(publication.columns, affected, view_columns(new))])
+    replace_views(publication.manifest, affected, new)
+
+
+def withdraw(publication: Publication) -> None:
+    """Remove every view with its columns and rows. The next incremental run starts afresh."""
+    for table in (publication.events, publication.calls, publication.columns, publication.manifest):
+        if table.exists:
+            table.append(table.read([]), replacing=table.partitions, read_until=None)
+
+
 def quarantine(publication: Publication, chain: Chain) -> DataFrame:
     """Store the raw payloads that the manifest's views cannot decode, with reasons, and read them back."""
     routes = _stored_routes(publication)
@@ -90,6 +116,7 @@ def publish_contracts(
 ) -> dict[str, int]:
     """The whole flow: select contracts, settle their views, decode and store. Returns the totals.
 
+    Views are created or replaced, never removed, so other contracts and namespaces stay as they are.
     ABIs that cannot be published and definitions that lose their name go to the rejects table.
     """
     selected = select_contracts(registry, chain.logs, selection)
@@ -100,40 +127,31 @@ def publish_contracts(
     )
     plan = checkpoint(plan)
     candidates = checkpoint(planned_definitions(plan, namespace))
-    manifest, view_totals = observe(settle_views(candidates), views="count(*)")
-    published = publication.manifest.overwrite(manifest)
+    stamped = settle_views(candidates).withColumn("sent_at", F.lit(datetime.now(UTC)))
+    manifest, view_totals = observe(stamped, views="count(*)")
+    if publication.manifest.exists:
+        views = Lookup.of(manifest)
+        published, writes = views.rows, [partial(create_or_replace, publication, chain, views)]
+    else:
+        published, writes = publication.manifest.overwrite(manifest), _writes(publication, chain)
 
     def write_rejects() -> None:
         lost = lost_views(candidates, published).selectExpr(
             *PAIR_KEY, "'manifest' AS stage", "'name_taken' AS reason", "view_name"
         )
-        publication.rejects.overwrite(rejected_contracts(plan).unionByName(lost, allowMissingColumns=True))
+        publication.rejects.append(rejected_contracts(plan).unionByName(lost, allowMissingColumns=True))
 
-    concurrently(publication.spark, [*_writes(publication, chain), write_rejects])
+    concurrently(publication.spark, [*writes, write_rejects])
     totals = pair_totals.get | view_totals.get
     publication.manifest.record(**totals)
     log.info("published %s", totals)
     return totals
 
 
-def replace_views(table: StoredTable, views: Lookup, rows: DataFrame, **notes) -> None:
-    """In one step, delete the stored rows of ``views`` and add ``rows``.
-
-    Only partitions that hold rows of these views are rewritten.
-    """
-    stale = []
-    if table.exists:
-        stale = table.partitions_of(views.join(views.narrow(table.read(), "view_name"), ["view_name"], "left_semi"))
-    if stale:
-        others = views.join(table.read(stale), ["view_name"], "left_anti")
-        rows = rows.unionByName(others, allowMissingColumns=True)
-    table.append(rows, replacing=stale, **notes)
-
-
 def changed_views(known: StoredTable, manifest: DataFrame) -> Lookup:
-    """The names of the views that ``manifest`` adds to a stored list of views, replaces or removes."""
+    """The name and contract of each view that ``manifest`` adds to a stored list of views, replaces or removes."""
     stored = known.read() if known.exists else manifest.limit(0)
-    return Lookup.of(manifest_changes(stored, manifest).where("action != 'unchanged'").select("view_name"))
+    return Lookup.of(manifest_changes(stored, manifest).where("action != 'unchanged'").drop("action"))
 
 
 def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
@@ -146,7 +164,7 @@ def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> No
     fresh = changed.join(manifest, ["view_name"], "left_semi")
 
     def write_rows(kind: str) -> None:
-        replace_views(publication.table(kind), changed, rows_to_store(chain, routes_of(fresh, kind), kind))
+        publication.replace_rows(kind, changed, rows_to_store(chain, routes_of(fresh, kind), kind))
 
     if changed.size or not publication.manifest.exists:
         writes = [partial(write_rows, kind) for kind in KINDS]
@@ -184,7 +202,8 @@ class RangePublisher:
         chain = self._chain.where(within)
 
         def write_rows(kind: str) -> None:
-            self._publication.table(kind).append(rows_to_store(chain, self._routes[kind], kind), replacing=ranges)
+            leftovers = self._publication.partitions_in_ranges(kind, ranges)
+            self._publication.table(kind).append(rows_to_store(chain, self._routes[kind], kind), replacing=leftovers)
 
         concurrently(self._publication.spark, [partial(write_rows, kind) for kind in KINDS])
 

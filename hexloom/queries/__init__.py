@@ -16,6 +16,7 @@ from hexloom.queries import (
     coverage,
     estimates,
     markets,
+    named_views,
     producer,
     publishing,
     raw_tables,
@@ -24,7 +25,19 @@ from hexloom.queries import (
     typed,
 )
 
-_MODULES = (raw_tables, selection, catalog, producer, typed, publishing, streams, coverage, markets, estimates)
+_MODULES = (
+    raw_tables,
+    selection,
+    catalog,
+    producer,
+    typed,
+    named_views,
+    publishing,
+    streams,
+    coverage,
+    markets,
+    estimates,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.analytics import signatures
-from hexloom.operators.catalog import DEFINITION_KEY, explode_inputs, plan_contracts, planned_definitions
+from hexloom.operators.catalog import DEFINITION_KEY, explode_inputs, plan_contracts, planned_definitions, unnamed_inputs
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import MANIFEST_COLUMNS, lost_views, settle_views
 from hexloom.operators.registry import PAIR_KEY, explode_entries
@@ -69,8 +69,7 @@ def catalog_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_default_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that go by a default name: ``arg<n>`` in an event, ``inp_<n>`` in a function."""
-    inputs = explode_inputs(DataFolder(spark, data_dir).catalog, *DEFINITION_KEY, "kind")
-    defaulted = inputs.where(f"input_name = concat(IF(kind = '{EVENT}', 'arg', 'inp_'), input_index)")
+    defaulted = unnamed_inputs(DataFolder(spark, data_dir).parsed)
     return defaulted.select(*DEFINITION_KEY, "input_index", "input_name", "column_name")
 
 

@@ -9,6 +9,7 @@ from hexloom.operators.registry import PAIR_KEY
 from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.view_list import VIEW_KEY, compare_views, managed_views
 from hexloom.plans.entry_point import RunInputs, run_all
+from hexloom.plans.life_cycle import run_in_order
 from hexloom.plans.producer import ProducerRun, produce
 from hexloom.plans.view_upkeep import drop_views, stored_view_list, sync_views
 from hexloom.queries.common import DataFolder
@@ -63,6 +64,13 @@ def run_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_all(inputs, RUN_OPTIONS.read(spark, data_dir), new_folder(spark, "runs"))
 
 
+def run_view_life_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the runs of the options table in order to one publication; what each changed and left stored."""
+    data = DataFolder(spark, data_dir)
+    inputs = RunInputs.of(data.registry, data.logs, data.views)
+    return run_in_order(inputs, data.chain, RUN_OPTIONS.read(spark, data_dir), new_folder(spark, "life-cycle"))
+
+
 def _registry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_contracts(DataFolder(spark, data_dir).parsed)
 
@@ -91,7 +99,7 @@ def skip_empty_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bundle_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work item of every publishable pair of the registry, unsent, with its definitions as JSON."""
     items = work_items(planned_definitions(_registry_plan(spark, data_dir)))
-    return items.withColumn("definitions", F.to_json("definitions"))
+    return items.withColumn("definitions", F.to_json("definitions")).drop("sent_at_micros")
 
 
 def list_managed_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from hexloom.analytics.standards import TRANSFER
 from hexloom.functions.time import IS_LATE
-from hexloom.operators.calls import decode_calls, decode_distinct_calls, trace_calls
+from hexloom.operators.calls import decode_calls, decode_distinct_calls, trace_calls, with_route_key
+from hexloom.operators.catalog import DEFAULT_NAMESPACE
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
-from hexloom.operators.events import EVENT_ENVELOPE, decode_events, event_arguments, route_logs
+from hexloom.operators.events import decode_events, event_arguments, route_logs
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import build_manifest, manifest_changes
-from hexloom.operators.routing import ROUTE_KEY, routes_of
+from hexloom.operators.routing import route, routes_of
+from hexloom.operators.selection import Selection
 from hexloom.operators.typed_views import FIXED_COLUMNS, typed_from_json, views_like
+from hexloom.plans.forks import retract_calls, with_fork_status
 from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events
 from hexloom.plans.publication import Publication, block_range
 from hexloom.plans.publishing import (
@@ -31,10 +34,13 @@ from hexloom.sources.workspace import new_folder
 
 
 def route_by_signature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log with each published view that it belongs to, not yet decoded."""
+    """Every log, transaction and trace with each published view that it belongs to, not yet decoded."""
     data = DataFolder(spark, data_dir)
-    views = data.manifest.where(f"kind = '{EVENT}'").select(*ROUTE_KEY, "view_name", "signature")
-    return route_logs(data.logs, Lookup.of(views)).selectExpr("view_name", "signature", *EVENT_ENVELOPE)
+    view = ["view_name", "signature", "kind", "contract_address"]
+    routes = Lookup.of(data.manifest.select(*view, "sig_hash"))
+    logs = route_logs(data.logs, routes).where(f"kind = '{EVENT}'")
+    calls = route(with_route_key(data.calls), routes).select(*view, "txn_block_number", "txn_hash", "txn_index")
+    return logs.selectExpr(*view, "block_number", "transaction_hash AS tx_hash", "log_index AS item_index").union(calls)
 
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,10 +163,37 @@ def republish_changed_abis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     republish(publication, data.chain, data.manifest)
     rows_after = publication.row_totals().selectExpr("view_name", "row_count AS rows_after")
-    changes = manifest_changes(old_manifest, publication.manifest.read())
+    changes = manifest_changes(old_manifest, publication.manifest.read()).drop("contract_address")
     return changes.join(rows_before, "view_name", "left").join(rows_after, "view_name", "left").fillna(0)
 
 
+def extend_publication(
+    spark: SparkSession, data_dir: str, selection: Selection | None = None, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """Publish by the ABIs known at the cutoff, then add or refresh the requested contracts and keep all others."""
+    data, publication = DataFolder(spark, data_dir), new_publication(spark)
+    publish_contracts(publication, data.registry.where(F.col("loaded_at") < CUTOFF), data.chain)
+    before = publication.manifest.read().selectExpr("table_name", "sent_at AS first_sent_at")
+
+    publish_contracts(publication, data.registry, data.chain, selection or Selection(addresses=data.requested), namespace)
+    definition = ["view_name", "contract_address", "abi_id", "sig_hash", "inputs_json"]
+    action = "CASE WHEN first_sent_at IS NULL THEN 'created' WHEN first_sent_at = sent_at THEN 'kept' ELSE 'replaced' END"
+    views = publication.report([*definition, "table_name", "sent_at"]).join(before, "table_name", "left")
+    return views.selectExpr(*definition, f"{action} AS action", "row_count", "decode_errors")
+
+
+def retract_forked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all decoded calls, then move those of abandoned blocks aside; the rows of both tables."""
+    data = DataFolder(spark, data_dir)
+    publication = new_publication(spark, data.manifest)
+    publish_calls(publication, data.calls)
+    retract_calls(publication, data.transactions)
+    calls = with_fork_status(publication.calls.read(), data.transactions).unionByName(publication.retractions.read())
+    return calls.select(
+        "view_name", "txn_hash", "txn_block_number", "txn_index", "success", "args_json", "canonical_block", "status"
+    )
+
+
 def backfill_date_range(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 3, 8), last_day: date = date(2024, 3, 14)
 ) -> DataFrame:

@@ -19,9 +19,10 @@ def distinct_contract_abis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_contract_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs whose address is among the requested contracts."""
+    """The pairs whose address is among the requested contracts; all of them if none is requested."""
     data = DataFolder(spark, data_dir)
-    return registry_pairs(of_contracts(data.registry, data.requested)).select(*PAIR_KEY)
+    listed = data.registry if data.requested.isEmpty() else of_contracts(data.registry, data.requested)
+    return registry_pairs(listed).select(*PAIR_KEY)
 
 
 def join_logs_to_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

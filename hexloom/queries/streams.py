@@ -1,19 +1,22 @@
 """Replay a raw table through a streaming job, in several batches, and read what the job stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexloom.operators.calls import all_calls
 from hexloom.operators.catalog import DEFINITION_KEY
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.view_list import VIEW_KEY
 from hexloom.plans.producer import produce
-from hexloom.queries.common import DataFolder, new_publication
+from hexloom.queries.common import CUTOFF, DataFolder, new_publication
 from hexloom.sources import queue
+from hexloom.sources.history import ContractHistory
 from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS
-from hexloom.sources.workspace import new_folder
-from hexloom.streaming.consumers import Consumer, ContractPublisher, ViewListUpdater, WorkItemConsumer
+from hexloom.sources.workspace import checkpoint, new_folder
+from hexloom.streaming.consumers import Consumer, ViewListUpdater, WorkItemConsumer
 from hexloom.streaming.decoders import CallDecoder, CatalogBuilder, EventDecoder
 from hexloom.streaming.feeds import replay
+from hexloom.streaming.publishers import ContractPublisher, WorkItemPublisher
 from hexloom.streaming.tallies import ActivationWatcher, BalanceKeeper, HourlyEventCounter
 
 
@@ -45,11 +48,24 @@ def stream_publish_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each contract's events and calls as its message arrives; a report on every view."""
     data = DataFolder(spark, data_dir)
     folder = new_folder(spark, "consumer")
-    publisher = ContractPublisher(spark, folder, data.registry, data.chain)
+    publisher = ContractPublisher(spark, folder, data.registry, ContractHistory(spark, f"{folder}/history", data.chain))
     Consumer(spark, folder, effect=publisher).catch_up(replay(spark, DELIVERIES, data_dir))
     return publisher.publication.report().select("view_name", "contract_address", "kind", "row_count", "decode_errors")
 
 
+def stream_replace_views(spark: SparkSession, data_dir: str, namespace: str = "dev") -> DataFrame:
+    """Queue the ABIs known at the cutoff, then the later ones; each replaces the views it shares with older ones."""
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "consumer")
+    publisher = WorkItemPublisher(spark, folder, ContractHistory(spark, f"{folder}/history", data.chain))
+    consumer = WorkItemConsumer(spark, folder, publisher)
+    pairs, arrival = checkpoint(data.selected), F.col("first_loaded_at")
+    for period in (arrival < CUTOFF, arrival >= CUTOFF):
+        produce(pairs.where(period), folder, namespace, sent_at=arrival)
+        consumer.catch_up(queue.receive(spark, f"{folder}/queue"))
+    definition = ["view_name", "contract_address", "abi_id", "sig_hash", "inputs_json", "sent_at"]
+    return publisher.publication.report(definition).select(*definition, "row_count", "decode_errors")
+
+
 def stream_decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store logs as they arrive."""
     publication = new_publication(spark, DataFolder(spark, data_dir).manifest)

@@ -6,6 +6,7 @@ deleted, and readers of an older version are not disturbed. A table has one writ
 """
 
 import json
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
@@ -55,7 +56,7 @@ class StoredTable:
     reduces rows with the same key to one, in any order and grouping.
     """
 
-    MAX_PIECES = 16
+    PIECES_PER_REWRITE = 8
 
     def __init__(
         self,
@@ -72,6 +73,7 @@ class StoredTable:
         self._cluster_by = cluster_by
         self._merge = merge
         self._version = _latest_version(self._folder) or _Version(partition_by)
+        self.after_commit: Callable[[], None] = lambda: None
 
     @property
     def exists(self) -> bool:
@@ -83,6 +85,11 @@ class StoredTable:
         """What writers recorded together with their rows, such as how far they have read."""
         return dict(self._version.notes)
 
+    @property
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows."""
+        return list(map(int, self._version.pieces))
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
         groups = self._pieces(partitions)
@@ -94,9 +101,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
-        if self._version.partition_by is None:
-            return [0]
-        found = rows.selectExpr(f"bigint({self._version.partition_by})").distinct()
+        found = rows.selectExpr(f"bigint({self._version.partition_by or 0})").distinct()
         return sorted(partition for (partition,) in found.collect())
 
     def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
@@ -107,22 +112,13 @@ class StoredTable:
     def append(self, rows: DataFrame, replacing: Iterable[int] = (), **notes) -> None:
         """Add rows and notes, and in the same step empty the partitions in ``replacing``.
 
-        Columns of the table that the rows lack are null.
+        Columns of the table that the rows lack are null. Small pieces are combined only with others
+        of like size, so a row is rewritten a logarithmic number of times, however large the table is.
         """
         if self.exists and not set(rows.columns).issuperset(self._schema().names):
             rows = self._scan([]).unionByName(rows, allowMissingColumns=True)
-        self._swap(self._pieces(replacing), rows, self.notes | notes)
-        crowded = [pieces for pieces in self._pieces() if len(pieces) > self.MAX_PIECES]
-        self._combine([pieces if self._pays_to_rewrite(pieces) else pieces[1:] for pieces in crowded])
-
-    def upsert(self, rows: DataFrame, **notes) -> None:
-        """Merge rows, of which there is at most one per key, into a table that has a ``merge``.
-
-        Rewriting a large partition for a few changes would make every batch cost as much as the
-        table. So they wait beside it, where ``read`` finds them, until they outweigh it.
-        """
-        self.append(rows, **notes)
-        self._combine([pieces for pieces in self._pieces() if self._pays_to_rewrite(pieces)])
+        touched = self._swap(self._pieces(replacing), rows, self.notes | notes)
+        self._combine([alike for pieces in self._pieces(touched) for alike in self._crowds_of_like_size(pieces)])
 
     def compact(self) -> None:
         """Rewrite every partition that is in several pieces, so that reading it merges nothing."""
@@ -151,26 +147,25 @@ class StoredTable:
     def _scan(self, groups: list[list[str]]) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(*self._paths(groups))
 
-    def _pays_to_rewrite(self, pieces: list[str]) -> bool:
-        settled, *waiting = pieces
-        return bool(waiting) and sum(map(self._folder.size, waiting)) > self._folder.size(settled)
+    def _crowds_of_like_size(self, pieces: list[str]) -> list[list[str]]:
+        by_size = {}
+        for piece in pieces if len(pieces) >= self.PIECES_PER_REWRITE else []:
+            by_size.setdefault(int(math.log(self._folder.size(piece) + 1, self.PIECES_PER_REWRITE)), []).append(piece)
+        return [alike for alike in by_size.values() if len(alike) >= self.PIECES_PER_REWRITE]
 
     def _combine(self, groups: list[list[str]]) -> None:
         if groups:
             rows = self._scan(groups)
             self._swap(groups, self._merge(rows).selectExpr(*rows.columns) if self._merge else rows, self.notes)
 
-    def _swap(self, groups: list[list[str]], rows: DataFrame, notes: dict) -> None:
-        """Commit a version that has ``rows`` in place of the given pieces."""
-        dropped = {piece for pieces in groups for piece in pieces}
-        kept = {
-            key: remaining
-            for key, pieces in self._version.pieces.items()
-            if (remaining := [piece for piece in pieces if piece not in dropped])
-        }
-        for key, piece in self._write_pieces(rows).items():
+    def _swap(self, groups: list[list[str]], rows: DataFrame, notes: dict) -> list[str]:
+        """Commit a version that has ``rows`` in place of the given pieces, and return their partitions."""
+        dropped, added = {piece for pieces in groups for piece in pieces}, self._write_pieces(rows)
+        kept = {key: [piece for piece in pieces if piece not in dropped] for key, pieces in self._version.pieces.items()}
+        for key, piece in added.items():
             kept.setdefault(key, []).append(piece)
-        self._commit(schema=rows.schema.jsonValue(), pieces=kept, notes=notes)
+        self._commit(schema=rows.schema.jsonValue(), pieces={key: kept[key] for key in kept if kept[key]}, notes=notes)
+        return list(added)
 
     def _write_pieces(self, rows: DataFrame) -> dict[str, str]:
         subfolder = f"data/{uuid.uuid4().hex}"
@@ -179,19 +174,18 @@ class StoredTable:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
             ordered.write.options(**PARQUET_OPTIONS).parquet(path)
             return {"0": subfolder}
-        # A hot contract is salted by input partition, and rebalancing then sizes the files.
-        group = f"hash({self._cluster_by}, spark_partition_id() % {_SALTS}) AS _group"
-        placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}", group)
-        balanced = placed.hint("rebalance", F.col(_PARTITION), F.col("_group")).drop("_group")
-        ordered = balanced.sortWithinPartitions(_PARTITION, *self._sort_by)
+        placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}")
+        if self._sort_by:
+            # A hot contract is salted by input partition, and rebalancing then sizes the files.
+            grouped = placed.selectExpr("*", f"hash({self._cluster_by}, spark_partition_id() % {_SALTS}) AS _group")
+            placed = grouped.hint("rebalance", F.col(_PARTITION), F.col("_group")).drop("_group")
+        ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
         ordered.write.options(**PARQUET_OPTIONS).partitionBy(_PARTITION).parquet(path)
-        return {
-            name.removeprefix(f"{_PARTITION}="): f"{subfolder}/{name}"
-            for name in self._folder.names(subfolder)
-            if name.startswith(f"{_PARTITION}=")
-        }
+        names = [name for name in self._folder.names(subfolder) if name.startswith(f"{_PARTITION}=")]
+        return {name.partition("=")[2]: f"{subfolder}/{name}" for name in names}
 
     def _commit(self, **changes) -> None:
         version = replace(self._version, number=self._version.number + 1, **changes)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._version = version
+        self.after_commit()

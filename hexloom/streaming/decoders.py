@@ -12,7 +12,7 @@ from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import calls_to_store
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
-from hexloom.streaming.job import BatchId, StreamJob, append_once, upsert_once
+from hexloom.streaming.job import BatchId, StreamJob, append_once
 
 
 class EventDecoder(StreamJob):
@@ -40,7 +40,7 @@ class CallDecoder(StreamJob):
         self._routes = publication.routes(FUNCTION)
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
-        upsert_once(self._calls, calls_to_store(batch, self._routes), batch_id)
+        append_once(self._calls, calls_to_store(batch, self._routes), batch_id)
 
 
 class CatalogBuilder(StreamJob):
@@ -58,7 +58,7 @@ class CatalogBuilder(StreamJob):
         parsed = checkpoint(parsed_registry(batch))
         invalid = parsed.where("reason IS NOT NULL").select(*PAIR_KEY, "reason")
         writes = [
-            lambda: upsert_once(self.catalog, build_catalog(parsed, self._namespace), batch_id),
-            lambda: upsert_once(self.rejects, invalid, batch_id),
+            lambda: append_once(self.catalog, build_catalog(parsed, self._namespace), batch_id),
+            lambda: append_once(self.rejects, invalid, batch_id),
         ]
         concurrently(self.spark, writes)

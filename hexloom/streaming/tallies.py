@@ -14,7 +14,7 @@ from hexloom.operators.ordering import top_per_key
 from hexloom.operators.selection import DEFAULT_MIN_LOGS, log_counts
 from hexloom.plans.publication import block_range
 from hexloom.sources.stored import StoredTable
-from hexloom.streaming.job import BatchId, StreamJob, append_once, lacks_batch, upsert_once
+from hexloom.streaming.job import BatchId, StreamJob, append_once, lacks_batch
 
 
 class ActivationWatcher(StreamJob):
@@ -43,7 +43,7 @@ class ActivationWatcher(StreamJob):
             "contract_address", "array(loaded_at) AS earliest"
         )
         counts = self._registered.join(log_counts(batch), ["contract_address"], "left")
-        upsert_once(self.contracts, self._add_up(counts.unionByName(earliest, allowMissingColumns=True)), batch_id)
+        append_once(self.contracts, self._add_up(counts.unionByName(earliest, allowMissingColumns=True)), batch_id)
 
     def current(self) -> DataFrame:
         """The registered contracts that have enough logs."""
@@ -85,7 +85,7 @@ class _DistinctLogTally(StreamJob):
         if lacks_batch(self.seen, batch_id):
             logs = Lookup.of(self._relevant(batch))
             # In this order, a replay after a stop between the two does not take its own logs for repeats.
-            upsert_once(self.totals, self._add_up(self._contributions(self._unseen(logs))), batch_id)
+            append_once(self.totals, self._add_up(self._contributions(self._unseen(logs))), batch_id)
             append_once(self.seen, logs.rows.select(*LOG_KEY), batch_id)
 
 

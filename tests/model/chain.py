@@ -1,11 +1,23 @@
 """The queries that load, decode and publish logs and calls."""
 
+import re
 from collections import Counter, namedtuple
 from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from tests.model import abi
-from tests.model.registry import Registry, grouped, nulls_last, read_body, settle
+from tests.model.registry import (
+    SCHEMA,
+    Registry,
+    candidates,
+    grouped,
+    is_managed,
+    nulls_last,
+    read_body,
+    settle,
+    sha,
+    upper,
+)
 
 TOKEN = "0x2cd0947b6bc9862ae1da09a32f9df35f6b472857"
 CUTOFF = datetime(2024, 3, 21, tzinfo=UTC)
@@ -234,7 +246,8 @@ class Chain(Registry):
                 yield from ((call.hash, call.address, *leaf) for leaf in leaves(call.input, []))
 
     def route_by_signature(self):
-        return [(r.view.view_name, r.view.signature, r.view.address, *r[1:4]) for r in self.published_events]
+        rows = [*self.published_events, *decoded_calls(self.manifest, self.calls, collapse=False)]
+        return [(r.view.view_name, r.view.signature, r.view.kind, r.view.address, *r[1:4]) for r in rows]
 
     def publish_event_tables(self):
         return [(r.view.view_name, r.view.address, *r[1:4], r.args_json, bool(r.fault)) for r in self.published_events]
@@ -325,6 +338,57 @@ class Chain(Registry):
             action = "unchanged" if old.get(name) == new.get(name) else differs
             yield name, action, len(before.get(name, [])), len(after.get(name, []))
 
+    def _with_totals(self, views, extra):
+        rows = self._rows_by_view(views)
+        for view in views:
+            definition = view.view_name, *view.pair.key, view.sig_hash, view.inputs_json
+            yield *definition, extra(view), *totals(rows[view.view_name])[:2]
+
+    def extend_publication(self):
+        runs = settle([pair for pair in self._active() if pair.loaded_at < CUTOFF]), settle(self._listed())
+        first, second = ({upper(view.view_name): view for view in views} for views in runs)
+        actions = dict.fromkeys(first, "kept") | {name: "replaced" if name in first else "created" for name in second}
+        return self._with_totals(list((first | second).values()), lambda view: actions[upper(view.view_name)])
+
+    def stream_replace_views(self):
+        clashes = grouped(candidates(self._active(), "dev"), lambda view: upper(view.view_name))
+        winners = [min(rivals, key=lambda view: (CUTOFF - view.pair.loaded_at, view.rank)) for rivals in clashes.values()]
+        return self._with_totals(winners, lambda view: view.pair.loaded_at)
+
+    def run_view_life_cycle(self):
+        listed, stored = {(view.table_schema, view.table_name): is_managed(view) for view in self.views}, {}
+        for run in sorted(self.runs, key=lambda run: run.run_id):
+            before, defined = len(listed), []
+            if run.drop_views and not run.dry_run:
+                listed, stored = {key: False for key, managed in listed.items() if not managed}, {}
+            elif not run.dry_run:
+                defined = settle(self._selected_by(run), run.view_namespace or "")
+                rows = self._rows_by_view(defined)
+                listed |= {(SCHEMA, upper(view.view_name)): True for view in defined}
+                stored |= {upper(view.view_name): (view.kind, len(rows[view.view_name])) for view in defined}
+            created, dropped = max(len(listed) - before, 0), max(before - len(listed), 0)
+            sizes = [sum(size for its_kind, size in stored.values() if its_kind == kind) for kind in ("evt", "fn")]
+            yield run.run_id, created, len(defined) - created, dropped, len(listed), *sizes
+
+    def create_named_views(self):
+        views = settle(self._listed())
+        early_calls = [as_call(row) for row in self.transactions + self.traces if row.loaded_at < CUTOFF]
+        early_logs = [log for log in self.logs if log.loaded_at < CUTOFF]
+        early = [*decoded_events(views, early_logs), *decoded_calls(views, early_calls)]
+        before, after = Counter(row.view.view_name for row in early), self._rows_by_view(views)
+        for view in views:
+            plain, changes = re.subn("[^A-Za-z0-9_]", "_", view.view_name)
+            sql_name = f"{SCHEMA}.{plain}{f'_{sha(view.view_name)[:8]}' if changes else ''}".lower()
+            counts = len(view.inputs) + (4 if view.kind == "evt" else 5), before[view.view_name], len(after[view.view_name])
+            yield view.view_name, view.address, view.kind, sql_name, *counts
+
+    def retract_forked_calls(self):
+        blocks = {row.hash: row.block_number for row in self.transactions}
+        for row in self.published_calls:
+            block = blocks.get(row.hash)
+            status = "unconfirmed" if block is None else "confirmed" if block == row.block else "retracted"
+            yield row.view.view_name, row.hash, row.block, row.index, row.success, row.args_json, block, status
+
     def backfill_date_range(self):
         days = grouped(self.published_events, lambda row: (row.view.view_name, row.source.block_timestamp.date()))
         for (name, day), rows in days.items():

@@ -81,12 +81,12 @@ def outcome(pair, namespace="ns"):
     return "planned" if found else "empty"
 
 
-def candidates(pairs):
-    return [each for pair in pairs if outcome(pair) == "planned" for each in definitions(pair)]
+def candidates(pairs, namespace="ns"):
+    return [each for pair in pairs if outcome(pair, namespace) == "planned" for each in definitions(pair, namespace)]
 
 
-def settle(pairs):
-    clashes = grouped(candidates(pairs), lambda each: upper(each.view_name))
+def settle(pairs, namespace="ns"):
+    clashes = grouped(candidates(pairs, namespace), lambda each: upper(each.view_name))
     return [min(rivals, key=lambda each: each.rank) for rivals in clashes.values()]
 
 
@@ -169,6 +169,16 @@ class Registry:
         active.sort(key=lambda pair: (pair.address, pair.abi is not None, pair.abi))
         return active[:limit] if limit > 0 else active
 
+    def _listed(self):
+        listed = self.requested - {""}
+        return [pair for pair in self.pairs if pair.address in listed] if listed else self._active()
+
+    def _selected_by(self, run):
+        listed = (run.contract_list or "").split(",")
+        if listed[0]:
+            return [pair for pair in self.pairs if pair.address in listed]
+        return self._active(5 if run.min_logs is None else run.min_logs, run.contract_limit or 0)
+
     def scan_contract_abis(self):
         return [tuple(vars(row).values()) for row in self.registry]
 
@@ -176,7 +186,8 @@ class Registry:
         return [(pair.address, pair.abi) for pair in self.pairs]
 
     def filter_contract_list(self):
-        return [pair.key for pair in self.pairs if pair.address in self.requested]
+        listed = self.requested - {""}
+        return [pair.key for pair in self.pairs if not listed or pair.address in listed]
 
     def join_logs_to_contracts(self):
         abis = Counter(pair.address for pair in self.pairs)
@@ -227,7 +238,7 @@ class Registry:
             (*d.key, i, name, "inp_" + name)
             for d in self.catalog
             for i, (name, *_) in enumerate(d.inputs)
-            if name == (f"arg{i}" if d.kind == "evt" else f"inp_{i}")
+            if not d.pair.entries[d.key[2]]["inputs"][i].get("name")
         ]
 
     def catalog_inputs_json(self):
@@ -272,8 +283,7 @@ class Registry:
             yield *key, len(found), json.dumps(bundle, separators=(",", ":"), ensure_ascii=False)
 
     def produce_listed_contracts(self):
-        listed = self.requested - {""}
-        for pair in [pair for pair in self.pairs if pair.address in listed] if listed else self._active():
+        for pair in self._listed():
             sent = outcome(pair) == "planned"
             yield *pair.key, "sent" if sent else outcome(pair), len(definitions(pair)) if sent else 0
 
@@ -300,10 +310,7 @@ class Registry:
             if run.drop_views:
                 yield run.run_id, "drop", 0, sum(map(is_managed, self.views)), 0
                 continue
-            listed = (run.contract_list or "").split(",")
-            selected = self._active(5 if run.min_logs is None else run.min_logs, run.contract_limit or 0)
-            if listed[0]:
-                selected = [pair for pair in self.pairs if pair.address in listed]
+            selected = self._selected_by(run)
             planned = [pair for pair in selected if outcome(pair, run.view_namespace or "") == "planned"]
             views = sum(len(definitions(pair)) for pair in planned)
             yield run.run_id, "create", len(selected), views, 0 if run.dry_run else len(planned)

@@ -22,7 +22,7 @@ def test_the_queue_publishes_the_same_as_a_direct_run(spark, hexloom, awkward_di
     common = ["--data", awkward_dir, "--namespace", "qa"]
     totals = hexloom("publish", *common, "--output", tmp_path / "direct", "--contract-list", POOL)
     report = hexloom("produce", *common, "--output", tmp_path / "queued", "--contract-list", POOL)
-    hexloom("consume", *common, "--output", tmp_path / "queued")
+    hexloom("consume", "--data", awkward_dir, "--output", tmp_path / "queued")
 
     assert json.loads(totals)["views"] == json.loads(report)["view_count"] == 2
     direct, queued = (Publication(spark, str(tmp_path / name)) for name in ("direct", "queued"))
@@ -32,6 +32,17 @@ def test_the_queue_publishes_the_same_as_a_direct_run(spark, hexloom, awkward_di
         hexloom("view", f"ns_{POOL}_evt_Sync", "--output", tmp_path / "queued")
 
 
+def test_a_drop_removes_and_counts_what_was_published(spark, hexloom, awkward_dir, awkward_model, tmp_path):
+    common = ["--data", awkward_dir, "--output", tmp_path]
+    hexloom("publish", *common, "--namespace", "direct", "--contract-list", POOL)
+    hexloom("produce", *common, "--namespace", "queued", "--contract-list", POOL)
+    hexloom("consume", *common)
+    counts = [json.loads(hexloom("produce", *common, "--drop", *more))["view_count"] for more in (["--dry-run"], [], [])]
+    assert counts == [len(awkward_model.drop_dry_run()) + 4] * 2 + [0]
+    publication = Publication(spark, str(tmp_path))
+    assert all(table.read().isEmpty() for table in (publication.manifest, publication.columns, publication.events))
+
+
 def test_an_update_leaves_later_rows_for_the_next_run(spark, hexloom, awkward_dir, tmp_path):
     def update(*options):
         report = hexloom("update", "--data", awkward_dir, "--output", tmp_path, "--contract-list", POOL, *options)

@@ -9,7 +9,9 @@ from hexloom.functions.time import IS_LATE
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.routing import routes_of
+from hexloom.operators.selection import Selection
 from hexloom.operators.typed_views import quoted
+from hexloom.plans.forks import retract_calls
 from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events, update
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import RangePublisher, publish, publish_contracts, republish
@@ -17,7 +19,7 @@ from hexloom.queries import typed
 from hexloom.queries.common import DataFolder
 from hexloom.sources.workspace import checkpoint
 from tests.awkward_chain import LAB
-from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, block_on, day
+from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, block_on, day
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopping_before_commit
 from tests.model.chain import TOKEN
@@ -197,3 +199,43 @@ def test_a_backfill_replaces_only_its_days(spark, awkward, manifest, tmp_path):
     assert_same_rows(events.table.read(), once)
     events.backfill(awkward.logs.limit(0), *days)
     assert events.table.read().where(F.col("block_date").between(*days)).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def coins(spark, tmp_path_factory):
+    """Eight active contracts, each with events and a call in two block ranges."""
+    tables = Tables()
+    for coin in map(address, range(8)):
+        tables.register(coin, abi_text(TRANSFER, TRANSFER_CALL))
+        for on_day in (1, 20):
+            tables.log(coin, TRANSFER.log(LAB, LAB, 1), block_on(on_day), copies=5)
+            tables.transaction((coin, on_day), coin, TRANSFER_CALL.call(LAB, 1), block_on(on_day))
+    return DataFolder(spark, tables.write(tmp_path_factory.mktemp("coins")))
+
+
+def test_a_listed_run_rewrites_only_its_own_bucket(spark, coins, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    publish_contracts(publication, coins.registry, coins.chain)
+    report, folders = rows_of(publication.report()), set(publication.events.folders_in_use())
+    publish_contracts(publication, coins.registry, coins.chain, Selection(addresses=[address(0)]))
+    assert_same_rows(publication.report(), report)
+    assert len(folders - set(publication.events.folders_in_use())) == 2 < len(folders)
+    assert len(publication.stored_views().open(f"ns_{address(0)}_evt_Transfer").inputFiles()) == 2
+
+
+def test_a_limited_update_keeps_other_contracts_and_namespaces_current(spark, coins, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    update(publication, coins.registry, coins.chain, day(10))
+    update(publication, coins.registry, coins.chain, selection=Selection(limit=1), namespace="trial")
+    assert_same_rows(publication.report().select("row_count"), [(2,)] * 18)
+
+
+def test_retracting_survives_a_stop_and_a_repeat(spark, awkward, awkward_model, manifest, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    publish(publication, awkward.chain, manifest)
+    with stopping_before_commit("calls"):
+        retract_calls(publication, awkward.transactions)
+    forked = sum(row[-1] == "retracted" for row in awkward_model.retract_forked_calls())
+    assert [retract_calls(publication, awkward.transactions) for _ in range(2)] == [forked, 0]
+    assert publication.retractions.read().count() == forked > 0
+    assert publication.decoded(FUNCTION).count() == len(awkward_model.published_calls) - forked

@@ -11,6 +11,8 @@ from hexloom.operators.lookup import BROADCAST_SETTING, BUSIEST_KEYS_SETTING, HO
 from hexloom.operators.ordering import latest_earlier, next_value, number_rows, running_sum, with_running
 from hexloom.operators.supersets import smallest_supersets
 from hexloom.queries.markets import trace_minted_funds
+from hexloom.queries.typed import unwrap_multicalls
+from tests.awkward_chain import MULTICALL
 from tests.builders import TRANSFER, Tables, address
 from tests.compare import assert_same_rows, rows_of
 from tests.model import Model
@@ -94,7 +96,9 @@ def test_smallest_supersets_also_beyond_the_first_tries(spark):
     assert_same_rows(smallest_supersets(members(wanted), members(offered)), expected)
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 100_000])
+def test_components_of_a_long_path_and_a_star(spark, configure, edges_per_task):
+    configure({HOT_KEY_SETTING: str(edges_per_task)})
     path = spark.range(1000, 1500).selectExpr("concat('p', id) AS source", "concat('p', id + 1) AS target")
     star = spark.range(1000, 4000).selectExpr("concat('s', id)", "'the hub'")
     components = transfer_graph.connected_components(path.union(star))
@@ -115,6 +119,26 @@ def test_minted_funds_along_a_long_relay_and_a_sparse_random_graph(spark, tmp_pa
     assert_same_rows(trace_minted_funds(spark, folder), Model(folder).trace_minted_funds())
 
 
+def test_a_long_chain_of_double_payments_takes_few_passes(spark, tmp_path):
+    tables = Tables()
+    for block, (sender, recipient) in enumerate(pairwise([ZERO, *map(address, range(1000))])):
+        for delay in (0, 3):
+            tables.log(address("token"), TRANSFER.log(sender, recipient, 1), 2 * block + delay)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    expected = [(address("token"), address(hops), hops, 2 * hops) for hops in range(1000)]
+    assert_same_rows(trace_minted_funds(spark, tables.write(tmp_path)), expected)
+    assert scheduler.numTotalJobs() - jobs_before < 200
+
+
+def test_a_wide_batch_of_batches_takes_one_pass(spark, tmp_path):
+    tables = Tables()
+    tables.transaction("wide", address("router"), MULTICALL.call([MULTICALL.call(["0x01"])] * 8000))
+    leaves = unwrap_multicalls(spark, tables.write(tmp_path))
+    assert len({file.rpartition("/")[0] for file in leaves.inputFiles() if "/scratch-" in file}) == 1
+    assert_same_rows(leaves.select("call_path", "payload"), [(f"{place}.0", "0x01") for place in range(8000)])
+
+
 def test_sharding_a_hub_does_not_change_page_rank(spark, monkeypatch):
     edges = spark.range(1, 60).selectExpr("stack(2, 'hub', string(id), string(id), IF(id % 3 = 0, 'hub', '7'))")
     edges = edges.toDF("source", "target")

@@ -1,21 +1,29 @@
 """Streaming jobs that are stopped between two of their writes and started anew."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 from hexloom.operators.calls import all_calls
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import manifest_of
+from hexloom.operators.registry import registry_pairs
+from hexloom.plans.producer import produce
 from hexloom.plans.publication import Publication
+from hexloom.plans.publishing import calls_to_store
 from hexloom.queries.common import DataFolder
 from hexloom.sources import queue
+from hexloom.sources.history import ContractHistory
 from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS
-from hexloom.streaming.consumers import Consumer, ContractPublisher, ViewListUpdater, WorkItemConsumer
+from hexloom.streaming.consumers import Consumer, ViewListUpdater, WorkItemConsumer
 from hexloom.streaming.decoders import CallDecoder, CatalogBuilder, EventDecoder
 from hexloom.streaming.feeds import follow, replay
 from hexloom.streaming.job import BatchId, StreamJob
+from hexloom.streaming.publishers import ContractPublisher, WorkItemPublisher
 from hexloom.streaming.tallies import ActivationWatcher, BalanceKeeper, HourlyEventCounter
 from tests.awkward_chain import ALICE, BOB, MAX
-from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, day, message
+from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, day, event, message
 from tests.compare import assert_same_rows
 from tests.faults import stopping_before_commit
 from tests.model.registry import sha
@@ -63,6 +71,11 @@ def history(spark, tmp_path_factory):
     return DataFolder(spark, tables.write(tmp_path_factory.mktemp("history")))
 
 
+@pytest.fixture(scope="module")
+def by_contract(spark, history, tmp_path_factory):
+    return ContractHistory(spark, str(tmp_path_factory.mktemp("by_contract")), history.chain)
+
+
 def payments(*hours_late):
     """Logs of the same payment. The n-th log of any two such tables has the same key."""
     tables = Tables()
@@ -121,13 +134,17 @@ def test_activation_counts_carry_over(spark, landing, history):
     assert_same_rows(finished.current(), [(COIN, 7, day(4))])
 
 
-def test_a_replayed_batch_adds_no_events(spark, landing, history):
+def test_a_new_batch_shows_in_registered_views_and_a_replayed_one_adds_nothing(spark, landing, history):
     publication = Publication(spark, landing.job_folder)
     publication.manifest.overwrite(manifest_of(history.pairs))
     decoder = EventDecoder(publication)
-    for number in (0, 0, 1):
+    decoder.process(history.logs, BatchId("logs", 0))
+    publication.calls.overwrite(calls_to_store(history.calls, publication.routes(FUNCTION)))
+    publication.stored_views().register(COIN)
+    for number in (0, 1):
         decoder.process(history.logs, BatchId("logs", number))
     assert publication.decoded(EVENT).count() == 2 * history.logs.count()
+    assert spark.table(f"ns_{COIN}_evt_Transfer").count() == 4
 
 
 def test_a_late_trace_turns_a_success_into_a_failure(spark, landing, history):
@@ -177,9 +194,9 @@ def test_an_older_message_that_arrives_later_does_not_win(spark, landing, histor
 
 
 @pytest.mark.parametrize("stop_at", ["calls", "manifest", "requested"])
-def test_a_delivery_is_acknowledged_only_once_its_contract_is_stored(spark, landing, history, stop_at):
+def test_a_delivery_is_acknowledged_only_once_its_contract_is_stored(spark, landing, history, by_contract, stop_at):
     def consumer():
-        publisher = ContractPublisher(spark, landing.job_folder, history.registry, history.chain)
+        publisher = ContractPublisher(spark, landing.job_folder, history.registry, by_contract)
         return Consumer(spark, landing.job_folder, publisher)
 
     landing.land(DELIVERIES, deliveries(message(COIN, "a"), message(COIN, "a"), message(ALICE, "a")))
@@ -204,7 +221,8 @@ def test_only_another_spelling_of_an_address_rewrites_published_rows(spark, tmp_
         tables.register(coin, losing)
         tables.log(coin, PAYMENT)
     data = DataFolder(spark, tables.write(tmp_path / "raw"))
-    publisher = ContractPublisher(spark, str(tmp_path / "job"), data.registry, data.chain)
+    copy = ContractHistory(spark, str(tmp_path / "copy"), data.chain)
+    publisher = ContractPublisher(spark, str(tmp_path / "job"), data.registry, copy)
 
     def request(contract, number):
         publisher.process(spark.createDataFrame([(contract,)], ["contract_address"]), BatchId("queue", number))
@@ -217,10 +235,49 @@ def test_only_another_spelling_of_an_address_rewrites_published_rows(spark, tmp_
     assert publisher.publication.events.read().count() == 1
 
 
+def test_a_message_counts_even_if_its_address_was_rejected_or_published_before(spark, landing, history, by_contract):
+    def request(number, *abis):
+        registry = spark.createDataFrame([(COIN, text, day(1)) for text in abis], REGISTRY.schema)
+        publisher = ContractPublisher(spark, landing.job_folder, registry, by_contract)
+        publisher.process(spark.createDataFrame([(COIN,)], ["contract_address"]), BatchId("queue", number))
+        return publisher.publication.report().select("kind", "row_count")
+
+    assert request(0).isEmpty()
+    assert_same_rows(request(1, abi_text(TRANSFER)), [(EVENT, 2)])
+    assert_same_rows(request(2, abi_text(TRANSFER), abi_text(TRANSFER_CALL)), [(EVENT, 2), (FUNCTION, 1)])
+
+
+def test_the_work_item_sent_last_wins_across_stops_and_late_arrivals(spark, landing, by_contract):
+    def send(on_day, amount_name):
+        entry = event("Transfer", "address indexed", "address indexed", f"uint256 {amount_name}")
+        pairs = registry_pairs(spark.createDataFrame([(COIN, abi_text(entry), day(on_day))], REGISTRY.schema))
+        produce(pairs, landing.job_folder, "dev", sent_at=F.col("first_loaded_at"))
+
+    def consume():
+        publisher = WorkItemPublisher(spark, landing.job_folder, by_contract)
+        WorkItemConsumer(spark, landing.job_folder, publisher).catch_up(queue.receive(spark, f"{landing.job_folder}/queue"))
+        return publisher.publication.decoded(EVENT).selectExpr("view_name", "json_object_keys(args_json)[2]")
+
+    send(2, "first")
+    consume()
+    send(9, "newest")
+    with stopping_before_commit("manifest"):
+        consume()
+    send(5, "overtaken")
+    assert_same_rows(consume(), [(f"dev_{COIN}_evt_Transfer", "newest")] * 2)
+
+
 def test_bad_work_items_do_not_block_their_batch(spark, landing, tmp_path):
-    item = '{"contract_address": "0x01", "number_of_statements": %s, "definitions": [{"name": "f"}]}'
-    bodies = {item % 1: "applied", item % 0: "empty", item % 2: "count_mismatch", item % "[]": "malformed"}
-    bodies |= {(item % 1)[:-1]: "malformed", "null": "malformed", "{}": "malformed"}
+    sound = {"kind": "fn", "view_name": "f", "sig_hash": "0x01020304"}
+
+    def item(**fields):
+        return json.dumps({"contract_address": "0x01", "number_of_statements": 1, "definitions": [sound]} | fields)
+
+    bodies = {item(): "applied", item(number_of_statements=0): "empty", item(number_of_statements=2): "count_mismatch"}
+    malformed = [item()[:-1], "null", "{}", item() + " x", item().replace('"', "'"), item(number_of_statements=[])]
+    malformed += [item(contract_address=17), item(contract_address={}), item(definitions=[{"name": "f"}])]
+    malformed += [item(definitions=[sound | {"inputs": [{"type": unknown}]}]) for unknown in ("uint", "bool[-1]")]
+    bodies |= dict.fromkeys(malformed, "malformed")
     (tmp_path / "queue").mkdir()
     (tmp_path / "queue" / "items.json").write_text("\n".join(bodies))
     consumer = WorkItemConsumer(spark, landing.job_folder)
