@@ -204,7 +204,8 @@ def chat_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("the history must be smaller than the budget")
-    turns = _rendered(conversations, template, F.regexp_count(whole_text(), F.lit(_TOKEN)) if tokens is None else tokens)
+    estimate = F.regexp_count(whole_text(), F.lit(_TOKEN))
+    turns = _rendered(conversations, template, estimate if tokens is None else tokens)
 
     def summed_in_place(rows: DataFrame) -> DataFrame:
         window = f"PARTITION BY conversation ORDER BY {', '.join(_ORDER)}"

@@ -75,7 +75,9 @@ def _search(train: Shard, words: np.ndarray, starts: np.ndarray, sizes: np.ndarr
         alive = np.flatnonzero((sizes > depth) & (low < high))
 
         def first_from(word: np.ndarray) -> np.ndarray:
-            return bisect(low[alive], high[alive], lambda each, at: train.symbols[train.suffixes[at] + depth] < word[each])
+            return bisect(
+                low[alive], high[alive], lambda each, at: train.symbols[train.suffixes[at] + depth] < word[each]
+            )
 
         wanted = words[starts[alive] + depth]
         low[alive], high[alive] = first_from(wanted), first_from(wanted + 1)
@@ -83,7 +85,7 @@ def _search(train: Shard, words: np.ndarray, starts: np.ndarray, sizes: np.ndarr
 
 
 def _longest_matches(train: Shard, test: Shard, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each item and each place where one of its windows occurs: the place, the best test suffix and their overlap."""
+    """For each item and occurrence of one of its windows: the place, the best test suffix and their overlap."""
     probes = test.suffixes[np.argsort(test.text_at(test.suffixes), kind="stable")]
     items = test.text_at(probes)
     remaining = test.bounds[items + 1] - probes - 1
@@ -130,11 +132,13 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
     """The indexed items, in at least one block. No block has more than ``block_bytes`` and one item."""
 
     def broadcast(items: list) -> Broadcast:
-        ids, texts = pa.array([item[0] for item in items], pa.string()), pa.array([item[1] for item in items], pa.binary())
+        ids = pa.array([item_id for item_id, _ in items], pa.string())
+        texts = pa.array([text for _, text in items], pa.binary())
         return benchmark.sparkSession.sparkContext.broadcast((ids, *Shard.of(texts)))
 
     block, size = [], 0
-    for item in benchmark.select(F.expr("coalesce(string(item_id), '')"), whole_text().cast("binary")).toLocalIterator():
+    items = benchmark.select(F.expr("coalesce(string(item_id), '')"), whole_text().cast("binary"))
+    for item in items.toLocalIterator():
         if size >= block_bytes:
             yield broadcast(block)
             block, size = [], 0
@@ -185,7 +189,9 @@ def find_contamination(
     return with_fields(_searched(documents, benchmark, name, window, block_bytes), results).drop(name)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 2**23) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 2**23
+) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds no match."""
     name = unused_name()
     return _searched(documents, benchmark, name, window, block_bytes).where(f"size({name}.matches) = 0").drop(name)

@@ -133,7 +133,9 @@ def _token_counts(block: pa.Table, replies: pa.Table, column: str, order: int) -
     ]
 
 
-def _estimates(counts: Sequence[np.ndarray], starts: np.ndarray, totals: _Totals) -> list[tuple[np.ndarray, np.ndarray]]:
+def _estimates(
+    counts: Sequence[np.ndarray], starts: np.ndarray, totals: _Totals
+) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each n, the tokens' maximum-likelihood estimates, and the buckets of their contexts."""
     estimates, contexts = [], np.full(len(counts[0]), totals.tokens)
     for seen in counts:
@@ -160,7 +162,8 @@ def _deleted_counts(weights: Sequence[np.ndarray], totals: _Totals, block: pa.Ta
     *lower, (estimate, bucket) = _estimates(counts, offsets_of(flat(block["n_tokens"]))[:-1], totals)
     with np.errstate(divide="ignore"):
         doublings = np.log2(estimate / _interpolate(lower, weights, totals))
-    tokens = pa.table({"bucket": bucket, "ratio": np.exp2(np.round(doublings * _BINS_PER_DOUBLING) / _BINS_PER_DOUBLING)})
+    ratio = np.exp2(np.round(doublings * _BINS_PER_DOUBLING) / _BINS_PER_DOUBLING)
+    tokens = pa.table({"bucket": bucket, "ratio": ratio})
     return tokens.group_by(["bucket", "ratio"], use_threads=False).aggregate([([], "count_all")])
 
 

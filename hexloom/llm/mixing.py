@@ -127,7 +127,7 @@ def _solve_dual(histogram: DataFrame, start: DataFrame, max_copies: int) -> Look
                 }
             )
         )
-        tilt = "CASE WHEN solved THEN tilt WHEN low < step AND step < high THEN step ELSE sign(low) * sqrt(low * high) END"
+        tilt = "IF(solved, tilt, IF(low < step AND step < high, step, sign(low) * sqrt(low * high)))"
         stepped, progress = observe(derivatives.withColumn("tilt", F.expr(tilt)), unsolved="count_if(NOT solved)")
         state = Lookup.of(stepped.select(*start.columns, "missing"))
         if not progress.get["unsolved"]:
@@ -170,7 +170,8 @@ class Mixture:
         """The mixed corpus: each row once per copy, numbered from 0 in ``copy``, which replaces any such column."""
         planned = self._with_copies(documents.select(F.struct("*").alias("row"), "source", *_size_and_draw()))
         number = unused_name()
-        repeated = planned.selectExpr("row.*", f"explode(slice(sequence(0, {self.max_copies}), 1, int(copies))) {number}")
+        numbers = f"slice(sequence(0, {self.max_copies}), 1, int(copies))"
+        repeated = planned.selectExpr("row.*", f"explode({numbers}) AS {number}")
         return repeated.withColumn("copy", F.col(number)).drop(number)
 
 

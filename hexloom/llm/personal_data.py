@@ -117,4 +117,5 @@ def find_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
 def redact_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
     """The same rows and columns, with every span of ``find_personal_data`` cut out of ``text``."""
     found = unused_name()
-    return documents.withColumn(found, _spans(tagger)).withColumn("text", redacted(F.col("text"), F.col(found))).drop(found)
+    marked = documents.withColumn(found, _spans(tagger))
+    return marked.withColumn("text", redacted(F.col("text"), F.col(found))).drop(found)

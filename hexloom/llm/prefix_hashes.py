@@ -36,7 +36,9 @@ class PrefixHashes:
             length = np.where(left_hash == (self._sums[right + tried] - right_start) * right_scale, tried, length)
         return length
 
-    def in_order(self, left: np.ndarray, left_size: np.ndarray, right: np.ndarray, right_size: np.ndarray) -> np.ndarray:
+    def in_order(
+        self, left: np.ndarray, left_size: np.ndarray, right: np.ndarray, right_size: np.ndarray
+    ) -> np.ndarray:
         """Whether each left string sorts before its right one or equals it."""
         shared = self.common_extension(left, right, np.minimum(left_size, right_size))
         is_less = self.symbols.take(left + shared, mode="clip") < self.symbols.take(right + shared, mode="clip")

@@ -103,8 +103,9 @@ def _ledger_entry() -> Column:
     for name in _MEASUREMENTS:
         bits = let(name, f"measured.{name}", bits)
     kept_fields = ", ".join(f"'{name}', measured.{name}" for name in _MEASUREMENTS)
+    entry = let("measured", measured, f"named_struct({kept_fields}, 'failure_bits', {bits})")
     # A generator is evaluated once. A projection would be copied into every filter on its result.
-    return F.expr(f"explode(transform(array({measured}), measured -> named_struct({kept_fields}, 'failure_bits', {bits})))")
+    return F.explode(F.array(F.expr(entry)))
 
 
 def evaluate_rules(documents: DataFrame) -> DataFrame:

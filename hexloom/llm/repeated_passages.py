@@ -148,7 +148,7 @@ def _sort_segments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, group_size: int) -> DataFrame:
-    """For rows of ``id``, ``content`` and ``copies``: runs of repeated windows, by their ``first`` and ``last`` start."""
+    """For rows of ``id``, ``content`` and ``copies``: the runs of repeated windows, from ``first`` to ``last``."""
     sites = staged(texts.mapInArrow(partial(_find_sites, window, anchor_bytes), _SITE))
     shared = staged(sites.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").drop("total"))
     site = F.struct("anchor", "first", "windows", "lead", "repeats")
@@ -201,7 +201,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 400, group_size
     texts = documents.select(content_id(content).alias("id"), content.alias("content"), F.expr("1L AS copies"))
     runs = _repeated_windows(texts, window, max(window // 3, 1), group_size)
     by_text = runs.groupBy(F.col("id").alias("key")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    spans = by_text.selectExpr("key", f"{merged('runs.first', f'transform(runs, run -> run.last + {window})')} AS value")
+    covered = merged("runs.first", f"transform(runs, run -> run.last + {window})")
+    spans = by_text.selectExpr("key", f"{covered} AS value")
 
     name = unused_name()
     is_affected, removed = F.col(name).isNotNull(), F.coalesce(name, F.array())

@@ -102,9 +102,8 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """One row per blob and run: ``blob``, the ``rule_versions`` that scanned it, and their ``findings``."""
-        if not self._folder.has("scans"):
-            return self._spark.range(0).selectExpr(f"inline(from_json('[]', 'array<struct<{_ENTRY}>>'))")
-        return self._spark.read.schema(_ENTRY).parquet(f"{self._folder.path}/scans")
+        folders = [f"{self._folder.path}/scans"] if self._folder.has("scans") else []
+        return self._spark.read.schema(_ENTRY).parquet(*folders)
 
     def update(self, history: DataFrame, place: Sequence[str] = ("path", "version")) -> int:
         """Scan what the ledger has not seen, and return the number of such pairs of blob and rule version.

@@ -94,7 +94,8 @@ class SpanTagger:
         """
         advantage = self.transitions - self.transitions[0, 0]
         best_entry, best_exit = advantage[:, 1:].max(axis=0)[:, None], advantage[1:, 0].max()
-        gains = [((some[:, 1:] + best_entry).max(axis=1) - some[:, 0]).T.ravel() for some in self._window_scores(windows)]
+        batches = self._window_scores(windows)
+        gains = [((scores[:, 1:] + best_entry).max(axis=1) - scores[:, 0]).T.ravel() for scores in batches]
         sums = np.concatenate([[0], np.cumsum(np.concatenate(gains), dtype=np.float64)])
         best = np.maximum.accumulate(sums[::-1])[-2::-1] - np.minimum.accumulate(sums[:-1])
         return np.flatnonzero((best + best_exit >= 0) & in_text)

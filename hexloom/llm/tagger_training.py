@@ -14,7 +14,9 @@ _CROP, _CROPS_PER_STEP = 80, 48
 _LEARNING_RATE = 0.03
 
 
-def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss of the tags, and its gradients for the scores and the transitions.
 
     The loss is the CRF's negative log-likelihood plus that of each character's scores alone. The
@@ -40,7 +42,9 @@ def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
     return loss, (forward * backward + alone - 2 * labelled).astype(scores.dtype), expected_moves - labelled_moves
 
 
-def loss_and_gradients(tagger: SpanTagger, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+def loss_and_gradients(
+    tagger: SpanTagger, symbols: np.ndarray, tags: np.ndarray
+) -> tuple[float, dict[str, np.ndarray]]:
     """For symbols and tags indexed by character and crop: the loss, and its gradient for each weight by name."""
     inputs, gates, previous_cell, squashed_cell, hidden = map(np.stack, zip(*tagger.run(symbols, symbols[::-1])))
     directed = tagger.output @ hidden
@@ -86,7 +90,9 @@ def _tagged_stream(examples: Sequence[tuple[str, list[Span]]], kinds: Sequence[s
     return np.concatenate(symbols), np.concatenate(tags)
 
 
-def fit_tagger(examples: Sequence[tuple[str, list[Span]]], units: int = 12, steps: int = 400, seed: int = 0) -> SpanTagger:
+def fit_tagger(
+    examples: Sequence[tuple[str, list[Span]]], units: int = 12, steps: int = 400, seed: int = 0
+) -> SpanTagger:
     """Fit a tagger to texts and their spans. Half of the crops of each step are taken around a span."""
     random = np.random.default_rng(seed)
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
@@ -129,7 +135,8 @@ def train_tagger(labelled: DataFrame, max_examples: int = 10_000, units: int = 1
     the same model. Spans that are null, empty or outside their text are ignored, and of overlapping
     ones the later wins. A table without any span gives a tagger that finds nothing.
     """
-    usable = "filter(spans, span -> span.kind IS NOT NULL AND 0 <= span.start AND span.start < span.end AND span.start < length(text))"
+    usable = """filter(spans, span ->
+        span.kind IS NOT NULL AND 0 <= span.start AND span.start < span.end AND span.start < length(text))"""
     rows = labelled.select(whole_text().alias("text"), "spans").selectExpr("text", f"{usable} AS spans").distinct()
     sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     examples = [(text, [Span(span.start, span.end, span.kind) for span in spans or []]) for text, spans in sample]

@@ -5,6 +5,7 @@ import re
 import string
 from collections import Counter
 from itertools import combinations
+from os.path import commonprefix
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -17,6 +18,10 @@ def lower(text: str | None) -> str:
     return (text or "").translate(_LOWER)
 
 
+def plain_words(text: str | None) -> list[str]:
+    return words(lower(text), r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
 def windows(items, size: int) -> list[tuple]:
     return [tuple(items[start : start + size]) for start in range(len(items) - size + 1)]
 
@@ -54,18 +59,13 @@ def personal_data(text: str | None) -> list[tuple]:
 
 def maximal_matches(text: str | None, items: list[tuple], window: int) -> list[tuple]:
     """The start, length and item id of each match that no other match of the same item contains."""
-
-    def split(some: str | None) -> list[str]:
-        return words(lower(some), r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-
-    found, own = [], split(text)
+    found, own = [], plain_words(text)
     for item_id, item in set(items):
-        theirs, reach = split(item), 0
+        theirs, reach = plain_words(item), 0
         places = {word: [place for place, other in enumerate(theirs) if other == word] for word in set(theirs)}
         for start, word in enumerate(own):
-            length, alive = 0, places.get(word, [])
-            while alive := [at for at in alive if theirs[at + length : at + length + 1] == own[start + length :][:1] != []]:
-                length += 1
+            rivals = (theirs[place:] for place in places.get(word, []))
+            length = max((len(commonprefix([own[start : start + len(rival)], rival])) for rival in rivals), default=0)
             if length >= max(min(window, len(theirs)), 1) and start + length > reach:
                 found.append((start, length, "" if item_id is None else str(item_id)))
                 reach = start + length
@@ -81,14 +81,14 @@ def near_duplicate_groups(documents: list[tuple]) -> list[tuple]:
         if common and 100 * common >= 75 * (len(sets[one]) + len(sets[other]) - common):
             for row in (joined := groups[one] | groups[other]):
                 groups[row] = joined
-    lowest = [min((documents[row][0] for row in group if documents[row][0] is not None), default=None) for group in groups]
+    lowest = [min({documents[row][0] for row in group} - {None}, default=None) for group in groups]
     return [(doc_id, len(own), first, doc_id == first) for (doc_id, _), own, first in zip(documents, sets, lowest)]
 
 
 def without_repeats(texts: list[str | None], window: int) -> list[tuple]:
     """The removed spans and the kept bytes of each text."""
     contents = [(text or "").encode() for text in texts]
-    counts = Counter(content[start : start + window] for content in contents for start in range(len(content) - window + 1))
+    counts = Counter(content[at : at + window] for content in contents for at in range(len(content) - window + 1))
     results = []
     for content in contents:
         removed = bytearray(len(content))

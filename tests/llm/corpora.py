@@ -21,7 +21,8 @@ CLASHING_NAMES = (
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENT) -> DataFrame:
     """The rows in three partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).repartition(3)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).repartition(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ def turns() -> list[tuple]:
     draw, rows = random.Random(0), []
     pieces = ["<|im_end|>", "<\\|im_start|>", "</s>", "[INST]", "[\\\\INST]", "<", "\\", "\n", "😀", "word ", "word "]
     for conv_id in [*range(40), None]:
-        roles = ["system"] * draw.randrange(2) + draw.choices(["user", "assistant", "system", None], [5, 5, 1, 1], k=draw.randrange(30))
-        rows += [(conv_id, 2 * n, role, "".join(draw.choices(pieces, k=draw.choice([0, 2, 5, 20])))) for n, role in enumerate(roles)]
+        roles = draw.choices(["user", "assistant", "system", None], [5, 5, 1, 1], k=draw.randrange(30))
+        for number, role in enumerate(["system"] * draw.randrange(2) + roles):
+            rows.append((conv_id, 2 * number, role, "".join(draw.choices(pieces, k=draw.choice([0, 2, 5, 20])))))
     return rows + [
         (50, 0, "system", "alone"),
         (51, 0, "system", prose(draw, 100)),

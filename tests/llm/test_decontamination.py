@@ -13,10 +13,6 @@ from tests.llm.corpora import odd_documents, prose, table, with_clashing_columns
 BENCHMARK = "item_id bigint, text string"
 
 
-def split(text: str | None) -> list[str]:
-    return brute_force.words(brute_force.lower(text), r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-
-
 @given(st.lists(st.integers(0, 2), max_size=60))
 def test_the_suffix_array_is_sorted(symbols):
     symbols = [*symbols, 3]
@@ -39,9 +35,9 @@ def test_matches_equal_brute_force(spark, block_bytes):
     rows = with_clashing_columns(table(spark, documents))
     found = find_contamination(rows, with_clashing_columns(table(spark, items, BENCHMARK)), 10, block_bytes).collect()
     assert_same_rows([row[:2] for row in found], documents)
-    item_words = {"" if item_id is None else str(item_id): split(text) for item_id, text in items}
+    item_words = {"" if item_id is None else str(item_id): brute_force.plain_words(text) for item_id, text in items}
     for row in found:
-        expected, own = brute_force.maximal_matches(row.text, items, 10), split(row.text)
+        expected, own = brute_force.maximal_matches(row.text, items, 10), brute_force.plain_words(row.text)
         assert [match[:3] for match in row.matches] == expected
         assert row.n_hit == len({start + i for start, length, _ in expected for i in range(length)})
         assert (row.n_words, row.contaminated) == (len(own), bool(expected))

@@ -33,7 +33,9 @@ def test_scores_equal_brute_force_and_beat_unigrams_on_held_out_text(spark, orde
         scores = score_texts(rows, F.col("doc_id") % 3 != 0, order, block_bytes=5000).collect()
 
     counts = NgramCounts([text for doc_id, text in documents if (doc_id or 0) % 3], order)
-    expected = [(doc_id, not (doc_id or 0) % 3, *counts.base(text), counts.score(text, weights)) for doc_id, text in documents]
+    expected = [
+        (doc_id, not (doc_id or 0) % 3, *counts.base(text), counts.score(text, weights)) for doc_id, text in documents
+    ]
     for row, wanted in zip(*(sorted(some, key=lambda row: str(row[:4])) for some in (scores, expected)), strict=True):
         assert row[:5] == wanted[:5] and row[5:7] == pytest.approx(wanted[5:], rel=1e-9)
     held_out = [row for row in scores if row.held_out and (row.doc_id or 0) > 0]

@@ -47,7 +47,8 @@ def test_sources_reach_their_targets_with_exponentially_tilted_rates(rows, fitte
     by_source = defaultdict(list)
     for row in fitted[1]:
         by_source[row.source].append(row)
-    assert_same_rows([row[:2] for row in fitted[1]], [(doc_id, len(brute_force.words(text))) for doc_id, text, _ in rows])
+    sizes = [(doc_id, len(brute_force.words(text))) for doc_id, text, _ in rows]
+    assert_same_rows([row[:2] for row in fitted[1]], sizes)
     for source, target in expected_targets(rows).items():
         own = by_source[source]
         assert own[0].target == pytest.approx(target) and own[0].source_size == sum(row.size for row in own)
@@ -68,11 +69,13 @@ def test_applying_the_mixture_repeats_rows_as_planned(spark, rows, fitted):
 def test_a_rerun_agrees_whatever_the_order_and_the_join_strategy(spark, rows, fitted, configure):
     configure({"spark.hexloom.broadcastBytes": "0", "spark.hexloom.hotKeyRows": "50"})
     sizes = mixing.document_sizes(table(spark, rows[::-1], SCHEMA))
-    assert_same_rows(standard_mixture(sizes).plan(sizes).select("doc_id", "taken"), [(r.doc_id, r.taken) for r in fitted[1]])
+    rerun = standard_mixture(sizes).plan(sizes)
+    assert_same_rows(rerun.select("doc_id", "taken"), [(row.doc_id, row.taken) for row in fitted[1]])
 
 
 def test_missing_and_unreachable_targets(spark):
-    sizes = mixing.document_sizes(table(spark, [(1, "a b", "unlisted"), (2, "a", "dear"), (3, "a b c", "dear")], SCHEMA))
+    documents = table(spark, [(1, "a b", "unlisted"), (2, "a", "dear"), (3, "a b c", "dear")], SCHEMA)
+    sizes = mixing.document_sizes(documents)
     mixture = mixing.balance(sizes, table(spark, [("dear", 99.0)], "source string, target double"), max_copies=3)
     assert_same_rows(mixture.plan(sizes).select("doc_id", "taken"), [(1, 0), (2, 3), (3, 9)])
 

@@ -41,7 +41,8 @@ def test_pairs_at_the_threshold_are_linked_and_pairs_just_below_are_not(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     draw = random.Random(2)
     text = prose(draw, 200)
-    rows = odd_documents() + [(5, text), (5, text), (5, text.replace(" ", "\n")), (None, text), (9, edited(draw, text, 1))]
+    copies = [(5, text), (5, text), (5, text.replace(" ", "\n")), (None, text), (9, edited(draw, text, 1))]
+    rows = odd_documents() + copies
     documents = with_clashing_columns(table(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes

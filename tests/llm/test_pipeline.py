@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -44,8 +45,9 @@ def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], "an item")).isEmpty()
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.decontaminate])
-def test_the_filters_read_each_text_once_and_shuffle_nothing(spark, sample_dir, stage):
-    result = stage(spark, queries.read_table(spark, sample_dir, "documents"), sample_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and plan.count("regexp_extract_all(lambda body") + plan.count("ArrowEvalPython") <= 3
+@pytest.mark.parametrize(
+    ("stage", "costly_step"), [(corpus_pipeline.filter_quality, "Generate"), (corpus_pipeline.decontaminate, "Python")]
+)
+def test_the_filters_read_each_text_once_and_shuffle_nothing(spark, sample_dir, capsys, stage, costly_step):
+    stage(spark, queries.read_table(spark, sample_dir, "documents"), sample_dir).explain()
+    assert re.findall("Exchange|Generate|Python|FileScan", capsys.readouterr().out) == [costly_step, "FileScan"]

@@ -46,7 +46,7 @@ def test_each_rule_has_its_own_bit_and_policies_need_only_the_ledger(spark, tmp_
     bits = [row.failure_bits for row in ledger.orderBy("doc_id").collect()]
     assert bits[:-1] == [1 << list(RULES).index(rule) for rule in junk()] + [0]
 
-    report = {(row.policy_version, row.rule): row for row in quality_rules.ablations(ledger, [MINIMAL, PROSE]).collect()}
+    report = {row[:2]: row for row in quality_rules.ablations(ledger, [MINIMAL, PROSE]).collect()}
     for policy in MINIMAL, PROSE:
         n_kept = quality_rules.apply_policy(ledger, policy).where("kept").count()
         for rule in policy.rules:
@@ -74,6 +74,7 @@ def test_an_unknown_rule_is_refused():
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
-    judged = quality_report(spark, sample_dir).where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, sample_dir, "labels")
+    judged = quality_report(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
     kept_share = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.1

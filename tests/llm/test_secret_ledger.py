@@ -38,9 +38,10 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert ledger.update(history) == len(RULES)
     assert ledger.update(history) == 0
 
-    edited = BlobLedger(spark, str(tmp_path), [RULES[0], SecretRule("hex", "[0-9a-f]{40,}"), SecretRule("pin", r"pin-\d+")])
+    rules = [RULES[0], SecretRule("hex", "[0-9a-f]{40,}"), SecretRule("pin", r"pin-\d+")]
+    edited = BlobLedger(spark, str(tmp_path), rules)
     assert edited.update(history) == 3 * 2
-    assert [(row.path, row.version) for row in edited.find_secrets(history).collect() if row.findings] == [("app.ini", 2)]
+    assert [row[:2] for row in edited.find_secrets(history).collect() if row.findings] == [("app.ini", 2)]
     leaks = ledger.find_secrets(history).where("size(findings) > 0").select("path", "version")
     assert_same_rows(leaks, [("app.ini", 1), ("copy.ini", 1), ("moved.ini", 3)])
     assert ledger.entries().count() == 6
@@ -50,7 +51,8 @@ def test_redaction_changes_nothing_else(spark, tmp_path):
     documents = with_clashing_columns(table(spark, [*odd_documents(), (1, f"é token = {HEX} and {HEX}.")]))
     redacted = BlobLedger(spark, str(tmp_path)).redact_secrets(documents, place=["doc_id"])
     assert redacted.dtypes == documents.dtypes
-    assert_same_rows(redacted.select("doc_id", "text"), [*odd_documents(), (1, "é [REDACTED ASSIGN] and [REDACTED HEX].")])
+    expected = [*odd_documents(), (1, "é [REDACTED ASSIGN] and [REDACTED HEX].")]
+    assert_same_rows(redacted.select("doc_id", "text"), expected)
 
 
 def test_an_empty_history_stays_empty(spark, tmp_path):
