@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.llm.decontamination import drop_contaminated
-from hexloom.llm.frames import staged
+from hexloom.llm.frames import staged, unused_name
 from hexloom.llm.mixing import document_sizes
 from hexloom.llm.near_duplicates import drop_near_duplicates
 from hexloom.llm.quality_rules import drop_low_quality
@@ -32,9 +32,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every secret out of the texts. All rows stay, and ``n_chars`` is the length of what is left."""
-    redacted = BlobLedger(spark, new_folder(spark, "secret-ledger")).redact_secrets(docs, place=["doc_id"])
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    """Cut every secret out of the texts. All rows stay, and one that changes gets its new length in ``n_chars``."""
+    ledger, old_length = BlobLedger(spark, new_folder(spark, "secret-ledger")), unused_name()
+    redacted = ledger.redact_secrets(docs.withColumn(old_length, F.length("text")), place=["doc_id"])
+    if "n_chars" in docs.columns:
+        redacted = redacted.withColumn("n_chars", F.coalesce(F.nullif(F.length("text"), old_length), "n_chars"))
+    return redacted.drop(old_length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
