@@ -106,7 +106,7 @@ class Publication:
 
     def partitions_in_ranges(self, kind: str, ranges: Sequence[int]) -> list[int]:
         """The stored partitions of the block ranges with these first blocks."""
-        return [partition for partition in self.table(kind).partitions if partition - partition % BLOCKS_PER_RANGE in ranges]
+        return [number for number in self.table(kind).partitions if number - number % BLOCKS_PER_RANGE in ranges]
 
     def replace_rows(self, kind: str, views: Lookup, rows: DataFrame, **notes) -> None:
         """Put ``rows`` in place of the events or calls of some views. Other buckets are neither read nor written."""

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.analytics import signatures
-from hexloom.operators.catalog import DEFINITION_KEY, explode_inputs, plan_contracts, planned_definitions, unnamed_inputs
+from hexloom.operators.catalog import (
+    DEFINITION_KEY,
+    explode_inputs,
+    plan_contracts,
+    planned_definitions,
+    unnamed_inputs,
+)
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.manifest import MANIFEST_COLUMNS, lost_views, settle_views
 from hexloom.operators.registry import PAIR_KEY, explode_entries

@@ -175,9 +175,10 @@ def extend_publication(
     publish_contracts(publication, data.registry.where(F.col("loaded_at") < CUTOFF), data.chain)
     before = publication.manifest.read().selectExpr("table_name", "sent_at AS first_sent_at")
 
-    publish_contracts(publication, data.registry, data.chain, selection or Selection(addresses=data.requested), namespace)
+    selection = selection or Selection(addresses=data.requested)
+    publish_contracts(publication, data.registry, data.chain, selection, namespace)
     definition = ["view_name", "contract_address", "abi_id", "sig_hash", "inputs_json"]
-    action = "CASE WHEN first_sent_at IS NULL THEN 'created' WHEN first_sent_at = sent_at THEN 'kept' ELSE 'replaced' END"
+    action = "IF(first_sent_at IS NULL, 'created', IF(first_sent_at = sent_at, 'kept', 'replaced'))"
     views = publication.report([*definition, "table_name", "sent_at"]).join(before, "table_name", "left")
     return views.selectExpr(*definition, f"{action} AS action", "row_count", "decode_errors")
 

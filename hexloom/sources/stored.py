@@ -161,7 +161,7 @@ class StoredTable:
     def _swap(self, groups: list[list[str]], rows: DataFrame, notes: dict) -> list[str]:
         """Commit a version that has ``rows`` in place of the given pieces, and return their partitions."""
         dropped, added = {piece for pieces in groups for piece in pieces}, self._write_pieces(rows)
-        kept = {key: [piece for piece in pieces if piece not in dropped] for key, pieces in self._version.pieces.items()}
+        kept = {key: [piece for piece in held if piece not in dropped] for key, held in self._version.pieces.items()}
         for key, piece in added.items():
             kept.setdefault(key, []).append(piece)
         self._commit(schema=rows.schema.jsonValue(), pieces={key: kept[key] for key in kept if kept[key]}, notes=notes)

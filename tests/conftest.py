@@ -2,7 +2,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hexloom.queries.common import DataFolder
 from hexloom.session import build_session
@@ -46,6 +46,28 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def losses(spark, monkeypatch) -> list[str]:
+    """Discard all shuffle output and cached blocks after every checkpoint and write, and list those steps."""
+    context, steps = spark.sparkContext._jsc, []
+    environment = context.sc().env()
+
+    def then_lose(step: Callable) -> Callable:
+        def run(*arguments):
+            result = step(*arguments)
+            steps.append(step.__name__)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in context.getPersistentRDDs().keySet():
+                environment.blockManager().master().removeRdd(cached, True)
+            return result
+
+        return run
+
+    for owner, name in (type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet"):
+        monkeypatch.setattr(owner, name, then_lose(getattr(owner, name)))
+    return steps
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

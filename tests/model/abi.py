@@ -78,14 +78,14 @@ def inline_bytes(canonical):
 
 def encode(types, values):
     """The bytes of a tuple. Integers are ints, and addresses and byte values are 0x text."""
-    head, tail = b"", b""
+    head, tail, head_size = bytearray(), bytearray(), sum(map(inline_bytes, types))
     for canonical, value in zip(types, values, strict=True):
         if is_dynamic(canonical):
-            head += (sum(map(inline_bytes, types)) + len(tail)).to_bytes(32)
+            head += (head_size + len(tail)).to_bytes(32)
             tail += _encode_one(canonical, value)
         else:
             head += _encode_one(canonical, value)
-    return head + tail
+    return bytes(head + tail)
 
 
 def _encode_one(canonical, value):

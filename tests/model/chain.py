@@ -352,7 +352,7 @@ class Chain(Registry):
 
     def stream_replace_views(self):
         clashes = grouped(candidates(self._active(), "dev"), lambda view: upper(view.view_name))
-        winners = [min(rivals, key=lambda view: (CUTOFF - view.pair.loaded_at, view.rank)) for rivals in clashes.values()]
+        winners = [min(views, key=lambda view: (CUTOFF - view.pair.loaded_at, view.rank)) for views in clashes.values()]
         return self._with_totals(winners, lambda view: view.pair.loaded_at)
 
     def run_view_life_cycle(self):
@@ -379,7 +379,8 @@ class Chain(Registry):
         for view in views:
             plain, changes = re.subn("[^A-Za-z0-9_]", "_", view.view_name)
             sql_name = f"{SCHEMA}.{plain}{f'_{sha(view.view_name)[:8]}' if changes else ''}".lower()
-            counts = len(view.inputs) + (4 if view.kind == "evt" else 5), before[view.view_name], len(after[view.view_name])
+            width = len(view.inputs) + (4 if view.kind == "evt" else 5)
+            counts = width, before[view.view_name], len(after[view.view_name])
             yield view.view_name, view.address, view.kind, sql_name, *counts
 
     def retract_forked_calls(self):

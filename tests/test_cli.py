@@ -37,7 +37,8 @@ def test_a_drop_removes_and_counts_what_was_published(spark, hexloom, awkward_di
     hexloom("publish", *common, "--namespace", "direct", "--contract-list", POOL)
     hexloom("produce", *common, "--namespace", "queued", "--contract-list", POOL)
     hexloom("consume", *common)
-    counts = [json.loads(hexloom("produce", *common, "--drop", *more))["view_count"] for more in (["--dry-run"], [], [])]
+    reports = [hexloom("produce", *common, "--drop", *more) for more in (["--dry-run"], [], [])]
+    counts = [json.loads(report)["view_count"] for report in reports]
     assert counts == [len(awkward_model.drop_dry_run()) + 4] * 2 + [0]
     publication = Publication(spark, str(tmp_path))
     assert all(table.read().isEmpty() for table in (publication.manifest, publication.columns, publication.events))

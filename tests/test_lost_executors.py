@@ -6,23 +6,6 @@ from hexloom.queries import all_queries
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Discard all shuffle output and cached blocks after every checkpoint, and list those checkpoints."""
-    frame_type, context, made = type(spark.range(0)), spark.sparkContext._jsc, []
-    checkpoint, environment = frame_type.checkpoint, context.sc().env()
-
-    def checkpoint_and_lose(rows):
-        made.append(checkpoint(rows))
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in context.getPersistentRDDs().keySet():
-            environment.blockManager().master().removeRdd(cached, True)
-        return made[-1]
-
-    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_and_lose)
-    return made
-
-
 @pytest.mark.parametrize("name", ["function_view", "token_balance_history", "decoded_calls", "transfer_graph_rank"])
 def test_results_stay_exact(spark, awkward_dir, awkward_model, losses, name):
     assert_same_rows(all_queries()[name](spark, awkward_dir), getattr(awkward_model, name)())

@@ -82,7 +82,8 @@ def test_a_block_range_reaches_the_scans_of_bulk_decoding(spark, sample_dir, pla
     data = DataFolder(spark, sample_dir)
     events = decode_events(data.logs, routes_of(data.manifest, EVENT), blocks=range(5, 9))
     calls = decode_calls(data.calls, routes_of(data.manifest, FUNCTION), blocks=range(5, 9))
-    assert sum("LessThanOrEqual(block_number,8)" in each for each in pushed_filters(plan_of(events) + plan_of(calls))) == 3
+    pushed = pushed_filters(plan_of(events) + plan_of(calls))
+    assert sum("LessThanOrEqual(block_number,8)" in each for each in pushed) == 3
 
 
 def test_views_without_arrays_and_tuples_decode_without_python(spark, sample_dir, plan_of):

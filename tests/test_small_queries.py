@@ -39,6 +39,6 @@ def test_an_input_that_is_declared_like_a_default_name_is_not_listed(spark, tmp_
 
 
 def test_logs_transactions_and_traces_are_all_routed(spark, tmp_path):
-    routed = route_by_signature(spark, chain().write(tmp_path)).select("signature", "block_number", "tx_hash", "item_index")
+    routed = route_by_signature(spark, chain().write(tmp_path)).drop("view_name", "kind", "contract_address")
     calls = [("poke(bool,bool)", 7, txn_hash("direct"), 1), ("poke(bool,bool)", 8, txn_hash("inner"), 2)]
     assert_same_rows(routed, [("Ping(bool,bool)", 7, txn_hash("direct"), 0)] * 5 + calls)

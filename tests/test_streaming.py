@@ -255,7 +255,8 @@ def test_the_work_item_sent_last_wins_across_stops_and_late_arrivals(spark, land
 
     def consume():
         publisher = WorkItemPublisher(spark, landing.job_folder, by_contract)
-        WorkItemConsumer(spark, landing.job_folder, publisher).catch_up(queue.receive(spark, f"{landing.job_folder}/queue"))
+        items = queue.receive(spark, f"{landing.job_folder}/queue")
+        WorkItemConsumer(spark, landing.job_folder, publisher).catch_up(items)
         return publisher.publication.decoded(EVENT).selectExpr("view_name", "json_object_keys(args_json)[2]")
 
     send(2, "first")
