@@ -22,12 +22,16 @@ def folder(sample_dir) -> str:
     return str(Path(sample_dir).with_name("sf0.001"))
 
 
+def documents_in(folder: str) -> list[tuple]:
+    return tuples(pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]))
+
+
 @pytest.fixture(scope="module")
 def documents(folder) -> list[tuple]:
-    return tuples(pq.read_table(f"{folder}/documents.parquet", columns=["doc_id", "text"]))
+    return documents_in(folder)
 
 
-def test_secret_report(spark, folder, documents):
+def test_secret_report(spark, sample_dir):
     rules = {
         "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
         "access": ("(AKIA[A-Z0-9]+)", 16),
@@ -44,9 +48,9 @@ def test_secret_report(spark, folder, documents):
         listed = ",".join(span for _, _, span in spans)
         return doc_id, *map(listed.count, rules), sha256(listed), listed
 
-    wanted = [expected(*document) for document in documents]
+    wanted = [expected(*document) for document in documents_in(sample_dir)]
     assert any(row[-1] for row in wanted)
-    assert_same_rows(queries.secret_report(spark, folder), wanted)
+    assert_same_rows(queries.secret_report(spark, sample_dir), wanted)
 
 
 def test_quality_report(spark, folder, documents):
