@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hexloom.sources.folders import Folder
-from hexloom.sources.workspace import PARQUET_OPTIONS
+from hexloom.sources.workspace import PARQUET_OPTIONS, UNMARKED
 
 _PARTITION = "part"
 _SALTS = 16
@@ -172,7 +172,7 @@ class StoredTable:
         path = f"{self._folder.path}/{subfolder}"
         if self._version.partition_by is None:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.options(**PARQUET_OPTIONS).parquet(path)
+            ordered.write.options(**PARQUET_OPTIONS, **UNMARKED).parquet(path)
             return {"0": subfolder}
         placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}")
         if self._sort_by:
@@ -180,7 +180,7 @@ class StoredTable:
             grouped = placed.selectExpr("*", f"hash({self._cluster_by}, spark_partition_id() % {_SALTS}) AS _group")
             placed = grouped.hint("rebalance", F.col(_PARTITION), F.col("_group")).drop("_group")
         ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
-        ordered.write.options(**PARQUET_OPTIONS).partitionBy(_PARTITION).parquet(path)
+        ordered.write.options(**PARQUET_OPTIONS, **UNMARKED).partitionBy(_PARTITION).parquet(path)
         names = [name for name in self._folder.names(subfolder) if name.startswith(f"{_PARTITION}=")]
         return {name.partition("=")[2]: f"{subfolder}/{name}" for name in names}
 

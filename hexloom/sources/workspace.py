@@ -17,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Hex text needs entropy coding: this is as fast as the default codec, and halves the files.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# For folders that no one reads before their writer has returned, and so need no file to mark them complete.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -56,7 +59,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.options(**PARQUET_OPTIONS).parquet(path)
+    rows.write.options(**PARQUET_OPTIONS, **UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -16,8 +17,11 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         # Tiny inputs need neither the optimising compiler nor large memory pages.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        # Hadoop starts a process for every local file, and the tests write thousands. So no checksum files.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
         "spark.sql.shuffle.partitions": "8",
         # Half an hour off UTC, so that any use of local days or hours shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
