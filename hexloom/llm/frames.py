@@ -41,6 +41,18 @@ def attach(rows: DataFrame, key: Column, table: Lookup, name: str) -> DataFrame:
     return table.join(keyed, ["key"], "left").select("row.*", F.col("value").alias(name))
 
 
+def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """At most ``size`` distinct rows: those whose key, by default the whole row, has the lowest hash.
+
+    A plain top-k would have every partition send that many. Here an estimate of the number of keys
+    first rules out all rows but about twice as many as are wanted.
+    """
+    lot = F.shiftrightunsigned(F.xxhash64(*(key or rows.columns)), 2)
+    n_keys = rows.select(F.approx_count_distinct(lot)).first()[0]
+    share = min((2 * size + 100) / max(n_keys, 1), 1)
+    return rows.where(lot < int(share * 2**62)).distinct().orderBy(lot, *rows.columns).limit(size)
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them.
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.text import let
+from hexloom.llm.frames import bounded_sample
 from hexloom.sources.workspace import checkpoint, observe
 
 GRAM_LENGTHS = (3, 4, 5)
@@ -95,7 +96,7 @@ def train_url_model(
     class or no rows, the model gives every URL the smoothed share of blocked examples.
     """
     examples = _with_host_and_path(labelled.select("url", "blocked")).where("blocked IS NOT NULL").drop("url")
-    sample = examples.distinct().orderBy(F.xxhash64(*examples.columns), *examples.columns).limit(max_examples)
+    sample = bounded_sample(examples, max_examples)
     sample = sample.select(_gram_hashes().alias("grams"), F.col("blocked").cast("double").alias("label"))
     sample, counts = observe(sample, blocked="count_if(label = 1)", allowed="count_if(label = 0)")
     sample = checkpoint(sample)
