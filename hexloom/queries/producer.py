@@ -132,4 +132,4 @@ def sync_managed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     table = stored_view_list(data.views, new_folder(spark, "views"))
     sync_views(table, data.manifest)
-    return table.read().drop("created_at")
+    return table.read().drop("created_at", "defined_at")
