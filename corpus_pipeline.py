@@ -1,6 +1,10 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
+
+All stages read texts whole, however long, and pass on columns that they do not know; only an input
+column named ``copy`` is replaced. Ids may be null or repeated, null is a source like any other, and
+an empty table stays empty. Null and empty texts go in the first stage, and any later stage keeps them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written as Parquet to the shared folder and read again.
-
-    Every stage passes on columns that it does not know, and an empty table stays empty.
-    """
+    """Apply the stages to a folder's documents. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
