@@ -39,11 +39,15 @@ def size_in_bytes(columns: Sequence[str], condition: str = "true") -> str:
 
 @dataclass(frozen=True)
 class Lookup:
-    """Checkpointed rows, their measured size, and whether the facts that they meet can have hot keys."""
+    """Checkpointed rows, their measured size, and whether the facts that they meet can have hot keys.
+
+    ``estimated_keys``, where known, saves ``narrow`` the job of finding out that they are many.
+    """
 
     rows: DataFrame
     size: int
     expects_skew: bool = True
+    estimated_keys: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
@@ -88,7 +92,7 @@ class Lookup:
 
         Unlike a join, this filter reaches the scan, which can then skip row groups.
         """
-        if self.size > _MAX_FETCHED_BYTES:
+        if self.size > _MAX_FETCHED_BYTES or self.estimated_keys > _MAX_FILTER_KEYS:
             return facts
         values = {value for (value,) in self.rows.select(column).collect()}
         return facts.where(F.col(column).isin(values)) if len(values) <= _MAX_FILTER_KEYS else facts

@@ -1,10 +1,10 @@
-"""Submit independent Spark jobs together, so that one fills the idle cores of another."""
+"""Keep the cores busy: submit independent Spark jobs together, and deal out small inputs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _MAX_JOBS_AT_ONCE = 6
 
@@ -14,3 +14,9 @@ def concurrently[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(_MAX_JOBS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def over_all_cores(scanned: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows that a few tasks would read, such as a batch of one file, so that all cores can work on them."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *key) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned

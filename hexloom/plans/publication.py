@@ -24,9 +24,6 @@ BLOCKS_PER_RANGE = 50_000
 
 KINDS = (EVENT, FUNCTION)
 
-# Addresses that start alike share files, so that a view's rows lie in a sixteenth of them.
-_ADDRESS_GROUP = "substr(contract_address, 1, 3)"
-
 
 def block_range(block_number: str) -> str:
     """The first block of the range that holds this one."""
@@ -70,14 +67,12 @@ class Publication:
             f"{folder}/events",
             partition_by=f"{block_range('evt_block_number')} + {bucket}",
             sort_by=["view_name", "evt_block_number", "evt_index"],
-            cluster_by=_ADDRESS_GROUP,
         )
         self.calls = StoredTable(
             spark,
             f"{folder}/calls",
             partition_by=f"{block_range('txn_block_number')} + {bucket}",
             sort_by=["view_name", "txn_block_number", "txn_index"],
-            cluster_by=_ADDRESS_GROUP,
             merge=lambda calls: keep_one_call(calls, ["view_name"]),
         )
         self._stored_views = self._views_over_tables()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hexloom.operators.calls import all_calls, decode_calls
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, plan_contracts, planned_definitions, rejected_contracts
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import decode_events
+from hexloom.operators.events import LOG_KEY, decode_events
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import lost_views, manifest_changes, settle_views
 from hexloom.operators.registry import PAIR_KEY
@@ -20,7 +20,7 @@ from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
-from hexloom.plans.parallel import concurrently
+from hexloom.plans.parallel import concurrently, over_all_cores
 from hexloom.plans.publication import BLOCKS_PER_RANGE, KINDS, Publication, block_range, replace_views
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
@@ -52,7 +52,7 @@ def publish_definitions(publication: Publication, manifest: DataFrame) -> None:
 
 def publish_events(publication: Publication, logs: DataFrame) -> None:
     """Decode the logs by the stored manifest, in place of the events stored before."""
-    publication.events.overwrite(decode_events(logs, publication.routes(EVENT)))
+    publication.events.overwrite(decode_events(over_all_cores(logs, LOG_KEY), publication.routes(EVENT)))
 
 
 def publish_calls(publication: Publication, calls: DataFrame) -> None:

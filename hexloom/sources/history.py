@@ -30,14 +30,13 @@ def _catch_up(copy: StoredTable, rows: DataFrame) -> None:
 class ContractHistory:
     """The chain, stored once by address bucket and sorted by address, and brought up to date when opened.
 
-    In the raw tables a contract's rows are in every file. Here a few contracts take a few row groups.
+    In the raw tables a contract's rows are in every file. Here they are a few pages of one bucket's files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, chain: Chain):
         self._copies = []
         for (name, address), rows in zip(_ADDRESS_COLUMNS.items(), chain):
-            layout = {"partition_by": address_bucket(spark, address), "sort_by": [address], "cluster_by": address}
-            self._copies.append(StoredTable(spark, f"{folder}/{name}", **layout))
+            self._copies.append(StoredTable(spark, f"{folder}/{name}", address_bucket(spark, address), [address]))
             _catch_up(self._copies[-1], rows)
 
     def of(self, contracts: DataFrame) -> Chain:

@@ -20,7 +20,6 @@ from hexloom.sources.folders import Folder
 from hexloom.sources.workspace import PARQUET_OPTIONS, UNMARKED
 
 _PARTITION = "part"
-_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -49,8 +48,7 @@ class StoredTable:
     """A table in a folder.
 
     ``partition_by`` is an integer expression; the one that a table was created with stays in
-    force. Files are sorted by ``sort_by``, and rows with equal ``cluster_by`` share few files, so
-    that Parquet statistics can skip the rest.
+    force. Files are sorted by ``sort_by``, so that Parquet statistics can skip most of each.
 
     A table with a ``merge`` has one row per key, and the key decides the partition. ``merge``
     reduces rows with the same key to one, in any order and grouping.
@@ -64,13 +62,11 @@ class StoredTable:
         path: str,
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
-        cluster_by: str = "0",
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._sort_by = sort_by
-        self._cluster_by = cluster_by
         self._merge = merge
         self._version = _latest_version(self._folder) or _Version(partition_by)
         self.after_commit: Callable[[], None] = lambda: None
@@ -176,9 +172,8 @@ class StoredTable:
             return {"0": subfolder}
         placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}")
         if self._sort_by:
-            # A hot contract is salted by input partition, and rebalancing then sizes the files.
-            grouped = placed.selectExpr("*", f"hash({self._cluster_by}, spark_partition_id() % {_SALTS}) AS _group")
-            placed = grouped.hint("rebalance", F.col(_PARTITION), F.col("_group")).drop("_group")
+            # Rebalancing merges small partitions into one task, and splits a hot one over many.
+            placed = placed.hint("rebalance", F.col(_PARTITION))
         ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
         ordered.write.options(**PARQUET_OPTIONS, **UNMARKED).partitionBy(_PARTITION).parquet(path)
         names = [name for name in self._folder.names(subfolder) if name.startswith(f"{_PARTITION}=")]
