@@ -20,8 +20,8 @@ ROUTE_KEY = ["contract_address", "sig_hash"]
 def routes_of(manifest: DataFrame, kind: str) -> Lookup:
     """The views of one kind, each with its ``view_name`` and ``layout``, which has ``nested`` only if one needs it."""
     views = with_layout(manifest.where(f"kind = '{kind}'"), kind, [*ROUTE_KEY, "view_name"])
-    views, counted = observe(views, nested="count(layout.nested)", contracts="approx_count_distinct(contract_address)")
-    routes = replace(Lookup.of(views), estimated_keys=counted.get["contracts"])
+    views, counted = observe(views, nested="count(layout.nested)")
+    routes = Lookup.of(views)
     if counted.get["nested"]:
         return routes
     return replace(routes, rows=routes.rows.withColumn("layout", F.col("layout").dropFields("nested")))
