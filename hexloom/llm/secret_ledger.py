@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.llm.batches import flat, map_texts
-from hexloom.llm.frames import attach, content_id, unused_name, whole_text
+from hexloom.llm.frames import attach, content_id, staged, unused_name, whole_text
 from hexloom.llm.spans import redacted
 from hexloom.operators.lookup import Lookup
 from hexloom.sources.folders import Folder
@@ -114,21 +114,45 @@ class BlobLedger:
         located = history.select(
             content_id(whole_text()).alias("blob"), F.xxhash64(*place).alias("place"), whole_text().alias("text")
         )
+        blobs, counted = observe(
+            self._blobs(located),
+            pairs="coalesce(sum(n_due), 0)",
+            due="count_if(n_due > 0)",
+            exceptions="count_if(is_exception)",
+        )
+        blobs = staged(blobs)
+        if counted.get["pairs"]:
+            # The shorter list meets the texts: in a first run the exceptions, and later the few new blobs.
+            by_exception = counted.get["exceptions"] < counted.get["due"]
+            listed = blobs.where("is_exception" if by_exception else "n_due > 0").select("blob", "elected", "done")
+            marked = Lookup.of(listed).join(located, ["blob"], "left" if by_exception else "inner")
+            due = marked.where(f"elected IS NULL OR (elected = place AND size(done) < {len(self._rules)})")
+            self._record_scans(due.withColumn("done", F.coalesce("done", F.array())))
+        return counted.get["pairs"]
+
+    def _blobs(self, located: DataFrame) -> DataFrame:
+        """Each blob with its ``elected`` place and the numbers of the rules that are ``done``.
+
+        It ``is_exception`` to scanning every row by every rule if it has copies or was seen before.
+        """
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
         current = F.array_intersect(self._versions, F.coalesce("seen", F.array()))
         done = F.transform(current, lambda version: (F.array_position(self._versions, version) - 1).cast("short"))
-        blobs = located.groupBy("blob").agg(F.min("place").alias("place")).join(seen, "blob", "left")
-        pending = blobs.select("blob", "place", done.alias("done")).where(F.size("done") < len(self._rules))
-        pending, due = observe(pending, pairs=f"coalesce(sum({len(self._rules)} - size(done)), 0)")
-        pending = Lookup.of(pending)
-        if due.get["pairs"]:
-            entries = pending.join(located, ["blob", "place"]).select(
-                "blob",
-                F.filter(self._versions, lambda _, number: ~F.array_contains("done", number)).alias("rule_versions"),
-                map_texts(partial(_scan, self._rules), _FINDINGS, F.make_valid_utf8("text"), "done").alias("findings"),
-            )
-            entries.distinct().write.mode("append").options(**PARQUET_OPTIONS).parquet(f"{self._folder.path}/scans")
-        return due.get["pairs"]
+        return (
+            located.groupBy("blob")
+            .agg(F.min("place").alias("elected"), F.count("*").alias("copies"))
+            .join(seen, "blob", "left")
+            .select("blob", "elected", "copies", done.alias("done"))
+            .selectExpr("*", f"{len(self._rules)} - size(done) AS n_due", "copies + size(done) > 1 AS is_exception")
+        )
+
+    def _record_scans(self, due: DataFrame) -> None:
+        entries = due.select(
+            "blob",
+            F.filter(self._versions, lambda _, number: ~F.array_contains("done", number)).alias("rule_versions"),
+            map_texts(partial(_scan, self._rules), _FINDINGS, F.make_valid_utf8("text"), "done").alias("findings"),
+        )
+        entries.distinct().write.mode("append").options(**PARQUET_OPTIONS).parquet(f"{self._folder.path}/scans")
 
     def _joined(self, history: DataFrame, place: Sequence[str], name: str) -> DataFrame:
         self.update(history, place)
