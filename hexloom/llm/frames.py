@@ -47,10 +47,10 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     A plain top-k would have every partition send that many. Here an estimate of the number of keys
     first rules out all rows but about twice as many as are wanted.
     """
-    lot = F.shiftrightunsigned(F.xxhash64(*(key or rows.columns)), 2)
+    lot = F.xxhash64(*(key or rows.columns))
     n_keys = rows.select(F.approx_count_distinct(lot)).first()[0]
-    share = min((2 * size + 100) / max(n_keys, 1), 1)
-    return rows.where(lot < int(share * 2**62)).distinct().orderBy(lot, *rows.columns).limit(size)
+    highest = min((2 * size + 100) * 2**64 // max(n_keys, 1) - 2**63, 2**63 - 1)
+    return rows.where(lot <= highest).distinct().orderBy(lot, *rows.columns).limit(size)
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hexloom.llm.frames import whole_text
+from hexloom.llm.frames import bounded_sample, whole_text
 from hexloom.llm.span_tagger import MARGIN, N_SYMBOLS, PADDING, Span, SpanTagger, encode
 
 _EMBEDDING_SIZE = 7
@@ -137,7 +136,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 10_000, units: int = 1
     """
     usable = """filter(spans, span ->
         span.kind IS NOT NULL AND 0 <= span.start AND span.start < span.end AND span.start < length(text))"""
-    rows = labelled.select(whole_text().alias("text"), "spans").selectExpr("text", f"{usable} AS spans").distinct()
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
+    rows = labelled.select(whole_text().alias("text"), "spans").selectExpr("text", f"{usable} AS spans")
+    sample = bounded_sample(rows, max_examples).collect()
     examples = [(text, [Span(span.start, span.end, span.kind) for span in spans or []]) for text, spans in sample]
     return fit_tagger(examples, units, steps)
