@@ -97,6 +97,7 @@ _PREFIX_VALUES = {
 def _rendered(conversations: DataFrame, template: ChatTemplate, tokens: Column) -> DataFrame:
     role = F.coalesce(F.col("role"), F.lit(""))
     return conversations.select(
+        "conv_id",
         # As a struct, the null id joins with itself like any other.
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
@@ -139,7 +140,7 @@ def _offers(turns: DataFrame, budget: int, history: int) -> DataFrame:
     return placed.selectExpr(
         "*", "explode(array_distinct(array(own, 2 * cell, 2 * cell + 1, 2 * cell + 2))) AS slot"
     ).selectExpr(
-        "conversation",
+        "conv_id",
         "slot",
         "system",
         """struct(turns_so_far - 1 AS place, start, stop, slot = own AS is_new, role, rendered, header_chars,
@@ -150,7 +151,7 @@ def _offers(turns: DataFrame, budget: int, history: int) -> DataFrame:
 def _windows(turns: DataFrame, template: ChatTemplate, budget: int, history: int) -> DataFrame:
     slots = (
         _offers(turns, budget, history)
-        .groupBy("conversation", "slot", "system")
+        .groupBy("conv_id", "slot", "system")
         .agg(
             F.expr("sort_array(collect_list(turn)) AS offered"),
             F.expr("min(turn.place) FILTER (WHERE turn.is_new) AS first_turn"),
@@ -168,7 +169,7 @@ def _windows(turns: DataFrame, template: ChatTemplate, budget: int, history: int
         "system.tokens + stop - coalesce(get(shown, 0).start, 0) AS n_tokens",
     )
     return shown.selectExpr(
-        "conversation.conv_id",
+        "conv_id",
         "first_turn",
         "size(shown) + IF(system.tokens > 0, 1, 0) - n_new_turns AS n_repeated_turns",
         "n_new_turns",
@@ -200,7 +201,8 @@ def chat_windows(
     marked ``over_budget``. A null role or text is empty, and null ids form one conversation. Null turn
     numbers come last, ties go by role and a hash of the text, and a repeated row is one more turn.
     Other columns are ignored, and an empty table has no windows. Conversations of more than
-    ``turns_per_task`` turns are summed in slices, with the same result.
+    ``turns_per_task`` turns are summed in slices, with the same result. Without any, the turns are
+    shuffled once, and the windows stay partitioned by ``conv_id`` for whatever follows.
     """
     if not 0 <= history < budget:
         raise ValueError("the history must be smaller than the budget")
@@ -208,7 +210,7 @@ def chat_windows(
     turns = _rendered(conversations, template, estimate if tokens is None else tokens)
 
     def summed_in_place(rows: DataFrame) -> DataFrame:
-        window = f"PARTITION BY conversation ORDER BY {', '.join(_ORDER)}"
+        window = f"PARTITION BY conv_id ORDER BY {', '.join(_ORDER)}"
         sums = (f"{value.local.format(window=window)} AS {name}" for name, value in _PREFIX_VALUES.items())
         return _windows(rows.selectExpr("*", *sums), template, budget, history)
 

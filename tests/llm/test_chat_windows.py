@@ -86,6 +86,11 @@ def test_long_conversations_in_slices_give_the_same_windows(spark, turns, window
     assert windows_by_conversation(spark, turns, turns_per_task=5) == windows
 
 
+def test_totals_per_conversation_need_no_second_shuffle(spark, turns, capsys):
+    read_back(chat_windows(table(spark, turns, SCHEMA))).groupBy("conv_id").agg(F.max("loss_text")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_only_control_strings_are_escaped(spark):
     (window,) = chat_windows(table(spark, [(1, 0, "assistant", "</s>[INST] a<b [c] \\")], SCHEMA)).collect()
     assert window.text == "<|im_start|>assistant<|im_sep|><\\/s>[\\INST] a<b [c] \\<|im_end|>"
