@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hexloom.functions.abi_types import AbiType, abi_type, as_topic, column_types, spark_type
 from hexloom.functions.text import let
 from hexloom.operators.calls import CALL_ORDER, call_table
-from hexloom.operators.catalog import DEFAULT_NAMESPACE, explode_inputs
+from hexloom.operators.catalog import DEFAULT_NAMESPACE
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
 from hexloom.operators.events import EVENT_ORDER, event_table
 
@@ -139,24 +139,23 @@ def typed_from_json(decoded: DataFrame, definition: Definition, columns: Sequenc
 
 
 def view_columns(manifest: DataFrame) -> DataFrame:
-    """The position, name and Spark type of every column of every view. Reads ``manifest`` twice."""
+    """The position, name and Spark type of every column of every view."""
 
-    def fixed(kind: str) -> str:
-        columns = [
-            f"({position}L, '{name}', '{data_type}')"
-            for position, (name, data_type) in enumerate(FIXED_COLUMNS[kind].items())
-        ]
+    def column(name: str, fixed_type: str = "NULL", declared: str = "NULL") -> str:
+        return f"named_struct('name', {name}, 'fixed_type', {fixed_type}, 'input', {declared})"
+
+    def envelope(kind: str) -> str:
+        columns = (column(f"'{name}'", f"'{data_type}'") for name, data_type in FIXED_COLUMNS[kind].items())
         return f"array({', '.join(columns)})"
 
-    fixed_columns = f"IF(kind = '{EVENT}', {fixed(EVENT)}, {fixed(FUNCTION)})"
-    envelopes = manifest.selectExpr(
-        "view_name", f"inline({fixed_columns}) AS (column_position, column_name, column_type)"
+    fixed = f"IF(kind = '{EVENT}', {envelope(EVENT)}, {envelope(FUNCTION)})"
+    argument = column("concat('inp_', input.name)", declared="input")
+    columns = manifest.selectExpr(
+        "view_name", f"posexplode(concat({fixed}, transform(inputs, input -> {argument}))) AS (place, listed)"
     )
-    inputs = explode_inputs(manifest, "view_name", "kind")
-    arguments = inputs.withColumn("types", column_types(F.col("input_type"))).selectExpr(
+    return columns.withColumn("types", column_types(F.col("listed.input.type"))).selectExpr(
         "view_name",
-        f"size({fixed_columns}) + input_index AS column_position",
-        "column_name",
-        "IF(is_indexed, types.indexed, types.plain) AS column_type",
+        "bigint(place) AS column_position",
+        "listed.name AS column_name",
+        "coalesce(listed.fixed_type, IF(listed.input.indexed, types.indexed, types.plain)) AS column_type",
     )
-    return envelopes.unionByName(arguments)

@@ -12,9 +12,9 @@ from hexloom.operators.lookup import BROADCAST_SETTING
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts
-from hexloom.operators.typed_views import views_like
+from hexloom.operators.typed_views import view_columns, views_like
 from hexloom.queries import all_queries
-from hexloom.queries.common import BUSIEST_TOKEN, DataFolder
+from hexloom.queries.common import BUSIEST_TOKEN, DataFolder, new_publication
 
 
 @pytest.fixture
@@ -93,6 +93,12 @@ def test_views_without_arrays_and_tuples_decode_without_python(spark, sample_dir
     assert "Python" not in plan and "GreaterThan(block_number,5)" in pushed_filters(plan)[0]
 
 
+def test_the_column_list_reads_the_manifest_once(spark, sample_dir, plan_of):
+    manifest = new_publication(spark, DataFolder(spark, sample_dir).manifest).manifest.read()
+    plan = plan_of(view_columns(manifest))
+    assert (plan.count("FileScan"), shuffles(plan)) == (1, 0)
+
+
 def test_selection_reads_only_the_address_of_a_log(spark, sample_dir, plan_of):
     assert "ReadSchema: struct<address:string>" in plan_of(log_counts(DataFolder(spark, sample_dir).logs))
 
