@@ -2,6 +2,7 @@
 
 Millions of views cannot each be a table. So all events share one table and all calls another,
 partitioned by block range and address bucket and sorted by view, and a view is a filter on its bucket.
+The manifest and the column list are in buckets too, so changing a contract rewrites a share of each.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hexloom.functions.text import ascii_upper
 from hexloom.functions.time import floor_to
 from hexloom.operators.calls import all_calls, keep_one_call
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
@@ -24,6 +26,9 @@ BLOCKS_PER_RANGE = 50_000
 
 KINDS = (EVENT, FUNCTION)
 
+# A view's name up to its kind. All views of a contract share it, and so do names that differ only in case.
+_NAME_STEM = f"substring_index(substring_index({ascii_upper('view_name')}, '_EVT_', 1), '_FN_', 1)"
+
 
 def block_range(block_number: str) -> str:
     """The first block of the range that holds this one."""
@@ -35,10 +40,11 @@ def replace_views(
 ) -> None:
     """In one step, delete the stored rows of ``views``, which lie ``within`` these partitions, and add ``rows``.
 
-    Only partitions that hold rows of these views are rewritten.
+    By default the views' own columns decide their partitions. Only those that hold rows of them are rewritten.
     """
     stale = []
     if table.partitions and views.size:
+        within = table.partitions_of(views.rows) if within is None else within
         held = views.join(views.narrow(table.read(within), "view_name"), ["view_name"], "left_semi")
         stale = table.partitions_of(held)
     if stale:
@@ -56,9 +62,9 @@ class Publication:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        bucket = address_bucket(spark, "contract_address")
-        self.manifest = StoredTable(spark, f"{folder}/manifest", sort_by=["view_name"])
-        self.columns = StoredTable(spark, f"{folder}/columns")
+        bucket, name_bucket = address_bucket(spark, "contract_address"), address_bucket(spark, _NAME_STEM)
+        self.manifest = StoredTable(spark, f"{folder}/manifest", partition_by=name_bucket, sort_by=["view_name"])
+        self.columns = StoredTable(spark, f"{folder}/columns", partition_by=name_bucket)
         self.rejects = StoredTable(spark, f"{folder}/rejects", merge=lambda rejects: rejects.distinct())
         self.retractions = StoredTable(spark, f"{folder}/retractions", merge=lambda calls: calls.distinct())
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
@@ -92,7 +98,8 @@ class Publication:
         none = views.rows.limit(0)
         if not self.manifest.exists:
             return none
-        return none.unionByName(views.join(self.manifest.read(), ["table_name"], "left_semi"), allowMissingColumns=True)
+        stored = self.manifest.read(self.manifest.partitions_of(views.rows))
+        return none.unionByName(views.join(stored, ["table_name"], "left_semi"), allowMissingColumns=True)
 
     def decoded(self, kind: str, partitions: Sequence[int] | None = None) -> DataFrame:
         """The decoded events or calls of all views."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexloom.functions.time import IS_LATE
 from hexloom.operators.definition import EVENT, FUNCTION
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection
@@ -223,6 +224,19 @@ def test_a_listed_run_rewrites_only_its_own_bucket(spark, coins, tmp_path):
     assert len(publication.stored_views().open(f"ns_{address(0)}_evt_Transfer").inputFiles()) == 2
 
 
+def test_a_listed_run_touches_one_bucket_of_the_manifest_and_the_column_list(spark, coins, tmp_path):
+    publication, listed = Publication(spark, str(tmp_path)), Selection(addresses=[address(0)])
+    publish_contracts(publication, coins.registry, coins.chain)
+    tables = publication.manifest, publication.columns
+    before = [(rows_of(table.read().drop("sent_at", "inputs")), set(table.folders_in_use())) for table in tables]
+    publish_contracts(publication, coins.registry, coins.chain, listed)
+    for table, (rows, folders) in zip(tables, before):
+        assert_same_rows(table.read().drop("sent_at", "inputs"), rows)
+        assert len(folders - set(table.folders_in_use())) == 1 < len(folders)
+    rivals = publication.views_named_like(Lookup.of(build_manifest(coins.registry, coins.logs, listed)))
+    assert len(rivals.inputFiles()) == 1 and not rivals.isEmpty()
+
+
 def test_a_limited_update_keeps_other_contracts_and_namespaces_current(spark, coins, tmp_path):
     publication = Publication(spark, str(tmp_path))
     update(publication, coins.registry, coins.chain, day(10))
