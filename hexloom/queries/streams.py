@@ -1,5 +1,7 @@
 """Replay a raw table through a streaming job, in several batches, and read what the job stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from hexloom.operators.calls import all_calls
 from hexloom.operators.catalog import DEFINITION_KEY
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.view_list import VIEW_KEY
+from hexloom.plans.parallel import concurrently
 from hexloom.plans.producer import produce
+from hexloom.plans.publication import Publication
 from hexloom.queries.common import CUTOFF, DataFolder, new_publication
 from hexloom.sources import queue
 from hexloom.sources.history import ContractHistory
-from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS
+from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS, RawTable
 from hexloom.sources.workspace import checkpoint, new_folder
 from hexloom.streaming.consumers import Consumer, ViewListUpdater, WorkItemConsumer
 from hexloom.streaming.decoders import CallDecoder, CatalogBuilder, EventDecoder
@@ -66,18 +70,25 @@ def stream_replace_views(spark: SparkSession, data_dir: str, namespace: str = "d
     return publisher.publication.report(definition).select(*definition, "row_count", "decode_errors")
 
 
+def _prepare_decoding(spark: SparkSession, data_dir: str, *tables: RawTable) -> tuple[Publication, list[DataFrame]]:
+    """Store the manifest while the replays are being prepared, since neither needs the other."""
+    replays = [partial(replay, spark, table, data_dir) for table in tables]
+    data = DataFolder(spark, data_dir)
+    publication, *feeds = concurrently(spark, [lambda: new_publication(spark, data.manifest), *replays])
+    return publication, feeds
+
+
 def stream_decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store logs as they arrive."""
-    publication = new_publication(spark, DataFolder(spark, data_dir).manifest)
-    EventDecoder(publication).catch_up(replay(spark, LOGS, data_dir))
+    publication, (logs,) = _prepare_decoding(spark, data_dir, LOGS)
+    EventDecoder(publication).catch_up(logs)
     return publication.decoded(EVENT)
 
 
 def stream_decoded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and upsert transactions and traces as they arrive."""
-    publication = new_publication(spark, DataFolder(spark, data_dir).manifest)
-    calls = all_calls(replay(spark, TRANSACTIONS, data_dir), replay(spark, TRACES, data_dir))
-    CallDecoder(publication).catch_up(calls)
+    publication, feeds = _prepare_decoding(spark, data_dir, TRANSACTIONS, TRACES)
+    CallDecoder(publication).catch_up(all_calls(*feeds))
     return publication.decoded(FUNCTION)
 
 

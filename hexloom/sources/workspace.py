@@ -8,6 +8,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level"
 # For folders that no one reads before their writer has returned, and so need no file to mark them complete.
 UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Jobs that start together must settle on one folder.
+_CHOOSING_FOLDER = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -28,15 +32,16 @@ def shared_folder(spark: SparkSession) -> str:
     the process.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hexloom-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not in_use:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="hexloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        if not in_use:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

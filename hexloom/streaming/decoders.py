@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, DEFINITION_KEY, build_catalog
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import decode_events
+from hexloom.operators.events import LOG_KEY, decode_events
 from hexloom.operators.ordering import first_per_key
 from hexloom.operators.registry import PAIR_KEY, parsed_registry
-from hexloom.plans.parallel import concurrently
+from hexloom.plans.parallel import concurrently, over_all_cores
 from hexloom.plans.publication import Publication
 from hexloom.plans.publishing import calls_to_store
 from hexloom.sources.stored import StoredTable
@@ -24,7 +24,7 @@ class EventDecoder(StreamJob):
         self._routes = publication.routes(EVENT)
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
-        append_once(self._events, decode_events(batch, self._routes), batch_id)
+        append_once(self._events, decode_events(over_all_cores(batch, LOG_KEY), self._routes), batch_id)
 
 
 class CallDecoder(StreamJob):
