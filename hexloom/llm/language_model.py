@@ -11,7 +11,8 @@ likely as possible under the *retained* rest. The scores then use the counts of
 The counts grow with the corpus, so they are never gathered. Texts are packed into blocks, and
 n-grams are spread over shards by their 64-bit hashes. A block sends each of its distinct n-grams to
 that shard once, which takes the heat out of frequent words, and gets the corpus-wide counts back in
-the same order.
+the same order. The shard of a word that is in every block still grows with the corpus, so its requests
+are salted over as many tasks as they need.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from hexloom.llm.batches import as_lists, chunks_by_size, flat, offsets_of, run_starts, scramble
 from hexloom.llm.frames import staged, whole_text
 from hexloom.llm.words import split_words
+from hexloom.operators.lookup import Lookup
 from hexloom.sources.workspace import observe
 
 _RETAINED, _DELETED, _HELD_OUT = range(3)
@@ -109,19 +111,55 @@ def _requests(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Ite
             )
 
 
-def _reply(requests: pa.Table) -> pa.Table:
-    """Sum one shard's counts and answer its requests. The first reply also says how many n-grams were trained on."""
-    sizes, parts = pc.list_value_length(requests["grams"]).to_numpy(), requests["part"].to_numpy()
-    _, gram = np.unique(flat(requests["grams"]), return_inverse=True)
-    counts, part = flat(requests["counts"]), np.repeat(parts, sizes)
-    trained = np.bincount(gram, counts * (part != _HELD_OUT)).astype(np.int64)
-    retained = np.bincount(gram, counts * (part == _RETAINED)).astype(np.int64)
+def _answers(requests: pa.Table, gram: np.ndarray, trained: np.ndarray, retained: np.ndarray, first: int) -> pa.Table:
+    """The counts at the places ``gram``. Block ``first`` is also told how many n-grams were trained on."""
+    sizes, is_deleted = pc.list_value_length(requests["grams"]).to_numpy(), requests["part"].to_numpy() == _DELETED
     return (
         requests.select(["block", "part", "n", "shard"])
         .append_column("trained", as_lists(trained[gram], sizes))
-        .append_column("retained", as_lists(retained[gram[part == _DELETED]], sizes * (parts == _DELETED)))
-        .append_column("types", pa.array((np.arange(len(requests)) == 0) * np.count_nonzero(trained)))
+        .append_column("retained", as_lists(retained[gram[np.repeat(is_deleted, sizes)]], sizes * is_deleted))
+        .append_column("types", pa.array((requests["block"].to_numpy() == first) * np.count_nonzero(trained)))
+    )
+
+
+def _answer_shard(requests: pa.Table) -> pa.Table:
+    """Sum one shard's counts and answer its requests."""
+    _, gram = np.unique(flat(requests["grams"]), return_inverse=True)
+    counts = flat(requests["counts"])
+    part = np.repeat(requests["part"].to_numpy(), pc.list_value_length(requests["grams"]).to_numpy())
+    trained = np.bincount(gram, counts * (part != _HELD_OUT)).astype(np.int64)
+    retained = np.bincount(gram, counts * (part == _RETAINED)).astype(np.int64)
+    return _answers(requests, gram, trained, retained, requests["block"][0].as_py())
+
+
+def _answer_salt(requests: pa.Table, sums: pa.Table) -> pa.Table:
+    """Answer some of a shard's requests from the sums over all of them."""
+    gram = pc.index_in(pc.list_flatten(requests["grams"]), sums["gram"]).to_numpy()
+    return _answers(requests, gram, sums["trained"].to_numpy(), sums["retained"].to_numpy(), sums["first"][0].as_py())
+
+
+def _replies(requests: DataFrame, n_blocks: int, requests_per_task: int) -> DataFrame:
+    """Answer all requests. A shard has at most one from each block, so few blocks cannot crowd any."""
+    shard = ["n", "shard"]
+    if n_blocks <= requests_per_task:
+        return requests.groupBy(shard).applyInArrow(_answer_shard, _REPLY)
+    requests = staged(requests)
+    load = requests.groupBy(shard).agg(
+        F.expr(f"ceil(count(*) / {requests_per_task}) AS salts"), F.expr("min(block) AS first")
+    )
+    crowded = Lookup.of(load.where("salts > 1"))
+    crowd = crowded.join(requests, shard).selectExpr("*", "pmod(xxhash64(block), salts) AS salt")
+    sums = (
+        crowd.selectExpr(*load.columns, "part", "inline(arrays_zip(grams, counts)) AS (gram, count)")
+        .groupBy(*load.columns, "gram")
+        .agg(
+            F.expr(f"sum(IF(part != {_HELD_OUT}, count, 0)) AS trained"),
+            F.expr(f"sum(IF(part = {_RETAINED}, count, 0)) AS retained"),
+        )
     )
+    copies = staged(sums).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    salted = crowd.groupBy(*shard, "salt").cogroup(copies.groupBy(*shard, "salt")).applyInArrow(_answer_salt, _REPLY)
+    return crowded.join(requests, shard, "left_anti").groupBy(shard).applyInArrow(_answer_shard, _REPLY).union(salted)
 
 
 def _token_counts(block: pa.Table, replies: pa.Table, column: str, order: int) -> list[np.ndarray]:
@@ -203,7 +241,9 @@ def _scores(weights: Sequence[np.ndarray], totals: _Totals, block: pa.Table, rep
     )
 
 
-def score_texts(documents: DataFrame, training: Column, order: int = 2, block_bytes: int = 2**22) -> DataFrame:
+def score_texts(
+    documents: DataFrame, training: Column, order: int = 2, block_bytes: int = 2**22, requests_per_task: int = 2**21
+) -> DataFrame:
     """Learn from the rows where ``training`` is true, and score every row.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text.
@@ -214,7 +254,8 @@ def score_texts(documents: DataFrame, training: Column, order: int = 2, block_by
     A null or empty text is just an end, and a long one is scored whole. A null ``training`` is false.
     Ids may be null or repeated. Repeated rows count as often as they occur and tie in score; they
     are deleted or retained together, so that copies do not inflate the weights. Without training
-    text every score is 0. Other columns are ignored, and an empty table gives no rows.
+    text every score is 0. Other columns are ignored, and an empty table gives no rows. A shard that
+    over ``requests_per_task`` blocks ask for counts is split, with the same result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -228,6 +269,7 @@ def score_texts(documents: DataFrame, training: Column, order: int = 2, block_by
             partial(_pack_blocks, block_bytes),
             f"part int, doc_ids array<{id_type}>, n_tokens array<bigint>, vocabulary binary, words binary",
         ).selectExpr("*", "monotonically_increasing_id() AS block", "reduce(n_tokens, 0L, (a, b) -> a + b) AS tokens"),
+        n_blocks="count(*)",
         all_tokens="coalesce(sum(tokens), 0)",
         trained_texts=f"coalesce(sum(IF(part != {_HELD_OUT}, size(doc_ids), 0)), 0)",
         trained_tokens=f"coalesce(sum(IF(part != {_HELD_OUT}, tokens, 0)), 0)",
@@ -239,7 +281,7 @@ def score_texts(documents: DataFrame, training: Column, order: int = 2, block_by
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = max(sizes.get["all_tokens"] // _TOKENS_PER_SHARD, partitions)
     requests = blocks.mapInArrow(partial(_requests, order, shards), _REQUEST)
-    replies = requests.groupBy("n", "shard").applyInArrow(_reply, _REPLY)
+    replies = _replies(requests, sizes.get["n_blocks"], requests_per_task)
     replies, seen = observe(replies, types="coalesce(sum(IF(n = 1, types, 0)), 0)")
     replies = staged(replies)
     retained = _Totals(sizes.get["retained_texts"], sizes.get["retained_tokens"], seen.get["types"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexloom.llm import language_model
 from hexloom.llm.language_model import fit_weights, score_texts
+from tests.compare import assert_same_rows
 from tests.llm.brute_force import NgramCounts
 from tests.llm.corpora import odd_documents, table, with_clashing_columns
 
@@ -42,6 +43,21 @@ def test_scores_equal_brute_force_and_beat_unigrams_on_held_out_text(spark, orde
     assert sum(row.score for row in held_out) > 0.75 * sum(row.base_score for row in held_out)
 
 
+def test_the_shard_of_a_word_in_every_block_is_split_without_changing_a_score(spark):
+    draw, answer_shard = random.Random(1), language_model._answer_shard
+    rows = table(spark, [(0, None), *((n, f"the w{draw.randrange(9)} w{n}") for n in range(1, 60))])
+
+    def answer_small_shard(requests):
+        if len(requests) > 20:
+            raise AssertionError("a crowded shard reached one task")
+        return answer_shard(requests)
+
+    whole = score_texts(rows, F.col("doc_id") % 5 != 0, block_bytes=1).collect()
+    with patch.object(language_model, "_answer_shard", answer_small_shard):
+        assert_same_rows(score_texts(rows, F.col("doc_id") % 5 != 0, block_bytes=1, requests_per_task=20), whole)
+    assert_same_rows(score_texts(rows, F.col("doc_id") % 5 != 0, block_bytes=1, requests_per_task=1), whole)
+
+
 def test_expectation_maximisation_finds_the_most_likely_weight_of_each_bucket():
     buckets, ratios = np.array([0, 1, 1, 1, 2, 2]), np.array([0, 0, 0.5, 8, 0, 100])
     counts = np.array([9000, 5000, 2000, 3000, 1000, 9000])
