@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hexloom.llm.frames import WORD, staged, unused_name, whole_text
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.ordering import number_rows, running_sum, with_running
+from hexloom.operators.ordering import first_per_key, number_rows, running_sum, with_running
 from hexloom.sources.workspace import checkpoint, observe
 
 # As a struct, the null source joins with itself like any other.
@@ -26,9 +26,15 @@ _ORIGIN = "struct(source) AS origin"
 # Pareto sampling (Rosén, 1997): in this order, a document comes early as often as its rate's fraction says.
 _PRIORITY = "try_divide(draw * (1 - rate % 1), (1 - draw) * (rate % 1))"
 
+# Documents up to the cutoff get one more copy and the others do not, but for a few that are flipped.
+_ROUNDS_UP = "((priority <= cutoff) IS TRUE) != (array_contains(flipped, priority) IS TRUE)"
+
 _TOLERANCE = 1e-6
 _MAX_ITERATIONS = 100
 
+_ROUNDING_TOLERANCE = 1e-3
+_MAX_FLIPS = 8
+
 
 def _rate(max_copies: int) -> str:
     return f"least({max_copies}D, exp(tilt * size)) AS rate"
@@ -135,9 +141,9 @@ def _solve_dual(histogram: DataFrame, start: DataFrame, max_copies: int) -> Look
     raise RuntimeError(f"the tilts did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _rounding_cutoffs(sizes: DataFrame, tilts: Lookup, max_copies: int) -> DataFrame:
-    """For each source, the priority up to which one more copy of its documents best makes up the missing words."""
-    candidates = (
+def _fractional_words(sizes: DataFrame, tilts: Lookup, max_copies: int) -> DataFrame:
+    """The ``words`` of each source and ``priority``, in documents whose rate is not a whole number."""
+    return (
         tilts.join(sizes.selectExpr(_ORIGIN, "size", "draw"), ["origin"])
         .selectExpr("*", _rate(max_copies))
         .selectExpr("origin", "missing", "size", f"{_PRIORITY} AS priority")
@@ -145,20 +151,71 @@ def _rounding_cutoffs(sizes: DataFrame, tilts: Lookup, max_copies: int) -> DataF
         .groupBy("origin", "missing", "priority")
         .agg(F.sum("size").alias("words"))
     )
-    totals = with_running(candidates, ["origin"], ["priority"], so_far=running_sum("words"))
-    return totals.where("so_far - words / 2 < missing").groupBy("origin").agg(F.max("priority").alias("cutoff"))
+
+
+def _roundings(tilts: Lookup, fractional: DataFrame) -> DataFrame:
+    """Each source twice: with a ``cutoff`` on either ``side`` of its target, and the ``gap`` in words that is left."""
+
+    def last(condition: str) -> Column:
+        return F.expr(f"max(struct(priority AS cutoff, so_far)) FILTER (WHERE {condition})")
+
+    totals = with_running(fractional, ["origin"], ["priority"], so_far=running_sum("words"))
+    cuts = totals.groupBy("origin").agg(
+        last("so_far <= missing").alias("below"), last("so_far - words < missing").alias("above")
+    )
+    sides = tilts.rows.join(cuts, "origin", "left").selectExpr("*", "posexplode(array(below, above)) AS (side, cut)")
+    return sides.selectExpr(
+        "origin", "side", "source_size", "target", "tilt", "cut.cutoff", "missing - coalesce(cut.so_far, 0) AS gap"
+    )
+
+
+def _closest_rounding(roundings: DataFrame, fractional: DataFrame) -> DataFrame:
+    """Narrow the gaps that a long document at the cutoff leaves in a small source, and keep the better side.
+
+    In each pass, both sides of a source that is still off its target round one document the other way:
+    the one that brings them closest, if possible without passing the target. So only a few documents
+    depart from their chances, and no gap grows.
+    """
+    slack = f"{_ROUNDING_TOLERANCE} * target"
+    is_off = f"improvable AND min(abs(gap)) OVER (PARTITION BY origin) > {slack}"
+
+    def judged(rows: DataFrame) -> tuple[Lookup, int]:
+        rows, counted = observe(rows.withColumn("is_off", F.expr(is_off)), off="count_if(is_off)")
+        return Lookup.of(rows), counted.get["off"]
+
+    state, n_off = judged(roundings.selectExpr("*", "CAST(array() AS array<double>) AS flipped", "true AS improvable"))
+    if n_off:
+        fractional = staged(state.join(fractional, ["origin"]).where("is_off AND side = 0").select(fractional.columns))
+    for _ in range(_MAX_FLIPS):
+        if not n_off:
+            break
+        best = (
+            state.join(fractional, ["origin"])
+            .selectExpr("*", f"gap + IF({_ROUNDS_UP}, words, -words) AS new_gap")
+            .where("is_off AND abs(new_gap) < abs(gap) AND NOT array_contains(flipped, priority)")
+            .groupBy("origin", "side")
+            .agg(F.expr(f"min(struct(words > abs(gap) + {slack}, abs(new_gap), priority, new_gap)) AS flip"))
+        )
+        changes = {
+            "flipped": F.array_compact(F.array_append("flipped", F.col("flip.priority"))),
+            "gap": F.coalesce("flip.new_gap", "gap"),
+            "improvable": F.isnotnull("flip"),
+        }
+        state, n_off = judged(state.rows.join(best, ["origin", "side"], "left").withColumns(changes).drop("flip"))
+    return first_per_key(state.rows, ["origin"], "abs(gap), side")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Each source's size, target, tilt and rounding cutoff."""
+    """Each source's size, target and tilt, and how its rates are rounded."""
 
     sources: Lookup
     max_copies: int
 
     def _with_copies(self, sizes: DataFrame) -> DataFrame:
         rated = self.sources.join(sizes.selectExpr("*", _ORIGIN), ["origin"]).selectExpr("*", _rate(self.max_copies))
-        return rated.selectExpr("*", f"floor(rate) + IF({_PRIORITY} <= cutoff, 1, 0) AS copies")
+        ranked = rated.selectExpr("*", f"{_PRIORITY} AS priority")
+        return ranked.selectExpr("*", f"floor(rate) + IF({_ROUNDS_UP}, 1, 0) AS copies")
 
     def plan(self, sizes: DataFrame) -> DataFrame:
         """For each row of ``document_sizes``: its ``rate``, its ``copies``, and the words ``taken`` by them."""
@@ -178,9 +235,10 @@ class Mixture:
 def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = 2) -> Mixture:
     """Fit rates to the ``target`` words of each ``source``, and round them into at most ``max_copies`` copies.
 
-    Each source misses its target by at most half a document. Rows with the same id and text tie in
-    the rounding, so they get equally many copies and count as one document for that bound. Draws are
-    hashes: reruns agree, however the rows are partitioned, and a null id is no obstacle.
+    Each source misses its target by at most half a document, and mostly by under a thousandth. Rows
+    with the same id and text tie in the rounding, so they get equally many copies and count as one
+    document for that bound. Draws are hashes: reruns agree, however the rows are partitioned, and a
+    null id is no obstacle.
 
     Null is a source like any other. A source without a target gives no words, and one whose target is
     out of reach gives all it can. A null or empty text has size 0 and stays once; a long one counts
@@ -189,5 +247,7 @@ def balance(sizes: DataFrame, targets: DataFrame, max_copies: int = 2) -> Mixtur
     words = sizes.selectExpr(_ORIGIN, "size").groupBy("origin", "size").agg(F.sum("size").alias("words"))
     histogram = staged(words)
     tilts = _solve_dual(histogram, _starting_tilts(histogram, targets, max_copies), max_copies)
-    sources = tilts.rows.join(_rounding_cutoffs(sizes, tilts, max_copies), "origin", "left")
-    return Mixture(Lookup.of(sources.select("origin", "source_size", "target", "tilt", "cutoff")), max_copies)
+    fractional = _fractional_words(sizes, tilts, max_copies)
+    rounded = _closest_rounding(_roundings(tilts, fractional), fractional)
+    sources = rounded.select("origin", "source_size", "target", "tilt", "cutoff", "flipped")
+    return Mixture(Lookup.of(sources), max_copies)

@@ -73,6 +73,15 @@ def test_a_rerun_agrees_whatever_the_order_and_the_join_strategy(spark, rows, fi
     assert_same_rows(rerun.select("doc_id", "taken"), [(row.doc_id, row.taken) for row in fitted[1]])
 
 
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
+    draw = random.Random(1)
+    lengths = [draw.randint(2000, 3000) for _ in range(36)] + [draw.randint(1, 600) for _ in range(360)]
+    documents = [(n, "word " * length, f"source {n % 12}") for n, length in enumerate(lengths)]
+    sizes = mixing.document_sizes(table(spark, documents, SCHEMA))
+    taken = standard_mixture(sizes).plan(sizes).groupBy("source").sum("taken").collect()
+    assert dict(taken) == pytest.approx(expected_targets(documents), rel=0.005)
+
+
 def test_missing_and_unreachable_targets(spark):
     documents = table(spark, [(1, "a b", "unlisted"), (2, "a", "dear"), (3, "a b c", "dear")], SCHEMA)
     sizes = mixing.document_sizes(documents)
