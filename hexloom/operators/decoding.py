@@ -7,7 +7,7 @@ never fails a job.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions import layouts, payloads
@@ -63,6 +63,12 @@ def with_layout(definitions: DataFrame, kind: str, columns: Sequence[str]) -> Da
     return definitions.withColumn("layout", layout).selectExpr(*columns, "layout")
 
 
+def layout_by_kind(kinds: Sequence[str]) -> Column:
+    """The layout of a catalog row of any of these kinds, and null for the others."""
+    inputs = {kind: F.when(F.col("kind") == kind, F.to_json("inputs")) for kind in kinds}
+    return F.coalesce(*(layouts.layout_of(inputs[kind], is_event=kind == EVENT) for kind in kinds))
+
+
 def json_arguments(routed: DataFrame, kind: str) -> DataFrame:
     """Decode each row by its own ``layout``.
 

@@ -54,10 +54,10 @@ def build_manifest(
     return manifest_of(select_contracts(registry, logs, selection), namespace)
 
 
-def lost_views(candidates: DataFrame, manifest: DataFrame) -> DataFrame:
+def lost_views(candidates: DataFrame, manifest: Lookup) -> DataFrame:
     """The candidates that lost their name, with the winner and their ``difference`` from it."""
     winner = f"struct({', '.join(DEFINITION_KEY)}, signature, inputs_json) AS winner"
-    winners = Lookup.of(manifest.selectExpr("table_name", winner))
+    winners = manifest.select("table_name", winner)
     return (
         winners.join(candidates.selectExpr("*", _TABLE_NAME), ["table_name"])
         .where(" OR ".join(f"{column} != winner.{column}" for column in DEFINITION_KEY))

@@ -16,7 +16,7 @@ from hexloom.operators.events import LOG_KEY, decode_events
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import lost_views, manifest_changes, settle_views
 from hexloom.operators.registry import PAIR_KEY
-from hexloom.operators.routing import routes_of
+from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
@@ -50,42 +50,56 @@ def publish_definitions(publication: Publication, manifest: DataFrame) -> None:
     publication.columns.overwrite(view_columns(publication.manifest.overwrite(manifest)))
 
 
-def publish_events(publication: Publication, logs: DataFrame) -> None:
-    """Decode the logs by the stored manifest, in place of the events stored before."""
-    publication.events.overwrite(decode_events(over_all_cores(logs, LOG_KEY), publication.routes(EVENT)))
+def _store_events(publication: Publication, logs: DataFrame, routes: Lookup) -> None:
+    publication.events.overwrite(decode_events(over_all_cores(logs, LOG_KEY), routes))
 
 
-def publish_calls(publication: Publication, calls: DataFrame) -> None:
-    """Decode the calls by the stored manifest, in place of the calls stored before."""
-    publication.calls.overwrite(calls_to_store(calls, publication.routes(FUNCTION)))
+def _store_calls(publication: Publication, calls: DataFrame, routes: Lookup) -> None:
+    publication.calls.overwrite(calls_to_store(calls, routes))
 
 
-def _writes(publication: Publication, chain: Chain) -> list[Callable[[], object]]:
-    """The jobs that store all that follows from the stored manifest. They can run at once."""
+def publish_events(publication: Publication, logs: DataFrame, manifest: DataFrame) -> None:
+    """Store the manifest and the logs that it decodes, in place of the manifest and events stored before."""
+    views, routes = manifest_with_routes(manifest, [EVENT])
+    store_rows = partial(_store_events, publication, logs, routes[EVENT])
+    concurrently(publication.spark, [store_rows, partial(publication.manifest.overwrite, views.rows)])
+
+
+def publish_calls(publication: Publication, calls: DataFrame, manifest: DataFrame) -> None:
+    """Store the manifest and the calls that it decodes, in place of the manifest and calls stored before."""
+    views, routes = manifest_with_routes(manifest, [FUNCTION])
+    store_rows = partial(_store_calls, publication, calls, routes[FUNCTION])
+    concurrently(publication.spark, [store_rows, partial(publication.manifest.overwrite, views.rows)])
+
+
+def _writes(publication: Publication, chain: Chain, views: Lookup, routes: dict[str, Lookup]) -> list[Callable]:
+    """The jobs that store a manifest and all that follows from it. They can run at once."""
     return [
-        lambda: publish_events(publication, chain.logs),
-        lambda: publish_calls(publication, all_calls(chain.transactions, chain.traces)),
-        lambda: publication.columns.overwrite(view_columns(publication.manifest.read())),
+        lambda: _store_calls(publication, all_calls(chain.transactions, chain.traces), routes[FUNCTION]),
+        lambda: _store_events(publication, chain.logs, routes[EVENT]),
+        lambda: publication.columns.overwrite(view_columns(views.rows)),
+        lambda: publication.manifest.overwrite(views.rows),
     ]
 
 
 def publish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
     """Store the manifest, its views' columns and all their rows, in place of what was there."""
-    publication.manifest.overwrite(manifest)
-    concurrently(publication.spark, _writes(publication, chain))
+    concurrently(publication.spark, _writes(publication, chain, *manifest_with_routes(manifest, KINDS)))
 
 
-def create_or_replace(publication: Publication, chain: Chain, views: Lookup) -> None:
+def create_or_replace(publication: Publication, chain: Chain, views: Lookup, routes: dict[str, Lookup]) -> None:
     """Publish some views with their whole history, in place of those with the same names. All others stay.
 
     The manifest is written last, so a run that stops midway is simply run again.
     """
     new, view = views.rows, ["view_name", "contract_address"]
-    affected = Lookup.of(publication.views_named_like(views).select(view).union(new.select(view)))
+    affected = views.select(*view)
+    if publication.manifest.partitions:
+        affected = Lookup.of(publication.views_named_like(views).select(view).union(affected.rows))
 
     def write_rows(kind: str) -> None:
         # These rows may be ahead of incremental runs, the next of which must then start afresh.
-        publication.replace_rows(kind, affected, rows_to_store(chain, routes_of(new, kind), kind), read_until=None)
+        publication.replace_rows(kind, affected, rows_to_store(chain, routes[kind], kind), read_until=None)
 
     writes = [partial(write_rows, kind) for kind in KINDS]
     concurrently(publication.spark, [*writes, lambda: replace_views(publication.columns, affected, view_columns(new))])
@@ -126,17 +140,17 @@ def publish_contracts(
         rejected_abis="count_if(outcome != 'planned')",
     )
     plan = checkpoint(plan)
-    candidates = checkpoint(planned_definitions(plan, namespace))
+    candidates = planned_definitions(plan, namespace)
     stamped = settle_views(candidates).withColumn("sent_at", F.lit(datetime.now(UTC)))
     manifest, view_totals = observe(stamped, views="count(*)")
+    views, routes = manifest_with_routes(manifest, KINDS)
     if publication.manifest.exists:
-        views = Lookup.of(manifest)
-        published, writes = views.rows, [partial(create_or_replace, publication, chain, views)]
+        writes = [partial(create_or_replace, publication, chain, views, routes)]
     else:
-        published, writes = publication.manifest.overwrite(manifest), _writes(publication, chain)
+        writes = _writes(publication, chain, views, routes)
 
     def write_rejects() -> None:
-        lost = lost_views(candidates, published).selectExpr(
+        lost = lost_views(candidates, views).selectExpr(
             *PAIR_KEY, "'manifest' AS stage", "'name_taken' AS reason", "view_name"
         )
         publication.rejects.append(rejected_contracts(plan).unionByName(lost, allowMissingColumns=True))

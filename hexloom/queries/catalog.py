@@ -11,6 +11,7 @@ from hexloom.operators.catalog import (
     unnamed_inputs,
 )
 from hexloom.operators.definition import EVENT, FUNCTION
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import MANIFEST_COLUMNS, lost_views, settle_views
 from hexloom.operators.registry import PAIR_KEY, explode_entries
 from hexloom.plans.loading import load_registry
@@ -97,7 +98,7 @@ def view_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions that lose their view to another ABI, or to a name that differs only in case."""
     candidates = checkpoint(planned_definitions(plan_contracts(DataFolder(spark, data_dir).selected)).drop("inputs"))
-    return lost_views(candidates, settle_views(candidates))
+    return lost_views(candidates, Lookup.of(settle_views(candidates)))
 
 
 def signature_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,16 +66,16 @@ def argument_columns(spark: SparkSession, data_dir: str, definition: Definition
 def publish_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the logs of every published event."""
     data = DataFolder(spark, data_dir)
-    publication = new_publication(spark, data.manifest)
-    publish_events(publication, data.logs)
+    publication = new_publication(spark)
+    publish_events(publication, data.logs, data.manifest)
     return publication.decoded(EVENT)
 
 
 def publish_call_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode and store the calls of every published function, one per transaction."""
     data = DataFolder(spark, data_dir)
-    publication = new_publication(spark, data.manifest)
-    publish_calls(publication, data.calls)
+    publication = new_publication(spark)
+    publish_calls(publication, data.calls, data.manifest)
     return publication.decoded(FUNCTION)
 
 
@@ -186,8 +186,8 @@ def extend_publication(
 def retract_forked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all decoded calls, then move those of abandoned blocks aside; the rows of both tables."""
     data = DataFolder(spark, data_dir)
-    publication = new_publication(spark, data.manifest)
-    publish_calls(publication, data.calls)
+    publication = new_publication(spark)
+    publish_calls(publication, data.calls, data.manifest)
     retract_calls(publication, data.transactions)
     calls = with_fork_status(publication.calls.read(), data.transactions).unionByName(publication.retractions.read())
     return calls.select(

@@ -1,7 +1,10 @@
 """A copy of the raw chain tables that is laid out by contract instead of by arrival."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from hexloom.plans.parallel import concurrently
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 
@@ -34,10 +37,11 @@ class ContractHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str, chain: Chain):
-        self._copies = []
-        for (name, address), rows in zip(_ADDRESS_COLUMNS.items(), chain):
-            self._copies.append(StoredTable(spark, f"{folder}/{name}", address_bucket(spark, address), [address]))
-            _catch_up(self._copies[-1], rows)
+        self._copies = [
+            StoredTable(spark, f"{folder}/{name}", address_bucket(spark, address), [address])
+            for name, address in _ADDRESS_COLUMNS.items()
+        ]
+        concurrently(spark, [partial(_catch_up, copy, rows) for copy, rows in zip(self._copies, chain)])
 
     def of(self, contracts: DataFrame) -> Chain:
         """Only the buckets that hold any ``contract_address`` of these rows."""

@@ -10,11 +10,12 @@ from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events, event_table
 from hexloom.operators.lookup import BROADCAST_SETTING
 from hexloom.operators.manifest import build_manifest
-from hexloom.operators.routing import routes_of
+from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.operators.selection import Selection, log_counts
 from hexloom.operators.typed_views import view_columns, views_like
 from hexloom.queries import all_queries
 from hexloom.queries.common import BUSIEST_TOKEN, DataFolder, new_publication
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -118,3 +119,12 @@ def test_a_filter_on_the_outcome_does_not_parse_abis_twice(plan_of):
 )
 def test_no_python_no_single_task_and_no_cross_join(plan_of, name):
     assert not re.search("Python|SinglePartition|CartesianProduct|NestedLoop", plan_of(name))
+
+
+def test_routes_that_come_with_their_manifest_have_the_same_rows_and_measured_size(awkward):
+    views, routes = manifest_with_routes(awkward.manifest, [EVENT, FUNCTION])
+    assert views.rows.columns == awkward.manifest.columns
+    for kind, found in routes.items():
+        expected = routes_of(views.rows, kind)
+        assert found.size == expected.size > 0
+        assert_same_rows(*(each.rows.selectExpr("to_json(struct(*))").collect() for each in (found, expected)))

@@ -253,3 +253,17 @@ def test_retracting_survives_a_stop_and_a_repeat(spark, awkward, awkward_model,
     assert [retract_calls(publication, awkward.transactions) for _ in range(2)] == [forked, 0]
     assert publication.retractions.read().count() == forked > 0
     assert publication.decoded(FUNCTION).count() == len(awkward_model.published_calls) - forked
+
+
+@pytest.mark.parametrize("stop_at", ["manifest", "events"])
+def test_a_first_run_that_stored_only_some_tables_is_completed_by_the_next(spark, tmp_path, stop_at):
+    tables = Tables()
+    tables.register(TOKEN, abi_text(TRANSFER, TRANSFER_CALL))
+    tables.transaction("only", TOKEN, TRANSFER_CALL.call(LAB, 1), block_on(1))
+    tables.log(TOKEN, TRANSFER.log(LAB, LAB, 1), block_on(1), copies=5)
+    data, folder = DataFolder(spark, tables.write(tmp_path / "raw")), str(tmp_path / "decoded")
+    with stopping_before_commit(stop_at):
+        publish_contracts(Publication(spark, folder), data.registry, data.chain)
+    publication = Publication(spark, folder)
+    publish_contracts(publication, data.registry, data.chain)
+    assert_same_rows(publication.report().select("kind", "row_count"), [(EVENT, 5), (FUNCTION, 1)])
