@@ -13,11 +13,15 @@ from pyspark.sql.types import DataType
 from hexloom.functions.arrow import call_once
 
 
+def chunks_by_length(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut rows into runs whose lengths add up to at most ``size``, plus one row."""
+    cuts = run_starts(offsets_of(lengths)[:-1] // size)
+    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(lengths)]))
+
+
 def chunks_by_size(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cut non-null texts into runs of whole texts, each of at most ``size`` bytes plus one text."""
-    lengths = pc.binary_length(texts).to_numpy()
-    cuts = run_starts(offsets_of(lengths)[:-1] // size)
-    return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(texts)]))
+    return chunks_by_length(pc.binary_length(texts).to_numpy(), size)
 
 
 def map_texts(compute: Callable[..., pa.Array], return_type: str, *columns: Column, chunk_bytes: int = 2**20) -> Column:
@@ -32,6 +36,18 @@ def map_texts(compute: Callable[..., pa.Array], return_type: str, *columns: Colu
     return call_once(in_chunks, spark_type, *columns)
 
 
+def stream_texts(compute: Callable[[pa.Array], pa.Array], return_type: str, text: Column, chunk_bytes: int) -> Column:
+    """Like ``map_texts``, for results much larger than their texts: each chunk's are handed over at once."""
+    spark_type = DataType.fromDDL(return_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[chunk]).cast(arrow_type) for chunk in chunks_by_size(texts, chunk_bytes))
+
+    return call_once(by_chunk, spark_type, text)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer key into about ``rows`` rows, without parting equal keys."""
     held = []

@@ -1,8 +1,9 @@
 """DataFrame steps that the corpus operators share."""
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexloom.operators.lookup import Lookup
@@ -53,6 +54,18 @@ def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     return rows.where(lot <= highest).distinct().orderBy(lot, *rows.columns).limit(size)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
+    """A function for tasks that gives ``build(*arguments)``, which each Python worker builds once and then keeps."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them.
 

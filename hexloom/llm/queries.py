@@ -12,15 +12,24 @@ from pyspark.sql import functions as F
 from hexloom.llm import mixing, quality_rules, secret_ledger, url_filter
 from hexloom.llm.decontamination import find_contamination
 from hexloom.llm.language_model import score_texts
+from hexloom.llm.link_counts import count_links
 from hexloom.llm.near_duplicates import find_near_duplicates
 from hexloom.llm.repeated_passages import remove_repeated_passages
+from hexloom.llm.source_divergence import audit_sources
 from hexloom.llm.spans import total_length
+from hexloom.llm.token_alignment import align_tokens
+from hexloom.llm.token_counts import count_tokens
+from hexloom.llm.vocabularies import tokenizer_path
 from hexloom.sources.workspace import new_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 1024
+
 URL_RULES = (
     url_filter.UrlRule("block", "net", "/"),
     url_filter.UrlRule("allow", "example.net", "/en/"),
@@ -133,3 +142,27 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+def token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and byte-level BPE tokens, and whether these overflow a context of 1,024."""
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer_path(BYTE_TOKENIZER)).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "n_tokens",
+        f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
+    )
+
+
+def alignment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    files = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    aligned = align_tokens(read_table(spark, folder, "documents"), *files)
+    sizes, digest = ["doc_id", "n_a", "n_b", "n_groups"], "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    scored = count_links(aligned.selectExpr(*sizes, digest, "links")).by_row()
+    return scored.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's terms are from those of each other source of its language, and its 200 most telling."""
+    return audit_sources(read_table(spark, folder, "documents"))

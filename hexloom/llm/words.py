@@ -11,6 +11,7 @@ from hexloom.llm.batches import offsets_of
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 
 class Words(NamedTuple):

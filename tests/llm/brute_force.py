@@ -3,10 +3,14 @@
 import math
 import re
 import string
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import accumulate, combinations, pairwise
 from os.path import commonprefix
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -129,3 +133,63 @@ class NgramCounts:
                     probability = weight * self.grams[gram] / context + (1 - weight) * probability
             total += math.log10(probability)
         return total
+
+
+def token_groups(texts: list[str | None], byte_level_file: str, piece_file: str) -> list[list[tuple]]:
+    """For each text, encoded whole, the ids of both tokenizers between the offsets at which both cut."""
+    a, b = Tokenizer.from_file(byte_level_file), SentencePieceProcessor(model_file=piece_file)
+    a.encode_special_tokens = True
+
+    def piece_bytes(number: int) -> bytes:
+        piece = b.id_to_piece(number)
+        return bytes([int(piece[1:-1], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+
+    def groups_of(text: str) -> list[tuple]:
+        a_ids, b_ids = a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)
+        if b"".join(map(piece_bytes, b_ids)) != b" " + text.encode():
+            return []
+        a_ends = dict(zip(accumulate(len(a.id_to_token(number)) for number in a_ids), a_ids))
+        b_ends = dict(zip(accumulate(len(piece_bytes(number)) for number in b_ids), b_ids))
+        return [
+            tuple([ends[end] for end in range(start + 1, stop + 1) if end in ends] for ends in (a_ends, b_ends))
+            for start, stop in pairwise([0, *sorted(a_ends.keys() & b_ends.keys())])
+        ]
+
+    return [groups_of(text) if text else [] for text in texts]
+
+
+def link_scores(links_by_row: list[list[tuple]]) -> list[tuple]:
+    """For each row's pairs of ids: their number, those with the highest count of their second id, and all counts."""
+    counts, highest = Counter(link for links in links_by_row for link in links), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    return [
+        (len(links), sum(counts[link] == highest[link[1]] for link in links), sum(map(counts.get, links)))
+        for links in links_by_row
+    ]
+
+
+def source_divergences(documents: list[tuple], min_documents: int = 3, top_terms: int = 200) -> Iterator[tuple]:
+    """The audit of rows of text, language and source."""
+    rows = [(words(lower(text), r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), a or "", b or "") for text, a, b in documents]
+    for lang in {row[1] for row in rows}:
+        own = [(terms, source) for terms, its_lang, source in rows if its_lang == lang]
+        spread = Counter(term for terms, _ in own for term in set(terms))
+        kept = [term for term in spread if spread[term] >= min_documents]
+        counts = defaultdict(Counter)
+        for terms, source in own:
+            counts[source].update(terms)
+
+        def shares(counted: Counter) -> dict:
+            mass = sum(counted[term] + 1 for term in kept)
+            return {term: 1 + 10**9 * (counted[term] + 1) // mass for term in kept}
+
+        by_source = {source: shares(counted) for source, counted in counts.items()}
+        whole = shares(sum(counts.values(), Counter()))
+        for source, p in by_source.items():
+            pairs = {other: sum((p[t] - q[t]) ** 2 // q[t] for t in kept) for other, q in by_source.items()}
+            terms = {t: (p[t] - whole[t]) ** 2 // whole[t] for t in kept if counts[source][t] and p[t] > whole[t]}
+            del pairs[source]
+            for part, values, limit in ("pair", pairs, None), ("term", terms, top_terms):
+                ranked = sorted(values, key=lambda item: (-values[item], item.encode()))[:limit]
+                yield from ((lang, source, part, item, values[item], rank) for rank, item in enumerate(ranked, 1))

@@ -14,7 +14,8 @@ DOCUMENT = "doc_id bigint, text string"
 # Names that the operators use for their results and inside, and one that needs quoting.
 CLASHING_NAMES = (
     "key value row id size count group words body lines blob place done content copies rate draw origin "
-    "target part block tokens system slot host rule kept n_words removed findings matches _salt a.b"
+    "target part block tokens system slot host rule kept n_words removed findings matches _salt a.b "
+    "n_tokens n_a groups links n_links n_best count_sum rows runs term item rank bits word shard documents"
 ).split()
 
 
@@ -41,6 +42,14 @@ def edited(draw: random.Random, text: str, n_edits: int) -> str:
     return " ".join(words)
 
 
+def tokenizer_traps(draw: random.Random, n_texts: int) -> list[str]:
+    """Texts full of what tokenizers treat specially: contractions, kinds of white space, special tokens and runs."""
+    parts = [*"'stmdrevl", "'ll", "'re", *"   \n\t\r\x00\x1c\x85\u00a0\u2003\u3000", "1", "23", "²", "!", "-", "="]
+    parts += ["<|endoftext|>", "<|end", "<", "<s>", "<0x41>", "é", "e\u0301", "😀", "中", "の", "я", "the", "ing"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(300))) for _ in range(n_texts)]
+    return [*texts, " ", "  ", "x ", "a" * 3001, "b" + "-" * 5000, " " * 1000 + "x", "ÃÂ" * 700, "<|endoftext|>" * 50]
+
+
 def odd_documents() -> list[tuple]:
     """Nulls, blanks, unusual white space and letters, repeated rows and ids, and one very long text."""
     draw = random.Random(0)

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from hexloom.llm import queries
+from hexloom.llm.vocabularies import tokenizer_path
 from tests.compare import assert_same_rows, tuples
 from tests.llm import brute_force
 
@@ -98,6 +100,30 @@ def test_repeated_passage_report_although_executors_are_lost(spark, folder, docu
     assert losses
 
 
+def test_token_report(spark, folder, documents):
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.BYTE_TOKENIZER))
+    counted = [(doc_id, len(text.encode()), len(tokenizer.encode(text))) for doc_id, text in documents]
+    assert_same_rows(queries.token_report(spark, folder), [(*row, row[-1] > 1024) for row in counted])
+
+
+def test_alignment_report(spark, folder, documents):
+    files = map(tokenizer_path, (queries.BYTE_TOKENIZER, queries.PIECE_TOKENIZER))
+    aligned = brute_force.token_groups([text for _, text in documents], *files)
+    scores = brute_force.link_scores([[(a[-1], b[-1]) for a, b in groups] for groups in aligned])
+
+    def expected(document: tuple, groups: list[tuple], score: tuple) -> tuple:
+        listed = ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups)
+        sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
+        return document[0], *sizes, len(groups), *score, listed and sha256(listed)
+
+    assert_same_rows(queries.alignment_report(spark, folder), map(expected, documents, aligned, scores))
+
+
+def test_divergence_report(spark, folder):
+    rows = tuples(pq.read_table(f"{folder}/documents.parquet", columns=["text", "lang", "source"]))
+    assert_same_rows(queries.divergence_report(spark, folder), brute_force.source_divergences(rows))
+
+
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.mixing_plan])
 def test_judging_and_mixing_need_neither_python_nor_a_shuffle(spark, folder, capsys, query):
     query(spark, folder).explain()
