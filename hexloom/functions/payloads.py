@@ -4,7 +4,7 @@ A *body* is hex text cast to binary, since Spark slices binary in constant time
 time. Positions count characters from 1.
 """
 
-from hexloom.functions.text import HEX_DIGIT, SELECTOR_LENGTH, TOPIC_LENGTH, WORD_DIGITS
+from hexloom.functions.text import HEX_DIGIT, MAX_VALUE_BYTES, SELECTOR_LENGTH, TOPIC_LENGTH, WORD_DIGITS
 
 # Where the first argument starts in a log's data and in a call's input.
 DATA_START = len("0x") + 1
@@ -14,9 +14,17 @@ INPUT_START = SELECTOR_LENGTH + 1
 TOPIC_STRIDE = TOPIC_LENGTH + len(",")
 TOPICS_START = TOPIC_STRIDE + DATA_START
 
+# Even an empty array or struct takes 16 bytes of a Spark row.
+MAX_VALUES_IN_A_ROW = MAX_VALUE_BYTES // 16
+
 Position = int | str
 
 
+def size_literal(count: int) -> str:
+    """A size that a type declares. No Spark string has 2**31 bytes, so larger sizes need not be told apart."""
+    return f"{min(count, 2**31 - 1)}L"
+
+
 def topics_length(indexed_count: Position) -> str:
     """The length of an event hash followed by that many more topics."""
     return f"({TOPIC_LENGTH} + {TOPIC_STRIDE} * {indexed_count})"

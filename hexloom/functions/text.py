@@ -21,6 +21,11 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def literal(text: str) -> str:
+    """Any text as a constant. Unless it has only letters and digits, it is spelled in hex and so cannot be SQL."""
+    return f"'{text}'" if text.isalnum() else f"string(X'{text.encode().hex()}')"
+
+
 def is_hex(text: str) -> str:
     """Whether the text is ``0x`` and pairs of lower-case hex digits; false for null."""
     return rf"coalesce(octet_length({text}) % 2 = 0 AND {text} RLIKE r'^0x{HEX_DIGIT}*\z', false)"

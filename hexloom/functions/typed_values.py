@@ -3,18 +3,12 @@
 from functools import partial
 from itertools import accumulate
 
-from hexloom.functions import payloads
+from hexloom.functions import deep_values, payloads
 from hexloom.functions.abi_types import AbiType, spark_type
-from hexloom.functions.payloads import Position
-from hexloom.functions.text import MAX_VALUE_BYTES, WORD_DIGITS, let
+from hexloom.functions.payloads import MAX_VALUES_IN_A_ROW, Position, size_literal
+from hexloom.functions.text import WORD_DIGITS, let
 from hexloom.functions.wide_integers import integer_text, unsigned_text
 
-# No Spark string is this long, so larger sizes in a type need not be told apart.
-_BEYOND_ANY_PAYLOAD = 2**31 - 1
-
-# Even an empty array or struct takes 16 bytes of a Spark row.
-_MAX_VALUES_IN_A_ROW = MAX_VALUE_BYTES // 16
-
 
 def _values_in(hollow: AbiType) -> int:
     """How many arrays and structs make up a value that takes no room in a payload, such as ``uint8[0][5]``."""
@@ -24,11 +18,7 @@ def _values_in(hollow: AbiType) -> int:
 
 
 def _fits_a_row(static: AbiType) -> bool:
-    return all(map(_fits_a_row, static.members)) if static.inline else _values_in(static) <= _MAX_VALUES_IN_A_ROW
-
-
-def _size(count: int) -> str:
-    return f"{min(count, _BEYOND_ANY_PAYLOAD)}L"
+    return all(map(_fits_a_row, static.members)) if static.inline else _values_in(static) <= MAX_VALUES_IN_A_ROW
 
 
 def _locate(declared: AbiType, body: str, start: Position, slot: Position) -> Position:
@@ -39,7 +29,7 @@ def _locate_members(declared: AbiType, body: str, at: Position) -> list[tuple[Ab
     """The type and position of each component of the tuple that starts at ``at``."""
     offsets = accumulate((member.inline for member in declared.members), initial=0)
     return [
-        (member, _locate(member, body, at, f"({at} + {_size(offset)})"))
+        (member, _locate(member, body, at, f"({at} + {size_literal(offset)})"))
         for member, offset in zip(declared.members, offsets)
     ]
 
@@ -49,13 +39,13 @@ def _elements(declared: AbiType, body: str, at: Position) -> tuple[Position, str
     if declared.length is None:
         read_count = payloads.size_at if declared.members[0].inline else payloads.count_at
         return f"({at} + {WORD_DIGITS})", read_count(body, at)
-    return at, _size(declared.length)
+    return at, size_literal(declared.length)
 
 
 def _element_positions(declared: AbiType, body: str, at: Position) -> str:
     (element,) = declared.members
     start, count = _elements(declared, body, at)
-    position = _locate(element, body, start, f"({start} + nth * {_size(element.inline)})")
+    position = _locate(element, body, start, f"({start} + nth * {size_literal(element.inline)})")
     return f"transform(array_repeat(0, int({count})), (unused, nth) -> {position})"
 
 
@@ -81,9 +71,11 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
     if declared.length == 0:
         return "true"
     if not declared.dynamic:
-        return payloads.holds(body, at, _size(declared.inline)) if _fits_a_row(declared) else "false"
+        return payloads.holds(body, at, size_literal(declared.inline)) if _fits_a_row(declared) else "false"
+    if deep_values.is_deep(declared):
+        return f"({deep_values.json_at(declared, body, at)} IS NOT NULL)"
     if declared.form == "tuple":
-        heads = payloads.holds(body, at, _size(sum(member.inline for member in declared.members)))
+        heads = payloads.holds(body, at, size_literal(sum(member.inline for member in declared.members)))
         tails = [
             _bound(_in_range, member, body, position)
             for member, position in _locate_members(declared, body, at)
@@ -93,9 +85,9 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
     if declared.form == "array":
         (element,) = declared.members
         start, count = _elements(declared, body, at)
-        heads = payloads.holds(body, start, f"{count} * {_size(element.inline)}")
+        heads = payloads.holds(body, start, f"{count} * {size_literal(element.inline)}")
         if not element.inline:
-            return f"coalesce({count} <= {_MAX_VALUES_IN_A_ROW // _values_in(element)}, false)"
+            return f"coalesce({count} <= {MAX_VALUES_IN_A_ROW // _values_in(element)}, false)"
         if not element.dynamic:
             return heads if _fits_a_row(element) else f"({count} = 0)"
         positions = _element_positions(declared, body, at)
@@ -104,6 +96,8 @@ def _in_range(declared: AbiType, body: str, at: Position) -> str:
 
 
 def _value(declared: AbiType, body: str, at: Position) -> str:
+    if deep_values.is_deep(declared):
+        return deep_values.parsed(declared, deep_values.json_at(declared, body, at))
     if declared.form == "tuple":
         fields = [
             f"'_{i}', {_bound(_value, member, body, position)}"

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions import layouts, payloads
-from hexloom.functions.nested_values import nested_values
+from hexloom.functions.nested_values import nested_fault, nested_values
 from hexloom.functions.text import is_hex
 from hexloom.functions.typed_values import in_range, typed_members, typed_value
 from hexloom.operators.definition import EVENT, Definition
 
+_FLAT_FAULT = f"IF({layouts.flat_in_range('_body')}, NULL, 'out_of_range')"
+
 
 def _payload(kind: str) -> tuple[str, int]:
     return ("data", payloads.DATA_START) if kind == EVENT else ("input", payloads.INPUT_START)
@@ -69,6 +71,32 @@ def layout_by_kind(kinds: Sequence[str]) -> Column:
     return F.coalesce(*(layouts.layout_of(inputs[kind], is_event=kind == EVENT) for kind in kinds))
 
 
+def _framed(routed: DataFrame, kind: str) -> DataFrame:
+    """Add the ``_body`` that layouts refer to, and what is wrong with the topics or the hex as ``_bad_frame``."""
+    payload, _ = _payload(kind)
+    body, faults = payload, f"WHEN NOT {is_hex(payload)} THEN 'bad_hex'"
+    if kind == EVENT:
+        body = "concat(topics, data)"
+        faults = f"WHEN NOT {payloads.has_topics('topics', 'layout.indexed_count')} THEN 'bad_topics' {faults}"
+    return routed.selectExpr("*", f"CASE {faults} END AS _bad_frame", f"binary({body}) AS _body")
+
+
+def _nested_payload(framed: DataFrame, kind: str) -> list[Column]:
+    """The type and the digits of the payloads with an array or tuple; nothing if the layouts rule those out."""
+    payload, start = _payload(kind)
+    digits = f"IF(layout.nested IS NOT NULL AND _bad_frame IS NULL, substr({payload}, {start}), NULL)"
+    return [F.expr("layout.nested"), F.expr(digits)] if "nested" in framed.schema["layout"].dataType.names else []
+
+
+def with_fault(routed: DataFrame, kind: str) -> DataFrame:
+    """Add the ``fault`` that ``json_arguments`` would find, without building any text."""
+    framed = _framed(routed, kind)
+    fault = F.expr(_FLAT_FAULT)
+    if nested_payload := _nested_payload(framed, kind):
+        fault = F.when(F.expr("layout.nested IS NULL"), fault).otherwise(nested_fault(*nested_payload))
+    return framed.withColumn("fault", F.coalesce("_bad_frame", fault)).drop("_bad_frame", "_body")
+
+
 def json_arguments(routed: DataFrame, kind: str) -> DataFrame:
     """Decode each row by its own ``layout``.
 
@@ -77,18 +105,10 @@ def json_arguments(routed: DataFrame, kind: str) -> DataFrame:
     whose text no Spark string can hold. Only payloads with an array or a tuple are handed to Python,
     and layouts without the field ``nested`` make a plan without any.
     """
-    payload, start = _payload(kind)
-    body, faults = payload, f"WHEN NOT {is_hex(payload)} THEN 'bad_hex'"
-    if kind == EVENT:
-        body = "concat(topics, data)"
-        faults = f"WHEN NOT {payloads.has_topics('topics', 'layout.indexed_count')} THEN 'bad_topics' {faults}"
-    framed = routed.selectExpr("*", f"CASE {faults} END AS _bad_frame", f"binary({body}) AS _body")
-
-    fault = f"IF({layouts.flat_in_range('_body')}, NULL, 'out_of_range')"
-    nested = F.lit(None).cast("array<string>")
-    if "nested" in routed.schema["layout"].dataType.names:
-        digits = f"IF(layout.nested IS NOT NULL AND _bad_frame IS NULL, substr({payload}, {start}), NULL)"
-        nested = nested_values(F.expr("layout.nested"), F.expr(digits))
+    framed = _framed(routed, kind)
+    fault, nested = _FLAT_FAULT, F.lit(None).cast("array<string>")
+    if nested_payload := _nested_payload(framed, kind):
+        nested = nested_values(*nested_payload)
         fault = f"""CASE WHEN layout.nested IS NULL THEN {fault}
             WHEN _nested IS NULL THEN 'out_of_range'
             WHEN size(_nested) = 0 THEN 'too_large' END"""

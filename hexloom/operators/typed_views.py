@@ -6,6 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from hexloom.functions import deep_values
 from hexloom.functions.abi_types import AbiType, abi_type, as_topic, column_types, spark_type
 from hexloom.functions.text import let
 from hexloom.operators.calls import CALL_ORDER, call_table
@@ -115,6 +116,8 @@ def views_like(manifest: DataFrame, definition: Definition) -> DataFrame:
 
 
 def _from_text(declared: AbiType, text: str) -> str:
+    if deep_values.is_deep(declared):
+        return deep_values.parsed(declared, deep_values.json_from_text(declared, text))
     items = f"from_json({text}, 'array<string>')"
     if declared.form == "array":
         return f"transform({items}, item -> {_from_text(declared.members[0], 'item')})"
@@ -138,8 +141,8 @@ def typed_from_json(decoded: DataFrame, definition: Definition, columns: Sequenc
     return values.select(*columns, *arguments)
 
 
-def view_columns(manifest: DataFrame) -> DataFrame:
-    """The position, name and Spark type of every column of every view."""
+def view_columns(manifest: DataFrame, key: Sequence[str] = ("view_name",)) -> DataFrame:
+    """The position, name and Spark type of every column of every view, after the view's ``key``."""
 
     def column(name: str, fixed_type: str = "NULL", declared: str = "NULL") -> str:
         return f"named_struct('name', {name}, 'fixed_type', {fixed_type}, 'input', {declared})"
@@ -151,10 +154,10 @@ def view_columns(manifest: DataFrame) -> DataFrame:
     fixed = f"IF(kind = '{EVENT}', {envelope(EVENT)}, {envelope(FUNCTION)})"
     argument = column("concat('inp_', input.name)", declared="input")
     columns = manifest.selectExpr(
-        "view_name", f"posexplode(concat({fixed}, transform(inputs, input -> {argument}))) AS (place, listed)"
+        *key, f"posexplode(concat({fixed}, transform(inputs, input -> {argument}))) AS (place, listed)"
     )
     return columns.withColumn("types", column_types(F.col("listed.input.type"))).selectExpr(
-        "view_name",
+        *key,
         "bigint(place) AS column_position",
         "listed.name AS column_name",
         "coalesce(listed.fixed_type, IF(listed.input.indexed, types.indexed, types.plain)) AS column_type",

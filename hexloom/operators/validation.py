@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hexloom.functions.payloads import TOPIC_STRIDE
 from hexloom.functions.text import HEX_DIGIT, SELECTOR_LENGTH, WORD_DIGITS, is_hex
 from hexloom.operators.calls import route_calls, trace_calls, transaction_calls
-from hexloom.operators.decoding import json_arguments
+from hexloom.operators.decoding import with_fault
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import route_logs
 from hexloom.operators.lookup import Lookup
@@ -51,7 +51,7 @@ def validate_calls(transactions: DataFrame, traces: DataFrame) -> DataFrame:
 
 def _faults(routed: DataFrame, kind: str, location: list[str], payload: str) -> DataFrame:
     # A filter would be pushed below the checks and repeat them; a generator is not.
-    faulty = json_arguments(routed, kind).selectExpr(
+    faulty = with_fault(routed, kind).selectExpr(
         "view_name", f"'{kind}'", *location, "explode(array_compact(array(fault)))", payload
     )
     return faulty.toDF("view_name", "kind", "block_number", "tx_hash", "item_index", "reason", "payload")
