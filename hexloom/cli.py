@@ -7,23 +7,27 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.catalog import DEFAULT_NAMESPACE
 from hexloom.operators.selection import DEFAULT_MIN_LOGS
+from hexloom.operators.view_list import Ownership
 from hexloom.plans.entry_point import RunInputs, RunOptions, run
 from hexloom.plans.forks import retract_calls
 from hexloom.plans.incremental import update
-from hexloom.plans.permanent_views import CatalogTables, create_permanent_views, drop_permanent_views
+from hexloom.plans.permanent_views import CatalogTables
 from hexloom.plans.publication import Publication
-from hexloom.plans.publishing import publish_contracts
+from hexloom.plans.publishing import publish_contracts, purge
+from hexloom.plans.sql_catalog import SqlCatalog, rejected_views
 from hexloom.plans.view_upkeep import stored_view_list
 from hexloom.queries import all_queries
 from hexloom.queries.common import DataFolder
 from hexloom.session import build_session
 from hexloom.sources import queue
 from hexloom.sources.history import ContractHistory
-from hexloom.streaming.consumers import WorkItemConsumer
+from hexloom.streaming.consumers import DEFAULT_ATTEMPTS, WorkItemConsumer
+from hexloom.streaming.job import StreamJob
+from hexloom.streaming.live import LivePublisher
 from hexloom.streaming.publishers import WorkItemPublisher
 
 
@@ -36,11 +40,23 @@ def _options(arguments: argparse.Namespace) -> RunOptions:
     return RunOptions(**{option.name: given[option.name] for option in fields(RunOptions) if option.name in given})
 
 
+def _sql_catalog(arguments: argparse.Namespace) -> SqlCatalog:
+    tables = arguments.tables and CatalogTables(*arguments.tables)
+    return SqlCatalog(_session(), Ownership(arguments.schema, role=arguments.owner), tables)
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _run_stream(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
+    if interval:
+        job.start(stream, interval).awaitTermination()
+    else:
+        job.catch_up(stream)
+
+
 def _publish(arguments: argparse.Namespace) -> None:
     """Select contracts, and decode and store all their events and calls."""
     data, options = DataFolder(_session(), arguments.data), _options(arguments)
@@ -58,19 +74,32 @@ def _update(arguments: argparse.Namespace) -> None:
 
 
 def _produce(arguments: argparse.Namespace) -> None:
-    """Queue a work item for each selected contract, or drop the managed and the published views."""
+    """Queue a work item for each selected contract, or drop the managed views: listed, published and in SQL."""
     data = DataFolder(_session(), arguments.data)
-    report = run(RunInputs.of(data.registry, data.logs, data.views), _options(arguments), arguments.output)
-    print(json.dumps(report._asdict()))
+    inputs = RunInputs.of(data.registry, data.logs, data.views, SqlCatalog(data.spark, Ownership(arguments.schema)))
+    print(json.dumps(run(inputs, _options(arguments), arguments.output)._asdict()))
 
 
 def _consume(arguments: argparse.Namespace) -> None:
     """Create or replace the views of the work items in the output folder's queue."""
     data, folder = DataFolder(_session(), arguments.data), arguments.output
     history = ContractHistory(data.spark, f"{folder}/history", data.chain)
-    publisher = WorkItemPublisher(data.spark, folder, history, stored_view_list(data.views, f"{folder}/views"))
-    consumer = WorkItemConsumer(data.spark, folder, effect=publisher)
-    consumer.start(queue.receive(data.spark, f"{folder}/queue"), arguments.every).awaitTermination()
+    view_list, catalog = stored_view_list(data.views, f"{folder}/views"), arguments.tables and _sql_catalog(arguments)
+    publisher = WorkItemPublisher(data.spark, folder, history, view_list, catalog)
+    consumer = WorkItemConsumer(data.spark, folder, publisher, max_attempts=arguments.attempts)
+    _run_stream(consumer, queue.receive(data.spark, consumer.queue_folder), arguments.every)
+
+
+def _live(arguments: argparse.Namespace) -> None:
+    """Follow the queue and the folders of the chain tables, and keep every view fresh."""
+    catalog = arguments.tables and _sql_catalog(arguments)
+    job = LivePublisher(_session(), arguments.output, catalog=catalog, max_attempts=arguments.attempts)
+    _run_stream(job, job.feeds(arguments.data), arguments.every)
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    """Rewrite the published tables without the rows of replaced and removed views."""
+    print(json.dumps({"purged": purge(Publication(_session(), arguments.output))}))
 
 
 def _retract(arguments: argparse.Namespace) -> None:
@@ -80,13 +109,18 @@ def _retract(arguments: argparse.Namespace) -> None:
 
 
 def _catalog(arguments: argparse.Namespace) -> None:
-    """Create a permanent SQL view for every published view, or drop those made earlier."""
-    spark = _session()
+    """List the SQL views, create or replace one for every published view (--tables), or drop the managed ones."""
+    catalog, publication = _sql_catalog(arguments), Publication(_session(), arguments.output)
     if arguments.drop:
-        print(json.dumps({"dropped": len(drop_permanent_views(spark, arguments.schema))}))
+        print(json.dumps({"dropped": (catalog.managed() if arguments.dry_run else catalog.drop()).count()}))
+    elif arguments.tables:
+        outcomes = (catalog.preview if arguments.dry_run else catalog.create)(publication.manifest.read())
+        if not arguments.dry_run:
+            publication.rejects.append(rejected_views(outcomes))
+        print(json.dumps(dict(outcomes.groupBy("action").count().collect())))
     else:
-        manifest, tables = Publication(spark, arguments.output).manifest.read(), CatalogTables(*arguments.tables)
-        print(json.dumps({"created": create_permanent_views(manifest, arguments.schema, tables)}))
+        for view in catalog.views().select("sql_name", "table_owner", "namespace").toLocalIterator():
+            print(json.dumps(view.asDict()))
 
 
 def _view(arguments: argparse.Namespace) -> None:
@@ -122,6 +156,13 @@ def _parser() -> argparse.ArgumentParser:
     selection.add_argument("--limit", dest="contract_limit", type=int, default=0, help="at most this many ABIs")
     selection.add_argument("--contract-list", default="", help="addresses joined by commas; overrides the other two")
 
+    schema, sql_views, stream = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    schema.add_argument("--schema", default=Ownership.schema, help="the schema of the SQL views")
+    sql_views.add_argument("--tables", nargs=3, metavar=CatalogTables._fields, help="create SQL views of these tables")
+    sql_views.add_argument("--owner", default=Ownership.role, help="the owner that those views carry")
+    stream.add_argument("--every", help="keep running, at an interval such as '10 seconds'")
+    stream.add_argument("--attempts", type=int, default=DEFAULT_ATTEMPTS, help="how often to try a failing work item")
+
     parser = argparse.ArgumentParser(prog="hexloom")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -133,17 +174,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, data, output, namespace, selection)
     incremental = command(_update, data, output, namespace, selection)
     incremental.add_argument("--until", type=_instant, help="leave rows loaded from this UTC time on for a later run")
-    produce = command(_produce, data, output, namespace, selection)
+    produce = command(_produce, data, output, namespace, selection, schema)
     produce.add_argument("--drop", dest="drop_views", action="store_true", help="drop views instead")
     produce.add_argument("--dry-run", action="store_true", help="report, and change nothing")
-    consume = command(_consume, data, output)
-    consume.add_argument("--every", help="keep running, at an interval such as '10 seconds'")
+    command(_consume, data, output, stream, schema, sql_views)
+    command(_live, data, output, stream, schema, sql_views)
+    command(_purge, output)
     command(_retract, data, output)
-    catalog = command(_catalog, output)
-    catalog.add_argument("--schema", required=True, help="an existing schema of the Spark catalog")
-    action = catalog.add_mutually_exclusive_group(required=True)
-    action.add_argument("--tables", nargs=3, metavar=CatalogTables._fields, help="the chain's tables in the catalog")
-    action.add_argument("--drop", action="store_true", help="drop the views instead")
+    catalog = command(_catalog, output, schema, sql_views)
+    catalog.add_argument("--drop", action="store_true", help="drop the managed SQL views instead")
+    catalog.add_argument("--dry-run", action="store_true", help="report, and change nothing")
     command(_view, output).add_argument("name")
     query = command(_query, data)
     query.add_argument("name", choices=all_queries(), metavar="name")

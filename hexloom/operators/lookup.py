@@ -2,28 +2,31 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.functions.text import literal
 from hexloom.sources.workspace import checkpoint, observe
 
 BROADCAST_SETTING = "spark.hexloom.broadcastBytes"
 HOT_KEY_SETTING = "spark.hexloom.hotKeyRows"
 BUSIEST_KEYS_SETTING = "spark.hexloom.busiestKeys"
+FILTER_KEYS_SETTING = "spark.hexloom.filterKeys"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     BROADCAST_SETTING: 128 * 2**20,
     HOT_KEY_SETTING: 100_000,
     BUSIEST_KEYS_SETTING: 10_000,
+    FILTER_KEYS_SETTING: 10_000,
     _PARTITIONS_SETTING: 200,
 }
 _ROW_OVERHEAD_BYTES = 32
 
-# The keys of rows up to this size are fetched, and up to this many keys become a filter.
-_MAX_FETCHED_BYTES = 2**20
-_MAX_FILTER_KEYS = 200
+# One task looks through rows up to this size for their distinct keys.
+_MAX_SEARCHED_BYTES = 64 * 2**20
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -84,14 +87,14 @@ class Lookup:
         return self.join(facts, key, "left_semi") if self.fits_broadcast() else facts
 
     def narrow(self, facts: DataFrame, column: str) -> DataFrame:
-        """If a column has only a few values here, keep just the facts that have one of them.
+        """If a text column has up to ``spark.hexloom.filterKeys`` values here, keep just the facts with one of them.
 
-        Unlike a join, this filter reaches the scan, which can then skip row groups.
+        Unlike a join, this filter reaches the scan. Parquet tests it against each row group's range,
+        dictionary and Bloom filter, and so skips most of a table that is sorted by the column.
         """
-        if self.size > _MAX_FETCHED_BYTES:
-            return facts
-        values = {value for (value,) in self.rows.select(column).collect()}
-        return facts.where(F.col(column).isin(values)) if len(values) <= _MAX_FILTER_KEYS else facts
+        if column not in self._filters:
+            self._filters[column] = self._filter_on(column)
+        return facts.where(self._filters[column])
 
     def in_tiers(self, facts: DataFrame, column: str, job: Callable[[DataFrame, "Lookup"], DataFrame]) -> DataFrame:
         """Run ``job(facts, lookup)``, which must treat each value of a non-null column on its own.
@@ -113,6 +116,19 @@ class Lookup:
         """Whether the rows are within ``spark.hexloom.broadcastBytes``."""
         return self.size <= setting(self.rows, BROADCAST_SETTING)
 
+    @cached_property
+    def _filters(self) -> dict[str, str]:
+        return {}
+
+    def _filter_on(self, column: str) -> str:
+        if self.size > _MAX_SEARCHED_BYTES:
+            return "true"
+        most = setting(self.rows, FILTER_KEYS_SETTING)
+        values = self.rows.select(column).dropna().coalesce(1).distinct().take(most + 1) if self.size else []
+        if len(values) > most:
+            return "true"
+        return f"{column} IN ({', '.join(literal(value) for (value,) in values)})" if values else "false"
+
     def _busiest(self, keys: DataFrame) -> DataFrame:
         """A bounded list of the most frequent keys, with their ``count``.
 

@@ -33,10 +33,10 @@ def settle_views(candidates: DataFrame) -> DataFrame:
     return first_per_key(named, ["table_name"], _RANK)
 
 
-def latest_views(candidates: DataFrame) -> DataFrame:
-    """Like ``settle_views``, but a definition with a later ``sent_at`` wins first."""
+def latest_views(candidates: DataFrame, *ties: str) -> DataFrame:
+    """Like ``settle_views``, but a definition with a later ``sent_at`` wins first. ``ties`` order its repeats."""
     named = candidates.drop("table_name").selectExpr("*", _TABLE_NAME)
-    return first_per_key(named, ["table_name"], f"sent_at DESC, {_RANK}")
+    return first_per_key(named, ["table_name"], ", ".join(["sent_at DESC", _RANK, *ties]))
 
 
 def manifest_of(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

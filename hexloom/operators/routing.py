@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hexloom.operators.catalog import build_catalog
 from hexloom.operators.decoding import layout_by_kind, with_layout
+from hexloom.operators.generations import GENERATION_KEY, with_generation
 from hexloom.operators.lookup import Lookup, size_in_bytes
 from hexloom.operators.ordering import first_per_key
 from hexloom.operators.registry import parsed_registry
@@ -24,26 +25,26 @@ def _slimmed(routes: Lookup, n_nested: int) -> Lookup:
 
 
 def routes_of(manifest: DataFrame, kind: str) -> Lookup:
-    """The views of one kind, each with its ``view_name`` and ``layout``, which has ``nested`` only if one needs it."""
-    views = with_layout(manifest.where(f"kind = '{kind}'"), kind, [*ROUTE_KEY, "view_name"])
+    """The name, generation and ``layout`` of the views of one kind. Layouts have ``nested`` only if one needs it."""
+    views = with_layout(with_generation(manifest).where(f"kind = '{kind}'"), kind, [*ROUTE_KEY, *GENERATION_KEY])
     views, counted = observe(views, nested="count(layout.nested)")
     return _slimmed(Lookup.of(views), counted.get["nested"])
 
 
 def manifest_with_routes(manifest: DataFrame, kinds: Sequence[str]) -> tuple[Lookup, dict[str, Lookup]]:
     """Compute a manifest, and in the same pass what ``routes_of`` would give for each kind."""
-    columns, measures = [*ROUTE_KEY, "view_name", "layout"], {"size": size_in_bytes(manifest.columns)}
+    columns, measures = [*ROUTE_KEY, *GENERATION_KEY, "layout"], {"size": size_in_bytes(manifest.columns)}
     for kind in kinds:
         measures[f"{kind}_size"] = size_in_bytes(columns, f"kind = '{kind}'")
         measures[f"{kind}_nested"] = f"count_if(kind = '{kind}' AND layout.nested IS NOT NULL)"
-    views, measured = observe(manifest.withColumn("layout", layout_by_kind(kinds)), **measures)
+    views, measured = observe(with_generation(manifest).withColumn("layout", layout_by_kind(kinds)), **measures)
     views = checkpoint(views)
 
     def routes(kind: str) -> Lookup:
         of_kind = Lookup(views.where(f"kind = '{kind}'").select(columns), measured.get[f"{kind}_size"])
         return _slimmed(of_kind, measured.get[f"{kind}_nested"])
 
-    return Lookup(views.drop("layout"), measured.get["size"]), {kind: routes(kind) for kind in kinds}
+    return Lookup(views.select(manifest.columns), measured.get["size"]), {kind: routes(kind) for kind in kinds}
 
 
 def declared_routes(registry: DataFrame, contracts: DataFrame, kind: str) -> Lookup:

@@ -28,10 +28,11 @@ def retract_calls(publication: Publication, transactions: DataFrame) -> int:
     Only hashes and block numbers are shuffled, and only partitions with such a call are rewritten.
     The record is written first and ignores repeats, so a stopped run is simply run again.
     """
+    publication.refresh()
     table, key = publication.calls, ["txn_hash", "txn_block_number"]
     judged = with_fork_status(table.read().select(*key).distinct(), transactions)
     abandoned = Lookup.of(judged.where("status = 'retracted'"))
-    retracted = Lookup.of(abandoned.join(table.read(), key)).rows
+    retracted = Lookup.of(abandoned.join(publication.current(table), key)).rows
     publication.retractions.append(retracted)
     if affected := table.partitions_of(retracted):
         table.append(abandoned.join(table.read(affected), key, "left_anti"), replacing=affected)

@@ -16,18 +16,19 @@ from hexloom.operators.calls import TRANSACTION_KEY, all_calls
 from hexloom.operators.catalog import DEFAULT_NAMESPACE
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events
+from hexloom.operators.generations import GENERATION_KEY, carry_over, is_kept_by, new_generation, with_generation
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import manifest_of
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts, select_pairs
-from hexloom.operators.typed_views import view_columns
 from hexloom.plans.publication import Publication
-from hexloom.plans.publishing import calls_to_store, changed_views
+from hexloom.plans.publishing import calls_to_store, columns_to_store, events_to_store
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_KEEPER = "update"
 
 
 def _loaded_before(micros: int | None) -> str:
@@ -96,32 +97,37 @@ def merge_events(
     """Add the logs loaded since the last run and before ``until``, each once. Returns the run's number.
 
     A view that is new, say because its contract has only now enough logs, gets its earlier logs too.
+    So does one that another job has published since, whose rows may end anywhere.
     The selection only says which views are created or replaced. All others stay, and get the new logs.
     """
-    run = _Run.next(publication.events, [logs], until)
+    publication.refresh()
+    run, generation = _Run.next(publication.events, [logs], until), new_generation()
     selected = select_pairs(registry, _log_counts_so_far(publication, logs, run), selection)
     views = Lookup.of(manifest_of(selected, namespace))
-    manifest = views.rows
-    if publication.manifest.exists:
-        others = views.join(publication.manifest.read(), ["table_name"], "left_anti")
-        manifest = checkpoint(manifest.unionByName(others, allowMissingColumns=True))
-    rows = decode_events(logs.where(run.is_new), routes_of(manifest, EVENT))
+    stored = publication.manifest.read() if publication.manifest.exists else views.rows.limit(0)
+    wanted = views.rows.unionByName(views.join(stored, ["table_name"], "left_anti"), allowMissingColumns=True)
+    # Calls are upserted, so it does not matter which of them another job has stored.
+    trusted = stored.where(f"kind = '{FUNCTION}' OR {is_kept_by(stored, _KEEPER)} OR {run.since is None}")
+    manifest = checkpoint(carry_over(wanted, trusted, generation).withColumn("kept_by", F.lit(_KEEPER)))
+    fresh = Lookup.of(manifest.where(f"generation = {generation}"))
+    if fresh.size and (publication.events.exists or publication.calls.exists):
+        publication.expect_retired_rows()
+
+    # The views that are being replaced get the new logs too, in case the run stops before it stores the manifest.
+    growing = manifest.unionByName(fresh.join(trusted, ["table_name"], "left_semi"), allowMissingColumns=True)
+    rows = events_to_store(logs.where(run.is_new), routes_of(growing, EVENT))
+    if fresh.size and run.since is not None:
+        rows = rows.unionByName(events_to_store(logs.where(_loaded_before(run.since)), routes_of(fresh.rows, EVENT)))
+    store = publication.events.overwrite if run.since is None else publication.events.append
     # Copies of a log share their loaded_at, so they always meet in the same run.
-    if run.since is None:
-        publication.events.overwrite(_stamped(rows.distinct(), run), **run.notes)
-    else:
-        changed = changed_views(publication.manifest, manifest)
-        if changed.size:
-            fresh = routes_of(changed.join(manifest, ["view_name"], "left_semi"), EVENT)
-            rows = rows.unionByName(decode_events(logs.where(_loaded_before(run.since)), fresh))
-        publication.replace_rows(EVENT, changed, _stamped(rows.distinct(), run), **run.notes)
+    store(_stamped(rows.distinct(), run), **run.notes)
     publication.manifest.overwrite(manifest)
     return run.number
 
 
 def _merge_stamped_calls(calls: DataFrame) -> DataFrame:
     """Keep the better of a stored and an arriving call; its ``last_run`` moves only if it reads differently."""
-    key = ["view_name", "contract_address", *TRANSACTION_KEY]
+    key = [*GENERATION_KEY, "contract_address", *TRANSACTION_KEY]
     merged = calls.groupBy(*key).agg(
         F.expr("min(struct(success, error, input, args_json, decode_error)) AS kept"),
         F.expr("min(struct(last_run, first_run, success, args_json)) AS stored"),
@@ -139,12 +145,13 @@ def _follow_manifest(publication: Publication, transactions: DataFrame, traces:
     source = publication.manifest.folders_in_use()
     if known.notes.get("source") == source:
         return
-    views = publication.manifest.read().where(f"kind = '{FUNCTION}'")
-    if run.since is not None and (changed := changed_views(known, views)).size:
-        earlier = all_calls(transactions.where(_loaded_before(run.since)), traces.where(_loaded_before(run.since)))
-        fresh = routes_of(changed.join(views, ["view_name"], "left_semi"), FUNCTION)
-        publication.replace_rows(FUNCTION, changed, _stamped(calls_to_store(earlier, fresh), run))
-    known.overwrite(views.select("view_name", "contract_address", "sig_hash", "inputs_json"), source=source)
+    views = with_generation(publication.manifest.read()).where(f"kind = '{FUNCTION}'")
+    if run.since is not None:
+        publication.expect_retired_rows()
+        if (fresh := routes_of(views.join(known.read(), GENERATION_KEY, "left_anti"), FUNCTION)).size:
+            earlier = all_calls(*(rows.where(_loaded_before(run.since)) for rows in (transactions, traces)))
+            publication.calls.append(_stamped(calls_to_store(earlier, fresh), run))
+    known.overwrite(views.select(GENERATION_KEY), source=source)
 
 
 def merge_calls(
@@ -156,6 +163,7 @@ def merge_calls(
     trace can turn a success into a failure. Only the stored calls that share a view and a block
     with a new one are written again.
     """
+    publication.refresh()
     table = publication.calls
     run = _Run.next(table, [transactions, traces], until)
     _follow_manifest(publication, transactions, traces, run)
@@ -164,7 +172,7 @@ def merge_calls(
     if run.since is None:
         table.overwrite(rows, **run.notes)
     else:
-        arrived, place = checkpoint(rows), ["view_name", "txn_block_number"]
+        arrived, place = checkpoint(rows), [*GENERATION_KEY, "txn_block_number"]
         stored = table.read(table.partitions_of(arrived))
         rivals = Lookup.of(arrived.select(*place).distinct()).join(stored, place, "left_semi")
         table.append(_merge_stamped_calls(rivals.unionByName(arrived)), **run.notes)
@@ -182,7 +190,7 @@ def update(
     """The job to schedule: bring manifest, events and calls up to date. Returns the run's number."""
     number = merge_events(publication, registry, chain.logs, until, selection, namespace)
     merge_calls(publication, chain.transactions, chain.traces, until)
-    publication.columns.overwrite(view_columns(publication.manifest.read()))
+    publication.columns.overwrite(columns_to_store(publication.manifest.read()))
     return number
 
 

@@ -2,7 +2,9 @@
 
 Millions of views cannot each be a table. So all events share one table and all calls another,
 partitioned by block range and address bucket and sorted by view, and a view is a filter on its bucket.
-The manifest and the column list are in buckets too, so changing a contract rewrites a share of each.
+
+Replacing a view only appends: its rows and columns in a new generation, and then its row of the manifest.
+Readers pass over the retired generations, which stay until the occasional purge.
 """
 
 from collections.abc import Sequence
@@ -15,7 +17,9 @@ from hexloom.functions.text import ascii_upper
 from hexloom.functions.time import floor_to
 from hexloom.operators.calls import all_calls, keep_one_call
 from hexloom.operators.definition import EVENT, FUNCTION, Definition
+from hexloom.operators.generations import GENERATION_KEY, with_generation
 from hexloom.operators.lookup import Lookup
+from hexloom.operators.ordering import first_per_key
 from hexloom.operators.routing import routes_of
 from hexloom.operators.typed_views import FIXED_COLUMNS, ViewSet, typed_from_json
 from hexloom.sources.history import address_bucket
@@ -26,6 +30,9 @@ BLOCKS_PER_RANGE = 50_000
 
 KINDS = (EVENT, FUNCTION)
 
+# The note of a table that may hold retired rows. Any other is read without a look at the manifest.
+MIXED = "has_retired_rows"
+
 # A view's name up to its kind. All views of a contract share it, and so do names that differ only in case.
 _NAME_STEM = f"substring_index(substring_index({ascii_upper('view_name')}, '_EVT_', 1), '_FN_', 1)"
 
@@ -35,22 +42,8 @@ def block_range(block_number: str) -> str:
     return floor_to(block_number, BLOCKS_PER_RANGE)
 
 
-def replace_views(
-    table: StoredTable, views: Lookup, rows: DataFrame, within: Sequence[int] | None = None, **notes
-) -> None:
-    """In one step, delete the stored rows of ``views``, which lie ``within`` these partitions, and add ``rows``.
-
-    By default the views' own columns decide their partitions. Only those that hold rows of them are rewritten.
-    """
-    stale = []
-    if table.partitions and views.size:
-        within = table.partitions_of(views.rows) if within is None else within
-        held = views.join(views.narrow(table.read(within), "view_name"), ["view_name"], "left_semi")
-        stale = table.partitions_of(held)
-    if stale:
-        others = views.join(table.read(stale), ["view_name"], "left_anti")
-        rows = rows.unionByName(others, allowMissingColumns=True)
-    table.append(rows, replacing=stale, **notes)
+def _latest_revisions(views: DataFrame) -> DataFrame:
+    return first_per_key(views, ["table_name"], "revision DESC" if "revision" in views.columns else "view_name")
 
 
 class Publication:
@@ -63,7 +56,7 @@ class Publication:
         self.spark = spark
         self.folder = folder
         bucket, name_bucket = address_bucket(spark, "contract_address"), address_bucket(spark, _NAME_STEM)
-        self.manifest = StoredTable(spark, f"{folder}/manifest", partition_by=name_bucket, sort_by=["view_name"])
+        self.manifest = StoredTable(spark, f"{folder}/manifest", name_bucket, ["view_name"], merge=_latest_revisions)
         self.columns = StoredTable(spark, f"{folder}/columns", partition_by=name_bucket)
         self.rejects = StoredTable(spark, f"{folder}/rejects", merge=lambda rejects: rejects.distinct())
         self.retractions = StoredTable(spark, f"{folder}/retractions", merge=lambda calls: calls.distinct())
@@ -79,12 +72,21 @@ class Publication:
             f"{folder}/calls",
             partition_by=f"{block_range('txn_block_number')} + {bucket}",
             sort_by=["view_name", "txn_block_number", "txn_index"],
-            merge=lambda calls: keep_one_call(calls, ["view_name"]),
+            merge=lambda calls: keep_one_call(calls, GENERATION_KEY),
         )
         self._stored_views = self._views_over_tables()
         for table in (self.manifest, self.events, self.calls):
             table.after_commit = self._stored_views.refresh
 
+    def tables(self) -> list[StoredTable]:
+        """All the stored tables."""
+        return [self.events, self.calls, self.columns, self.manifest, self.rejects, self.retractions, self.quarantine]
+
+    def refresh(self) -> None:
+        """Take in what other runs have written since."""
+        for table in self.tables():
+            table.reload()
+
     def table(self, kind: str) -> StoredTable:
         """The table of decoded events or calls."""
         return self.events if kind == EVENT else self.calls
@@ -101,20 +103,40 @@ class Publication:
         stored = self.manifest.read(self.manifest.partitions_of(views.rows))
         return none.unionByName(views.join(stored, ["table_name"], "left_semi"), allowMissingColumns=True)
 
+    def define(self, views: DataFrame) -> None:
+        """Enter views into the manifest, in place of those with their names. Their generations show from now on."""
+        self.manifest.append(views.withColumn("revision", F.lit(self.manifest.version).cast("long")))
+
+    def generations(self) -> Lookup:
+        """The generation that counts, for each view."""
+        return Lookup.of(with_generation(self.manifest.read()).select(GENERATION_KEY))
+
+    def current(self, table: StoredTable, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The stored events, calls or columns that are not retired."""
+        rows = table.read(partitions)
+        if table.notes.get(MIXED):
+            rows = self.generations().join(rows, GENERATION_KEY, "left_semi") if self.manifest.exists else rows.limit(0)
+        return rows.drop("generation")
+
+    def expect_retired_rows(self) -> None:
+        """Have readers go by the manifest, ahead of a change to it that does not write to every table."""
+        for table in (self.events, self.calls, self.columns):
+            if not table.notes.get(MIXED):
+                table.record(**{MIXED: True})
+
     def decoded(self, kind: str, partitions: Sequence[int] | None = None) -> DataFrame:
         """The decoded events or calls of all views."""
-        rows = self.table(kind).read(partitions)
+        rows = self.current(self.table(kind), partitions)
         return rows.selectExpr("view_name", *FIXED_COLUMNS[kind], "args_json", "decode_error")
 
+    def column_list(self) -> DataFrame:
+        """The position, name and type of every column of every view."""
+        return self.current(self.columns)
+
     def partitions_in_ranges(self, kind: str, ranges: Sequence[int]) -> list[int]:
         """The stored partitions of the block ranges with these first blocks."""
         return [number for number in self.table(kind).partitions if number - number % BLOCKS_PER_RANGE in ranges]
 
-    def replace_rows(self, kind: str, views: Lookup, rows: DataFrame, **notes) -> None:
-        """Put ``rows`` in place of the events or calls of some views. Other buckets are neither read nor written."""
-        buckets = self._buckets_of(kind, views.rows) if self.table(kind).partitions and views.size else []
-        replace_views(self.table(kind), views, rows, self._partitions_in_buckets(kind, buckets), **notes)
-
     def stored_views(self) -> ViewSet:
         """The manifest's views over the stored rows. Registered ones follow every write through this object."""
         return self._stored_views
@@ -133,21 +155,32 @@ class Publication:
 
         def rows_of(view: Row) -> DataFrame:
             partitions = self._partitions_in_buckets(view.kind, buckets_of(view.kind, view.contract_address))
-            rows = self.decoded(view.kind, partitions).where(F.col("view_name") == view.view_name)
+            is_own = (F.col("view_name") == view.view_name) & (F.col("generation") == view.generation)
+            rows = self.table(view.kind).read(partitions).where(is_own)
             return typed_from_json(rows, Definition.from_catalog(view), list(FIXED_COLUMNS[view.kind]))
 
-        return ViewSet(self.manifest.read, rows_of)
+        return ViewSet(lambda: with_generation(self.manifest.read()), rows_of)
 
     def live_views(self, chain: Chain) -> ViewSet:
         """The manifest's views over the raw tables. They need no stored rows."""
         return ViewSet.over_raw_tables(self.manifest.read(), chain.logs, all_calls(chain.transactions, chain.traces))
 
+    def all_rows(self, columns: Sequence[str] = ("kind",)) -> DataFrame:
+        """The decoded events and calls in one shape, each with some columns of its view's row in the manifest."""
+        shared = [*GENERATION_KEY, "args_json", "decode_error"]
+        events = self.events.read().selectExpr(*shared, "evt_block_number", "evt_tx_hash", "evt_index", "boolean(NULL)")
+        calls = self.calls.read().select(*shared, "txn_block_number", "txn_hash", "txn_index", "success")
+        place = ["block_number", "tx_hash", "item_index", "success"]
+        views = Lookup.of(with_generation(self.manifest.read()).select(*GENERATION_KEY, *columns))
+        rows = views.join(events.union(calls).toDF(*shared, *place), GENERATION_KEY)
+        return rows.select("view_name", *columns, *place, "args_json", "decode_error")
+
     def row_totals(self, *by: str) -> DataFrame:
         """Totals of the stored rows for each view, and each value of expressions on ``block_number``."""
-        events = self.events.read().selectExpr(
+        events = self.current(self.events).selectExpr(
             "view_name", "evt_block_number AS block_number", "decode_error", "true AS success"
         )
-        calls = self.calls.read().selectExpr(
+        calls = self.current(self.calls).selectExpr(
             "view_name", "txn_block_number AS block_number", "decode_error", "success"
         )
         return (

@@ -13,45 +13,59 @@ from hexloom.operators.calls import all_calls, decode_calls
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, plan_contracts, planned_definitions, rejected_contracts
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import LOG_KEY, decode_events
+from hexloom.operators.generations import GENERATION_KEY, carry_over, in_generation, new_generation, with_generation
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.manifest import lost_views, manifest_changes, settle_views
+from hexloom.operators.manifest import lost_views, settle_views
 from hexloom.operators.registry import PAIR_KEY
 from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
 from hexloom.plans.parallel import concurrently, over_all_cores
-from hexloom.plans.publication import BLOCKS_PER_RANGE, KINDS, Publication, block_range, replace_views
+from hexloom.plans.publication import BLOCKS_PER_RANGE, KINDS, MIXED, Publication, block_range
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint, observe
 
 log = logging.getLogger(__name__)
 
+# The note in which a stream of logs leaves the latest ``loaded_at`` that it has decoded, in microseconds.
+STREAMED_UNTIL = "streamed_until"
+
+
+def events_to_store(logs: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
+    """Decoded events, each in the generation of its view."""
+    return decode_events(logs, routes, extra=["generation", *extra])
+
 
 def calls_to_store(calls: DataFrame, routes: Lookup) -> DataFrame:
     """Decoded calls, with what it takes to weigh a later call of the same transaction against them."""
-    return decode_calls(calls, routes, extra=["error", "input"])
+    return decode_calls(calls, routes, extra=["generation", "error", "input"])
 
 
 def rows_to_store(chain: Chain, routes: Lookup, kind: str) -> DataFrame:
     """The chain's decoded events or calls, as a publication holds them."""
     if kind == EVENT:
-        return decode_events(chain.logs, routes)
+        return events_to_store(chain.logs, routes)
     return calls_to_store(all_calls(chain.transactions, chain.traces), routes)
 
 
+def columns_to_store(manifest: DataFrame) -> DataFrame:
+    """The columns of some views, each in the generation of its view."""
+    return view_columns(with_generation(manifest), GENERATION_KEY)
+
+
 def _stored_routes(publication: Publication) -> dict[str, Lookup]:
     return dict(zip(KINDS, concurrently(publication.spark, [partial(publication.routes, kind) for kind in KINDS])))
 
 
 def publish_definitions(publication: Publication, manifest: DataFrame) -> None:
     """Store the manifest and its views' columns. That is all that live views need."""
-    publication.columns.overwrite(view_columns(publication.manifest.overwrite(manifest)))
+    publication.columns.overwrite(columns_to_store(publication.manifest.overwrite(manifest)))
 
 
 def _store_events(publication: Publication, logs: DataFrame, routes: Lookup) -> None:
-    publication.events.overwrite(decode_events(over_all_cores(logs, LOG_KEY), routes))
+    publication.events.overwrite(events_to_store(over_all_cores(logs, LOG_KEY), routes))
 
 
 def _store_calls(publication: Publication, calls: DataFrame, routes: Lookup) -> None:
@@ -77,42 +91,76 @@ def _writes(publication: Publication, chain: Chain, views: Lookup, routes: dict[
     return [
         lambda: _store_calls(publication, all_calls(chain.transactions, chain.traces), routes[FUNCTION]),
         lambda: _store_events(publication, chain.logs, routes[EVENT]),
-        lambda: publication.columns.overwrite(view_columns(views.rows)),
+        lambda: publication.columns.overwrite(columns_to_store(views.rows)),
         lambda: publication.manifest.overwrite(views.rows),
     ]
 
 
 def publish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
     """Store the manifest, its views' columns and all their rows, in place of what was there."""
-    concurrently(publication.spark, _writes(publication, chain, *manifest_with_routes(manifest, KINDS)))
+    publication.refresh()
+    concurrently(publication.spark, _writes(publication, chain, *manifest_with_routes(manifest.drop("kept_by"), KINDS)))
 
 
-def create_or_replace(publication: Publication, chain: Chain, views: Lookup, routes: dict[str, Lookup]) -> None:
-    """Publish some views with their whole history, in place of those with the same names. All others stay.
+def _backfill(
+    publication: Publication, chain: Chain, views: DataFrame, routes: dict[str, Lookup], generation: int
+) -> None:
+    """Append the whole history and the columns of some views, in a generation that does not show yet.
 
-    The manifest is written last, so a run that stops midway is simply run again.
+    If a stream feeds the events, those that it has yet to reach are marked, so that it does not add them again.
     """
-    new, view = views.rows, ["view_name", "contract_address"]
-    affected = views.select(*view)
-    if publication.manifest.partitions:
-        affected = Lookup.of(publication.views_named_like(views).select(view).union(affected.rows))
+    until = publication.events.notes.get(STREAMED_UNTIL)
+    marks = [] if until is None else [f"loaded_at > timestamp_micros({until}) AS is_ahead"]
+
+    def append(table: StoredTable, rows: DataFrame) -> None:
+        table.append(in_generation(rows, generation), **{MIXED: True})
+
+    writes = [
+        lambda: append(publication.calls, rows_to_store(chain, routes[FUNCTION], FUNCTION)),
+        lambda: append(publication.events, events_to_store(chain.logs, routes[EVENT], marks)),
+        lambda: append(publication.columns, view_columns(views)),
+    ]
+    concurrently(publication.spark, writes)
+
 
-    def write_rows(kind: str) -> None:
-        # These rows may be ahead of incremental runs, the next of which must then start afresh.
-        publication.replace_rows(kind, affected, rows_to_store(chain, routes[kind], kind), read_until=None)
+def create_or_replace(publication: Publication, chain: Chain, views: Lookup, routes: dict[str, Lookup]) -> None:
+    """Publish some views with their whole history, in place of those with the same names. All others stay.
 
-    writes = [partial(write_rows, kind) for kind in KINDS]
-    concurrently(publication.spark, [*writes, lambda: replace_views(publication.columns, affected, view_columns(new))])
-    replace_views(publication.manifest, affected, new)
+    Only these views' own rows are written. They show all at once, with the manifest, so a run that
+    stops midway has changed nothing and is simply run again.
+    """
+    generation = new_generation()
+    _backfill(publication, chain, views.rows, routes, generation)
+    publication.define(in_generation(views.rows, generation))
 
 
 def withdraw(publication: Publication) -> None:
     """Remove every view with its columns and rows. The next incremental run starts afresh."""
+    publication.refresh()
     for table in (publication.events, publication.calls, publication.columns, publication.manifest):
         if table.exists:
             table.append(table.read([]), replacing=table.partitions, read_until=None)
 
 
+def purge(publication: Publication) -> int:
+    """Rewrite the partitions that hold retired rows without them, and return how many rows that removed.
+
+    No reader sees a difference, except that reading a whole table needs no join with the manifest afterwards.
+    """
+    publication.refresh()
+    publication.manifest.compact()
+    generations = publication.generations()
+
+    def purge_table(table: StoredTable) -> int:
+        partitions = table.partitions_of(generations.join(table.read(), GENERATION_KEY, "left_anti"))
+        before = table.read(partitions)
+        table.append(generations.join(before, GENERATION_KEY, "left_semi"), replacing=partitions, **{MIXED: False})
+        return before.count() - table.read(partitions).count()
+
+    mixed = [table for table in publication.tables() if table.exists and table.notes.get(MIXED)]
+    return sum(concurrently(publication.spark, [partial(purge_table, table) for table in mixed]))
+
+
 def quarantine(publication: Publication, chain: Chain) -> DataFrame:
     """Store the raw payloads that the manifest's views cannot decode, with reasons, and read them back."""
     routes = _stored_routes(publication)
@@ -133,6 +181,7 @@ def publish_contracts(
     Views are created or replaced, never removed, so other contracts and namespaces stay as they are.
     ABIs that cannot be published and definitions that lose their name go to the rejects table.
     """
+    publication.refresh()
     selected = select_contracts(registry, chain.logs, selection)
     plan, pair_totals = observe(
         plan_contracts(selected, namespace).drop("abi"),
@@ -162,27 +211,18 @@ def publish_contracts(
     return totals
 
 
-def changed_views(known: StoredTable, manifest: DataFrame) -> Lookup:
-    """The name and contract of each view that ``manifest`` adds to a stored list of views, replaces or removes."""
-    stored = known.read() if known.exists else manifest.limit(0)
-    return Lookup.of(manifest_changes(stored, manifest).where("action != 'unchanged'").drop("action"))
-
-
 def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
     """Bring the publication to a new manifest, decoding only the views that are new or differ.
 
-    The manifest is stored last, so a run that stops midway is simply run again.
+    Replaced and removed views are retired when the manifest is stored, which is the last step. So a run
+    that stops midway has changed nothing and is simply run again.
     """
-    manifest = checkpoint(manifest)
-    changed = changed_views(publication.manifest, manifest)
-    fresh = changed.join(manifest, ["view_name"], "left_semi")
-
-    def write_rows(kind: str) -> None:
-        publication.replace_rows(kind, changed, rows_to_store(chain, routes_of(fresh, kind), kind))
-
-    if changed.size or not publication.manifest.exists:
-        writes = [partial(write_rows, kind) for kind in KINDS]
-        concurrently(publication.spark, [*writes, lambda: publication.columns.overwrite(view_columns(manifest))])
+    publication.refresh()
+    stored = publication.manifest.read() if publication.manifest.exists else manifest.limit(0)
+    generation = new_generation()
+    manifest = checkpoint(carry_over(manifest, stored, generation))
+    fresh, routes = manifest_with_routes(manifest.where(f"generation = {generation}"), KINDS)
+    _backfill(publication, chain, fresh.rows, routes, generation)
     publication.manifest.overwrite(manifest)
 
 

@@ -26,6 +26,7 @@ from hexloom.plans.publishing import (
     publish_contracts,
     publish_definitions,
     publish_events,
+    purge,
     quarantine,
     republish,
 )
@@ -94,7 +95,7 @@ def register_typed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     publication = new_publication(spark)
     publish_definitions(publication, DataFolder(spark, data_dir).manifest)
-    return publication.columns.read()
+    return publication.column_list()
 
 
 def resume_interrupted_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     publication = new_publication(spark)
     first_run = merge_events(publication, data.registry, data.logs, until=CUTOFF)
     merge_events(publication, data.registry, data.logs)
-    return publication.events.read().selectExpr(
+    return publication.current(publication.events).selectExpr(
         "view_name", "evt_block_number", "evt_index", "evt_tx_hash", "args_json", merge_action(first_run)
     )
 
@@ -148,7 +149,7 @@ def merge_late_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     publication = new_publication(spark, data.manifest)
     first_run = merge_calls(publication, data.transactions, data.traces, until=CUTOFF)
     merge_calls(publication, data.transactions, data.traces)
-    return publication.calls.read().selectExpr(
+    return publication.current(publication.calls).selectExpr(
         "view_name", "txn_hash", "txn_block_number", "txn_index", "success", "args_json", merge_action(first_run)
     )
 
@@ -162,6 +163,7 @@ def republish_changed_abis(spark: SparkSession, data_dir: str) -> DataFrame:
     rows_before = publication.row_totals().selectExpr("view_name", "row_count AS rows_before")
 
     republish(publication, data.chain, data.manifest)
+    purge(publication)
     rows_after = publication.row_totals().selectExpr("view_name", "row_count AS rows_after")
     changes = manifest_changes(old_manifest, publication.manifest.read()).drop("contract_address")
     return changes.join(rows_before, "view_name", "left").join(rows_after, "view_name", "left").fillna(0)
@@ -189,8 +191,8 @@ def retract_forked_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     publication = new_publication(spark)
     publish_calls(publication, data.calls, data.manifest)
     retract_calls(publication, data.transactions)
-    calls = with_fork_status(publication.calls.read(), data.transactions).unionByName(publication.retractions.read())
-    return calls.select(
+    kept = with_fork_status(publication.current(publication.calls), data.transactions)
+    return kept.unionByName(publication.retractions.read()).select(
         "view_name", "txn_hash", "txn_block_number", "txn_index", "success", "args_json", "canonical_block", "status"
     )
 

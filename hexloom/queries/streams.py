@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hexloom.operators.calls import all_calls
 from hexloom.operators.catalog import DEFINITION_KEY
 from hexloom.operators.definition import EVENT, FUNCTION
+from hexloom.operators.registry import PAIR_KEY
 from hexloom.operators.view_list import VIEW_KEY
 from hexloom.plans.parallel import concurrently
 from hexloom.plans.producer import produce
@@ -15,11 +16,12 @@ from hexloom.plans.publication import Publication
 from hexloom.queries.common import CUTOFF, DataFolder, new_publication
 from hexloom.sources import queue
 from hexloom.sources.history import ContractHistory
-from hexloom.sources.raw import DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS, RawTable
-from hexloom.sources.workspace import checkpoint, new_folder
-from hexloom.streaming.consumers import Consumer, ViewListUpdater, WorkItemConsumer
+from hexloom.sources.raw import CHAIN_TABLES, DELIVERIES, LOGS, REGISTRY, TRACES, TRANSACTIONS, RawTable
+from hexloom.sources.workspace import PARQUET_OPTIONS, checkpoint, new_folder
+from hexloom.streaming.consumers import DEFAULT_ATTEMPTS, Consumer, ViewListUpdater, WorkItemConsumer, name_gate
 from hexloom.streaming.decoders import CallDecoder, CatalogBuilder, EventDecoder
-from hexloom.streaming.feeds import replay
+from hexloom.streaming.feeds import is_within, periods, replay
+from hexloom.streaming.live import LivePublisher
 from hexloom.streaming.publishers import ContractPublisher, WorkItemPublisher
 from hexloom.streaming.tallies import ActivationWatcher, BalanceKeeper, HourlyEventCounter
 
@@ -30,7 +32,7 @@ def stream_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
     produce(DataFolder(spark, data_dir).selected, folder)
     consumer = WorkItemConsumer(spark, folder)
     consumer.catch_up(queue.receive(spark, f"{folder}/queue"))
-    return consumer.outcomes.read()
+    return consumer.outcomes.read().drop("attempt")
 
 
 def consume_queue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,41 @@ def stream_replace_views(spark: SparkSession, data_dir: str, namespace: str = "d
     return publisher.publication.report(definition).select(*definition, "row_count", "decode_errors")
 
 
+def stream_live_publication(spark: SparkSession, data_dir: str, namespace: str = "dev", batches: int = 3) -> DataFrame:
+    """Let work items and the chain arrive period by period at one job, which keeps every view fresh; all their rows."""
+    data, landing = DataFolder(spark, data_dir), new_folder(spark, "landing")
+    job, pairs = LivePublisher(spark, new_folder(spark, "live")), checkpoint(data.selected)
+
+    def land(table: RawTable, rows: DataFrame, period: range) -> None:
+        arrived = rows.where(is_within("loaded_at", period))
+        arrived.write.mode("append").options(**PARQUET_OPTIONS).parquet(table.path(landing))
+
+    def send(period: range) -> None:
+        arrived = pairs.where(is_within("first_loaded_at", period))
+        produce(arrived, job.folder, namespace, sent_at=F.col("first_loaded_at"))
+
+    for period in periods(data.logs, batches):
+        loads = [partial(land, table, rows, period) for table, rows in zip(CHAIN_TABLES, data.chain)]
+        concurrently(spark, [partial(send, period), *loads])
+        job.catch_up(job.feeds(landing))
+    return job.publication.all_rows(["abi_id", "kind"])
+
+
+def redeliver_failed_items(spark: SparkSession, data_dir: str, max_attempts: int = DEFAULT_ATTEMPTS) -> DataFrame:
+    """Publish work items whose names may be taken in the view list, and deliver the failed ones again; each one's fate.
+
+    A managed view's name is locked for one attempt, and another user's for good.
+    """
+    data, folder = DataFolder(spark, data_dir), new_folder(spark, "consumer")
+    produce(data.selected, folder)
+    publisher = WorkItemPublisher(spark, folder, ContractHistory(spark, f"{folder}/history", data.chain))
+    consumer = WorkItemConsumer(spark, folder, publisher, name_gate(data.views, locked_attempts=1), max_attempts)
+    consumer.catch_up(queue.receive(spark, consumer.queue_folder))
+    views = publisher.publication.report(["view_name", *PAIR_KEY]).groupBy(*PAIR_KEY)
+    totals = views.agg(F.expr("count(*) AS view_count"), F.expr("sum(row_count) AS row_count"))
+    return consumer.item_states().join(totals, PAIR_KEY, "left").fillna(0)
+
+
 def _prepare_decoding(spark: SparkSession, data_dir: str, *tables: RawTable) -> tuple[Publication, list[DataFrame]]:
     """Store the manifest while the replays are being prepared, since neither needs the other."""
     replays = [partial(replay, spark, table, data_dir) for table in tables]

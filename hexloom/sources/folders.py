@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        """Make sure that the folder exists."""
+        self._files.mkdirs(self._new_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._at(name))

@@ -9,8 +9,10 @@ from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 
 BUCKETS_SETTING = "spark.hexloom.addressBuckets"
+GROUP_ROWS_SETTING = "spark.hexloom.historyGroupRows"
 
 _DEFAULT_BUCKETS = 4
+_DEFAULT_GROUP_ROWS = 20_000
 _ADDRESS_COLUMNS = {"logs": "address", "transactions": "to_address", "traces": "to_address"}
 
 
@@ -30,20 +32,33 @@ def _catch_up(copy: StoredTable, rows: DataFrame) -> None:
         copy.append(rows.where(is_new), total=total, until=until)
 
 
+def _searchable_by(spark: SparkSession, address: str) -> dict[str, str]:
+    """Parquet options for small row groups, with a Bloom filter of their addresses where no dictionary lists them."""
+    rows = spark.conf.get(GROUP_ROWS_SETTING, str(_DEFAULT_GROUP_ROWS))
+    return {
+        "parquet.block.row.count.limit": rows,
+        f"parquet.bloom.filter.enabled#{address}": "true",
+        f"parquet.bloom.filter.expected.ndv#{address}": rows,
+    }
+
+
 class ContractHistory:
-    """The chain, stored once by address bucket and sorted by address, and brought up to date when opened.
+    """The chain, stored once by address bucket and sorted by address. Given a ``chain``, it catches up with that.
 
-    In the raw tables a contract's rows are in every file. Here they are a few pages of one bucket's files.
+    In the raw tables a contract's rows are in every file. Here they are a few row groups of one bucket's
+    files, and a scan for a list of contracts skips all others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, chain: Chain):
-        self._copies = [
-            StoredTable(spark, f"{folder}/{name}", address_bucket(spark, address), [address])
-            for name, address in _ADDRESS_COLUMNS.items()
-        ]
-        concurrently(spark, [partial(_catch_up, copy, rows) for copy, rows in zip(self._copies, chain)])
+    def __init__(self, spark: SparkSession, folder: str, chain: Chain | None = None):
+        def copy_of(name: str, address: str) -> StoredTable:
+            bucket, options = address_bucket(spark, address), _searchable_by(spark, address)
+            return StoredTable(spark, f"{folder}/{name}", bucket, [address], parquet_options=options)
+
+        self.copies = [copy_of(name, address) for name, address in _ADDRESS_COLUMNS.items()]
+        if chain is not None:
+            concurrently(spark, [partial(_catch_up, copy, rows) for copy, rows in zip(self.copies, chain)])
 
     def of(self, contracts: DataFrame) -> Chain:
         """Only the buckets that hold any ``contract_address`` of these rows."""
-        buckets = self._copies[0].partitions_of(contracts.selectExpr("contract_address AS address"))
-        return Chain(*(copy.read(buckets) for copy in self._copies))
+        buckets = self.copies[0].partitions_of(contracts.selectExpr("contract_address AS address"))
+        return Chain(*(copy.read(buckets) for copy in self.copies))

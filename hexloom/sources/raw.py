@@ -136,6 +136,8 @@ RUN_OPTIONS = RawTable(
     },
 )
 
+CHAIN_TABLES = (LOGS, TRANSACTIONS, TRACES)
+
 
 class Chain(NamedTuple):
     """The three tables that record what happened on the chain."""
@@ -147,7 +149,7 @@ class Chain(NamedTuple):
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Chain":
         """Read the tables from a data folder."""
-        return cls(*(table.read(spark, folder) for table in (LOGS, TRANSACTIONS, TRACES)))
+        return cls(*(table.read(spark, folder) for table in CHAIN_TABLES))
 
     def where(self, condition: str) -> "Chain":
         """Filter all three tables on a column that they share."""

@@ -63,11 +63,13 @@ class StoredTable:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        parquet_options: dict[str, str] | None = None,
     ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._sort_by = sort_by
         self._merge = merge
+        self._options = PARQUET_OPTIONS | UNMARKED | (parquet_options or {})
         self._version = _latest_version(self._folder) or _Version(partition_by)
         self.after_commit: Callable[[], None] = lambda: None
 
@@ -76,6 +78,11 @@ class StoredTable:
         """Whether the table has been written, if only with no rows."""
         return self._version.schema is not None
 
+    @property
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._version.number
+
     @property
     def notes(self) -> dict:
         """What writers recorded together with their rows, such as how far they have read."""
@@ -86,6 +93,12 @@ class StoredTable:
         """The partitions that hold rows."""
         return list(map(int, self._version.pieces))
 
+    def reload(self) -> None:
+        """Take in what another writer has done since."""
+        if self._folder.has(_version_file(self.version + 1)):
+            self._version = _latest_version(self._folder)
+            self.after_commit()
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions."""
         groups = self._pieces(partitions)
@@ -168,14 +181,14 @@ class StoredTable:
         path = f"{self._folder.path}/{subfolder}"
         if self._version.partition_by is None:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
-            ordered.write.options(**PARQUET_OPTIONS, **UNMARKED).parquet(path)
+            ordered.write.options(**self._options).parquet(path)
             return {"0": subfolder}
         placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}")
         if self._sort_by:
             # Rebalancing merges small partitions into one task, and splits a hot one over many.
             placed = placed.hint("rebalance", F.col(_PARTITION))
         ordered = placed.sortWithinPartitions(_PARTITION, *self._sort_by)
-        ordered.write.options(**PARQUET_OPTIONS, **UNMARKED).partitionBy(_PARTITION).parquet(path)
+        ordered.write.options(**self._options).partitionBy(_PARTITION).parquet(path)
         names = [name for name in self._folder.names(subfolder) if name.startswith(f"{_PARTITION}=")]
         return {name.partition("=")[2]: f"{subfolder}/{name}" for name in names}
 

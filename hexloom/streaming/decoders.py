@@ -1,46 +1,106 @@
 """Keep the catalog and the decoded tables as fresh as views over the raw tables would be."""
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, DEFINITION_KEY, build_catalog
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import LOG_KEY, decode_events
+from hexloom.operators.events import EVENT_ORDER, LOG_KEY
+from hexloom.operators.generations import GENERATION_KEY, is_kept_by
+from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key
 from hexloom.operators.registry import PAIR_KEY, parsed_registry
+from hexloom.operators.routing import routes_of
 from hexloom.plans.parallel import concurrently, over_all_cores
-from hexloom.plans.publication import Publication
-from hexloom.plans.publishing import calls_to_store
+from hexloom.plans.publication import MIXED, Publication
+from hexloom.plans.publishing import STREAMED_UNTIL, calls_to_store, events_to_store
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
-from hexloom.streaming.job import BatchId, StreamJob, append_once
+from hexloom.streaming.job import BatchId, StreamJob, append_once, lacks_batch
 
 
-class EventDecoder(StreamJob):
-    """Appends a stream of logs to a publication's events, by its stored manifest."""
+class CurrentRoutes:
+    """The static side of a stream's join: the manifest's views of one kind, or only those ``kept_by`` one job."""
 
-    def __init__(self, publication: Publication):
+    def __init__(self, publication: Publication, kind: str, kept_by: str | None = None):
+        self._manifest, self._kind, self._kept_by = publication.manifest, kind, kept_by
+        self._version, self._routes = None, None
+
+    def get(self) -> Lookup:
+        """The routes, which are worked out anew only if the manifest has a new version."""
+        if self._version != self._manifest.version:
+            views = self._manifest.read()
+            views = views.where(is_kept_by(views, self._kept_by)) if self._kept_by else views
+            self._version, self._routes = self._manifest.version, routes_of(views, self._kind)
+        return self._routes
+
+
+class _Decoder(StreamJob):
+    """Decodes each batch by the manifest as it is then.
+
+    So other runs may create, replace and drop views between two batches. They supply a view's history,
+    and the stream all that follows.
+    """
+
+    def __init__(self, publication: Publication, kind: str):
         super().__init__(publication.spark, publication.folder)
-        self._events = publication.events
-        self._routes = publication.routes(EVENT)
+        self._publication, self._table = publication, publication.table(kind)
+        self._routes = CurrentRoutes(publication, kind)
+
+    @abstractmethod
+    def _decode(self, batch: DataFrame, routes: Lookup) -> DataFrame:
+        """The rows to add for a batch."""
+
+    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
+        manifest, table = self._publication.manifest, self._table
+        table.reload()
+        manifest.reload()
+        if manifest.exists and lacks_batch(table, batch_id):
+            notes = {batch_id.note: batch_id.number, "manifest": manifest.version}
+            if table.notes.get("manifest", manifest.version) != manifest.version:
+                notes[MIXED] = True
+            table.append(self._decode(batch, self._routes.get()), **notes)
+
+
+class EventDecoder(_Decoder):
+    """Appends a stream of logs to a publication's events.
+
+    It notes how far it has come. A run that backfills a view beyond that marks those events as being
+    ahead, and the stream leaves them out when it gets there.
+    """
+
+    def __init__(self, publication: Publication):
+        super().__init__(publication, EVENT)
+
+    def _decode(self, batch: DataFrame, routes: Lookup) -> DataFrame:
+        rows = events_to_store(over_all_cores(batch, LOG_KEY), routes)
+        if not self._table.exists or "is_ahead" not in self._table.read([]).columns:
+            return rows
+        rows = checkpoint(rows)
+        ahead = self._table.read(self._table.partitions_of(rows)).where("is_ahead")
+        return rows.join(ahead, [*GENERATION_KEY, *EVENT_ORDER], "left_anti")
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
-        append_once(self._events, decode_events(over_all_cores(batch, LOG_KEY), self._routes), batch_id)
+        latest = batch.selectExpr("unix_micros(max(loaded_at))")
+        _, (until,) = concurrently(self.spark, [partial(super().process, batch, batch_id), latest.first])
+        if until is not None:
+            self._table.record(**{STREAMED_UNTIL: max(until, self._table.notes.get(STREAMED_UNTIL, until))})
 
 
-class CallDecoder(StreamJob):
-    """Upserts a stream of calls into a publication's calls, by its stored manifest.
+class CallDecoder(_Decoder):
+    """Upserts a stream of calls into a publication's calls.
 
     The stream is ``all_calls`` of the transaction and trace streams. A trace may come long before
     or after its transaction, and can turn a stored success into a failure.
     """
 
     def __init__(self, publication: Publication):
-        super().__init__(publication.spark, publication.folder)
-        self._calls = publication.calls
-        self._routes = publication.routes(FUNCTION)
+        super().__init__(publication, FUNCTION)
 
-    def process(self, batch: DataFrame, batch_id: BatchId) -> None:
-        append_once(self._calls, calls_to_store(batch, self._routes), batch_id)
+    def _decode(self, batch: DataFrame, routes: Lookup) -> DataFrame:
+        return calls_to_store(batch, routes)
 
 
 class CatalogBuilder(StreamJob):

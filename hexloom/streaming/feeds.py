@@ -1,8 +1,10 @@
 """Raw tables as file streams."""
 
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hexloom.sources.raw import RawTable
 from hexloom.sources.workspace import PARQUET_OPTIONS, new_folder
@@ -29,3 +31,15 @@ def replay(spark: SparkSession, table: RawTable, folder: str, batches: int = 3)
         rows.write.options(maxRecordsPerFile=ceil(rows.count() / batches), **PARQUET_OPTIONS).parquet(path)
         rows = spark.read.schema(table.schema).parquet(path)
     return follow(spark, table, path, ceil(len(rows.inputFiles()) / batches))
+
+
+def periods(rows: DataFrame, count: int) -> list[range]:
+    """Cut all time, in microseconds, into that many periods. They share the span of the rows' ``loaded_at`` evenly."""
+    first, last = rows.selectExpr("unix_micros(min(loaded_at))", "unix_micros(max(loaded_at))").first()
+    cuts = [] if first is None else [first + (last - first) * number // count for number in range(1, count)]
+    return [range(start, stop) for start, stop in pairwise([-(2**63), *cuts, 2**63])]
+
+
+def is_within(time: str, period: range) -> Column:
+    """Whether a timestamp column lies in one of those periods."""
+    return F.unix_micros(time).between(period.start, period.stop - 1)

@@ -72,6 +72,14 @@ def losses(spark, monkeypatch) -> list[str]:
     return steps
 
 
+@pytest.fixture
+def schema(spark, tmp_path) -> str:
+    """A new schema of the catalog."""
+    name = f"decoded_{tmp_path.name}"
+    spark.sql(f"CREATE SCHEMA {name} LOCATION '{tmp_path / 'schema'}'")
+    return name
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -350,10 +350,28 @@ class Chain(Registry):
         actions = dict.fromkeys(first, "kept") | {name: "replaced" if name in first else "created" for name in second}
         return self._with_totals(list((first | second).values()), lambda view: actions[upper(view.view_name)])
 
-    def stream_replace_views(self):
+    def _sent_last(self):
         clashes = grouped(candidates(self._active(), "dev"), lambda view: upper(view.view_name))
-        winners = [min(views, key=lambda view: (CUTOFF - view.pair.loaded_at, view.rank)) for views in clashes.values()]
-        return self._with_totals(winners, lambda view: view.pair.loaded_at)
+        return [min(views, key=lambda view: (CUTOFF - view.pair.loaded_at, view.rank)) for views in clashes.values()]
+
+    def stream_replace_views(self):
+        return self._with_totals(self._sent_last(), lambda view: view.pair.loaded_at)
+
+    def stream_live_publication(self):
+        for name, rows in self._rows_by_view(self._sent_last()).items():
+            for row in rows:
+                success = None if row.view.kind == "evt" else row.success
+                yield name, row.view.pair.abi_id, row.view.kind, *row[1:4], success, row.args_json, bool(row.fault)
+
+    def redeliver_failed_items(self):
+        listed = {view.table_name: is_managed(view) for view in self.views if view.table_schema == SCHEMA}
+        items = grouped(candidates(self._active()), lambda view: view.pair.key)
+        clashes = {key: {listed.get(upper(view.view_name)) for view in views} - {None} for key, views in items.items()}
+        winners = settle([views[0].pair for key, views in items.items() if all(clashes[key])])
+        rows, won = self._rows_by_view(winners), grouped(winners, lambda view: view.pair.key)
+        for key, found in clashes.items():
+            sizes = [len(rows[view.view_name]) for view in won.get(key, [])]
+            yield *key, 1 + len(found) if all(found) else 3, all(found), len(sizes), sum(sizes)
 
     def run_view_life_cycle(self):
         listed, stored = {(view.table_schema, view.table_name): is_managed(view) for view in self.views}, {}
@@ -378,7 +396,7 @@ class Chain(Registry):
         before, after = Counter(row.view.view_name for row in early), self._rows_by_view(views)
         for view in views:
             plain, changes = re.subn("[^A-Za-z0-9_]", "_", view.view_name)
-            sql_name = f"{SCHEMA}.{plain}{f'_{sha(view.view_name)[:8]}' if changes else ''}".lower()
+            sql_name = f"{SCHEMA}.{plain}{f'_{sha(upper(view.view_name))[:8]}' if changes else ''}".lower()
             width = len(view.inputs) + (4 if view.kind == "evt" else 5)
             counts = width, before[view.view_name], len(after[view.view_name])
             yield view.view_name, view.address, view.kind, sql_name, *counts

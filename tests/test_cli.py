@@ -3,6 +3,7 @@ import json
 import pytest
 
 from hexloom.cli import main
+from hexloom.plans.permanent_views import CatalogTables
 from hexloom.plans.publication import Publication
 from hexloom.queries import all_queries
 from tests.awkward_chain import POOL
@@ -32,16 +33,23 @@ def test_the_queue_publishes_the_same_as_a_direct_run(spark, hexloom, awkward_di
         hexloom("view", f"ns_{POOL}_evt_Sync", "--output", tmp_path / "queued")
 
 
-def test_a_drop_removes_and_counts_what_was_published(spark, hexloom, awkward_dir, awkward_model, tmp_path):
-    common = ["--data", awkward_dir, "--output", tmp_path]
+def test_a_drop_removes_and_counts_what_was_published(spark, hexloom, awkward_dir, awkward_model, schema, tmp_path):
+    common, in_sql = ["--data", awkward_dir, "--output", tmp_path], ["--schema", schema]
+    tables = ["--tables", *CatalogTables.over_folder(spark, schema, awkward_dir)]
     hexloom("publish", *common, "--namespace", "direct", "--contract-list", POOL)
     hexloom("produce", *common, "--namespace", "queued", "--contract-list", POOL)
-    hexloom("consume", *common)
-    reports = [hexloom("produce", *common, "--drop", *more) for more in (["--dry-run"], [], [])]
+    hexloom("consume", *common, *in_sql, *tables)
+    assert not spark.table(f"{schema}.queued_{POOL}_evt_Sync").isEmpty()
+    for more in (["--dry-run"], []):
+        assert json.loads(hexloom("catalog", *common[2:], *in_sql, *tables, *more)) == {"create": 2, "unchanged": 2}
+    assert len(hexloom("catalog", *common[2:], *in_sql).splitlines()) == 4
+
+    reports = [hexloom("produce", *common, *in_sql, "--drop", *more) for more in (["--dry-run"], [], [])]
     counts = [json.loads(report)["view_count"] for report in reports]
     assert counts == [len(awkward_model.drop_dry_run()) + 4] * 2 + [0]
     publication = Publication(spark, str(tmp_path))
     assert all(table.read().isEmpty() for table in (publication.manifest, publication.columns, publication.events))
+    assert hexloom("catalog", *common[2:], *in_sql) == ""
 
 
 def test_an_update_leaves_later_rows_for_the_next_run(spark, hexloom, awkward_dir, tmp_path):

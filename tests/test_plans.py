@@ -7,14 +7,16 @@ import pytest
 from hexloom.analytics.standards import FILL_ORDER, TRANSFER
 from hexloom.operators.calls import call_table, decode_calls
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import decode_events, event_table
-from hexloom.operators.lookup import BROADCAST_SETTING
+from hexloom.operators.events import decode_events, event_table, route_logs
+from hexloom.operators.lookup import BROADCAST_SETTING, Lookup
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.operators.selection import Selection, log_counts
 from hexloom.operators.typed_views import view_columns, views_like
 from hexloom.queries import all_queries
 from hexloom.queries.common import BUSIEST_TOKEN, DataFolder, new_publication
+from hexloom.sources.history import GROUP_ROWS_SETTING, ContractHistory
+from hexloom.sources.raw import LOGS
 from tests.compare import assert_same_rows
 
 
@@ -66,6 +68,22 @@ def test_the_views_of_a_few_contracts_become_a_filter_on_the_scans(spark, sample
     assert sum(BUSIEST_TOKEN in each for each in pushed_filters(plan)) == 2
 
 
+def test_a_thousand_contracts_read_a_small_share_of_a_history(spark, empty_dir, tmp_path, configure):
+    configure({GROUP_ROWS_SETTING: "500"})
+    # A few contracts have most logs, and each of the other 20,000 has one.
+    logs = spark.range(420_000).selectExpr("concat('0x', sha1(string(IF(id < 20000, id, -id % 20 - 1)))) AS address")
+    logs, chain = logs.selectExpr("*", "'0x' AS topics"), DataFolder(spark, empty_dir).chain
+    chain = chain._replace(logs=LOGS.conform(logs.unionByName(chain.logs, allowMissingColumns=True)))
+    listed = spark.range(1000).selectExpr("concat('0x', sha1(string(id))) AS contract_address", "'0x' AS sig_hash")
+    history = ContractHistory(spark, str(tmp_path), chain).of(listed)
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    routed = route_logs(history.logs, Lookup.of(listed))
+    assert len(routed.collect()) == 1000
+    scan = routed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 420_000 // 10
+
+
 def test_a_manifest_beyond_the_limit_is_joined_with_salt(plan_of, configure):
     configure({BROADCAST_SETTING: "1000"})
     assert re.search(r"SortMergeJoin \[contract_address\S*, sig_hash\S*, _salt", plan_of("decoded_events"))

@@ -14,13 +14,14 @@ from hexloom.operators.selection import Selection
 from hexloom.operators.typed_views import quoted
 from hexloom.plans.forks import retract_calls
 from hexloom.plans.incremental import DailyEvents, merge_action, merge_calls, merge_events, update
-from hexloom.plans.publication import Publication
-from hexloom.plans.publishing import RangePublisher, publish, publish_contracts, republish
+from hexloom.plans.publication import MIXED, Publication
+from hexloom.plans.publishing import RangePublisher, publish, publish_contracts, purge, republish
 from hexloom.queries import typed
 from hexloom.queries.common import DataFolder
+from hexloom.sources.raw import REGISTRY
 from hexloom.sources.workspace import checkpoint
 from tests.awkward_chain import LAB
-from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, block_on, day
+from tests.builders import TRANSFER, TRANSFER_CALL, Tables, abi_text, address, block_on, day, event
 from tests.compare import assert_same_rows, rows_of
 from tests.faults import stopping_before_commit
 from tests.model.chain import TOKEN
@@ -74,7 +75,7 @@ def views(request, published, awkward):
 def test_a_dollar_name_and_columns_that_differ_in_case_stay_reachable(published, views):
     name = f"ns_{LAB}_evt_Nested$"
     view = views.open(name)
-    listed = published.columns.read().where(F.col("view_name") == name).orderBy("column_position")
+    listed = published.column_list().where(F.col("view_name") == name).orderBy("column_position")
     assert [data_type for _, data_type in view.dtypes] == [row.column_type for row in listed.collect()]
     values = view.where("inp_arg2 = -1").selectExpr("inp_rows[0]._1", "inp_Rows_3")
     assert rows_of(values) == [(" a ", [[True, False]])]
@@ -151,7 +152,7 @@ def test_updates_give_new_and_changed_views_their_earlier_calls(spark, awkward,
     updated = run()
     assert_same_rows(updated.decoded(EVENT), set(awkward_model.publish_event_tables()))
     assert_same_rows(updated.decoded(FUNCTION), awkward_model.publish_call_tables())
-    assert_same_rows(updated.columns.read(), awkward_model.register_typed_views())
+    assert_same_rows(updated.column_list(), awkward_model.register_typed_views())
 
 
 def test_a_contract_that_becomes_active_gets_the_calls_from_before(spark, tmp_path):
@@ -214,29 +215,62 @@ def coins(spark, tmp_path_factory):
     return DataFolder(spark, tables.write(tmp_path_factory.mktemp("coins")))
 
 
-def test_a_listed_run_rewrites_only_its_own_bucket(spark, coins, tmp_path):
-    publication = Publication(spark, str(tmp_path))
+def test_replacing_views_writes_only_their_own_rows_until_a_purge(spark, coins, tmp_path):
+    publication, listed = Publication(spark, str(tmp_path)), Selection(addresses=list(map(address, range(4))))
     publish_contracts(publication, coins.registry, coins.chain)
-    report, folders = rows_of(publication.report()), set(publication.events.folders_in_use())
-    publish_contracts(publication, coins.registry, coins.chain, Selection(addresses=[address(0)]))
+    tables = publication.events, publication.calls, publication.columns, publication.manifest
+    stored = [(table.read().count(), set(table.folders_in_use())) for table in tables]
+    report, columns = rows_of(publication.report()), rows_of(publication.column_list())
+
+    publish_contracts(publication, coins.registry, coins.chain, listed)
+    for table, (count, folders) in zip(tables, stored):
+        assert folders < set(table.folders_in_use())
+        assert spark.read.parquet(*set(table.folders_in_use()) - folders).count() == count // 2
     assert_same_rows(publication.report(), report)
-    assert len(folders - set(publication.events.folders_in_use())) == 2 < len(folders)
-    assert len(publication.stored_views().open(f"ns_{address(0)}_evt_Transfer").inputFiles()) == 2
+    assert_same_rows(publication.column_list(), columns)
+    assert publication.stored_views().open(f"ns_{address(0)}_evt_Transfer").count() == 10
 
+    assert [purge(publication) for _ in range(2)] == [sum(count // 2 for count, _ in stored[:3]), 0]
+    assert [table.read().count() for table in tables] == [count for count, _ in stored]
+    assert not publication.events.notes[MIXED]
+    assert_same_rows(publication.report(), report)
 
-def test_a_listed_run_touches_one_bucket_of_the_manifest_and_the_column_list(spark, coins, tmp_path):
+
+def test_one_contract_is_read_from_its_own_buckets(spark, coins, tmp_path):
     publication, listed = Publication(spark, str(tmp_path)), Selection(addresses=[address(0)])
     publish_contracts(publication, coins.registry, coins.chain)
-    tables = publication.manifest, publication.columns
-    before = [(rows_of(table.read().drop("sent_at", "inputs")), set(table.folders_in_use())) for table in tables]
-    publish_contracts(publication, coins.registry, coins.chain, listed)
-    for table, (rows, folders) in zip(tables, before):
-        assert_same_rows(table.read().drop("sent_at", "inputs"), rows)
-        assert len(folders - set(table.folders_in_use())) == 1 < len(folders)
+    view = publication.stored_views().open(f"ns_{address(0)}_evt_Transfer")
+    assert len(view.inputFiles()) == 2 < len(publication.events.folders_in_use())
     rivals = publication.views_named_like(Lookup.of(build_manifest(coins.registry, coins.logs, listed)))
     assert len(rivals.inputFiles()) == 1 and not rivals.isEmpty()
 
 
+def test_a_replacement_shows_all_at_once_and_a_stopped_one_never(spark, coins, tmp_path):
+    renamed = event("Transfer", "address indexed", "address indexed", "uint256 wad")
+    registry = spark.createDataFrame([(address(0), abi_text(renamed), day(2))], REGISTRY.schema)
+    publication = Publication(spark, str(tmp_path))
+
+    def amount_names():
+        return publication.decoded(EVENT).groupBy(F.expr("json_object_keys(args_json)[2]")).count()
+
+    publish_contracts(publication, coins.registry, coins.chain)
+    with stopping_before_commit("manifest"):
+        publish_contracts(publication, registry, coins.chain)
+    assert_same_rows(amount_names(), [("value", 80)])
+    publish_contracts(publication, registry, coins.chain)
+    assert_same_rows(amount_names(), [("value", 70), ("wad", 10)])
+
+
+def test_an_update_after_a_listed_run_decodes_anew_only_what_that_published(spark, coins, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    first_run = update(publication, coins.registry, coins.chain, day(10))
+    publish_contracts(publication, coins.registry, coins.chain, Selection(addresses=[address(0)]))
+    update(publication, coins.registry, coins.chain)
+    assert_same_rows(publication.report().select("row_count"), [(2,)] * 16)
+    actions = publication.current(publication.events).groupBy(F.expr(merge_action(first_run))).count()
+    assert_same_rows(actions, [("kept", 7), ("inserted", 9)])
+
+
 def test_a_limited_update_keeps_other_contracts_and_namespaces_current(spark, coins, tmp_path):
     publication = Publication(spark, str(tmp_path))
     update(publication, coins.registry, coins.chain, day(10))

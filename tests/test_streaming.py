@@ -11,7 +11,7 @@ from hexloom.operators.manifest import manifest_of
 from hexloom.operators.registry import registry_pairs
 from hexloom.plans.producer import produce
 from hexloom.plans.publication import Publication
-from hexloom.plans.publishing import calls_to_store
+from hexloom.plans.publishing import calls_to_store, purge
 from hexloom.queries.common import DataFolder
 from hexloom.sources import queue
 from hexloom.sources.history import ContractHistory
@@ -212,7 +212,7 @@ def test_a_delivery_is_acknowledged_only_once_its_contract_is_stored(spark, land
     assert consumer().outcomes.read().where("acknowledged").count() == 3
 
 
-def test_only_another_spelling_of_an_address_rewrites_published_rows(spark, tmp_path):
+def test_only_another_spelling_of_an_address_retires_published_rows(spark, tmp_path):
     # The other spelling has the ABI that wins the view names, and no logs.
     respelt, tables = COIN.upper(), Tables()
     winning, losing = sorted([abi_text(TRANSFER), abi_text(TRANSFER, indent=1)], key=sha)
@@ -232,6 +232,8 @@ def test_only_another_spelling_of_an_address_rewrites_published_rows(spark, tmp_
     request(respelt, 2)
     report = publisher.publication.report().select("contract_address", "row_count")
     assert_same_rows(report, [(respelt, 0), (OTHER_COIN, 1)])
+    assert publisher.publication.decoded(EVENT).count() == 1
+    purge(publisher.publication)
     assert publisher.publication.events.read().count() == 1
 
 
