@@ -62,11 +62,19 @@ BASE_RULES = (
     SecretRule("hex", "[0-9a-f]{32,}"),
 )
 
-# With PEM private keys, JSON web tokens, HTTP bearer tokens, and passwords inside URLs.
+# A private key reaches to its END line, whatever lies between. One that was cut off reaches over all that looks like
+# its headers and its lines of base 64, be they quoted, escaped or commented out, and over a last short line.
+_KEY_BEGIN = "-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_UP_TO_KEY_END = "[^-]*(?:-{1,4}[^-]+)*-{5,}END [A-Z0-9 ]*-----"
+_LINE_BREAK = r"""(?:[\s"',+#>*/-]|\\+[nrt])*"""
+_KEY_LINES = rf"(?:{_LINE_BREAK}(?:[A-Z][\w-]*: [^\n\\]*|[A-Za-z0-9+/=\\]{{16,}}))*(?:{_LINE_BREAK}[A-Za-z0-9+/=]+)?"
+
+# With private keys, JSON web tokens, HTTP bearer tokens, and passwords inside URLs.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+-----END [A-Z ]*KEY-----)?"),
-    SecretRule("web_token", r"\beyJ[\w-]{8,500}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
+    SecretRule("private_key", f"{_KEY_BEGIN}(?:{_UP_TO_KEY_END}|{_KEY_LINES})"),
+    # A header is taken whole even if no token follows, so that the search never reads it twice.
+    SecretRule("web_token", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{8,})?", group=1),
     SecretRule("bearer", r"\bBearer [\w.~+/-]{20,}=*"),
     SecretRule("url_password", r"://[^\s:/@]+:[^\s/@]{3,}@"),
 )

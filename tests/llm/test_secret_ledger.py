@@ -1,3 +1,9 @@
+import base64
+import random
+import time
+
+import pytest
+
 from hexloom.llm.secret_ledger import RULES, BlobLedger, SecretRule
 from tests.compare import assert_same_rows
 from tests.llm.corpora import odd_documents, table, with_clashing_columns
@@ -57,3 +63,24 @@ def test_redaction_changes_nothing_else(spark, tmp_path):
 
 def test_an_empty_history_stays_empty(spark, tmp_path):
     assert BlobLedger(spark, str(tmp_path)).find_secrets(table(spark, [], HISTORY)).isEmpty()
+
+
+def test_nothing_of_a_private_key_or_a_long_web_token_survives(spark, tmp_path):
+    # The key and the token are made up.
+    begin, end = (f"-----{mark} RSA PRIVATE KEY-----" for mark in ("BEGIN", "END"))
+    body = base64.encodebytes(random.Random(0).randbytes(400)).decode()
+    whole = f"{begin}\n{body}{end}"
+    encrypted = f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n{body}{end}"
+    keys = [whole, encrypted, whole[:190], encrypted[:300]]
+    keys += [key.replace("\n", line_break) for key in keys for line_break in ("\\n", "\r\n", '" +\n  "', "\n# ", "\n-")]
+    secrets = dict.fromkeys(keys, "PRIVATE_KEY") | {f"eyJ{'a' * 2000}.eyJ{'b' * 20}.{'c-' * 20}c": "WEB_TOKEN"}
+    history = table(spark, [(number, f"before {secret}; after") for number, secret in enumerate(secrets)])
+    redacted = BlobLedger(spark, str(tmp_path)).redact_secrets(history, place=["doc_id"])
+    assert_same_rows(redacted, enumerate(f"before [REDACTED {kind}]; after" for kind in secrets.values()))
+
+
+@pytest.mark.parametrize("filler", ["eyJaaaaaaaa-", "-----BEGIN PRIVATE KEY----- a b", "-", "\\", "A", "+ "])
+def test_no_text_makes_a_rule_quadratic(filler):
+    text, started = "-----BEGIN PRIVATE KEY-----" + filler * (500_000 // len(filler)), time.process_time()
+    assert any([list(rule.find(text)) for rule in RULES])
+    assert time.process_time() - started < 5
