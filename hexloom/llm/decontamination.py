@@ -1,30 +1,36 @@
 """Find benchmark items in training text, through suffix arrays of the training text.
 
 Each task cuts its documents into shards, builds the suffix array of a shard's words, and looks up
-every suffix of every benchmark item in it by binary search. The corpus is never shuffled. The
-benchmark travels to it in blocks of a bounded size, one pass per block.
+the suffixes of the benchmark items in it by binary search. Items of which no window's hash occurs in
+the shard cannot match and are spared that, so a shard costs about the same for any benchmark.
+
+The benchmark travels to the corpus in blocks of a bounded size. Each block beyond the first takes a
+pass of its own, which stores only the matches.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.functions.text import let
-from hexloom.llm.batches import as_lists, bisect, map_texts, ranges, run_starts
-from hexloom.llm.frames import staged, unused_name, whole_text, with_fields
-from hexloom.llm.prefix_hashes import PrefixHashes
+from hexloom.llm.batches import as_lists, bisect, chunks_by_size, map_texts, ranges, run_starts
+from hexloom.llm.frames import attach, content_id, staged, unused_name, whole_text, with_fields
+from hexloom.llm.prefix_hashes import ExactNames, PrefixHashes
 from hexloom.llm.spans import merged, total_length
-from hexloom.llm.words import ASCII_NON_ALPHANUMERIC, split_words
+from hexloom.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
+from hexloom.operators.lookup import Lookup
 
 _MATCH_FIELDS = ("start", "length", "item_id", "item_start")
 _FOUND = "n_words bigint, matches array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
+_SHARD_BYTES = 2**21
+_BLOCK_BYTES = 2**25
 
 
 class Shard(NamedTuple):
@@ -36,12 +42,11 @@ class Shard(NamedTuple):
     suffixes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Shard":
-        """Index non-null texts."""
-        words = split_words(texts, ASCII_NON_ALPHANUMERIC)
-        closers = len(words.vocabulary) + np.arange(len(texts))
+    def of(cls, words: Words) -> "Shard":
+        """Index the words of some texts."""
+        closers = len(words.vocabulary) + np.arange(len(words.offsets) - 1)
         symbols = np.insert(words.ids.astype(np.int64), words.offsets[1:], closers)
-        return cls(words.vocabulary, symbols, words.offsets + np.arange(len(texts) + 1), suffix_array(symbols))
+        return cls(words.vocabulary, symbols, words.offsets + np.arange(len(words.offsets)), suffix_array(symbols))
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that holds each position."""
@@ -101,17 +106,56 @@ def _longest_matches(train: Shard, test: Shard, window: int) -> tuple[np.ndarray
     counts = (high - low)[groups]
     places = train.suffixes[ranges(low[groups], counts)]
     first, stop = np.repeat(groups, counts), np.repeat(np.append(groups[1:], len(probes)), counts)
-    hashes = PrefixHashes(np.concatenate([test.symbols, train.in_terms_of(test)]))
-    here, room = places + len(test.symbols), len(train.symbols) - places
-    after = bisect(first, stop, lambda each, at: hashes.in_order(probes[at], remaining[at] + 1, here[each], room[each]))
+    affected = np.unique(train.text_at(places))
+    spots = ranges(train.bounds[affected], np.diff(train.bounds)[affected])
+    names = ExactNames(np.concatenate([test.symbols, train.in_terms_of(test)[spots]]), int(remaining.max()))
+    here = len(test.symbols) + np.searchsorted(spots, places)
+    room = len(names.symbols) - here
+    after = bisect(first, stop, lambda each, at: names.in_order(probes[at], remaining[at] + 1, here[each], room[each]))
     options = np.clip([after - 1, after], first, stop - 1)
-    lengths = np.array([hashes.common_extension(probes[at], here, np.minimum(remaining[at], room)) for at in options])
+    lengths = np.array([names.common_extension(probes[at], here, np.minimum(remaining[at], room)) for at in options])
     return places, probes[np.choose(lengths.argmax(axis=0), options)], lengths.max(axis=0)
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    return split_words(texts, ASCII_NON_ALPHANUMERIC)
+
+
+def _window_index(items: pa.Array, window: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length that windows have: their hashes in order, and the item of each."""
+    by_size = {}
+    for chunk in chunks_by_size(items, _SHARD_BYTES):
+        words = _plain_words(items[chunk])
+        hashes, lengths = PrefixHashes(words.vocabulary_hashes()[words.ids]), np.diff(words.offsets)
+        for size in np.unique(np.minimum(lengths[lengths > 0], window)).tolist():
+            own = np.flatnonzero(np.minimum(lengths, window) == size)
+            starts = ranges(words.offsets[own], lengths[own] - size + 1)
+            owners = np.repeat(chunk.start + own, lengths[own] - size + 1).astype(np.int32)
+            by_size.setdefault(size, []).append((hashes.of(starts, starts + size), owners))
+
+    def in_order(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(hashes)
+        return hashes[order], owners[order]
+
+    return {size: in_order(*map(np.concatenate, zip(*parts))) for size, parts in by_size.items()}
+
+
+def _suspects(words: Words, index: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The items with a window whose hash occurs among the words. They include all that match."""
+    hashes, found = PrefixHashes(words.vocabulary_hashes()[words.ids]), [np.empty(0, np.int32)]
+    for size, (known, owners) in index.items():
+        own = np.sort(hashes.of(slice(-size), slice(size, None)))
+        own = own[run_starts(own)]
+        shared = own[known.take(np.searchsorted(known, own), mode="clip") == own]
+        first, stop = (np.searchsorted(known, shared, side) for side in ("left", "right"))
+        found.append(owners[ranges(first, stop - first)])
+    return np.unique(np.concatenate(found))
+
+
 def _match_shard(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
-    item_ids, *parts = block.value
-    train, test = Shard.of(texts), Shard(*parts)
+    (all_ids, all_items, index), words = block.value, _plain_words(texts)
+    suspects = _suspects(words, index)
+    item_ids, train, test = all_ids.take(suspects), Shard.of(words), Shard.of(_plain_words(all_items.take(suspects)))
     places, probes, lengths = _longest_matches(train, test, window)
     items = test.text_at(probes)
 
@@ -128,13 +172,13 @@ def _match_shard(block: Broadcast, window: int, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([np.diff(train.bounds) - 1, matches], ["n_words", "matches"])
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Broadcast]:
     """The indexed items, in at least one block. No block has more than ``block_bytes`` and one item."""
 
     def broadcast(items: list) -> Broadcast:
         ids = pa.array([item_id for item_id, _ in items], pa.string())
         texts = pa.array([text for _, text in items], pa.binary())
-        return benchmark.sparkSession.sparkContext.broadcast((ids, *Shard.of(texts)))
+        return benchmark.sparkSession.sparkContext.broadcast((ids, texts, _window_index(texts, window)))
 
     block, size = [], 0
     items = benchmark.select(F.expr("coalesce(string(item_id), '')"), whole_text().cast("binary"))
@@ -151,19 +195,28 @@ def _searched(documents: DataFrame, benchmark: DataFrame, name: str, window: int
     """Add, as column ``name``, each text's number of words and its matches in all blocks."""
     if window < 1:
         raise ValueError("the window must have at least one word")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = map_texts(partial(_match_shard, block, window), _FOUND, whole_text(), chunk_bytes=2**21)
-        if number:
-            documents = staged(documents)
-            found = F.transform(
-                F.array(found), lambda more: more.withField("matches", F.concat(F.col(name).matches, more.matches))
-            )[0]
-        documents = documents.withColumn(name, found)
-    return documents
+
+    def search(block: Broadcast) -> Column:
+        return map_texts(partial(_match_shard, block, window), _FOUND, whole_text(), chunk_bytes=_SHARD_BYTES)
+
+    def stored_matches(block: Broadcast) -> DataFrame:
+        found = documents.select(content_id(whole_text()).alias("key"), search(block).alias("found"))
+        found = staged(found.select("key", F.explode("found.matches").alias("match")))
+        block.destroy()
+        return found
+
+    blocks = _blocks(benchmark, window, block_bytes)
+    searched = documents.withColumn(name, search(next(blocks)))
+    if not (further := list(map(stored_matches, blocks))):
+        return searched
+    by_text = reduce(DataFrame.union, further).groupBy("key").agg(F.collect_set("match").alias("value"))
+    more = unused_name()
+    whole = F.col(name).withField("matches", F.concat(F.col(name).matches, F.coalesce(more, F.array())))
+    return attach(searched, content_id(whole_text()), Lookup.of(by_text), more).withColumn(name, whole).drop(more)
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 2**23
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """Add each text's verbatim ``matches`` with a benchmark of ``item_id`` and ``text``.
 
@@ -190,7 +243,7 @@ def find_contamination(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 2**23
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = _BLOCK_BYTES
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds no match."""
     name = unused_name()

@@ -1,5 +1,6 @@
-"""Compare and sort suffixes in logarithmic time, through polynomial hashes of all prefixes."""
+"""Compare and sort suffixes in logarithmic time, through polynomial hashes of all prefixes or exact names."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -10,7 +11,25 @@ from hexloom.llm.batches import bisect, ranges
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
 
 
-class PrefixHashes:
+class SuffixComparer(ABC):
+    """Compares many pairs of suffixes of an array of ``symbols`` at once."""
+
+    symbols: np.ndarray
+
+    @abstractmethod
+    def common_extension(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        """For how many symbols, up to a limit, each pair of suffixes agrees."""
+
+    def in_order(
+        self, left: np.ndarray, left_size: np.ndarray, right: np.ndarray, right_size: np.ndarray
+    ) -> np.ndarray:
+        """Whether each left string sorts before its right one or equals it."""
+        shared = self.common_extension(left, right, np.minimum(left_size, right_size))
+        is_less = self.symbols.take(left + shared, mode="clip") < self.symbols.take(right + shared, mode="clip")
+        return (shared == left_size) | ((shared < right_size) & is_less)
+
+
+class PrefixHashes(SuffixComparer):
     """An array of symbols, and the sum of ``symbol * base ** place`` over each of its prefixes."""
 
     def __init__(self, symbols: np.ndarray, base: int = BASES[0]):
@@ -26,7 +45,7 @@ class PrefixHashes:
         return (self._sums[stops] - self._sums[starts]) * self._powers[::-1][starts] * undo_length
 
     def common_extension(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
-        """For how many symbols, up to a limit, each pair of suffixes agrees: a binary search on the length."""
+        """A binary search on the length. A collision makes it too long."""
         left_start, left_scale = self._sums[left], self._powers[right]
         right_start, right_scale = self._sums[right], self._powers[left]
         length = np.zeros(len(left), np.int64)
@@ -36,13 +55,26 @@ class PrefixHashes:
             length = np.where(left_hash == (self._sums[right + tried] - right_start) * right_scale, tried, length)
         return length
 
-    def in_order(
-        self, left: np.ndarray, left_size: np.ndarray, right: np.ndarray, right_size: np.ndarray
-    ) -> np.ndarray:
-        """Whether each left string sorts before its right one or equals it."""
-        shared = self.common_extension(left, right, np.minimum(left_size, right_size))
-        is_less = self.symbols.take(left + shared, mode="clip") < self.symbols.take(right + shared, mode="clip")
-        return (shared == left_size) | ((shared < right_size) & is_less)
+
+class ExactNames(SuffixComparer):
+    """Names every stretch whose length is a power of two, up to ``longest`` (Karp, Miller and Rosenberg, 1972).
+
+    Unlike hashes, names cannot collide. They take a sort and an array for each length.
+    """
+
+    def __init__(self, symbols: np.ndarray, longest: int):
+        self.symbols = symbols
+        self._names = [np.unique(symbols, return_inverse=True)[1]]
+        for bit in range(longest.bit_length() - 1):
+            halves = self._names[-1]
+            self._names.append(np.unique(halves * len(symbols) + np.roll(halves, -(1 << bit)), return_inverse=True)[1])
+
+    def common_extension(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
+        length = np.zeros(len(left), np.int64)
+        for bit, names in reversed(list(enumerate(self._names))):
+            agree = names.take(left + length, mode="clip") == names.take(right + length, mode="clip")
+            length[agree & (length + (1 << bit) <= limit)] += 1 << bit
+        return length
 
 
 def _merge_sort(count: int, in_order: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -67,18 +99,21 @@ def sort_suffixes(
     """The order of the strings at ``starts``, and how many symbols each shares with the one before it.
 
     The result is exact. Neighbours are verified symbol by symbol, which proves the whole order, and
-    after a collision the sort is repeated with the next base.
+    after a collision the sort is repeated with the next base. Text that was built to collide for every
+    base, such as a Thue-Morse sequence, is sorted by exact names in the end.
     """
-    for base in bases:
-        hashes = PrefixHashes(symbols, base)
 
+    def sort_by(comparer: SuffixComparer) -> tuple[np.ndarray, np.ndarray] | None:
         def in_order(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return hashes.in_order(starts[left], sizes[left], starts[right], sizes[right])
+            return comparer.in_order(starts[left], sizes[left], starts[right], sizes[right])
 
         order = _merge_sort(len(starts), in_order)
         before, after = order[:-1], order[1:]
-        shared = hashes.common_extension(starts[before], starts[after], np.minimum(sizes[before], sizes[after]))
+        shared = comparer.common_extension(starts[before], starts[after], np.minimum(sizes[before], sizes[after]))
         truly_shared = np.array_equal(symbols[ranges(starts[before], shared)], symbols[ranges(starts[after], shared)])
-        if truly_shared and in_order(before, after).all():
-            return order, np.concatenate([[0], shared])
-    raise RuntimeError("the prefix hashes collided for every base")
+        return (order, np.concatenate([[0], shared])) if truly_shared and in_order(before, after).all() else None
+
+    for base in bases:
+        if verified := sort_by(PrefixHashes(symbols, base)):
+            return verified
+    return sort_by(ExactNames(symbols, int(sizes.max())))

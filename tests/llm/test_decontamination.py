@@ -45,6 +45,15 @@ def test_matches_equal_brute_force(spark, block_bytes):
             assert own[start : start + length] == item_words[item_id][item_start : item_start + length]
 
 
+def test_a_match_ends_where_the_words_differ_even_if_all_polynomial_hashes_agree(spark):
+    def text(letters: str) -> str:
+        thue_morse = " ".join(f"{letters[place.bit_count() % 2]} m{place}" for place in range(1024))
+        return " ".join([*(f"h{n}" for n in range(16)), thue_morse, *(f"t{n}" for n in range(2100))])
+
+    found = find_contamination(table(spark, [(1, text("ab"))]), table(spark, [(1, text("ba"))], BENCHMARK))
+    assert found.first().n_hit == 16 + 1 + 2100
+
+
 def test_only_affected_documents_are_dropped(spark):
     documents = with_clashing_columns(table(spark, odd_documents()))
     kept = drop_contaminated(documents, table(spark, [(1, "one")], BENCHMARK))
