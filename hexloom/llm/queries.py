@@ -100,10 +100,14 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page. The URLs that the rules decide are the labelled table for judging the others."""
+def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block each page: by a rule, or else by a model that learns from ``url`` and ``blocked`` in ``labelled``.
+
+    Without such a table it learns from the pages that the rules decide.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    labelled = url_filter.apply_url_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked")
+    if labelled is None:
+        labelled = url_filter.apply_url_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked")
     judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, cycle, pairwise
 from os.path import commonprefix
 
 from sentencepiece import SentencePieceProcessor
@@ -135,6 +135,26 @@ class NgramCounts:
         return total
 
 
+def mixing_targets(sizes: dict[str, int]) -> dict[str, float]:
+    """Sources, in order, weigh 3, 1 and 2 in turn and share 150% of all words, with at most twice their own."""
+    weights, targets = dict(zip(sizes, cycle([3, 1, 2]))), {}
+    while True:
+        rate = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
+        if not (full := {source: 2.0 * sizes[source] for source in weights if rate * weights[source] > 2 * sizes[source]}):
+            return targets | {source: rate * weight for source, weight in weights.items()}
+        targets, weights = targets | full, {source: weights[source] for source in weights.keys() - full}
+
+
+def ruled_url(url: str | None) -> tuple:
+    """Host, path, and the longest standard rule that fits with its verdict, if any."""
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    parts = {rule: rule.split("/", 1) for rule in rules}
+    fitting = [rule for rule, (a, b) in parts.items() if f".{lower(host)}".endswith(f".{a}") and path.startswith(f"/{b}")]
+    rule = max(fitting, key=len, default=None)
+    return lower(host), path, rule, rules.get(rule)
+
+
 def token_groups(texts: list[str | None], byte_level_file: str, piece_file: str) -> list[list[tuple]]:
     """For each text, encoded whole, the ids of both tokenizers between the offsets at which both cut."""
     a, b = Tokenizer.from_file(byte_level_file), SentencePieceProcessor(model_file=piece_file)

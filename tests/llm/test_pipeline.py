@@ -41,6 +41,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert redacted < mixed <= redacted + redacted
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_the_later_stages_keep_null_and_empty_texts(spark, tmp_path, stage):
+    blanks = [(1, None), (2, None), (3, ""), (4, "")]
+    folder = write_folder(spark, tmp_path, [*blanks, (5, prose(random.Random(1), 50))], "an item")
+    kept = stage(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert set(blanks) < set(map(tuple, kept.select("doc_id", "text").collect()))
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], "an item")).isEmpty()
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hexloom.llm import queries
@@ -63,6 +64,35 @@ def test_quality_report(spark, folder, documents):
     assert report.where("base_failed AND kept").isEmpty()
 
 
+def test_mixing_plan(spark, sample_dir):
+    rows = tuples(pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text", "source"]))
+    sizes, sources = {row[0]: len(brute_force.words(row[1])) for row in rows}, {row[0]: row[2] for row in rows}
+    totals = {source: sum(sizes[n] for n in sizes if sources[n] == source) for source in sorted(set(sources.values()))}
+    targets = brute_force.mixing_targets(totals)
+
+    plan = queries.mixing_plan(spark, sample_dir).select("doc_id", "size", "source_size", "target", "taken").collect()
+    assert_same_rows([row[:4] for row in plan], [(n, sizes[n], totals[sources[n]], targets[sources[n]]) for n in sizes])
+    assert all(0 <= row.taken <= 2 * row.size for row in plan)
+    for source, target in targets.items():
+        assert sum(row.taken for row in plan if sources[row.doc_id] == source) == pytest.approx(target, rel=0.01)
+
+
+def test_url_verdicts(spark, sample_dir):
+    judged = queries.url_verdicts(spark, sample_dir)
+    pages = tuples(pq.read_table(f"{sample_dir}/pages.parquet", columns=["page_id", "url"]))
+    by_rule = judged.selectExpr("page_id", "host", "path", "rule", "IF(rule IS NULL, NULL, verdict)")
+    assert_same_rows(by_rule, [(page_id, *brute_force.ruled_url(url)) for page_id, url in pages])
+    assert_same_rows(judged.select("verdict").distinct(), [("allow",), ("block",)])
+
+
+def test_url_verdicts_follow_a_labelled_table_on_held_out_pages(spark, sample_dir):
+    pages = queries.read_table(spark, sample_dir, "pages").selectExpr("page_id", "url", "url LIKE '%/es/%' AS blocked")
+    judged = queries.url_verdicts(spark, sample_dir, pages.where("page_id % 2 = 0")).join(pages, "page_id")
+    held_out = judged.where("page_id % 2 = 1 AND rule IS NULL").groupBy("blocked")
+    recalls = held_out.agg(F.expr("avg(int((verdict = 'block') = blocked))")).collect()
+    assert len(recalls) == 2 and all(recall > 0.9 for _, recall in recalls)
+
+
 def test_language_scores(spark, folder, documents):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id, _ in documents}
     counts = brute_force.NgramCounts([text for doc_id, text in documents if not held_out[doc_id]], order=1)
