@@ -129,16 +129,16 @@ class Lookup:
             return "true"
         return f"{column} IN ({', '.join(literal(value) for (value,) in values)})" if values else "false"
 
-    def _busiest(self, keys: DataFrame) -> DataFrame:
-        """A bounded list of the most frequent keys, with their ``count``.
+    def _busiest(self, keys: DataFrame, above: int = 0) -> DataFrame:
+        """A bounded list of the most frequent keys, with their ``count``, if that is ``above`` a number.
 
         By default, a key that misses the list has under a ten-thousandth of the rows.
         """
-        counts = keys.groupBy(*keys.columns).count()
+        counts = keys.groupBy(*keys.columns).count().where(f"count > {above}")
         return counts.orderBy(F.desc("count")).limit(setting(self.rows, BUSIEST_KEYS_SETTING))
 
     def _hot_keys(self, keys: DataFrame) -> DataFrame:
         """The busiest keys that are too large for one task, with the number of ``_salts`` for each."""
         rows_per_salt = setting(self.rows, HOT_KEY_SETTING)
         salts = f"least(ceil(count / {rows_per_salt}), {setting(self.rows, _PARTITIONS_SETTING)}) AS _salts"
-        return checkpoint(self._busiest(keys).where(f"count > {rows_per_salt}").selectExpr(*keys.columns, salts))
+        return checkpoint(self._busiest(keys, above=rows_per_salt).selectExpr(*keys.columns, salts))
