@@ -10,7 +10,7 @@
 
 import heapq
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from math import ceil
@@ -26,9 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from hexloom.llm.batches import as_lists, chunks_by_length, run_starts
+from hexloom.llm.batches import as_lists, chunks_by_size, run_starts
 from hexloom.llm.frames import staged, staged_with_count
-from hexloom.llm.token_alignment import ID_BITS
+
+# A link is one number: the id in B, followed by this many bits of the id in A.
+ID_BITS = 32
 
 _RADIX = 16
 _RUNS = "array<struct<radix: int, pairs: binary, records: binary>>"
@@ -37,6 +39,9 @@ _RUN_FIELDS = {"radix": pa.int32(), "pairs": pa.binary(), "records": pa.binary()
 # A run's entry for a pair: the pair, its count, and the highest count of its id in B, which a merge fills in.
 _ENTRY = "<3q"
 
+# Takes valid, non-null texts, and gives some columns of results and the list of links for each.
+Linker = Callable[[pa.Array], tuple[pa.RecordBatch, pa.Array]]
+
 
 def _packed(numbers: np.ndarray, number_type: str) -> bytes:
     return zstandard.compress(numbers.astype(number_type).tobytes(), 1)
@@ -72,12 +77,15 @@ def _runs_of(links: pa.Array) -> Iterator[dict]:
         yield {"radix": digit, "pairs": _packed(entries[first:stop], "<i8"), "records": _packed(records, "<u4")}
 
 
-def _spill(block_links: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spill(link: Linker, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks_by_length(pc.list_value_length(batch["links"]).to_numpy(), block_links):
-            block = batch[chunk]
-            runs = pa.array([list(_runs_of(block["links"]))], pa.list_(pa.struct(_RUN_FIELDS)))
-            yield pa.record_batch({"rows": as_lists(block["row"], [len(block)]), "runs": runs})
+        documents = pa.RecordBatch.from_struct_array(batch["row"])
+        for chunk in chunks_by_size(documents["text"], block_bytes):
+            (results, links), others = link(documents["text"][chunk]), documents[chunk].drop_columns("text")
+            columns = [*others.columns, *results.columns, pc.list_value_length(links).cast(pa.int64())]
+            rows = pa.StructArray.from_arrays(columns, [*others.schema.names, *results.schema.names, "n_links"])
+            runs = pa.array([list(_runs_of(links))], pa.list_(pa.struct(_RUN_FIELDS)))
+            yield pa.record_batch({"rows": as_lists(rows, [len(rows)]), "runs": runs})
 
 
 def _merge(runs: pa.Table) -> pa.Table:
@@ -122,7 +130,7 @@ class LinkCounts(NamedTuple):
         return self.merged.mapInArrow(_list_pairs, "a_id bigint, b_id bigint, count bigint, is_best boolean")
 
     def by_row(self) -> DataFrame:
-        """The rows, with ``n_links``, ``n_best`` (the links whose pair is best) and ``count_sum`` in place of links.
+        """The rows without their texts, each with ``n_links``, ``n_best`` (links whose pair is best) and ``count_sum``.
 
         The merged runs are broadcast. Of two tokens that end together one is a suffix of the other, so there
         are at most twice as many pairs as the two vocabularies have bytes, however large the corpus is.
@@ -134,20 +142,23 @@ class LinkCounts(NamedTuple):
         return scored.select("row.*", "n_best", "count_sum")
 
 
-def count_links(aligned: DataFrame, block_links: int = 2**20, fan_in: int = 128) -> LinkCounts:
-    """Count the ``links`` that ``align_tokens`` found. All other columns are spilled too, so drop bulky ones first.
+def count_links(
+    documents: DataFrame, link: Linker, results: str, block_bytes: int = 2**21, fan_in: int = 128
+) -> LinkCounts:
+    """Count the links that ``link`` finds in the texts; null and invalid ones are empty.
 
-    A block has ``block_links`` links plus one row, and a merge reads about ``fan_in`` runs; neither changes
-    the result. Null links are none, repeated rows count each time, pairs that tie are all best, and an
-    empty table stays empty. Input columns with the names of results are replaced.
+    Its ``results``, given as DDL, are spilled with the records, and so are all input columns but the text.
+    A block has ``block_bytes`` of text plus one row, and a merge reads about ``fan_in`` runs; neither changes a count.
     """
     if fan_in < 2:
         raise ValueError("a merge must read at least two runs")
-    links = F.coalesce("links", F.array())
-    rows = aligned.drop("n_best", "count_sum").withColumn("n_links", F.size(links).cast("long"))
-    rows = rows.select(F.expr("struct(* EXCEPT (links)) AS row"), links.alias("links"))
-    schema = StructType().add("rows", ArrayType(rows.schema["row"].dataType)).add("runs", DataType.fromDDL(_RUNS))
-    blocks, n_blocks = staged_with_count(rows.mapInArrow(partial(_spill, block_links), schema))
+    added = StructType.fromDDL(f"{results}, n_links bigint")
+    text = F.coalesce(F.try_validate_utf8("text"), F.lit(""))
+    rows = documents.drop(*added.names, "n_best", "count_sum").withColumn("text", text)
+    row_type = StructType([*rows.drop("text").schema, *added]).toNullable()
+    schema = StructType().add("rows", ArrayType(row_type)).add("runs", DataType.fromDDL(_RUNS))
+    blocks = rows.selectExpr("struct(*) AS row").mapInArrow(partial(_spill, link, block_bytes), schema)
+    blocks, n_blocks = staged_with_count(blocks)
 
     def merge(runs: DataFrame, number: str) -> DataFrame:
         grouped = runs.withColumn("number", F.expr(number)).groupBy("radix", "number")

@@ -4,6 +4,7 @@ Each query takes a session and a folder that holds ``<table>.parquet``, and repo
 Texts, spans and lists are reported as counts and digests, which are cheap to compare between runs.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from hexloom.llm import mixing, quality_rules, secret_ledger, url_filter
 from hexloom.llm.decontamination import find_contamination
 from hexloom.llm.language_model import score_texts
-from hexloom.llm.link_counts import count_links
 from hexloom.llm.near_duplicates import find_near_duplicates
 from hexloom.llm.repeated_passages import remove_repeated_passages
 from hexloom.llm.source_divergence import audit_sources
@@ -160,11 +160,13 @@ def token_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def alignment_report(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+
+    def digest(groups: str) -> str:
+        return groups and hashlib.sha256(groups.encode()).hexdigest()
+
     files = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
-    aligned = align_tokens(read_table(spark, folder, "documents"), *files)
-    sizes, digest = ["doc_id", "n_a", "n_b", "n_groups"], "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
-    scored = count_links(aligned.selectExpr(*sizes, digest, "links")).by_row()
-    return scored.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+    aligned = align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), *files, summarise=digest)
+    return aligned.by_row().selectExpr("* EXCEPT (groups)", "groups AS groups_sha256")
 
 
 def divergence_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,25 +6,22 @@ starts a word, so each distinct word is encoded and aligned once, and texts are
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hexloom.llm.batches import as_lists, flat, offsets_of, stream_texts
-from hexloom.llm.frames import per_worker, with_fields
+from hexloom.llm.batches import as_lists, flat, offsets_of
+from hexloom.llm.frames import per_worker
+from hexloom.llm.link_counts import ID_BITS, LinkCounts, count_links
 from hexloom.llm.vocabularies import entry_bytes, read_byte_level_bpe
 
-# A link is one number: the id in B, followed by this many bits of the id in A.
-ID_BITS = 32
-
-_ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
+_ALIGNED = "n_a bigint, n_b bigint, n_groups bigint, groups string"
 _PIECE_SPACE = "▁"
 _KNOWN_WORD_BYTES = 2**22
 
@@ -132,16 +129,15 @@ class Aligner:
         self._known = known[: np.searchsorted(pc.binary_length(known["word"]).to_numpy().cumsum(), _KNOWN_WORD_BYTES)]
         return found.take(np.argsort(np.append(places.drop_null(), np.flatnonzero(is_new))))
 
-    def align(self, texts: pa.Array) -> pa.StructArray:
-        """The results of ``align_tokens`` for valid, non-null texts."""
+    def align(self, texts: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
+        """The ``n_a``, ``n_b``, ``n_groups`` and ``groups`` of valid, non-null texts, and their links."""
         words, n_words = _split_words(texts)
         aligned, ids = self._look_up(words.dictionary), words.indices.to_numpy()
         is_sound = _sums(aligned["is_sound"].to_numpy(zero_copy_only=False)[ids], n_words) == n_words
         ids, n_words = ids[np.repeat(is_sound, n_words)], n_words * is_sound
         results = {name: _sums(aligned[name].to_numpy()[ids], n_words) for name in ("n_a", "n_b", "n_groups")}
         results["groups"] = pc.binary_join(as_lists(aligned["groups"].take(ids), n_words), ";")
-        results["links"] = as_lists(aligned["links"].take(ids).flatten(), results["n_groups"])
-        return pa.record_batch(results).to_struct_array()
+        return pa.record_batch(results), as_lists(aligned["links"].take(ids).flatten(), results["n_groups"])
 
 
 def _read_piece_model(path: str) -> bytes:
@@ -153,18 +149,25 @@ def _read_piece_model(path: str) -> bytes:
     return content
 
 
-def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """Add how the ``n_a`` and ``n_b`` tokens of each text fall into ``n_groups`` that cover the same bytes.
+def align_tokens(
+    documents: DataFrame, byte_level_file: str, piece_file: str, summarise: Callable[[str], str] = str
+) -> LinkCounts:
+    """Find how the ``n_a`` and ``n_b`` tokens of each text fall into ``n_groups``, and count the links between them.
 
     A encodes a space and the text, and B the text, to which it adds that space. Strings of special tokens
-    are plain text. A group ends wherever tokens of both do. ``groups`` lists their ids, as in
-    ``a1,a2|b1;a3|b2,b3``, and ``links`` has the last two tokens of each, as ``b << ID_BITS | a``.
+    are plain text. A group ends wherever tokens of both do, and those two tokens are a link. ``groups`` lists
+    the ids, as in ``a1,a2|b1;a3|b2,b3``. That is four times as long as the text, so ``summarise`` may shorten it.
 
-    A text has no tokens if it is null, empty or invalid UTF-8, or if either tokenizer's bytes do not give
-    it back. Long texts are aligned whole. Rows are handled one by one and nothing is shuffled, so repeated
-    rows stay and an empty table stays empty. Input columns with the names of results are replaced.
+    A text has no tokens if it is null, empty or invalid UTF-8, or if either tokenizer's bytes do not give it
+    back. Long texts are aligned whole, repeated rows stay and count each time, pairs that tie are all best,
+    and an empty table stays empty. Input columns with the names of results are replaced.
     """
     contents = read_byte_level_bpe(byte_level_file), _read_piece_model(piece_file)
     aligner = per_worker(documents.sparkSession, Aligner, *contents)
-    text = F.coalesce(F.try_validate_utf8("text"), F.lit(""))
-    return with_fields(documents, stream_texts(lambda texts: aligner().align(texts), _ALIGNED, text, chunk_bytes=2**21))
+
+    def link(texts: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
+        aligned, links = aligner().align(texts)
+        groups = pa.array(map(summarise, aligned["groups"].to_pylist()), pa.string())
+        return aligned.drop_columns("groups").append_column("groups", groups), links
+
+    return count_links(documents, link, _ALIGNED)

@@ -1,3 +1,4 @@
+import json
 import random
 from collections import Counter
 from pathlib import Path
@@ -6,9 +7,9 @@ import pyarrow as pa
 import pytest
 
 from hexloom.llm import token_alignment
-from hexloom.llm.link_counts import count_links
+from hexloom.llm.link_counts import ID_BITS, count_links
 from hexloom.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
-from hexloom.llm.token_alignment import ID_BITS, Aligner, align_tokens
+from hexloom.llm.token_alignment import Aligner, align_tokens
 from hexloom.llm.vocabularies import tokenizer_path
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
@@ -38,36 +39,40 @@ def test_aligning_word_by_word_equals_encoding_whole_texts(files, monkeypatch, k
     monkeypatch.setattr(token_alignment, "_KNOWN_WORD_BYTES", known_bytes)
     aligner, draw = Aligner(*(Path(path).read_bytes() for path in files)), random.Random(1)
     for texts in [""], ["only ▁ unsound"], *([*tokenizer_traps(draw, 200), prose(draw, 900)] for _ in range(3)):
-        found = [(*list(row.values())[:4], tuple(row["links"])) for row in aligner.align(pa.array(texts)).to_pylist()]
+        aligned, links = aligner.align(pa.array(texts))
+        found = [(*row.values(), tuple(own)) for row, own in zip(aligned.to_pylist(), links.to_pylist())]
         assert found == alignments(texts, files)
 
 
 def test_odd_rows_are_aligned_one_by_one(spark, files):
     documents = [*odd_documents(), (1, "the sign ▁ comes back as a space")]
-    aligned = align_tokens(with_clashing_columns(table(spark, documents)), *files).where("`a.b` = 'extra'").collect()
+    aligned = align_tokens(with_clashing_columns(table(spark, documents)), *files).by_row().where("`a.b` = 'extra'")
     expected = alignments([text for _, text in documents], files)
     assert expected[-1] == (0, 0, 0, "", ())
     assert_same_rows(
-        [(row.doc_id, row.n_a, row.n_b, row.n_groups, row.groups, tuple(row.links)) for row in aligned],
-        [(doc_id, *result) for (doc_id, _), result in zip(documents, expected)],
+        aligned.select("doc_id", "n_a", "n_b", "n_groups", "groups", "n_links"),
+        [(doc_id, *result[:4], len(result[4])) for (doc_id, _), result in zip(documents, expected)],
     )
 
 
 def test_invalid_text_has_no_tokens(spark, files):
     # Deliberately corrupted.
-    assert align_tokens(spark.sql("SELECT string(X'61ff62') AS text"), *files).select("n_a", "n_b").first() == (0, 0)
+    aligned = align_tokens(spark.sql("SELECT string(X'61ff62') AS text"), *files)
+    assert aligned.by_row().select("n_a", "n_b").first() == (0, 0)
 
 
-@pytest.mark.parametrize(("block_links", "fan_in"), [(2**20, 128), (150, 3)])
-def test_link_counts_equal_brute_force_although_executors_are_lost(spark, losses, block_links, fan_in):
+@pytest.mark.parametrize(("block_bytes", "fan_in"), [(2**20, 128), (2000, 3)])
+def test_link_counts_equal_brute_force_although_executors_are_lost(spark, losses, block_bytes, fan_in):
     draw = random.Random(2)
     pairs = [(7, 7)] * 150 + [(draw.randrange(6), draw.randrange(70)) for _ in range(300)] + [(2**31 - 1, 2**31 - 1)]
     links = [draw.choices(pairs, k=draw.randrange(40)) for _ in range(90)] + [[(1, 500), (2, 500)]] * 2 + [pairs * 3, []]
     ids = [None, None, *range(len(links) - 4), 5, 5]
-    rows = [(doc_id, [b << ID_BITS | a for a, b in own] or None) for doc_id, own in zip(ids, links)]
-    rows = with_clashing_columns(table(spark, rows, "doc_id bigint, own array<bigint>"))
-    counted = count_links(rows.withColumn("links", rows.own), block_links, fan_in)
+    rows = [(doc_id, json.dumps([b << ID_BITS | a for a, b in own])) for doc_id, own in zip(ids, links)]
 
+    def link(texts: pa.Array) -> tuple[pa.RecordBatch, pa.Array]:
+        return pa.record_batch({"listed": texts}), pa.array(map(json.loads, texts.to_pylist()), pa.list_(pa.int64()))
+
+    counted = count_links(with_clashing_columns(table(spark, rows)), link, "listed string", block_bytes, fan_in)
     scored = counted.by_row().where("`a.b` = 'extra'").select("doc_id", "n_links", "n_best", "count_sum")
     assert_same_rows(scored, [(doc_id, *scores) for doc_id, scores in zip(ids, brute_force.link_scores(links))])
     counts = Counter(link for own in links for link in own)
@@ -78,5 +83,5 @@ def test_link_counts_equal_brute_force_although_executors_are_lost(spark, losses
 
 @pytest.mark.parametrize("documents", [[], [(1, None)]])
 def test_a_corpus_may_have_no_links_at_all(spark, files, documents):
-    scored = count_links(align_tokens(table(spark, documents), *files)).by_row()
-    assert_same_rows(scored.select("doc_id", "text", "n_links", "count_sum"), [(*row, 0, 0) for row in documents])
+    scored = align_tokens(table(spark, documents), *files).by_row()
+    assert_same_rows(scored.select("doc_id", "groups", "n_links", "count_sum"), [(row[0], "", 0, 0) for row in documents])
