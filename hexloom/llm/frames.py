@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import sys
 import uuid
 from collections.abc import Callable
 
@@ -42,6 +43,11 @@ def attach(rows: DataFrame, key: Column, table: Lookup, name: str) -> DataFrame:
     return table.join(keyed, ["key"], "left").select("row.*", F.col("value").alias(name))
 
 
+def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to a staged table that grows with the corpus, with the facts' hot keys split over many tasks."""
+    return Lookup(table, size=sys.maxsize).join(facts, [key], how)
+
+
 def bounded_sample(rows: DataFrame, size: int, *key: str) -> DataFrame:
     """At most ``size`` distinct rows: those whose key, by default the whole row, has the lowest hash.
 

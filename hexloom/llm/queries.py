@@ -26,6 +26,9 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_COPIES = 2
 
+REMOVED_BYTES = 400
+FLAGGED_BYTES = 200
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
@@ -138,13 +141,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
-    return remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text")).selectExpr(
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    A passage of fifty words is mostly shorter than that. So ``n_flagged`` counts the bytes in all repeats
+    of half the length, which stay in the text, and ``has_repeats`` says whether there are any.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents, REMOVED_BYTES, flag_window=FLAGGED_BYTES).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         f"{total_length('removed')} AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        f"{total_length('flagged')} AS n_flagged",
+        "size(flagged) > 0 AS has_repeats",
     )
 
 

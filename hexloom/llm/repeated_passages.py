@@ -5,6 +5,8 @@ One suffix array of the whole corpus would be eight times its size, so a sparse
 hash. Equal windows have equal anchors at equal offsets, so only the suffixes that start at anchors
 need sorting, and only against those with the same anchor.
 
+Copies of a whole text are told by its hash, and only one of them is searched:
+
 1. Consecutive windows with one anchor form a *segment*. Segments whose anchor is unique in the
    corpus are ruled out by counting hashes, before any text moves.
 2. Equal segments are merged, and the distinct ones are partitioned by anchor.
@@ -18,11 +20,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.batches import map_texts, offsets_of, ranges, run_starts, scramble, whole_groups
-from hexloom.llm.frames import attach, content_id, staged, unused_name, whole_text
+from hexloom.llm.frames import attach, content_id, salted_join, staged, unused_name, whole_text
 from hexloom.llm.prefix_hashes import PrefixHashes, sort_suffixes
 from hexloom.llm.spans import merged
 from hexloom.operators.lookup import Lookup
@@ -148,12 +150,12 @@ def _sort_segments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, group_size: int) -> DataFrame:
-    """For rows of ``id``, ``content`` and ``copies``: the runs of repeated windows, from ``first`` to ``last``."""
+    """For rows of a unique ``id``, ``content`` and ``copies``: the runs of repeated windows, ``first`` to ``last``."""
     sites = staged(texts.mapInArrow(partial(_find_sites, window, anchor_bytes), _SITE))
     shared = staged(sites.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").drop("total"))
     site = F.struct("anchor", "first", "windows", "lead", "repeats")
-    wanted = staged(sites.join(shared, "anchor", "left_semi").groupBy("id").agg(F.collect_set(site).alias("sites")))
-    cuts = texts.join(wanted, "id").mapInArrow(partial(_cut_segments, window), _CUT)
+    wanted = salted_join(sites, shared, "anchor", "left_semi").groupBy("id").agg(F.collect_set(site).alias("sites"))
+    cuts = texts.join(staged(wanted), "id").mapInArrow(partial(_cut_segments, window), _CUT)
     cuts = staged(cuts.withColumn("segment", content_id(F.col("content"))))
     segments = cuts.groupBy(F.col("segment").alias("id"), "anchor", "lead", "content")
     segments = staged(segments.agg(F.sum("copies").alias("copies")))
@@ -170,7 +172,7 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, group_si
     else:
         found = sort(segments)
     found = staged(found.selectExpr("id AS segment", "first AS run_first", "last AS run_last"))
-    return cuts.join(found, "segment").selectExpr(
+    return salted_join(cuts.drop("content"), found, "segment").selectExpr(
         "id", "first + run_first AS first", "first + run_last + later_windows AS last"
     )
 
@@ -183,29 +185,54 @@ def _without_spans(contents: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(map(rest, contents.to_pylist(), spans.to_pylist()), pa.binary())
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 400, group_size: int = 1024) -> DataFrame:
+def _distinct_texts(documents: DataFrame, content: Column) -> tuple[DataFrame, DataFrame]:
+    """Each text once, and the ``id`` and ``size`` of those that occur more often. Only the latter are shuffled."""
+    texts = documents.select(content_id(content).alias("id"), content.alias("content"), F.expr("1L AS copies"))
+    copied = Lookup.of(texts.groupBy("id", F.length("content").alias("size")).count().where("count > 1").drop("count"))
+    singles, copies = (copied.join(texts, ["id"], how) for how in ("left_anti", "left_semi"))
+    return staged(singles.union(copies.distinct())), copied.rows
+
+
+def _repeated_spans(texts: DataFrame, copied: DataFrame, window: int, group_size: int) -> DataFrame:
+    """The ``id`` of each text that has a repeated window, and the ``spans`` that those cover."""
+    whole = copied.where(f"size >= {window}").selectExpr("id", "0", f"size - {window}")
+    runs = _repeated_windows(texts, window, max(window // 3, 1), group_size).union(whole)
+    by_text = runs.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    covered = merged("runs.first", f"transform(runs, run -> run.last + {window})")
+    return staged(by_text.selectExpr("id", f"{covered} AS spans"))
+
+
+def remove_repeated_passages(
+    documents: DataFrame, window: int = 400, group_size: int = 1024, flag_window: int | None = None
+) -> DataFrame:
     """Add the ``removed`` spans of each text's UTF-8 bytes, and the ``kept_bytes`` between them.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts anywhere else, in the
     same text or another. No occurrence is favoured, so there are no ties: repeated rows lose all
     their text. Matches never cross texts, and a span may end inside a character. The result is exact.
+    With a shorter ``flag_window``, the spans that would go at that length are added as ``flagged``.
 
     A null text is empty, and a text shorter than the window stays whole. Long texts are searched in
     overlapping pieces. No other column is read, input columns with the names of results are replaced,
     and an empty table stays empty. An anchor with over ``group_size`` distinct segments is split
     over many tasks, with the same result.
     """
-    if window < 1:
-        raise ValueError("the window must have at least one byte")
+    if not 1 <= (flag_window or window) <= window:
+        raise ValueError("a window must have at least one byte, and that for flagging must not be the longer one")
     content = whole_text().cast("binary")
-    texts = documents.select(content_id(content).alias("id"), content.alias("content"), F.expr("1L AS copies"))
-    runs = _repeated_windows(texts, window, max(window // 3, 1), group_size)
-    by_text = runs.groupBy(F.col("id").alias("key")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    covered = merged("runs.first", f"transform(runs, run -> run.last + {window})")
-    spans = by_text.selectExpr("key", f"{covered} AS value")
+    texts, copied = _distinct_texts(documents, content)
+    spans = flagged = _repeated_spans(texts, copied, flag_window or window, group_size)
+    if flag_window:
+        # Both occurrences of a long repeat lie inside flagged spans.
+        suspects = texts.join(flagged.where(f"exists(spans, span -> span.end - span.start >= {window})"), "id", "semi")
+        spans = _repeated_spans(staged(suspects), copied, window, group_size)
+    both = flagged.toDF("key", "flagged").join(spans.toDF("key", "removed"), "key", "left")
 
     name = unused_name()
-    is_affected, removed = F.col(name).isNotNull(), F.coalesce(name, F.array())
+    is_affected, removed = F.col(name).removed.isNotNull(), F.coalesce(F.col(name).removed, F.array())
     rest = map_texts(_without_spans, "binary", F.when(is_affected, content).otherwise(F.lit(b"")), removed)
     results = {"removed": removed, "kept_bytes": F.when(is_affected, rest).otherwise(content)}
-    return attach(documents, content_id(content), Lookup.of(staged(spans)), name).withColumns(results).drop(name)
+    if flag_window:
+        results["flagged"] = F.coalesce(F.col(name).flagged, F.array())
+    found = Lookup.of(both.selectExpr("key", "struct(flagged, removed) AS value"))
+    return attach(documents, content_id(content), found, name).withColumns(results).drop(name)

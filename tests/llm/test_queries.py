@@ -121,10 +121,11 @@ def test_near_duplicate_groups_although_executors_are_lost(spark, folder, docume
 
 
 def test_repeated_passage_report_although_executors_are_lost(spark, folder, documents, losses):
-    results = brute_force.without_repeats([text for _, text in documents], 400)
+    results = (brute_force.without_repeats([text for _, text in documents], window) for window in (400, 200))
+    sizes = [len(text.encode()) for _, text in documents]
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
-        for (doc_id, text), (spans, kept) in zip(documents, results)
+        (doc_id, size, size - len(kept), len(spans), sha256(kept), size - len(unflagged), bool(flagged))
+        for (doc_id, _), size, (spans, kept), (flagged, unflagged) in zip(documents, sizes, *results)
     ]
     assert_same_rows(queries.repeated_passage_report(spark, folder), expected)
     assert losses
