@@ -31,6 +31,8 @@ from hexloom.operators.lookup import Lookup
 
 _PIECE_BYTES = 2**16
 _SEGMENTS_PER_SORT = 2048
+# Splitting a segment k ways at a time makes k log_k(window) pieces in all, which is least for three or four.
+_SPLIT_WAYS = 4
 _LOW_HALF = np.uint64(2**32 - 1)
 
 # A site is ``windows`` windows from byte ``first`` of a text, ``repeats`` times in a row. Its anchor
@@ -166,8 +168,9 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, group_si
 
     crowded = Lookup.of(segments.groupBy("anchor").count().where(f"count > {group_size}").drop("count"))
     if crowded.size and anchor_bytes < window:
-        # A common passage in many surroundings: once each window is its own anchor, only equal ones meet.
-        split = _repeated_windows(crowded.join(segments, ["anchor"], "left_semi"), window, window, group_size)
+        # A common passage in many surroundings. Longer anchors reach into those, and in the end each is a whole window.
+        longer = window - (window - anchor_bytes) // _SPLIT_WAYS
+        split = _repeated_windows(crowded.join(segments, ["anchor"], "left_semi"), window, longer, group_size)
         found = sort(crowded.join(segments, ["anchor"], "left_anti")).unionByName(split)
     else:
         found = sort(segments)
