@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from hexloom.llm.batches import as_lists, chunks_by_size, run_starts
+from hexloom.llm.batches import as_lists, chunks_by_size
 from hexloom.llm.frames import staged, staged_with_count
 
 # A link is one number: the id in B, followed by this many bits of the id in A.

@@ -25,7 +25,7 @@ def entry_bytes(entry: str) -> bytes:
 
 
 def read_byte_level_bpe(path: str) -> bytes:
-    """The content of a ``tokenizers`` file. Raises ``ValueError`` unless it is byte-level BPE in the manner of GPT-2."""
+    """The content of a ``tokenizers`` file. Raises ``ValueError`` unless it is byte-level BPE like GPT-2's."""
     content = Path(path).read_bytes()
     described = json.loads(content)
     model, splitter = described["model"], described.get("pre_tokenizer") or {}

@@ -140,7 +140,8 @@ def mixing_targets(sizes: dict[str, int]) -> dict[str, float]:
     weights, targets = dict(zip(sizes, cycle([3, 1, 2]))), {}
     while True:
         rate = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        if not (full := {source: 2.0 * sizes[source] for source in weights if rate * weights[source] > 2 * sizes[source]}):
+        full = {source: 2.0 * sizes[source] for source in weights if rate * weights[source] > 2 * sizes[source]}
+        if not full:
             return targets | {source: rate * weight for source, weight in weights.items()}
         targets, weights = targets | full, {source: weights[source] for source in weights.keys() - full}
 
@@ -149,8 +150,8 @@ def ruled_url(url: str | None) -> tuple:
     """Host, path, and the longest standard rule that fits with its verdict, if any."""
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
-    parts = {rule: rule.split("/", 1) for rule in rules}
-    fitting = [rule for rule, (a, b) in parts.items() if f".{lower(host)}".endswith(f".{a}") and path.startswith(f"/{b}")]
+    parts, dotted = {rule: rule.split("/", 1) for rule in rules}, f".{lower(host)}"
+    fitting = [rule for rule, (a, b) in parts.items() if dotted.endswith(f".{a}") and path.startswith(f"/{b}")]
     rule = max(fitting, key=len, default=None)
     return lower(host), path, rule, rules.get(rule)
 

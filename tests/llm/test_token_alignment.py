@@ -65,7 +65,8 @@ def test_invalid_text_has_no_tokens(spark, files):
 def test_link_counts_equal_brute_force_although_executors_are_lost(spark, losses, block_bytes, fan_in):
     draw = random.Random(2)
     pairs = [(7, 7)] * 150 + [(draw.randrange(6), draw.randrange(70)) for _ in range(300)] + [(2**31 - 1, 2**31 - 1)]
-    links = [draw.choices(pairs, k=draw.randrange(40)) for _ in range(90)] + [[(1, 500), (2, 500)]] * 2 + [pairs * 3, []]
+    links = [draw.choices(pairs, k=draw.randrange(40)) for _ in range(90)]
+    links += [[(1, 500), (2, 500)]] * 2 + [pairs * 3, []]
     ids = [None, None, *range(len(links) - 4), 5, 5]
     rows = [(doc_id, json.dumps([b << ID_BITS | a for a, b in own])) for doc_id, own in zip(ids, links)]
 
@@ -84,4 +85,5 @@ def test_link_counts_equal_brute_force_although_executors_are_lost(spark, losses
 @pytest.mark.parametrize("documents", [[], [(1, None)]])
 def test_a_corpus_may_have_no_links_at_all(spark, files, documents):
     scored = align_tokens(table(spark, documents), *files).by_row()
-    assert_same_rows(scored.select("doc_id", "groups", "n_links", "count_sum"), [(row[0], "", 0, 0) for row in documents])
+    expected = [(doc_id, "", 0, 0) for doc_id, _ in documents]
+    assert_same_rows(scored.select("doc_id", "groups", "n_links", "count_sum"), expected)
