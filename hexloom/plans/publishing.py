@@ -17,7 +17,7 @@ from hexloom.operators.generations import GENERATION_KEY, carry_over, in_generat
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import lost_views, settle_views
 from hexloom.operators.registry import PAIR_KEY
-from hexloom.operators.routing import manifest_with_routes, routes_of
+from hexloom.operators.routing import manifest_with_routes
 from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
@@ -193,7 +193,7 @@ def publish_contracts(
     stamped = settle_views(candidates).withColumn("sent_at", F.lit(datetime.now(UTC)))
     manifest, view_totals = observe(stamped, views="count(*)")
     views, routes = manifest_with_routes(manifest, KINDS)
-    if publication.manifest.exists:
+    if publication.manifest.exists or STREAMED_UNTIL in publication.events.notes:
         writes = [partial(create_or_replace, publication, chain, views, routes)]
     else:
         writes = _writes(publication, chain, views, routes)

@@ -58,6 +58,7 @@ class LivePublisher(StreamJob):
         self.consumer = WorkItemConsumer(spark, folder, self._publisher, max_attempts=max_attempts)
         self.publication = self._publisher.publication
         self._routes = {kind: CurrentRoutes(self.publication, kind, _KEEPER) for kind in KINDS}
+        self._own_version = None
 
     def feeds(self, data_folder: str) -> DataFrame:
         """The stream of this folder's queue, and of the files that land in a data folder's three chain tables."""
@@ -70,12 +71,15 @@ class LivePublisher(StreamJob):
         items, *tables = (batch.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in _FEEDS)
         chain, manifest = Chain(*tables), self.publication.manifest
         self.publication.refresh()
+        has_other_writers = manifest.exists and manifest.version != self._own_version
 
         extensions = [partial(self._extend_views, kind, chain, batch_id) for kind in KINDS if manifest.exists]
         concurrently(self.spark, [partial(self._remember, chain, batch_id), *extensions])
         if counted.get["n_items"] or not manifest.exists:
             self.consumer.process(items, batch_id)
-        self._adopt_views()
+        if has_other_writers:
+            self._adopt_views()
+        self._own_version = manifest.version
 
     def has_sent_itself_work(self) -> bool:
         return self.consumer.has_sent_itself_work()

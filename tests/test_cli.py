@@ -6,7 +6,8 @@ from hexloom.cli import main
 from hexloom.plans.permanent_views import CatalogTables
 from hexloom.plans.publication import Publication
 from hexloom.queries import all_queries
-from tests.awkward_chain import POOL
+from hexloom.sources.raw import CHAIN_TABLES
+from tests.awkward_chain import POOL, awkward_chain
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -65,3 +66,16 @@ def test_queries_are_listed_and_saved(spark, hexloom, awkward_dir, awkward_model
     assert len(hexloom("queries").splitlines()) == len(all_queries())
     hexloom("query", "drop_dry_run", "--data", awkward_dir, "--save", tmp_path / "result")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), awkward_model.drop_dry_run())
+
+
+def test_the_live_job_follows_the_queue_and_the_folders_of_the_chain(spark, hexloom, awkward_dir, tmp_path):
+    output = ["--output", tmp_path / "decoded"]
+    for table in CHAIN_TABLES:
+        awkward_chain().land(table, tmp_path / table.path("landing"))
+    for _ in range(2):
+        hexloom("produce", "--data", awkward_dir, *output, "--contract-list", POOL)
+        hexloom("live", "--data", tmp_path / "landing", *output)
+
+    publication = Publication(spark, str(output[1]))
+    shown = publication.all_rows().count()
+    assert shown and json.loads(hexloom("purge", *output)) == {"purged": shown + publication.column_list().count()}
