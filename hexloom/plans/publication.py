@@ -42,6 +42,14 @@ def block_range(block_number: str) -> str:
     return floor_to(block_number, BLOCKS_PER_RANGE)
 
 
+def in_ranges(ranges: Sequence[int]) -> str:
+    """Whether a raw row lies in one of the ranges with these first blocks. Their span reaches the scan."""
+    if not ranges:
+        return "false"
+    span = f"block_number BETWEEN {min(ranges)} AND {max(ranges) + BLOCKS_PER_RANGE - 1}"
+    return f"{span} AND {block_range('block_number')} IN ({', '.join(map(str, ranges))})"
+
+
 def _latest_revisions(views: DataFrame) -> DataFrame:
     return first_per_key(views, ["table_name"], "revision DESC" if "revision" in views.columns else "view_name")
 
@@ -50,6 +58,7 @@ class Publication:
     """The stored tables under one folder. A stored call also keeps its raw ``error`` and ``input``.
 
     A partition of the events or calls is numbered by the first block of its range plus its bucket.
+    ``arrivals`` exists once a stream feeds the events, and has the place of each log that it has read.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,6 +70,7 @@ class Publication:
         self.rejects = StoredTable(spark, f"{folder}/rejects", merge=lambda rejects: rejects.distinct())
         self.retractions = StoredTable(spark, f"{folder}/retractions", merge=lambda calls: calls.distinct())
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.arrivals = StoredTable(spark, f"{folder}/arrivals", partition_by=block_range("evt_block_number"))
         self.events = StoredTable(
             spark,
             f"{folder}/events",
@@ -80,7 +90,8 @@ class Publication:
 
     def tables(self) -> list[StoredTable]:
         """All the stored tables."""
-        return [self.events, self.calls, self.columns, self.manifest, self.rejects, self.retractions, self.quarantine]
+        set_aside = [self.rejects, self.retractions, self.quarantine]
+        return [self.events, self.calls, self.columns, self.manifest, *set_aside, self.arrivals]
 
     def refresh(self) -> None:
         """Take in what other runs have written since."""

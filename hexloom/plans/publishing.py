@@ -22,15 +22,15 @@ from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
 from hexloom.plans.parallel import concurrently, over_all_cores
-from hexloom.plans.publication import BLOCKS_PER_RANGE, KINDS, MIXED, Publication, block_range
+from hexloom.plans.publication import KINDS, MIXED, Publication, in_ranges
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint, observe
 
 log = logging.getLogger(__name__)
 
-# The note in which a stream of logs leaves the latest ``loaded_at`` that it has decoded, in microseconds.
-STREAMED_UNTIL = "streamed_until"
+# The column that marks the events which a batch run stored beside a stream. That may have yet to reach them.
+BACKFILLED = "is_backfilled"
 
 
 def events_to_store(logs: DataFrame, routes: Lookup, extra: Sequence[str] = ()) -> DataFrame:
@@ -64,8 +64,12 @@ def publish_definitions(publication: Publication, manifest: DataFrame) -> None:
     publication.columns.overwrite(columns_to_store(publication.manifest.overwrite(manifest)))
 
 
+def _backfill_marks(publication: Publication) -> list[str]:
+    return [f"true AS {BACKFILLED}"] if publication.arrivals.exists else []
+
+
 def _store_events(publication: Publication, logs: DataFrame, routes: Lookup) -> None:
-    publication.events.overwrite(events_to_store(over_all_cores(logs, LOG_KEY), routes))
+    publication.events.overwrite(events_to_store(over_all_cores(logs, LOG_KEY), routes, _backfill_marks(publication)))
 
 
 def _store_calls(publication: Publication, calls: DataFrame, routes: Lookup) -> None:
@@ -107,10 +111,9 @@ def _backfill(
 ) -> None:
     """Append the whole history and the columns of some views, in a generation that does not show yet.
 
-    If a stream feeds the events, those that it has yet to reach are marked, so that it does not add them again.
+    If a stream feeds the events, these are marked, so that it does not add them again.
     """
-    until = publication.events.notes.get(STREAMED_UNTIL)
-    marks = [] if until is None else [f"loaded_at > timestamp_micros({until}) AS is_ahead"]
+    marks = _backfill_marks(publication)
 
     def append(table: StoredTable, rows: DataFrame) -> None:
         table.append(in_generation(rows, generation), **{MIXED: True})
@@ -193,7 +196,7 @@ def publish_contracts(
     stamped = settle_views(candidates).withColumn("sent_at", F.lit(datetime.now(UTC)))
     manifest, view_totals = observe(stamped, views="count(*)")
     views, routes = manifest_with_routes(manifest, KINDS)
-    if publication.manifest.exists or STREAMED_UNTIL in publication.events.notes:
+    if publication.manifest.exists or publication.arrivals.exists:
         writes = [partial(create_or_replace, publication, chain, views, routes)]
     else:
         writes = _writes(publication, chain, views, routes)
@@ -249,11 +252,7 @@ class RangePublisher:
 
     def write(self, ranges: Sequence[int]) -> None:
         """Decode these ranges, replacing whatever an earlier attempt left in them."""
-        within = "false"
-        if ranges:
-            span = f"block_number BETWEEN {min(ranges)} AND {max(ranges) + BLOCKS_PER_RANGE - 1}"
-            within = f"{span} AND {block_range('block_number')} IN ({', '.join(map(str, ranges))})"
-        chain = self._chain.where(within)
+        chain = self._chain.where(in_ranges(ranges))
 
         def write_rows(kind: str) -> None:
             leftovers = self._publication.partitions_in_ranges(kind, ranges)

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexloom.operators.catalog import DEFAULT_NAMESPACE, DEFINITION_KEY, build_catalog
 from hexloom.operators.definition import EVENT, FUNCTION
-from hexloom.operators.events import EVENT_ORDER, LOG_KEY
-from hexloom.operators.generations import GENERATION_KEY, is_kept_by
+from hexloom.operators.events import LOG_KEY
+from hexloom.operators.generations import is_kept_by
 from hexloom.operators.lookup import Lookup
 from hexloom.operators.ordering import first_per_key
+from hexloom.operators.overlap import beyond_backfill, log_places
 from hexloom.operators.registry import PAIR_KEY, parsed_registry
 from hexloom.operators.routing import routes_of
 from hexloom.plans.parallel import concurrently, over_all_cores
-from hexloom.plans.publication import MIXED, Publication
-from hexloom.plans.publishing import STREAMED_UNTIL, calls_to_store, events_to_store
+from hexloom.plans.publication import MIXED, Publication, in_ranges
+from hexloom.plans.publishing import BACKFILLED, calls_to_store, events_to_store
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
 from hexloom.streaming.job import BatchId, StreamJob, append_once, lacks_batch
@@ -67,26 +68,44 @@ class _Decoder(StreamJob):
 class EventDecoder(_Decoder):
     """Appends a stream of logs to a publication's events.
 
-    It notes how far it has come. A run that backfills a view beyond that marks those events as being
-    ahead, and the stream leaves them out when it gets there.
+    From the first batch on, a run that backfills a view may read ahead of the stream. So the stream stores
+    the place of each log that arrives, and adds only the copies that the backfill lacked, in whatever order
+    they come. If it starts mid-chain, ``earlier`` are the logs before it. Without those, a repeat of one of
+    them is taken for a copy that a backfill has stored.
     """
 
-    def __init__(self, publication: Publication):
+    def __init__(self, publication: Publication, earlier: DataFrame | None = None):
         super().__init__(publication, EVENT)
+        self._arrivals, self._earlier = publication.arrivals, earlier
+
+    def _has_backfills(self) -> bool:
+        return self._table.exists and BACKFILLED in self._table.read([]).columns
+
+    def _arrived_near(self, events: DataFrame) -> DataFrame:
+        """The places of all logs so far in the block ranges of these events."""
+        ranges = self._arrivals.partitions_of(events)
+        arrived = self._arrivals.read(ranges)
+        return arrived if self._earlier is None else arrived.union(log_places(self._earlier.where(in_ranges(ranges))))
 
     def _decode(self, batch: DataFrame, routes: Lookup) -> DataFrame:
-        rows = events_to_store(over_all_cores(batch, LOG_KEY), routes)
-        if not self._table.exists or "is_ahead" not in self._table.read([]).columns:
-            return rows
-        rows = checkpoint(rows)
-        ahead = self._table.read(self._table.partitions_of(rows)).where("is_ahead")
-        return rows.join(ahead, [*GENERATION_KEY, *EVENT_ORDER], "left_anti")
+        events = events_to_store(over_all_cores(batch, LOG_KEY), routes)
+        if not self._has_backfills():
+            return events
+        events = checkpoint(events)
+        backfilled = self._table.read(self._table.partitions_of(events)).where(BACKFILLED)
+        return beyond_backfill(events, backfilled, self._arrived_near(events))
 
     def process(self, batch: DataFrame, batch_id: BatchId) -> None:
-        latest = batch.selectExpr("unix_micros(max(loaded_at))")
-        _, (until,) = concurrently(self.spark, [partial(super().process, batch, batch_id), latest.first])
-        if until is not None:
-            self._table.record(**{STREAMED_UNTIL: max(until, self._table.notes.get(STREAMED_UNTIL, until))})
+        self._table.reload()
+        self._arrivals.reload()
+        note_arrivals = partial(append_once, self._arrivals, log_places(batch), batch_id)
+        store_events = partial(super().process, batch, batch_id)
+        if self._arrivals.exists and not self._has_backfills():
+            concurrently(self.spark, [note_arrivals, store_events])
+        else:
+            # The arrivals are how other runs learn of the stream, and what an overlap is settled by.
+            note_arrivals()
+            store_events()
 
 
 class CallDecoder(_Decoder):
