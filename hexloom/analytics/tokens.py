@@ -9,8 +9,7 @@ from hexloom.functions.wide_integers import limb_names, limbs_text, to_limbs
 from hexloom.operators.calls import TRANSACTION_KEY, call_table
 from hexloom.operators.events import distinct_events
 from hexloom.operators.ordering import next_value, running_sum, top_per_key, with_running
-from hexloom.sources.workspace import scratch_table
-from hexloom.sources.workspace import checkpoint
+from hexloom.sources.workspace import checkpoint, scratch_table
 
 HOLDING_KEY = ["token", "holder"]
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hexloom.functions.text import has_selector, selector
 from hexloom.operators.decoding import json_arguments, typed_arguments
 from hexloom.operators.definition import FUNCTION, Definition
-from hexloom.operators.lookup import Lookup
+from hexloom.operators.lookup import HOT_KEY_SETTING, Lookup, setting
 from hexloom.operators.ordering import first_per_key
 from hexloom.operators.routing import ROUTE_KEY, route
 
@@ -69,13 +69,10 @@ def keep_one_call(calls: DataFrame, function_key: Sequence[str], prefer_success:
     return first_per_key(calls, [*TRANSACTION_KEY, *function_key], order)
 
 
-def reconcile_calls(calls: DataFrame) -> DataFrame:
-    """The call that ``keep_one_call`` keeps, with what it hides: ``any_success``, ``distinct_inputs``."""
+def _reconciled(calls: DataFrame) -> DataFrame:
     key = [*TRANSACTION_KEY, "contract_address", "selector"]
-    per_input = (
-        function_calls(calls)
-        .groupBy(*key, "input")
-        .agg(F.expr("min(error) AS error"), F.expr("bool_or(error IS NULL) AS any_success"))
+    per_input = calls.groupBy(*key, "input").agg(
+        F.expr("min(error) AS error"), F.expr("bool_or(error IS NULL) AS any_success")
     )
     per_function = per_input.groupBy(*key).agg(
         F.expr(f"min(struct({SUCCESS}, error, input)) AS kept"),
@@ -88,6 +85,22 @@ def reconcile_calls(calls: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_calls(calls: DataFrame) -> DataFrame:
+    """The call that ``keep_one_call`` keeps, with what it hides: ``any_success``, ``distinct_inputs``.
+
+    Calls are shuffled once, by transaction. Those of a block with over ``spark.hexloom.hotKeyRows`` might
+    crowd one task that way, so they are combined before each of two shuffles, the first by input.
+    """
+    # As a struct, a null block number joins with itself like any other.
+    block = "struct(txn_block_number) AS block"
+    named, sizes = function_calls(calls).selectExpr("*", block), calls.groupBy("txn_block_number").count()
+    crowded = Lookup.of(sizes.where(f"count > {setting(calls, HOT_KEY_SETTING)}").selectExpr(block))
+    if not crowded.size:
+        return _reconciled(named.repartition(*TRANSACTION_KEY))
+    ordinary = _reconciled(crowded.join(named, ["block"], "left_anti").repartition(*TRANSACTION_KEY))
+    return ordinary.unionByName(_reconciled(crowded.join(named, ["block"], "left_semi")))
+
+
 def call_table(
     calls: DataFrame, definition: Definition, address: str | None = None, prefer_success: bool = False
 ) -> DataFrame:

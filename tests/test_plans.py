@@ -5,10 +5,10 @@ import re
 import pytest
 
 from hexloom.analytics.standards import FILL_ORDER, TRANSFER
-from hexloom.operators.calls import call_table, decode_calls
+from hexloom.operators.calls import call_table, decode_calls, reconcile_calls
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.events import decode_events, event_table, route_logs
-from hexloom.operators.lookup import BROADCAST_SETTING, Lookup
+from hexloom.operators.lookup import BROADCAST_SETTING, HOT_KEY_SETTING, Lookup
 from hexloom.operators.manifest import build_manifest
 from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.operators.selection import Selection, log_counts
@@ -55,6 +55,25 @@ def test_a_function_view_shuffles_once_and_decodes_nested_types_natively(spark,
     assert re.search(r"WindowGroupLimit.*Partial", plan)
 
 
+def test_calls_are_reconciled_with_one_shuffle_and_one_sort(plan_of):
+    plan = plan_of("one_call_per_transaction")
+    assert (plan.count("FileScan"), shuffles(plan), plan.count("- Sort ")) == (2, 1, 1)
+
+
+def test_the_calls_of_a_crowded_block_are_spread_by_input_with_the_same_result(awkward, plan_of, configure):
+    unplaced = awkward.calls.selectExpr("* EXCEPT (txn_block_number)", "bigint(NULL) AS txn_block_number")
+    calls = awkward.calls.unionByName(unplaced)
+    expected = reconcile_calls(calls).collect()
+    configure({HOT_KEY_SETTING: "4"})
+    assert_same_rows(reconcile_calls(calls), expected)
+    assert re.search(r"Exchange hashpartitioning\(.*input#", plan_of(reconcile_calls(calls)))
+
+
+@pytest.mark.parametrize("name", ["token_daily_activity", "top_token_holders"])
+def test_reports_with_two_branches_start_them_from_rows_that_were_decoded_once(plan_of, name):
+    assert "chain_logs" not in plan_of(name)
+
+
 def test_bulk_decoding_reads_the_logs_once_and_leaves_them_in_place(plan_of):
     plan = plan_of("decoded_events")
     assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), shuffles(plan)) == (1, 1, 0)
