@@ -106,11 +106,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
     """Allow or block each page: by a rule, or else by a model that learns from ``url`` and ``blocked`` in ``labelled``.
 
-    Without such a table it learns from the pages that the rules decide.
+    Without such a table, a bounded sample of the pages is labelled by the words in their addresses.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     if labelled is None:
-        labelled = url_filter.apply_url_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked")
+        labelled = url_filter.label_by_words(pages)
     judged = url_filter.judge_urls(pages, url_filter.train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

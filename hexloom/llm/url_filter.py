@@ -21,6 +21,13 @@ from hexloom.sources.workspace import checkpoint, observe
 
 GRAM_LENGTHS = (3, 4, 5)
 
+# Words that mark an address as gambling, adult content, or pharmacy, loan and piracy spam.
+UNWANTED_WORDS = (
+    *("casino", "poker", "roulette", "jackpot", "betting", "sportsbook"),
+    *("porn", "xxx", "escorts", "camgirls"),
+    *("viagra", "cialis", "pills", "payday", "warez", "keygen"),
+)
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -86,6 +93,17 @@ class UrlModel:
         return 1 / (1 + F.exp(-logit))
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
+    """A first labelled table, for a crawl that no one has judged: each ``url``, and whether it is ``blocked``.
+
+    It is if a whole run of letters in its host or path is one of the lower-case ``words``. A model that learns
+    from these also finds the words run together or misspelt, and their usual neighbours. A null URL is not blocked.
+    """
+    runs = F.split(F.lower(F.concat_ws("/", "host", "path")), r"\P{L}+")
+    blocked = F.arrays_overlap(runs, F.lit(list(words)).cast("array<string>"))
+    return _with_host_and_path(pages.select("url")).select("url", blocked.alias("blocked"))
+
+
 def train_url_model(
     labelled: DataFrame, max_examples: int = 20_000, buckets: int = 2**14, penalty: float = 1e-3
 ) -> UrlModel:

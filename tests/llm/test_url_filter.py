@@ -1,7 +1,7 @@
 import random
 
 from hexloom.llm.queries import URL_RULES
-from hexloom.llm.url_filter import judge_urls, train_url_model
+from hexloom.llm.url_filter import judge_urls, label_by_words, train_url_model
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, table, with_clashing_columns
 
@@ -50,6 +50,38 @@ def test_the_model_is_accurate_on_held_out_addresses(spark):
     assert judged.where("blocked = (verdict = 'block')").count() >= 294
 
 
+def test_only_whole_words_of_the_host_and_path_label_an_address(spark):
+    # Made up for the test.
+    cases = [
+        ("http://Big-CASINO7.test/", True),
+        ("http://a.test/x/poker.html", True),
+        ("http://a.test/x/poker.html", True),
+        (f"http://a.test/{'é/' * 50_000}xxx", True),
+        ("http://specialist.test/spills", False),
+        ("http://a.test/?q=casino#poker", False),
+        ("casino", False),
+        ("", False),
+        (None, False),
+    ]
+    pages = with_clashing_columns(table(spark, [case[:1] for case in cases], "url string"))
+    assert_same_rows(label_by_words(pages), cases)
+    assert label_by_words(pages, []).where("blocked").isEmpty() and label_by_words(pages.limit(0)).isEmpty()
+
+
+def test_a_model_of_word_labels_finds_the_words_run_together(spark):
+    # Made up for the test. Every other host has the word, but only in training does it stand alone.
+    def addresses(seed: int, joint: str):
+        draw = random.Random(seed)
+        rows = [(prose(draw, 3).split(), number % 2 == 1) for number in range(400)]
+        urls = [(f"http://a{one}{joint}{'casino' if bad else two}.test/{path}", bad) for (one, two, path), bad in rows]
+        return table(spark, urls, LABELLED)
+
+    held_out = addresses(1, "x")
+    assert label_by_words(held_out).where("blocked").isEmpty()
+    judged = judge_urls(held_out, train_url_model(label_by_words(addresses(0, "-"))))
+    assert judged.where("blocked = (verdict = 'block')").count() >= 392
+
+
 def test_one_class_gives_one_verdict(spark):
     labelled = table(spark, [("http://a.test/", True)], LABELLED)
     assert judge_urls(labelled, train_url_model(labelled)).first().verdict == "block"
