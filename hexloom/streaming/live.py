@@ -73,7 +73,7 @@ class LivePublisher(StreamJob):
         self.publication.refresh()
         has_other_writers = manifest.exists and manifest.version != self._own_version
 
-        extensions = [partial(self._extend_views, kind, chain, batch_id) for kind in KINDS if manifest.exists]
+        extensions = [partial(self._extend_views, kind, chain, batch_id) for kind in KINDS]
         concurrently(self.spark, [partial(self._remember, chain, batch_id), *extensions])
         if counted.get["n_items"] or not manifest.exists:
             self.consumer.process(items, batch_id)
@@ -90,8 +90,13 @@ class LivePublisher(StreamJob):
 
     def _extend_views(self, kind: str, chain: Chain, batch_id: BatchId) -> None:
         table = self.publication.table(kind)
-        if lacks_batch(table, batch_id) and (routes := self._routes[kind].get()).size:
+        if not lacks_batch(table, batch_id):
+            return
+        if self.publication.manifest.exists and (routes := self._routes[kind].get()).size:
             append_once(table, rows_to_store(chain, routes, kind), batch_id)
+        else:
+            # A replay would find the views that this batch goes on to backfill, and must not extend them.
+            table.record(**{batch_id.note: batch_id.number})
 
     def _adopt_views(self) -> None:
         views = self.publication.manifest.read()
