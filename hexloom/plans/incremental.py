@@ -21,7 +21,7 @@ from hexloom.operators.lookup import Lookup
 from hexloom.operators.manifest import manifest_of
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts, select_pairs
-from hexloom.plans.publication import Publication
+from hexloom.plans.publication import MIXED, Publication
 from hexloom.plans.publishing import calls_to_store, columns_to_store, events_to_store
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
@@ -110,7 +110,7 @@ def merge_events(
     trusted = stored.where(f"kind = '{FUNCTION}' OR {is_kept_by(stored, _KEEPER)} OR {run.since is None}")
     manifest = checkpoint(carry_over(wanted, trusted, generation).withColumn("kept_by", F.lit(_KEEPER)))
     fresh = Lookup.of(manifest.where(f"generation = {generation}"))
-    if fresh.size and (publication.events.exists or publication.calls.exists):
+    if fresh.size and any(table.exists for table in (publication.manifest, publication.events, publication.calls)):
         publication.expect_retired_rows()
 
     # The views that are being replaced get the new logs too, in case the run stops before it stores the manifest.
@@ -120,7 +120,7 @@ def merge_events(
         rows = rows.unionByName(events_to_store(logs.where(_loaded_before(run.since)), routes_of(fresh.rows, EVENT)))
     store = publication.events.overwrite if run.since is None else publication.events.append
     # Copies of a log share their loaded_at, so they always meet in the same run.
-    store(_stamped(rows.distinct(), run), **run.notes)
+    store(_stamped(rows.distinct(), run), **run.notes, **{MIXED: publication.events.notes.get(MIXED, False)})
     publication.manifest.overwrite(manifest)
     return run.number
 
