@@ -182,3 +182,42 @@ def alignment_report(spark: SparkSession, folder: str) -> DataFrame:
 def divergence_report(spark: SparkSession, folder: str) -> DataFrame:
     """How far each source's terms are from those of each other source of its language, and its 200 most telling."""
     return audit_sources(read_table(spark, folder, "documents"))
+
+
+# The same rows in DuckDB, term by term and without bitsets.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+kept AS (SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 3),
+counts AS (SELECT lang, source, term, count(*) AS in_source FROM uses GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, in_source,
+        1 + 1000000000::HUGEINT * (coalesce(in_source, 0) + 1) // sum(coalesce(in_source, 0) + 1) OVER own AS p,
+        1 + 1000000000::HUGEINT * (in_lang + 1) // sum(in_lang + 1) OVER own AS q
+    FROM sources JOIN kept USING (lang) LEFT JOIN counts USING (lang, source, term)
+    WINDOW own AS (PARTITION BY lang, source)
+),
+pairs AS (
+    SELECT lang, own.source, other.source AS item, sum((own.p - other.p) * (own.p - other.p) // other.p) AS value
+    FROM shares AS own JOIN shares AS other USING (lang, term)
+    GROUP BY ALL
+),
+scored AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang) LEFT JOIN pairs USING (lang, source, item)
+    WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE in_source > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM scored
+QUALIFY part = 'pair' OR rank <= 200
+"""

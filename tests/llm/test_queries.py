@@ -5,6 +5,7 @@ import re
 import zlib
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,15 @@ def test_divergence_report(spark, folder):
     assert_same_rows(queries.divergence_report(spark, folder), brute_force.source_divergences(rows))
 
 
+def test_divergence_report_equals_its_sql(spark, sample_dir):
+    report = queries.divergence_report(spark, sample_dir)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = database.sql(queries.SOURCE_DIVERGENCE_SQL)
+        assert report.columns == expected.columns
+        assert_same_rows(report, expected.fetchall())
+
+
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.mixing_plan])
 def test_judging_and_mixing_need_neither_python_nor_a_shuffle(spark, folder, capsys, query):
     query(spark, folder).explain()
