@@ -22,7 +22,7 @@ from hexloom.operators.selection import Selection, select_contracts
 from hexloom.operators.typed_views import view_columns
 from hexloom.operators.validation import undecodable_calls, undecodable_logs
 from hexloom.plans.parallel import concurrently, over_all_cores
-from hexloom.plans.publication import KINDS, MIXED, Publication, in_ranges
+from hexloom.plans.publication import KINDS, MIXED, Publication, block_range, in_ranges
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint, observe
