@@ -1,14 +1,16 @@
-"""Count the tokens of byte-level BPE with a finite-state transducer, without producing them.
+"""Count the tokens of byte-level or SentencePiece BPE with a finite-state transducer, without producing them.
 
-A tokenizer is three deterministic machines in a row: one finds the special tokens, one cuts the rest
-into pieces, and one merges the bytes of a piece. Each holds back only the input that what follows can
-still affect, and that is bounded (Berglund and van der Merwe, 2023). What they hold is the state of the
-compiled transducer, and each transition carries the number of tokens that it settles.
+A byte-level tokenizer is three deterministic machines in a row: one finds the special tokens, one cuts the rest
+into pieces, and one merges the bytes of a piece. SentencePiece is just the last, over the characters of a whole
+text. Each holds back only the input that what follows can still affect, and that is bounded (Berglund and van der
+Merwe, 2023). What they hold is the state of the compiled transducer, and each transition carries the number of
+tokens that it settles.
 """
 
 import json
 from functools import cache, lru_cache
 from itertools import pairwise, repeat
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from hexloom.llm.batches import map_texts
 from hexloom.llm.frames import per_worker, whole_text
+from hexloom.llm.piece_models import PIECE_SPACE, parse_piece_bpe, read_piece_bpe
 from hexloom.llm.transducers import CHUNK, Transducer
 from hexloom.llm.vocabularies import entry_bytes, read_byte_level_bpe
 
@@ -70,21 +73,21 @@ def _cut_pieces(run: str, text: str) -> tuple[str, str, str]:
     return run, text, passed
 
 
-class _Merger:
-    """Byte-pair merges on a piece that is still growing."""
+class _Merger[Piece: (bytes, str)]:
+    """Pair merges on a piece that is still growing. The lowest rank goes first, and of equal ones the leftmost."""
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], cache_size: int):
-        self._ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self._never = len(merges)
-        self._unfinished = {token[:size] for token in map(b"".join, merges) for size in range(1, len(token))}
+    def __init__(self, ranks: dict[tuple[Piece, Piece], int], cache_size: int):
+        self._ranks, self._never = ranks, max(ranks.values(), default=0) + 1
+        tokens = {left + right for left, right in ranks}
+        self._unfinished = {token[:size] for token in tokens for size in range(1, len(token))}
         self.borders = lru_cache(cache_size)(self._borders)
 
-    def _borders(self, piece: bytes) -> int:
+    def _borders(self, piece: Piece) -> int:
         """One bit for the offset at which each token of a whole piece ends."""
         rank_of, never = self._ranks.get, self._never
         parts = [piece[place : place + 1] for place in range(len(piece))]
         ranks = [*map(rank_of, pairwise(parts), repeat(never)), never]
-        parts.append(b"")
+        parts.append(piece[:0])
         while (first := min(ranks)) < never:
             place = ranks.index(first)
             parts[place] = merged = parts[place] + parts.pop(place + 1)
@@ -97,11 +100,11 @@ class _Merger:
             bits = (bits | 1) << len(part)
         return bits
 
-    def settle(self, pending: bytes) -> tuple[bytes, int]:
+    def settle(self, pending: Piece) -> tuple[Piece, int]:
         """Take off the tokens that no continuation can change. Returns the rest, and their number.
 
         Whatever follows, a token starts at the end, or where the rest is the beginning of one. Up to
-        there the bytes merge as they would alone. So a border that all these cases share is final.
+        there the piece merges as it would alone. So a border that all these cases share is final.
         """
         shared = self.borders(pending)
         for start in range(len(pending)):
@@ -110,12 +113,12 @@ class _Merger:
         return pending[max(shared.bit_length() - 1, 0) :], shared.bit_count()
 
 
-def compile_tokenizer(content: bytes, max_states: int) -> Transducer:
+def compile_byte_level(content: bytes, max_states: int) -> Transducer:
     """The transducer from code points to token counts, for the content of a ``tokenizers`` file."""
     described = json.loads(content)
     specials = [token["content"] for token in described["added_tokens"]]
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in described["model"]["merges"])
-    merger = _Merger([(entry_bytes(left), entry_bytes(right)) for left, right in pairs], max_states)
+    merger = _Merger({tuple(map(entry_bytes, pair)): rank for rank, pair in enumerate(pairs)}, max_states)
 
     @cache
     def interned(held: tuple) -> tuple:
@@ -139,11 +142,32 @@ def compile_tokenizer(content: bytes, max_states: int) -> Transducer:
     return Transducer(step, (("", _END, ""), b""), max_states)
 
 
+def compile_pieces(content: bytes, max_states: int) -> Transducer:
+    """The same for a SentencePiece model. The state is the characters that may still merge, or None before a text."""
+    scores, prefix = parse_piece_bpe(content)
+    rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    cuts = ((piece[:place], piece[place:]) for piece in scores for place in range(1, len(piece)))
+    ranks = {(left, right): rank_of[scores[left + right]] for left, right in cuts if left in scores and right in scores}
+    merger = _Merger(ranks, max_states)
+
+    def step(pending: str | None, symbol: int) -> tuple[str | None, int]:
+        character = chr(symbol).replace(" ", PIECE_SPACE)
+        if character == _END:
+            return None, merger.borders(pending or "").bit_count()
+        pending = prefix if pending is None else pending
+        if character in scores:
+            return merger.settle(pending + character)
+        # A character that no piece has is spelt byte by byte, and nothing merges across it.
+        return "", merger.borders(pending).bit_count() + len(character.encode())
+
+    return Transducer(step, None, max_states)
+
+
 class TokenCounter:
     """Counts the tokens of texts in one process, which keeps the transitions that it has compiled."""
 
-    def __init__(self, content: bytes, max_states: int):
-        self._transducer = compile_tokenizer(content, max_states)
+    def __init__(self, content: bytes, max_states: int, is_piece_model: bool = False):
+        self._transducer = (compile_pieces if is_piece_model else compile_byte_level)(content, max_states)
 
     def count(self, texts: list[str]) -> np.ndarray:
         """The number of tokens in each text. Ends fill up its last chunk, and lead back to the start state."""
@@ -158,16 +182,20 @@ class TokenCounter:
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, max_states: int = 500_000) -> DataFrame:
-    """Add ``n_tokens``: what the ``tokenizers`` library makes of each text, by a byte-level BPE file.
+    """Add ``n_tokens``: how many a tokenizer's own library makes of each text.
+
+    A ``.model`` file is BPE for ``sentencepiece``, to which the string of a special token is plain text. Any other
+    is byte-level BPE for ``tokenizers``, where it counts as that token. No token is added at the beginning or end.
 
-    No token is added at the beginning or end, and the string of a special token inside a text counts
-    as that token. Null and empty texts have none, long ones are counted whole, and invalid UTF-8 reads
-    as U+FFFD. Rows are counted one by one and nothing is shuffled, so repeated rows stay and an empty
-    table stays empty. No other column is read, and an input column ``n_tokens`` is replaced.
+    Null and empty texts have no tokens, long ones are counted whole, and invalid UTF-8 reads as U+FFFD.
+    Rows are counted one by one and nothing is shuffled, so repeated rows stay and an empty table stays
+    empty. No other column is read, and an input column ``n_tokens`` is replaced.
 
     ``max_states`` bounds the memory of a Python worker, at about 400 bytes each, and never changes a count.
     """
-    counter = per_worker(documents.sparkSession, TokenCounter, read_byte_level_bpe(tokenizer_file), max_states)
+    is_piece_model = Path(tokenizer_file).suffix == ".model"
+    content = (read_piece_bpe if is_piece_model else read_byte_level_bpe)(tokenizer_file)
+    counter = per_worker(documents.sparkSession, TokenCounter, content, max_states, is_piece_model)
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.array(counter().count(texts.to_pylist()))
