@@ -99,7 +99,7 @@ def _live(arguments: argparse.Namespace) -> None:
 
 def _purge(arguments: argparse.Namespace) -> None:
     """Rewrite the published tables without the rows of replaced and removed views."""
-    print(json.dumps({"purged": purge(Publication(_session(), arguments.output))}))
+    print(json.dumps({"purged": purge(Publication(_session(), arguments.output), arguments.min_share)}))
 
 
 def _retract(arguments: argparse.Namespace) -> None:
@@ -179,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     produce.add_argument("--dry-run", action="store_true", help="report, and change nothing")
     command(_consume, data, output, stream, schema, sql_views)
     command(_live, data, output, stream, schema, sql_views)
-    command(_purge, output)
+    purging = command(_purge, output)
+    purging.add_argument("--min-share", type=float, default=0.0, help="the share of them that a partition needs")
     command(_retract, data, output)
     catalog = command(_catalog, output, schema, sql_views)
     catalog.add_argument("--drop", action="store_true", help="drop the managed SQL views instead")

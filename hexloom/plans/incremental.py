@@ -22,7 +22,7 @@ from hexloom.operators.manifest import manifest_of
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection, log_counts, select_pairs
 from hexloom.plans.publication import MIXED, Publication
-from hexloom.plans.publishing import calls_to_store, columns_to_store, events_to_store
+from hexloom.plans.publishing import calls_to_store, complete_columns, events_to_store
 from hexloom.sources.raw import Chain
 from hexloom.sources.stored import StoredTable
 from hexloom.sources.workspace import checkpoint
@@ -121,7 +121,7 @@ def merge_events(
     store = publication.events.overwrite if run.since is None else publication.events.append
     # Copies of a log share their loaded_at, so they always meet in the same run.
     store(_stamped(rows.distinct(), run), **run.notes, **{MIXED: publication.events.notes.get(MIXED, False)})
-    publication.manifest.overwrite(manifest)
+    publication.revise(manifest)
     return run.number
 
 
@@ -190,7 +190,7 @@ def update(
     """The job to schedule: bring manifest, events and calls up to date. Returns the run's number."""
     number = merge_events(publication, registry, chain.logs, until, selection, namespace)
     merge_calls(publication, chain.transactions, chain.traces, until)
-    publication.columns.overwrite(columns_to_store(publication.manifest.read()))
+    complete_columns(publication)
     return number
 
 

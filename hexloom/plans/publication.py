@@ -54,6 +54,14 @@ def _latest_revisions(views: DataFrame) -> DataFrame:
     return first_per_key(views, ["table_name"], "revision DESC" if "revision" in views.columns else "view_name")
 
 
+def _with_digest(views: DataFrame) -> DataFrame:
+    """Add a ``digest`` of all that a manifest says about each view. A null column is the same as none."""
+    views = with_generation(views.drop("revision"))
+    content = F.struct(*sorted(views.columns))
+    exact = {"ignoreNullFields": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+    return views.withColumn("digest", F.unhex(F.sha2(F.to_json(content, exact), 256)))
+
+
 class Publication:
     """The stored tables under one folder. A stored call also keeps its raw ``error`` and ``input``.
 
@@ -114,9 +122,47 @@ class Publication:
         stored = self.manifest.read(self.manifest.partitions_of(views.rows))
         return none.unionByName(views.join(stored, ["table_name"], "left_semi"), allowMissingColumns=True)
 
-    def define(self, views: DataFrame) -> None:
-        """Enter views into the manifest, in place of those with their names. Their generations show from now on."""
-        self.manifest.append(views.withColumn("revision", F.lit(self.manifest.version).cast("long")))
+    def views_of(self, contracts: DataFrame) -> DataFrame:
+        """The stored views of every ``contract_address`` in these rows. No other view is shuffled.
+
+        A name can pass to another contract. So the names that these ever had are found first, and then settled.
+        """
+
+        def matching(views: DataFrame, keys: Lookup, column: str) -> DataFrame:
+            return keys.join(keys.narrow(views, column), [column], "left_semi")
+
+        views, addresses = self.manifest.read(), Lookup.of(contracts.select("contract_address").distinct())
+        revisions = self.spark.read.schema(views.schema).parquet(*self.manifest.folders_in_use())
+        names = Lookup.of(matching(revisions, addresses, "contract_address").select("table_name"))
+        return addresses.join(matching(views, names, "table_name"), ["contract_address"], "left_semi")
+
+    def define(self, views: DataFrame, replacing: Sequence[int] = ()) -> None:
+        """Enter views into the manifest, in place of those with their names and of the buckets in ``replacing``.
+
+        Their generations show from now on.
+        """
+        self.manifest.append(views.withColumn("revision", F.lit(self.manifest.version).cast("long")), replacing)
+
+    def define_anew(self, views: DataFrame) -> DataFrame:
+        """Store a whole manifest, and read it back. Revisions from another one would outrank later changes to this."""
+        return self.manifest.overwrite(views.drop("revision"))
+
+    def revise(self, views: DataFrame) -> None:
+        """Make the manifest equal to these views, in one step, by appending those that differ.
+
+        Only a bucket that loses a view is written anew. If nothing differs, the version stays, and so do the
+        routes of the jobs that follow it.
+        """
+        if not self.manifest.partitions:
+            self.define_anew(views)
+            return
+        wanted, stored = _with_digest(views), _with_digest(self.manifest.read())
+        changed = Lookup.of(wanted.join(stored, "digest", "left_anti"))
+        rows, shrinking = changed.rows, self.manifest.partitions_of(stored.join(views, "table_name", "left_anti"))
+        if shrinking:
+            rows = rows.unionByName(wanted.join(_with_digest(self.manifest.read(shrinking)), "digest", "left_semi"))
+        if changed.size or shrinking:
+            self.define(rows.drop("digest"), shrinking)
 
     def generations(self) -> Lookup:
         """The generation that counts, for each view."""

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from functools import partial, reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hexloom.operators.calls import all_calls, decode_calls
@@ -61,7 +61,18 @@ def _stored_routes(publication: Publication) -> dict[str, Lookup]:
 
 def publish_definitions(publication: Publication, manifest: DataFrame) -> None:
     """Store the manifest and its views' columns. That is all that live views need."""
-    publication.columns.overwrite(columns_to_store(publication.manifest.overwrite(manifest)))
+    publication.columns.overwrite(columns_to_store(publication.define_anew(manifest)))
+
+
+def complete_columns(publication: Publication) -> None:
+    """Add the columns of the views whose generation has none yet."""
+    columns, views = publication.columns, with_generation(publication.manifest.read())
+    seen = {"manifest": publication.manifest.version}
+    if not columns.partitions:
+        columns.overwrite(columns_to_store(views), **seen)
+    elif columns.notes.get("manifest") != publication.manifest.version:
+        lacking = views.join(columns.read().select(GENERATION_KEY).distinct(), GENERATION_KEY, "left_anti")
+        columns.append(columns_to_store(lacking), **seen, **{MIXED: True})
 
 
 def _backfill_marks(publication: Publication) -> list[str]:
@@ -80,14 +91,14 @@ def publish_events(publication: Publication, logs: DataFrame, manifest: DataFram
     """Store the manifest and the logs that it decodes, in place of the manifest and events stored before."""
     views, routes = manifest_with_routes(manifest, [EVENT])
     store_rows = partial(_store_events, publication, logs, routes[EVENT])
-    concurrently(publication.spark, [store_rows, partial(publication.manifest.overwrite, views.rows)])
+    concurrently(publication.spark, [store_rows, partial(publication.define_anew, views.rows)])
 
 
 def publish_calls(publication: Publication, calls: DataFrame, manifest: DataFrame) -> None:
     """Store the manifest and the calls that it decodes, in place of the manifest and calls stored before."""
     views, routes = manifest_with_routes(manifest, [FUNCTION])
     store_rows = partial(_store_calls, publication, calls, routes[FUNCTION])
-    concurrently(publication.spark, [store_rows, partial(publication.manifest.overwrite, views.rows)])
+    concurrently(publication.spark, [store_rows, partial(publication.define_anew, views.rows)])
 
 
 def _writes(publication: Publication, chain: Chain, views: Lookup, routes: dict[str, Lookup]) -> list[Callable]:
@@ -96,7 +107,7 @@ def _writes(publication: Publication, chain: Chain, views: Lookup, routes: dict[
         lambda: _store_calls(publication, all_calls(chain.transactions, chain.traces), routes[FUNCTION]),
         lambda: _store_events(publication, chain.logs, routes[EVENT]),
         lambda: publication.columns.overwrite(columns_to_store(views.rows)),
-        lambda: publication.manifest.overwrite(views.rows),
+        lambda: publication.define_anew(views.rows),
     ]
 
 
@@ -145,20 +156,35 @@ def withdraw(publication: Publication) -> None:
             table.append(table.read([]), replacing=table.partitions, read_until=None)
 
 
-def purge(publication: Publication) -> int:
+def _partitions_with_retired_rows(table: StoredTable, generations: Lookup) -> list[Row]:
+    """The ``number`` of each such partition, with how many rows it has ``stored`` and how many are ``retired``."""
+    sizes = table.read().groupBy(F.expr(table.partition).alias("number"), *GENERATION_KEY).count()
+    marked = generations.select("*", "true AS is_current").join(sizes, GENERATION_KEY, "left")
+    totals = marked.groupBy("number").agg(
+        F.expr("sum(count) AS stored"), F.expr("sum(count) FILTER (WHERE is_current IS NULL) AS retired")
+    )
+    return totals.where("retired > 0").collect()
+
+
+def purge(publication: Publication, min_share: float = 0.0) -> int:
     """Rewrite the partitions that hold retired rows without them, and return how many rows that removed.
 
-    No reader sees a difference, except that reading a whole table needs no join with the manifest afterwards.
+    A partition is left for later unless ``min_share`` of its rows are retired. With a fifth, for example,
+    at most four rows are written for each that goes, however large the table is. No reader sees a difference,
+    except that a table without retired rows is read without a join with the manifest.
     """
+    if not 0 <= min_share <= 1:
+        raise ValueError("the share of retired rows must be between 0 and 1")
     publication.refresh()
     publication.manifest.compact()
     generations = publication.generations()
 
     def purge_table(table: StoredTable) -> int:
-        partitions = table.partitions_of(generations.join(table.read(), GENERATION_KEY, "left_anti"))
-        before = table.read(partitions)
-        table.append(generations.join(before, GENERATION_KEY, "left_semi"), replacing=partitions, **{MIXED: False})
-        return before.count() - table.read(partitions).count()
+        found = _partitions_with_retired_rows(table, generations)
+        due = {each.number: each.retired for each in found if each.retired >= min_share * each.stored}
+        current = generations.join(table.read(due), GENERATION_KEY, "left_semi")
+        table.append(current, replacing=due, **{MIXED: len(due) < len(found)})
+        return sum(due.values())
 
     mixed = [table for table in publication.tables() if table.exists and table.notes.get(MIXED)]
     return sum(concurrently(publication.spark, [partial(purge_table, table) for table in mixed]))
@@ -215,7 +241,7 @@ def publish_contracts(
 
 
 def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> None:
-    """Bring the publication to a new manifest, decoding only the views that are new or differ.
+    """Bring the publication to a new manifest, decoding and writing only the views that are new or differ.
 
     Replaced and removed views are retired when the manifest is stored, which is the last step. So a run
     that stops midway has changed nothing and is simply run again.
@@ -226,7 +252,7 @@ def republish(publication: Publication, chain: Chain, manifest: DataFrame) -> No
     manifest = checkpoint(carry_over(manifest, stored, generation))
     fresh, routes = manifest_with_routes(manifest.where(f"generation = {generation}"), KINDS)
     _backfill(publication, chain, fresh.rows, routes, generation)
-    publication.manifest.overwrite(manifest)
+    publication.revise(manifest)
 
 
 class RangePublisher:

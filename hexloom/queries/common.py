@@ -98,5 +98,5 @@ def new_publication(spark: SparkSession, manifest: DataFrame | None = None) -> P
     """A publication in the shared folder that has no rows yet, and at most a manifest."""
     publication = Publication(spark, new_folder(spark, "publication"))
     if manifest is not None:
-        publication.manifest.overwrite(manifest)
+        publication.define_anew(manifest)
     return publication

@@ -88,6 +88,11 @@ class StoredTable:
         """What writers recorded together with their rows, such as how far they have read."""
         return dict(self._version.notes)
 
+    @property
+    def partition(self) -> str:
+        """The expression that gives a row's partition."""
+        return f"bigint({self._version.partition_by or 0})"
+
     @property
     def partitions(self) -> list[int]:
         """The partitions that hold rows."""
@@ -110,7 +115,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which these rows belong."""
-        found = rows.selectExpr(f"bigint({self._version.partition_by or 0})").distinct()
+        found = rows.selectExpr(self.partition).distinct()
         return sorted(partition for (partition,) in found.collect())
 
     def overwrite(self, rows: DataFrame, **notes) -> DataFrame:
@@ -183,7 +188,7 @@ class StoredTable:
             ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
             ordered.write.options(**self._options).parquet(path)
             return {"0": subfolder}
-        placed = rows.selectExpr("*", f"bigint({self._version.partition_by}) AS {_PARTITION}")
+        placed = rows.selectExpr("*", f"{self.partition} AS {_PARTITION}")
         if self._sort_by:
             # Rebalancing merges small partitions into one task, and splits a hot one over many.
             placed = placed.hint("rebalance", F.col(_PARTITION))

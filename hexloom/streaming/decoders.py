@@ -26,16 +26,25 @@ class CurrentRoutes:
     """The static side of a stream's join: the manifest's views of one kind, or only those ``kept_by`` one job."""
 
     def __init__(self, publication: Publication, kind: str, kept_by: str | None = None):
-        self._manifest, self._kind, self._kept_by = publication.manifest, kind, kept_by
-        self._version, self._routes = None, None
+        self._publication, self._kind, self._kept_by = publication, kind, kept_by
+        self._version, self._all = None, None
 
-    def get(self) -> Lookup:
-        """The routes, which are worked out anew only if the manifest has a new version."""
-        if self._version != self._manifest.version:
-            views = self._manifest.read()
-            views = views.where(is_kept_by(views, self._kept_by)) if self._kept_by else views
-            self._version, self._routes = self._manifest.version, routes_of(views, self._kind)
-        return self._routes
+    def for_batch(self, rows: DataFrame) -> Lookup:
+        """Routes that cover these logs or calls.
+
+        While all of them fit a broadcast they are kept, until the manifest has a new version. Beyond that a batch
+        looks up just its own contracts, so that its cost follows their number and not that of all views.
+        """
+        manifest = self._publication.manifest
+        if self._all is None or (self._all.fits_broadcast() and self._version != manifest.version):
+            self._version, self._all = manifest.version, self._routes(manifest.read())
+        if self._all.fits_broadcast():
+            return self._all
+        contracts = rows.selectExpr("address AS contract_address") if self._kind == EVENT else rows
+        return self._routes(self._publication.views_of(contracts))
+
+    def _routes(self, views: DataFrame) -> Lookup:
+        return routes_of(views.where(is_kept_by(views, self._kept_by)) if self._kept_by else views, self._kind)
 
 
 class _Decoder(StreamJob):
@@ -62,7 +71,7 @@ class _Decoder(StreamJob):
             notes = {batch_id.note: batch_id.number, "manifest": manifest.version}
             if table.notes.get("manifest", manifest.version) != manifest.version:
                 notes[MIXED] = True
-            table.append(self._decode(batch, self._routes.get()), **notes)
+            table.append(self._decode(batch, self._routes.for_batch(batch)), **notes)
 
 
 class EventDecoder(_Decoder):

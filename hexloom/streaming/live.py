@@ -4,6 +4,8 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hexloom.operators.calls import all_calls
+from hexloom.operators.definition import EVENT
 from hexloom.operators.generations import is_kept_by
 from hexloom.plans.parallel import concurrently
 from hexloom.plans.publication import KINDS
@@ -92,7 +94,8 @@ class LivePublisher(StreamJob):
         table = self.publication.table(kind)
         if not lacks_batch(table, batch_id):
             return
-        if self.publication.manifest.exists and (routes := self._routes[kind].get()).size:
+        arrived = chain.logs if kind == EVENT else all_calls(chain.transactions, chain.traces)
+        if self.publication.manifest.exists and (routes := self._routes[kind].for_batch(arrived)).size:
             append_once(table, rows_to_store(chain, routes, kind), batch_id)
         else:
             # A replay would find the views that this batch goes on to backfill, and must not extend them.

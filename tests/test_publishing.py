@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hexloom.functions.time import IS_LATE
 from hexloom.operators.definition import EVENT, FUNCTION
 from hexloom.operators.lookup import Lookup
-from hexloom.operators.manifest import build_manifest
+from hexloom.operators.manifest import MANIFEST_COLUMNS, build_manifest
 from hexloom.operators.routing import routes_of
 from hexloom.operators.selection import Selection
 from hexloom.operators.typed_views import quoted
@@ -18,6 +18,7 @@ from hexloom.plans.publication import MIXED, Publication
 from hexloom.plans.publishing import RangePublisher, publish, publish_contracts, purge, republish
 from hexloom.queries import typed
 from hexloom.queries.common import DataFolder
+from hexloom.sources.history import BUCKETS_SETTING
 from hexloom.sources.raw import REGISTRY
 from hexloom.sources.workspace import checkpoint
 from tests.awkward_chain import LAB
@@ -245,20 +246,96 @@ def test_one_contract_is_read_from_its_own_buckets(spark, coins, tmp_path):
     assert len(rivals.inputFiles()) == 1 and not rivals.isEmpty()
 
 
-def test_a_replacement_shows_all_at_once_and_a_stopped_one_never(spark, coins, tmp_path):
+def first_coin_renamed(spark, *other_entries):
+    """A registry of the first coin alone, whose event calls its amount ``wad``."""
     renamed = event("Transfer", "address indexed", "address indexed", "uint256 wad")
-    registry = spark.createDataFrame([(address(0), abi_text(renamed), day(2))], REGISTRY.schema)
-    publication = Publication(spark, str(tmp_path))
+    return spark.createDataFrame([(address(0), abi_text(renamed, *other_entries), day(2))], REGISTRY.schema)
+
+
+def with_other_coins(coins, first_coin):
+    return coins.registry.where(F.col("contract_address") != address(0)).union(first_coin)
+
+
+def amount_names(publication):
+    return publication.decoded(EVENT).groupBy(F.expr("json_object_keys(args_json)[2]")).count()
+
 
-    def amount_names():
-        return publication.decoded(EVENT).groupBy(F.expr("json_object_keys(args_json)[2]")).count()
+def rows_written(publication, run) -> list[int]:
+    """How many rows a run writes to the manifest, the column list and the events."""
+    tables = publication.manifest, publication.columns, publication.events
+    before = {folder for table in tables for folder in table.folders_in_use()}
+    run()
+    added = [set(table.folders_in_use()) - before for table in tables]
+    return [publication.spark.read.schema("view_name string").parquet(*folders).count() for folders in added]
 
+
+def test_a_replacement_shows_all_at_once_and_a_stopped_one_never(spark, coins, tmp_path):
+    publication = Publication(spark, str(tmp_path))
     publish_contracts(publication, coins.registry, coins.chain)
     with stopping_before_commit("manifest"):
-        publish_contracts(publication, registry, coins.chain)
-    assert_same_rows(amount_names(), [("value", 80)])
-    publish_contracts(publication, registry, coins.chain)
-    assert_same_rows(amount_names(), [("value", 70), ("wad", 10)])
+        publish_contracts(publication, first_coin_renamed(spark), coins.chain)
+    assert_same_rows(amount_names(publication), [("value", 80)])
+    publish_contracts(publication, first_coin_renamed(spark), coins.chain)
+    assert_same_rows(amount_names(publication), [("value", 70), ("wad", 10)])
+
+
+def test_views_that_came_from_another_publication_can_be_replaced(spark, coins, tmp_path):
+    original, copy = (Publication(spark, str(tmp_path / name)) for name in ("original", "copy"))
+    for _ in range(5):
+        original.manifest.record()
+    original.define(coins.manifest)
+    publish(copy, coins.chain, original.manifest.read())
+    publish_contracts(copy, first_coin_renamed(spark), coins.chain)
+    assert_same_rows(amount_names(copy), [("value", 70), ("wad", 10)])
+
+
+def test_an_update_writes_only_the_definitions_that_changed(spark, coins, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    update(publication, coins.registry, coins.chain)
+    version, n_columns = publication.manifest.version, publication.column_list().count()
+    assert rows_written(publication, lambda: update(publication, coins.registry, coins.chain)) == [0, 0, 0]
+    assert publication.manifest.version == version
+
+    # Both views of the coin come from a new ABI, but only the event decodes differently.
+    registry = with_other_coins(coins, first_coin_renamed(spark, TRANSFER_CALL))
+    assert rows_written(publication, lambda: update(publication, registry, coins.chain)) == [2, 7, 2]
+    assert_same_rows(amount_names(publication), [("value", 14), ("wad", 2)])
+    assert_same_rows(publication.report().select("row_count"), [(2,)] * 16)
+    columns = publication.column_list().selectExpr("count(*)", "count_if(column_name = 'inp_wad')")
+    assert_same_rows(columns, [(n_columns, 1)])
+
+
+def test_republishing_rewrites_only_the_bucket_of_the_manifest_that_loses_a_view(spark, coins, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    publish(publication, coins.chain, coins.manifest)
+
+    def republish_with(*other_entries):
+        manifest = build_manifest(with_other_coins(coins, first_coin_renamed(spark, *other_entries)), coins.logs)
+        written = rows_written(publication, lambda: republish(publication, coins.chain, manifest))
+        assert_same_rows(publication.manifest.read()[MANIFEST_COLUMNS], rows_of(manifest[MANIFEST_COLUMNS]))
+        return written
+
+    assert republish_with(TRANSFER_CALL) == [2, 7, 10]
+    n_views, *others = republish_with()
+    assert 0 < n_views < 15 and others == [0, 0]
+    assert_same_rows(amount_names(publication), [("value", 70), ("wad", 10)])
+    assert publication.decoded(FUNCTION).count() == 14
+
+
+def test_a_purge_can_spare_the_partitions_that_are_mostly_current(spark, coins, configure, tmp_path):
+    configure({BUCKETS_SETTING: "1"})
+    publication = Publication(spark, str(tmp_path))
+    publish_contracts(publication, coins.registry, coins.chain)
+    # Seven more generations of the first coin's early events make up half of their block range.
+    own = publication.events.read([min(publication.events.partitions)]).where(F.col("contract_address") == address(0))
+    publication.events.append(own.withColumn("generation", F.expr("explode(sequence(1L, 7L))")), **{MIXED: True})
+    publish_contracts(publication, first_coin_renamed(spark), coins.chain)
+
+    removed = []
+    assert rows_written(publication, lambda: removed.append(purge(publication, min_share=0.5)))[1:] == [0, 40]
+    assert_same_rows(amount_names(publication), [("value", 70), ("wad", 10)])
+    assert [*removed, purge(publication)] == [40, 5 + 7]
+    assert publication.events.read().count() == 80 and not publication.events.notes[MIXED]
 
 
 def test_an_update_after_a_listed_run_decodes_anew_only_what_that_published(spark, coins, tmp_path):
