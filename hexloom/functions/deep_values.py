@@ -1,4 +1,4 @@
-"""Decode a type of any depth with built-in expressions that do not nest with it.
+"""Decode a type of hundreds of levels with built-in expressions that do not nest with it.
 
 Spark's analyzer gives up on about a dozen lambdas inside each other. So the type becomes a table of nodes,
 and a value unfolds one level per step. It starts as a list of one *item*, and each step puts the children of
@@ -17,6 +17,9 @@ from hexloom.functions.wide_integers import integer_text
 # Up to here one lambda per level is faster.
 _MAX_SHALLOW_DEPTH = 4
 
+# Arrays this deep are known to work. Spark plans twice as many levels too, but reading them can end the executor.
+MAX_TYPED_DEPTH = 450
+
 _NODE = "nodes[item.node]"
 _CHILD = f"{_NODE}.first_child + IF({_NODE}.form = 'tuple', nth, 0)"
 
@@ -63,6 +66,9 @@ def _item(before: str, node: str, place: Position) -> str:
 
 def _unfolded(declared: AbiType, root: Position, children: str, leaf: str) -> str:
     """The JSON of the value at the place ``root``; null if ``children`` or ``leaf`` is null for any ``item``."""
+    depth = len(list(_levels(declared))) - 1
+    if depth > MAX_TYPED_DEPTH:
+        raise RecursionError(f"a typed column can have {MAX_TYPED_DEPTH} levels, not {depth}; read args_json instead")
 
     def if_tuple(text: str, otherwise: str) -> str:
         return f"IF({_NODE}.form = 'tuple', {text}, {otherwise})"
@@ -72,7 +78,7 @@ def _unfolded(declared: AbiType, root: Position, children: str, leaf: str) -> st
     child = _item(f"concat(IF(nth = 0, '', ','), {key})", _CHILD, "place")
     closing = _item(if_tuple("'}'", "']'"), "0", "item.place")
     items = f"""aggregate(
-        sequence(1, {len(list(_levels(declared)))}),
+        sequence(1, {depth + 1}),
         array({_item("''", "1", root)}),
         (items, level) -> flatten(transform(items, item -> IF(
             {_NODE}.form IN ('array', 'tuple'),
