@@ -48,8 +48,9 @@ def _target_shape(target: str) -> str:
     room = f"coalesce(array_min(filter(head_targets, other -> other > {target})), size(words)) - {target} - 1"
     count = f"numbers[{target}]"
     content = f"unhex(left(array_join(slice(words, {target} + 2, room), ''), 2 * {count}))"
+    # A word too large to be a count is null. Only a false comparison keeps Spark from reading past the last word.
     by_room = f"""CASE WHEN {count} = 0 AND room = 0 THEN 'empty'
-        WHEN {count} = room AND (room > 1 OR startswith(words[{target} + 1], '00'))
+        WHEN {count} <=> room AND (room > 1 OR startswith(words[{target} + 1], '00'))
             THEN concat('list_of_', {_word_shape(f"words[{target} + 1]")})
         WHEN ({count} + 31) DIV 32 = room THEN IF(is_valid_utf8(string({content})), 'text', 'blob')
         ELSE 'nested' END"""
