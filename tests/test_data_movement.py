@@ -1,10 +1,14 @@
 """What jobs shuffle, broadcast and hand to Python must not outgrow the machines that take it."""
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.operators.calls import decode_calls
+from hexloom.operators.definition import FUNCTION
+from hexloom.operators.lookup import SMALL_TABLE_SETTING
 from hexloom.operators.manifest import manifest_of
-from hexloom.operators.routing import manifest_with_routes
+from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.plans.publication import KINDS, Publication
 from hexloom.plans.publishing import create_or_replace
 from hexloom.queries.common import DataFolder
@@ -35,6 +39,20 @@ def publication(spark, tokens, tmp_path) -> Publication:
     return publication
 
 
+@pytest.fixture
+def broadcasts(configure, monkeypatch) -> list[DataFrame]:
+    """The tables that are broadcast from now on, in a session where none counts as small."""
+    tables, broadcast = [], F.broadcast
+    configure({SMALL_TABLE_SETTING: "0"})
+    monkeypatch.setattr(F, "broadcast", lambda rows: tables.append(rows) or broadcast(rows))
+    return tables
+
+
+def most_rows(tables: list[DataFrame], column: str) -> int:
+    """The size of the largest table that has this column."""
+    return max((table.count() for table in tables if column in table.columns), default=0)
+
+
 def test_replaced_views_are_counted_once_and_their_calls_are_read_without_a_shuffle(publication, capsys):
     publication.calls.read().explain()
     assert "Exchange" not in capsys.readouterr().out
@@ -47,3 +65,15 @@ def test_new_keys_do_not_hide_an_earlier_overlap(spark, tmp_path):
         table = StoredTable(spark, str(tmp_path), merge=lambda rows: rows.distinct())
         table.append(spark.range(key, key + 1), has_new_keys=is_new)
     assert_same_rows(table.read(), [(1,), (2,), (3,)])
+
+
+def test_only_the_routes_in_use_are_broadcast_and_each_layout_once(tokens, broadcasts):
+    decoded = decode_calls(tokens.calls, routes_of(manifest_of(tokens.pairs), FUNCTION))
+    expected = [(f"ns_{token}_fn_transfer", f'{{"to":"{token}","value":"1"}}') for token in TOKENS]
+    assert_same_rows(decoded.select("view_name", "args_json"), expected)
+    assert (most_rows(broadcasts, "view_name"), most_rows(broadcasts, "layout")) == (len(TOKENS), 1)
+
+
+def test_reading_all_rows_broadcasts_no_empty_view(publication, broadcasts):
+    assert_same_rows(publication.all_rows().groupBy("kind").count(), [(kind, len(TOKENS)) for kind in KINDS])
+    assert most_rows(broadcasts, "view_name") == 2 * len(TOKENS)
