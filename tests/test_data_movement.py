@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from hexloom.operators.calls import decode_calls
 from hexloom.operators.definition import FUNCTION
+from hexloom.operators.generations import carry_over
 from hexloom.operators.lookup import SMALL_TABLE_SETTING
 from hexloom.operators.manifest import manifest_of
 from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.plans.publication import KINDS, Publication
-from hexloom.plans.publishing import create_or_replace
+from hexloom.plans.publishing import create_or_replace, purge
 from hexloom.queries.common import DataFolder
 from hexloom.sources.stored import StoredTable
 from tests.builders import TOKEN_ENTRIES, TRANSFER, TRANSFER_CALL, Tables, abi_text, address
@@ -77,3 +78,18 @@ def test_only_the_routes_in_use_are_broadcast_and_each_layout_once(tokens, broad
 def test_reading_all_rows_broadcasts_no_empty_view(publication, broadcasts):
     assert_same_rows(publication.all_rows().groupBy("kind").count(), [(kind, len(TOKENS)) for kind in KINDS])
     assert most_rows(broadcasts, "view_name") == 2 * len(TOKENS)
+
+
+def test_a_stored_manifest_is_not_broadcast_for_the_size_of_its_files(publication, tokens, capsys):
+    carried = carry_over(manifest_of(tokens.pairs), publication.manifest.read(), -1)
+    carried.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_same_rows(carried.select("view_name", "generation"), publication.generations().collect())
+
+
+def test_totals_and_the_purge_broadcast_only_retired_generations(publication, broadcasts):
+    assert_same_rows(publication.row_totals().select("row_count"), [(1,)] * 2 * len(TOKENS))
+    assert most_rows(broadcasts, "generation") == 1
+    purge(publication)
+    assert [publication.table(kind).read().count() for kind in KINDS] == [len(TOKENS)] * 2
+    assert most_rows(broadcasts, "generation") == len(TOKEN_ENTRIES)
