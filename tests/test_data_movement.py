@@ -14,6 +14,7 @@ from hexloom.plans.publication import KINDS, Publication
 from hexloom.plans.publishing import create_or_replace, purge
 from hexloom.queries.common import DataFolder
 from hexloom.sources.stored import StoredTable
+from hexloom.streaming.consumers import name_gate
 from tests.builders import TOKEN_ENTRIES, TRANSFER, TRANSFER_CALL, Tables, abi_text, address
 from tests.compare import assert_same_rows
 
@@ -93,3 +94,12 @@ def test_totals_and_the_purge_broadcast_only_retired_generations(publication, br
     purge(publication)
     assert [publication.table(kind).read().count() for kind in KINDS] == [len(TOKENS)] * 2
     assert most_rows(broadcasts, "generation") == len(TOKEN_ENTRIES)
+
+
+def test_the_name_gate_does_not_broadcast_the_view_list(spark, broadcasts):
+    owned = ["'ETHEREUM_CONTRACTS' AS table_schema", "'ANALYST' AS table_owner"]
+    views = spark.range(100).selectExpr("concat('V', id) AS table_name", *owned)
+    definitions = "array(named_struct('view_name', concat('v', id))) AS definitions"
+    items = spark.range(99, 102).selectExpr("id AS delivery", "1 AS attempt", definitions)
+    assert_same_rows(name_gate(views)(items), [(99, "V99 is not ours to replace")])
+    assert not broadcasts
