@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``wallet`` with the lowest address of its component, and the component's size."""
     labels = component_leaders(edges)
     components = labels.groupBy("leader").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
-    return Lookup.of(components).join(labels, ["leader"]).selectExpr("node AS wallet", "component", "component_size")
+    labelled = Lookup.of(components).as_peer(expects_skew=True).join(labels, ["leader"])
+    return labelled.selectExpr("node AS wallet", "component", "component_size")
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

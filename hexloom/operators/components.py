@@ -14,7 +14,7 @@ _LEADER_HOPS = 4
 
 def _follow(leaders: Lookup, rows: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in a column with their leaders, where they have one."""
-    renamed = leaders.select(f"node AS {column}", "leader AS _leader")
+    renamed = leaders.select(f"node AS {column}", "leader AS _leader").as_peer(expects_skew=True)
     replaced = [f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns]
     return renamed.join(rows, [column], "left").selectExpr(*replaced)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.analytics.transfer_graph import connected_components
 from hexloom.operators.calls import decode_calls
 from hexloom.operators.definition import FUNCTION
 from hexloom.operators.generations import carry_over
@@ -103,3 +104,10 @@ def test_the_name_gate_does_not_broadcast_the_view_list(spark, broadcasts):
     items = spark.range(99, 102).selectExpr("id AS delivery", "1 AS attempt", definitions)
     assert_same_rows(name_gate(views)(items), [(99, "V99 is not ours to replace")])
     assert not broadcasts
+
+
+def test_components_broadcast_no_table_of_wallets(spark, broadcasts):
+    couples = spark.range(50).selectExpr("concat('a', id) AS source", "concat('b', id) AS target")
+    expected = [(f"{side}{number}", f"a{number}", 2) for side in "ab" for number in range(50)]
+    assert_same_rows(connected_components(couples), expected)
+    assert all(table.isEmpty() for table in broadcasts)
