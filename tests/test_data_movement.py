@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.analytics.transfer_graph import connected_components
+from hexloom.functions.arrow import map_documents
 from hexloom.operators.calls import decode_calls
 from hexloom.operators.definition import FUNCTION
 from hexloom.operators.generations import carry_over
@@ -111,3 +112,14 @@ def test_components_broadcast_no_table_of_wallets(spark, broadcasts):
     expected = [(f"{side}{number}", f"a{number}", 2) for side in "ab" for number in range(50)]
     assert_same_rows(connected_components(couples), expected)
     assert all(table.isEmpty() for table in broadcasts)
+
+
+def test_a_worker_unpacks_a_mebibyte_of_documents_at_a_time(spark):
+    def measure(documents):
+        return [(int(document), sum(map(len, documents))) for document in documents]
+
+    padded = F.expr("rpad(string(nullif(id, 3)), IF(id = 7, 3000000, 100000), ' ')")
+    measured = map_documents(measure, padded, "struct<number: bigint, held: bigint>")
+    rows = dict(spark.range(0, 100, 1, 1).select("id", measured).collect())
+    assert (rows.pop(3), rows.pop(7), len(rows)) == (None, (7, 3_000_000), 98)
+    assert all(row.number == number and row.held <= 2**20 for number, row in rows.items())
