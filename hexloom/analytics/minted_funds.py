@@ -58,7 +58,7 @@ def _bypass_relays(legs: DataFrame) -> DataFrame:
     has_one_sender = F.expr("min(sender) = max(sender) AS is_relay")
     relays = Lookup.of(legs.groupBy(*_WALLET_KEY).agg(has_one_sender).where("is_relay"))
     for end, flag in ("wallet", "to_relay"), ("sender", "from_relay"):
-        flags = relays.select("token", f"wallet AS {end}", f"is_relay AS {flag}")
+        flags = relays.select("token", f"wallet AS {end}", f"is_relay AS {flag}").as_peer(expects_skew=True)
         legs = flags.join(legs, ["token", end], "left").fillna(False, flag)
     legs = scratch_table(legs)
     feeders = legs.where("to_relay")

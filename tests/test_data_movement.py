@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexloom.analytics.minted_funds import reach_of_mints
+from hexloom.analytics.standards import ZERO_ADDRESS
 from hexloom.analytics.transfer_graph import connected_components
 from hexloom.functions.arrow import map_documents
 from hexloom.operators.calls import decode_calls
@@ -123,3 +125,12 @@ def test_a_worker_unpacks_a_mebibyte_of_documents_at_a_time(spark):
     rows = dict(spark.range(0, 100, 1, 1).select("id", measured).collect())
     assert (rows.pop(3), rows.pop(7), len(rows)) == (None, (7, 3_000_000), 98)
     assert all(row.number == number and row.held <= 2**20 for number, row in rows.items())
+
+
+def test_no_task_holds_all_relays_of_minted_funds(spark, tmp_path, broadcasts):
+    tables, wallets = Tables(), [ZERO_ADDRESS, *map(address, range(3))]
+    for hops in range(3):
+        tables.log(TOKENS[0], TRANSFER.log(wallets[hops], wallets[hops + 1], 1), hops)
+    reached = reach_of_mints(DataFolder(spark, tables.write(tmp_path)).logs)
+    assert_same_rows(reached, [(TOKENS[0], wallets[hops + 1], hops, hops) for hops in range(3)])
+    assert most_rows(broadcasts, "to_relay") == most_rows(broadcasts, "from_relay") == 0
