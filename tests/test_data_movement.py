@@ -11,7 +11,7 @@ from hexloom.functions.arrow import map_documents
 from hexloom.operators.calls import decode_calls
 from hexloom.operators.definition import FUNCTION
 from hexloom.operators.generations import carry_over
-from hexloom.operators.lookup import SMALL_TABLE_SETTING
+from hexloom.operators.lookup import SMALL_TABLE_SETTING, Lookup
 from hexloom.operators.manifest import manifest_of
 from hexloom.operators.routing import manifest_with_routes, routes_of
 from hexloom.plans.publication import KINDS, Publication
@@ -134,3 +134,10 @@ def test_no_task_holds_all_relays_of_minted_funds(spark, tmp_path, broadcasts):
     reached = reach_of_mints(DataFolder(spark, tables.write(tmp_path)).logs)
     assert_same_rows(reached, [(TOKENS[0], wallets[hops + 1], hops, hops) for hops in range(3)])
     assert most_rows(broadcasts, "to_relay") == most_rows(broadcasts, "from_relay") == 0
+
+
+def test_the_views_that_a_large_batch_replaces_are_found_without_a_broadcast(publication, tokens, broadcasts):
+    offered = Lookup.of(manifest_of(tokens.pairs.where(F.col("contract_address") == TOKENS[0])))
+    replaced = publication.views_named_like(offered).select("contract_address", "revision")
+    assert_same_rows(replaced, [(TOKENS[0], 1)] * len(TOKEN_ENTRIES))
+    assert not broadcasts
