@@ -141,3 +141,11 @@ def test_the_views_that_a_large_batch_replaces_are_found_without_a_broadcast(pub
     replaced = publication.views_named_like(offered).select("contract_address", "revision")
     assert_same_rows(replaced, [(TOKENS[0], 1)] * len(TOKEN_ENTRIES))
     assert not broadcasts
+
+
+def test_the_report_does_not_broadcast_the_totals_of_all_views(publication, capsys):
+    report = publication.report()
+    report.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftOuter" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
+    assert_same_rows(report.groupBy("row_count").count(), [(0, 3 * len(TOKENS)), (1, 2 * len(TOKENS))])
