@@ -3,16 +3,21 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from hexloom.functions import arrow
+from hexloom.functions import arrow, nested_values
+from hexloom.operators.definition import EVENT
+from hexloom.operators.events import decode_events
 from hexloom.operators.messages import check_deliveries, check_work_items
+from hexloom.operators.routing import routes_of
 from hexloom.queries import all_queries
-from tests.builders import TOKEN_ENTRIES, TRANSFER, Tables, abi_text, address
+from hexloom.queries.common import DataFolder
+from tests.builders import TOKEN_ENTRIES, TRANSFER, Tables, abi_text, address, event
 from tests.compare import assert_same_rows, tuples
 from tests.model import Model
 
 MAX_BATCH_BYTES = 5 * 2**20
 ABI_READERS = [
     "catalog_inputs",
+    "decoded_events",
 ]
 
 
@@ -54,3 +59,22 @@ def test_a_limit_that_the_session_has_is_kept(session):
     session.conf.set(arrow.BATCH_BYTES_SETTING, "32m")
     arrow.in_small_batches(session.range(1))
     assert session.conf.get(arrow.BATCH_BYTES_SETTING) == "32m"
+
+
+def test_long_payloads_reach_python_in_small_batches(session, tmp_path, monkeypatch):
+    each_row = nested_values._each_row
+
+    def checked(read, canonicals, payloads):
+        if payloads.nbytes > MAX_BATCH_BYTES:
+            raise MemoryError(f"a batch of {payloads.nbytes} bytes")
+        return each_row(read, canonicals, payloads)
+
+    monkeypatch.setattr(nested_values, "_each_row", checked)
+    tables, noted, note = Tables(), event("Noted", "string[] notes"), "a" * 100_000
+    tables.register(address("contract"), abi_text(noted))
+    tables.log(address("contract"), noted.log([note]), copies=40)
+    data = DataFolder(session, tables.write(tmp_path))
+    routes = routes_of(data.manifest, EVENT)
+    # A session that decodes by stored routes has parsed no ABI.
+    session.conf.unset(arrow.BATCH_BYTES_SETTING)
+    assert_same_rows(decode_events(data.logs, routes).select("args_json"), [(f'{{"notes":["{note}"]}}',)] * 40)
