@@ -18,6 +18,7 @@ MAX_BATCH_BYTES = 5 * 2**20
 ABI_READERS = [
     "catalog_inputs",
     "decoded_events",
+    "resume_interrupted_publish",
 ]
 
 
