@@ -19,6 +19,7 @@ ABI_READERS = [
     "catalog_inputs",
     "decoded_events",
     "resume_interrupted_publish",
+    "preview_view_changes",
 ]
 
 
