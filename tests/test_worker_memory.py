@@ -20,6 +20,7 @@ ABI_READERS = [
     "decoded_events",
     "resume_interrupted_publish",
     "preview_view_changes",
+    "skip_empty_contracts",
 ]
 
 
