@@ -9,13 +9,15 @@ Copies of a whole text are told by its hash, and only one of them is searched:
 
 1. Consecutive windows with one anchor form a *segment*. Segments whose anchor is unique in the
    corpus are ruled out by counting hashes, before any text moves.
-2. Equal segments are merged, and the distinct ones are partitioned by anchor.
+2. Equal segments are merged, and the distinct ones are partitioned by anchor. Those of a crowded anchor
+   are first cut into shorter segments with longer anchors, at most twice.
 3. Each task sorts what follows its anchors, and what precedes them, by hash-compared mergesort. Two
    windows are equal if the common extensions to the right and to the left together span them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexloom.llm.batches import map_texts, offsets_of, ranges, run_starts, scramble, whole_groups
-from hexloom.llm.frames import attach, content_id, salted_join, staged, unused_name, whole_text
+from hexloom.llm.frames import attach, content_id, salted_join, staged, staged_lookup, unused_name, whole_text
 from hexloom.llm.prefix_hashes import PrefixHashes, sort_suffixes
 from hexloom.llm.spans import merged
 from hexloom.operators.lookup import Lookup
 
 _PIECE_BYTES = 2**16
 _SEGMENTS_PER_SORT = 2048
-# Splitting a segment k ways at a time makes k log_k(window) pieces in all, which is least for three or four.
-_SPLIT_WAYS = 4
 _LOW_HALF = np.uint64(2**32 - 1)
 
 # A site is ``windows`` windows from byte ``first`` of a text, ``repeats`` times in a row. Its anchor
@@ -151,13 +151,42 @@ def _sort_segments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({"id": batch["id"].take(rows[::2]), "first": edges[::2], "last": edges[1::2] - 1})
 
 
-def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, group_size: int) -> DataFrame:
-    """For rows of a unique ``id``, ``content`` and ``copies``: the runs of repeated windows, ``first`` to ``last``."""
+def _shared_segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
+    """For rows of a unique ``id``, ``content`` and ``copies``: the segments whose anchor occurs more than once."""
     sites = staged(texts.mapInArrow(partial(_find_sites, window, anchor_bytes), _SITE))
     shared = staged(sites.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").drop("total"))
     site = F.struct("anchor", "first", "windows", "lead", "repeats")
     wanted = salted_join(sites, shared, "anchor", "left_semi").groupBy("id").agg(F.collect_set(site).alias("sites"))
-    cuts = texts.join(staged(wanted), "id").mapInArrow(partial(_cut_segments, window), _CUT)
+    return texts.join(staged(wanted), "id").mapInArrow(partial(_cut_segments, window), _CUT)
+
+
+def _bands(segments: DataFrame, window: int, width: int) -> DataFrame:
+    """Cut segments into bands of up to ``width`` windows, each anchored at all the bytes that its windows share.
+
+    Bands are counted back from the old anchor, so equal windows again have equal anchors at equal offsets.
+    """
+    nearest = f"lead - (length(content) - {window})"
+    return (
+        segments.selectExpr("*", f"explode(sequence(({nearest}) DIV {width}, lead DIV {width})) AS band")
+        .selectExpr("*", f"int(lead - band * {width}) AS core")
+        .selectExpr("*", f"greatest(core - {width - 1}, 0) AS first")
+        .selectExpr(
+            "id",
+            f"xxhash64(anchor, band, substr(content, core + 1, {window - width + 1})) AS anchor",
+            "first",
+            "0 AS later_windows",
+            "core - first AS lead",
+            "copies",
+            f"substr(content, first + 1, core - first + {window}) AS content",
+        )
+    )
+
+
+def _repeated_windows(cuts: DataFrame, window: int, widths: Sequence[int], group_size: int) -> DataFrame:
+    """The runs of repeated windows, ``first`` to ``last``, by the ``id`` of what the segments were cut from.
+
+    While an anchor is crowded, its segments are cut into bands of the next of the ``widths``.
+    """
     cuts = staged(cuts.withColumn("segment", content_id(F.col("content"))))
     segments = cuts.groupBy(F.col("segment").alias("id"), "anchor", "lead", "content")
     segments = staged(segments.agg(F.sum("copies").alias("copies")))
@@ -166,16 +195,16 @@ def _repeated_windows(texts: DataFrame, window: int, anchor_bytes: int, group_si
         by_anchor = some.repartition("anchor").sortWithinPartitions("anchor")
         return by_anchor.mapInArrow(partial(_sort_segments, window), "id binary, first bigint, last bigint")
 
-    crowded = Lookup.of(segments.groupBy("anchor").count().where(f"count > {group_size}").drop("count"))
-    if crowded.size and anchor_bytes < window:
+    too_many = segments.groupBy("anchor").count().where(f"count > {group_size}").drop("count")
+    if widths and (crowded := staged_lookup(too_many)).size:
         # A common passage in many surroundings. Longer anchors reach into those, and in the end each is a whole window.
-        longer = window - (window - anchor_bytes) // _SPLIT_WAYS
-        split = _repeated_windows(crowded.join(segments, ["anchor"], "left_semi"), window, longer, group_size)
+        bands = _bands(crowded.join(segments, ["anchor"], "left_semi"), window, widths[0])
+        split = _repeated_windows(bands, window, widths[1:], group_size)
         found = sort(crowded.join(segments, ["anchor"], "left_anti")).unionByName(split)
     else:
         found = sort(segments)
-    found = staged(found.selectExpr("id AS segment", "first AS run_first", "last AS run_last"))
-    return salted_join(cuts.drop("content"), found, "segment").selectExpr(
+    runs = staged_lookup(found.selectExpr("id AS segment", "first AS run_first", "last AS run_last"))
+    return runs.join(cuts.drop("content"), ["segment"]).selectExpr(
         "id", "first + run_first AS first", "first + run_last + later_windows AS last"
     )
 
@@ -199,7 +228,10 @@ def _distinct_texts(documents: DataFrame, content: Column) -> tuple[DataFrame, D
 def _repeated_spans(texts: DataFrame, copied: DataFrame, window: int, group_size: int) -> DataFrame:
     """The ``id`` of each text that has a repeated window, and the ``spans`` that those cover."""
     whole = copied.where(f"size >= {window}").selectExpr("id", "0", f"size - {window}")
-    runs = _repeated_windows(texts, window, max(window // 3, 1), group_size).union(whole)
+    anchor_bytes = max(window // 3, 1)
+    # Each cut costs several shuffles, so two of like fan-out lead from the longest segment to single windows.
+    widths = sorted({isqrt(window - anchor_bytes + 1), 1}, reverse=True)
+    runs = _repeated_windows(_shared_segments(texts, window, anchor_bytes), window, widths, group_size).union(whole)
     by_text = runs.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
     covered = merged("runs.first", f"transform(runs, run -> run.last + {window})")
     return staged(by_text.selectExpr("id", f"{covered} AS spans"))
