@@ -189,7 +189,9 @@ def _repeated_windows(cuts: DataFrame, window: int, widths: Sequence[int], group
     """
     cuts = staged(cuts.withColumn("segment", content_id(F.col("content"))))
     segments = cuts.groupBy(F.col("segment").alias("id"), "anchor", "lead", "content")
-    segments = staged(segments.agg(F.sum("copies").alias("copies")))
+    segments = segments.agg(F.sum("copies").alias("copies"))
+    # After the last cut, only the sort reads them.
+    segments = staged(segments) if widths else segments
 
     def sort(some: DataFrame) -> DataFrame:
         by_anchor = some.repartition("anchor").sortWithinPartitions("anchor")
