@@ -1,7 +1,7 @@
 """However large a partition is, a Python worker gets only a few mebibytes of it at a time."""
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from hexloom.functions import arrow, nested_values
 from hexloom.operators.definition import EVENT
@@ -81,3 +81,17 @@ def test_long_payloads_reach_python_in_small_batches(session, tmp_path, monkeypa
     # A session that decodes by stored routes has parsed no ABI.
     session.conf.unset(arrow.BATCH_BYTES_SETTING)
     assert_same_rows(decode_events(data.logs, routes).select("args_json"), [(f'{{"notes":["{note}"]}}',)] * 40)
+
+
+def test_no_write_of_a_resumed_publication_takes_two_workers(spark, awkward_dir, capsys, monkeypatch):
+    write, steps = DataFrameWriter.parquet, []
+
+    def counted(writer, *arguments, **options):
+        writer._df.explain()
+        steps.append(capsys.readouterr().out.count("ArrowEvalPython"))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr("hexloom.plans.parallel._MAX_JOBS_AT_ONCE", 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    all_queries()["resume_interrupted_publish"](spark, awkward_dir)
+    assert max(steps) == 1
