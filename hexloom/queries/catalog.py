@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hexloom.analytics import signatures
 from hexloom.operators.catalog import (
     DEFINITION_KEY,
+    build_catalog,
     explode_inputs,
     plan_contracts,
     planned_definitions,
@@ -49,14 +50,19 @@ def _definitions(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return DataFolder(spark, data_dir).catalog.where(f"kind = '{kind}'")
 
 
+def _lazily_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog with hashing as a step of its own, which Spark leaves out if no ``sig_hash`` is selected."""
+    return build_catalog(DataFolder(spark, data_dir).parsed)
+
+
 def catalog_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the registry, with overloads told apart by a number."""
-    return _definitions(spark, data_dir, EVENT).select(*DEFINITION_KEY, "name", "signature")
+    return _lazily_hashed(spark, data_dir).where(f"kind = '{EVENT}'").select(*DEFINITION_KEY, "name", "signature")
 
 
 def catalog_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every function of the registry, read-only ones too, with overloads told apart by a number."""
-    return _definitions(spark, data_dir, FUNCTION).select(*DEFINITION_KEY, "name", "signature")
+    return _lazily_hashed(spark, data_dir).where(f"kind = '{FUNCTION}'").select(*DEFINITION_KEY, "name", "signature")
 
 
 def catalog_event_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +77,7 @@ def catalog_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of every definition, with its name, canonical type, indexed flag and view column."""
-    return explode_inputs(DataFolder(spark, data_dir).catalog, *DEFINITION_KEY)
+    return explode_inputs(_lazily_hashed(spark, data_dir), *DEFINITION_KEY)
 
 
 def catalog_default_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +88,12 @@ def catalog_default_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_inputs_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each definition's inputs as JSON, the form in which other tools can decode by them."""
-    return DataFolder(spark, data_dir).catalog.select(*DEFINITION_KEY, "inputs_json")
+    return _lazily_hashed(spark, data_dir).select(*DEFINITION_KEY, "inputs_json")
 
 
 def catalog_view_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each definition's view name: namespace, address, kind and unique name."""
-    return DataFolder(spark, data_dir).catalog.select(*DEFINITION_KEY, "view_name")
+    return _lazily_hashed(spark, data_dir).select(*DEFINITION_KEY, "view_name")
 
 
 def view_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from hexloom.functions import arrow, nested_values
+from hexloom.operators.catalog import build_catalog
 from hexloom.operators.definition import EVENT
 from hexloom.operators.events import decode_events
 from hexloom.operators.messages import check_deliveries, check_work_items
@@ -83,6 +84,19 @@ def test_long_payloads_reach_python_in_small_batches(session, tmp_path, monkeypa
     assert_same_rows(decode_events(data.logs, routes).select("args_json"), [(f'{{"notes":["{note}"]}}',)] * 40)
 
 
+def test_a_task_parses_and_hashes_abis_in_one_worker(spark, awkward, capsys):
+    for rows in (all_queries()["preview_view_changes"](spark, awkward.path), awkward.catalog):
+        rows.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_hashing_while_parsing_equals_hashing_afterwards(awkward):
+    catalogs = [build_catalog(pairs).selectExpr("to_json(struct(*))") for pairs in (awkward.pairs, awkward.parsed)]
+    at_once, afterwards = (catalog.collect() for catalog in catalogs)
+    assert at_once
+    assert_same_rows(at_once, afterwards)
+
+
 def test_no_write_of_a_resumed_publication_takes_two_workers(spark, awkward_dir, capsys, monkeypatch):
     write, steps = DataFrameWriter.parquet, []
 
